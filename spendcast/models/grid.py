@@ -1,0 +1,62 @@
+"""The logarithmic grid on which models are fitted.
+
+Tree learners only look at which bin a value falls in. Binning up front, and merging the customers
+who share all four bins into one weighted cell, therefore gives the same trees as fitting on the
+binned customers one by one. The number of cells depends on the range of the features, not on the
+number of customers, so the many passes of boosting run over a small table however large the ledger.
+
+The grid is fixed rather than taken from quantiles: it needs no pass of its own, lets nothing leak
+from held-out rows, and keeps its resolution among the few customers who spend the most.
+"""
+
+import math
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spendcast.functions.numbers import signed_log
+from spendcast.models.targets import Target
+from spendcast.schema import FEATURES
+
+# Four steps per doubling: neighbouring bins differ by 19%.
+_STEP = math.log(2) / 4
+
+STEPS = tuple(f"{name}_step" for name in FEATURES)
+
+
+def step_vector() -> Column:
+    """The four step columns as the feature vector that MLlib takes."""
+    return array_to_vector(F.array(*STEPS)).alias("features", metadata={"ml_attr": {"num_attrs": len(STEPS)}})
+
+
+def value_above(step: float) -> float:
+    """The feature value at which the steps above ``step`` begin."""
+    edge = (math.floor(step) + 0.5) * _STEP
+    return math.copysign(math.expm1(abs(edge)), edge)
+
+
+def step_at(value: float) -> float:
+    """Where a feature value lies on the scale of steps."""
+    return math.copysign(math.log1p(abs(value)), value) / _STEP
+
+
+def as_cells(training: DataFrame, target: Target, *kept: Column | str) -> DataFrame:
+    """Each training row as a cell of one customer: its steps, ``customers`` and ``label_total``."""
+    return training.select(
+        *(F.rint(signed_log(name) / _STEP).alias(step) for name, step in zip(FEATURES, STEPS)),
+        *kept,
+        F.lit(1).alias("customers"),
+        # Decimal totals do not depend on the order of rows, so neither do the trees.
+        F.col(target.label).cast("bigint" if target.is_probability else "decimal(38,6)").alias("label_total"),
+    )
+
+
+def merge_cells(cells: DataFrame, *apart_by: str) -> DataFrame:
+    """Merge the cells that agree in their steps and in the ``apart_by`` columns."""
+    keys = [*apart_by, *STEPS]
+    return (
+        cells.groupBy(keys)
+        .agg(F.sum("customers").alias("customers"), F.sum("label_total").alias("label_total"))
+        .sortWithinPartitions(keys)
+    )

@@ -1,0 +1,72 @@
+"""A search for both models that can be stopped and started again without repeating a fit."""
+
+import hashlib
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendcast.models.boosting import Boosting
+from spendcast.models.targets import TARGETS
+from spendcast.models.tuning import Search, Trial, Tuned
+from spendcast.schema import FEATURES, LABELS
+from spendcast.session import run_together
+from spendcast.sources.outputs import OutputFolder
+from spendcast.sources.tables import small_table, table_path
+
+_ENTRY = "model_kind string, learning_rate double, fold int, score double, attempt int"
+
+
+class Progress(NamedTuple):
+    """The fits finished so far, and the two tuned models once no fit is missing."""
+
+    finished: DataFrame
+    tuned: list[Tuned] | None
+
+
+def _fingerprint(training: DataFrame, searches: list[Search]) -> str:
+    """Changes whenever a training row or a setting does."""
+    row_hash = F.xxhash64("customer_id", *FEATURES, *LABELS).cast("decimal(20,0)")
+    content = tuple(training.agg(F.count("*"), F.sum(row_hash)).first())
+    described = repr((content, [(search.target, search.settings, search.trials) for search in searches]))
+    return hashlib.sha256(described.encode()).hexdigest()[:32]
+
+
+def continue_search(
+    training: DataFrame, journal_dir: str, settings: Boosting = Boosting(), max_fits: int | None = None
+) -> Progress:
+    """Run the fits that ``journal_dir`` has no score for, or only the next ``max_fits`` of them.
+
+    Each score is published on its own as soon as it is known, under a fingerprint of the training
+    rows and settings. ``attempt`` numbers the calls that contributed scores.
+    """
+    spark = training.sparkSession
+    searches = [Search(training, target, settings) for target in TARGETS]
+    root = f"{journal_dir}/{_fingerprint(training, searches)}"
+    folders = {
+        (search.target.kind, trial): OutputFolder(spark, f"{root}/{search.target.kind}_{trial[0]}_{trial[1]}")
+        for search in searches
+        for trial in search.trials
+    }
+
+    def read_journal() -> DataFrame:
+        paths = [table_path(saved.path, "score") for folder in folders.values() for saved in folder.versions()[-1:]]
+        return spark.read.schema(_ENTRY).parquet(*paths) if paths else small_table(spark, [], _ENTRY)
+
+    earlier = {(row.model_kind, Trial(row.learning_rate, row.fold)): row for row in read_journal().collect()}
+    attempt = 1 + max((row.attempt for row in earlier.values()), default=0)
+    missing = [key for key in folders if key not in earlier]
+    due = missing[:max_fits]
+
+    def record(kind: str, trial: Trial, score: float) -> None:
+        folders[kind, trial].publish("score", small_table(spark, [(kind, *trial, score, attempt)], _ENTRY))
+
+    def advance(search: Search) -> Tuned | None:
+        own = search.target.kind
+        scores = {trial: row.score for (kind, trial), row in earlier.items() if kind == own}
+        scores |= search.run([trial for kind, trial in due if kind == own], partial(record, own))
+        return search.finish(scores) if due == missing else None
+
+    tuned = run_together(spark, advance, searches)
+    return Progress(read_journal(), tuned if due == missing else None)
