@@ -13,7 +13,6 @@ from spendcast.operators.features import training_table
 from spendcast.operators.requests import is_usable
 from spendcast.operators.segments import segment_lists
 from spendcast.plans import inputs
-from spendcast.plans.ingestion import log_lines
 from spendcast.schema import FEATURES
 from spendcast.sources.outputs import OutputFolder
 from spendcast.sources.purchase_log import store_log
@@ -34,7 +33,7 @@ def customer_value_run(
     predictions are in-sample: they describe the holdout that the models learned from.
     """
     with OutputFolder(spark, output_dir).new_version() as version:
-        log = store_log(log_lines(spark, data_dir, text_files), version)
+        log = store_log(inputs.log_lines(spark, data_dir, text_files), version)
         version.write("column_profile", profile_columns(log.lines))
         training = materialize(training_table(log.purchases))
 

@@ -4,17 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.operators import cleaning
+from spendcast.plans import inputs
 from spendcast.sources import mapping, purchase_log
 from spendcast.sources.tables import read_table
 
 
-def log_lines(spark: SparkSession, data_dir: str, text_files: str | None) -> DataFrame:
-    """The ``purchase_log`` table, or else the ``text_files`` (a name or pattern) in the data folder."""
-    if text_files:
-        return purchase_log.read_log_files(spark, f"{data_dir}/{text_files}")
-    return read_table(spark, data_dir, "purchase_log")
-
-
 def ingest_purchase_log(
     spark: SparkSession,
     data_dir: str,
@@ -23,12 +17,12 @@ def ingest_purchase_log(
     strict: bool = False,
 ) -> DataFrame:
     """Store the raw log as a clean, typed table with its rejected lines set aside, and return that table."""
-    return purchase_log.ingest_log(log_lines(spark, data_dir, text_files), output_dir, strict).purchases
+    return purchase_log.ingest_log(inputs.log_lines(spark, data_dir, text_files), output_dir, strict).purchases
 
 
 def validate_purchase_log(spark: SparkSession, data_dir: str, text_files: str | None = None) -> DataFrame:
     """Count and locate the log's usable, incomplete and malformed lines before a long run."""
-    return purchase_log.count_verdicts(log_lines(spark, data_dir, text_files))
+    return purchase_log.count_verdicts(inputs.log_lines(spark, data_dir, text_files))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

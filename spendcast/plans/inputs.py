@@ -1,4 +1,4 @@
-"""The cleaned inputs that most jobs start from."""
+"""The inputs that jobs start from, read from a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,10 +7,18 @@ from spendcast.operators.cleaning import drop_incomplete
 from spendcast.operators.features import training_table
 from spendcast.operators.requests import asked_once
 from spendcast.operators.runs import usable_scores
+from spendcast.sources.purchase_log import read_log_files
 from spendcast.sources.scratch import materialize
 from spendcast.sources.tables import read_table
 
 
+def log_lines(spark: SparkSession, data_dir: str, text_files: str | None) -> DataFrame:
+    """The ``purchase_log`` table, or else the ``text_files`` (a name or pattern) in the data folder."""
+    if text_files:
+        return read_log_files(spark, f"{data_dir}/{text_files}")
+    return read_table(spark, data_dir, "purchase_log")
+
+
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_incomplete(read_table(spark, data_dir, "purchases"))
 
