@@ -52,9 +52,10 @@ def boost(cells: DataFrame, target: Target, settings: Boosting) -> Model:
 
 
 def with_cell_predictions(cells: DataFrame, fitted: Model, target: Target) -> DataFrame:
-    """Add what an MLlib model from ``boost`` predicts for each cell, as ``prediction``."""
+    """Add ``pred_spend`` or ``pred_prob`` to rows that have grid steps, by an MLlib model from ``boost``."""
     predicted = vector_to_array(F.col("probability"))[1] if target.is_probability else F.col("prediction")
-    return fitted.transform(cells.select("*", step_vector())).select(*cells.columns, predicted.alias("prediction"))
+    transformed = fitted.transform(cells.select("*", step_vector()))
+    return transformed.select(*cells.columns, predicted.alias(target.prediction))
 
 
 def read_tree(fitted: DecisionTreeRegressionModel) -> list[tuple[Node, float]]:

@@ -41,10 +41,15 @@ def step_at(value: float) -> float:
     return math.copysign(math.log1p(abs(value)), value) / _STEP
 
 
+def step_columns() -> list[Column]:
+    """The grid step of each of the four features."""
+    return [F.rint(signed_log(name) / _STEP).alias(step) for name, step in zip(FEATURES, STEPS)]
+
+
 def as_cells(training: DataFrame, target: Target, *kept: Column | str) -> DataFrame:
     """Each training row as a cell of one customer: its steps, ``customers`` and ``label_total``."""
     return training.select(
-        *(F.rint(signed_log(name) / _STEP).alias(step) for name, step in zip(FEATURES, STEPS)),
+        *step_columns(),
         *kept,
         F.lit(1).alias("customers"),
         # Decimal totals do not depend on the order of rows, so neither do the trees.

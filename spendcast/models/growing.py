@@ -9,7 +9,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
-from itertools import count, islice
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -30,7 +30,6 @@ from spendcast.sources.tables import small_table
 # Weight of the L2 penalty on leaf values; it keeps leaves with little evidence from overshooting.
 _LEAF_PENALTY = 1.0
 _MIN_CURVATURE = 1e-6
-_TREES_PER_CHECKPOINT = 5
 
 
 class Stage(NamedTuple):
@@ -48,12 +47,13 @@ class EarlyStopped(NamedTuple):
     curve: DataFrame
 
 
-def _leaf_reached(nodes: list[Node], node_no: int = 0) -> Column:
+def _leaf_reached(nodes: list[Node], node_no: int = 0) -> str:
+    """SQL for the number of the leaf that a cell falls in."""
     node = nodes[node_no]
     if node.feature == LEAF:
-        return F.lit(node_no)
-    goes_left = F.col(STEPS[FEATURES.index(node.feature)]) < step_at(node.threshold)
-    return F.when(goes_left, _leaf_reached(nodes, node.left_no)).otherwise(_leaf_reached(nodes, node.right_no))
+        return str(node_no)
+    goes_left = f"{STEPS[FEATURES.index(node.feature)]} < {step_at(node.threshold)!r}D"
+    return f"if({goes_left}, {_leaf_reached(nodes, node.left_no)}, {_leaf_reached(nodes, node.right_no)})"
 
 
 def _with_covers(nodes: list[Node], leaf_covers: Counter) -> Tree:
@@ -79,18 +79,18 @@ def _grow(cells: DataFrame, target: Target, settings: Boosting) -> Iterator[Stag
         (customers * curvature).alias("weight"),
     ]
     learner = DecisionTreeRegressor(maxDepth=settings.depth, maxBins=MAX_BINS, seed=settings.seed, weightCol="weight")
+    sums = [F.sum(customers).alias("rows"), F.sum(loss).alias("loss")]
 
-    for tree_no in count():
-        if tree_no % _TREES_PER_CHECKPOINT == 0:
-            cells = materialize(cells)
+    cells = materialize(cells)
+    while True:
         nodes = [
             node._replace(leaf_value=node.leaf_value * settings.learning_rate * weight / (weight + _LEAF_PENALTY))
-            for node, weight in read_tree(learner.fit(cells.where(~F.col("held_back")).select(example)))
+            for node, weight in read_tree(learner.fit(cells.where("NOT held_back").select(example)))
         ]
-        leaf_values = F.lit([node.leaf_value for node in nodes])
-        cells = cells.withColumn("leaf", _leaf_reached(nodes))
-        cells = cells.withColumn("margin", F.col("margin") + leaf_values[F.col("leaf")])
-        leaves = cells.groupBy("held_back", "leaf").agg(F.sum(customers).alias("rows"), F.sum(loss).alias("loss")).collect()
+        leaf_values = ", ".join(f"{node.leaf_value!r}D" for node in nodes)
+        cells = cells.withColumn("leaf", F.expr(_leaf_reached(nodes)))
+        cells = materialize(cells.withColumn("margin", F.expr(f"margin + array({leaf_values})[leaf]")))
+        leaves = cells.groupBy("held_back", "leaf").agg(*sums).collect()
         yield Stage(
             _with_covers(nodes, Counter({leaf.leaf: leaf.rows for leaf in leaves if not leaf.held_back})),
             math.fsum(leaf.loss for leaf in leaves if not leaf.held_back),

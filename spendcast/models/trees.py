@@ -5,7 +5,7 @@ explains works on both.
 """
 
 import datetime
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -22,7 +22,7 @@ LEAF = "leaf"
 
 # Models travel to every task. Their size depends on tree count and depth, never on the data:
 # 100 trees of depth 6 have at most 12,700 nodes.
-MAX_MODEL_NODES = 100_000
+MAX_MODEL_NODES = 50_000
 
 
 class Node(NamedTuple):
@@ -96,7 +96,7 @@ class ModelTables(NamedTuple):
         return ModelTables(self.models.unionByName(added.models), self.nodes.unionByName(added.nodes))
 
     def write(self, version: Version) -> "ModelTables":
-        """Write both tables, and return them as read back."""
+        """Write both tables, each small enough for one file, and return them as read back."""
         return ModelTables(
             version.write("saved_models", self.models.coalesce(1)),
             version.write("model_nodes", self.nodes.coalesce(1)),
@@ -128,10 +128,9 @@ class ModelTables(NamedTuple):
         )
 
     def _load(self, heads: Sequence) -> dict[int, TreeModel]:
-        limit = MAX_MODEL_NODES * len(heads)
         nodes = self.nodes.where(F.col("model_id").isin([head.model_id for head in heads]))
-        rows = nodes.select("model_id", "tree_no", "node_no", *Node._fields).take(limit + 1)
-        if len(rows) > limit:
+        rows = nodes.select("model_id", "tree_no", "node_no", *Node._fields).take(MAX_MODEL_NODES * len(heads) + 1)
+        if any(size > MAX_MODEL_NODES for size in Counter(row[0] for row in rows).values()):
             raise ValueError(f"Models of more than {MAX_MODEL_NODES} nodes are too large to send to every task.")
         trees = defaultdict(lambda: defaultdict(dict))
         for model_id, tree_no, node_no, *fields in rows:

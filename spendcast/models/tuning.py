@@ -6,17 +6,17 @@ their scores then work on those cells, several at a time.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from statistics import fmean
 from typing import NamedTuple
 
+from pyspark.ml import Model
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.models.boosting import Boosting, boost, fit_cells, with_cell_predictions
-from spendcast.models.grid import as_cells, merge_cells
-from spendcast.models.scoring import prediction
+from spendcast.models.grid import STEPS, as_cells, merge_cells, step_columns
 from spendcast.models.targets import TARGETS, Target, require_rows
 from spendcast.models.trees import TreeModel
 from spendcast.operators.folds import FOLDS, with_folds, with_stratified_folds
@@ -36,6 +36,10 @@ class Trial(NamedTuple):
     fold: int
 
 
+def _without_fold(cells: DataFrame, fold: int) -> DataFrame:
+    return materialize(merge_cells(cells.where(F.col("fold") != fold)))
+
+
 @dataclass(frozen=True)
 class Search:
     """The trials for one model over a stored or materialized training table.
@@ -76,11 +80,8 @@ class Search:
         if not trials:
             return {}
         spark, cells = self.training.sparkSession, self._cells
-
-        def all_but(fold: int) -> tuple[int, DataFrame]:
-            return fold, materialize(merge_cells(cells.where(F.col("fold") != fold)))
-
-        fitted_on = dict(run_together(spark, all_but, {trial.fold for trial in trials}))
+        held_out = sorted({trial.fold for trial in trials})
+        fitted_on = dict(zip(held_out, run_together(spark, lambda fold: _without_fold(cells, fold), held_out)))
 
         def attempt(trial: Trial) -> float:
             settings = replace(self.settings, learning_rate=trial.learning_rate)
@@ -121,10 +122,10 @@ class Search:
         )
 
     def _score(self, predicted: DataFrame) -> float:
-        columns = {"labelCol": self.target.label, "weightCol": "customers"}
+        guess, truth = self.target.prediction, {"labelCol": self.target.label, "weightCol": "customers"}
         if self.target.is_probability:
-            return BinaryClassificationEvaluator(rawPredictionCol="prediction", numBins=0, **columns).evaluate(predicted)
-        return 0 - RegressionEvaluator(metricName="mae", **columns).evaluate(predicted)
+            return BinaryClassificationEvaluator(rawPredictionCol=guess, numBins=0, **truth).evaluate(predicted)
+        return 0 - RegressionEvaluator(predictionCol=guess, metricName="mae", **truth).evaluate(predicted)
 
 
 class Tuned(NamedTuple):
@@ -157,15 +158,17 @@ def out_of_fold_predictions(training: DataFrame, settings: Boosting = Boosting()
     folded = materialize(with_folds(training, folds))
     cells = {target: materialize(merge_cells(as_cells(folded, target, "fold"), "fold")) for target in TARGETS}
 
-    def fit(job: tuple[int, Target]) -> TreeModel:
+    def fit(job: tuple[int, Target]) -> Model:
         fold, target = job
-        return fit_cells(cells[target].where(F.col("fold") != fold), target, settings)
+        return boost(_without_fold(cells[target], fold), target, settings)
 
     jobs = [(fold, target) for fold in range(folds) for target in TARGETS]
     models = dict(zip(jobs, run_together(training.sparkSession, fit, jobs)))
-    return folded.withColumns(
-        {
-            target.prediction: F.array(*(prediction(models[fold, target]) for fold in range(folds)))[F.col("fold")]
-            for target in TARGETS
-        }
-    )
+
+    def score(fold: int) -> DataFrame:
+        rows = folded.where(F.col("fold") == fold).select("*", *step_columns())
+        for target in TARGETS:
+            rows = with_cell_predictions(rows, models[fold, target], target)
+        return rows.drop(*STEPS)
+
+    return reduce(DataFrame.unionByName, map(score, range(folds)))

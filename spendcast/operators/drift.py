@@ -8,46 +8,50 @@ from spendcast.functions.numbers import quotient, share
 from spendcast.operators.features import totals_where
 from spendcast.operators.ranking import with_running_totals
 from spendcast.operators.timeline import Timeline
-from spendcast.schema import HORIZON_DAYS
+from spendcast.schema import FEATURES, HORIZON_DAYS
 from spendcast.sources.scratch import materialize
 
-_WHOLE_NUMBER = "decimal(28,0)"
 
+def _mean_in_cents(amount: Column, rows: Column) -> Column:
+    """The exact mean of a decimal total, cut down to whole cents."""
 
-def _observations(prefix: str, anchor: int | None, is_training: bool) -> list[Column]:
-    """A customer's features as whole numbers (days, rows, cents), so that equal values stay equal."""
-    frequency = F.col(f"{prefix}frequency")
-    cents = (F.col(f"{prefix}amount") * 100).cast(_WHOLE_NUMBER)
-    values = {
-        "recency": F.datediff(f"{prefix}last_date", date_of(anchor)),
-        "frequency": frequency,
-        "amount_sum": cents,
-        "amount_mean": quotient(cents - F.pmod(cents, frequency), frequency),
-    }
-    return [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.when(frequency > 0, value.cast(_WHOLE_NUMBER)).alias("value"),
-            F.lit(is_training).alias("is_training"),
-        )
-        for name, value in values.items()
-    ]
+    def floor_quotient(cents: Column) -> Column:
+        return quotient(cents, rows) - (cents % rows < 0).cast("int")
+
+    # Decimal division is slow, so it is left to the totals that do not fit into 64 bits.
+    return F.coalesce(floor_quotient((amount * 100).try_cast("bigint")), floor_quotient(amount * 100))
 
 
 def feature_drift(purchases: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Per feature, the exact Kolmogorov-Smirnov distance between training and current customers."""
+    """Per feature, the exact Kolmogorov-Smirnov distance between training and current customers.
+
+    Money is compared to the cent, so that floating-point noise cannot tell equal values apart.
+    """
     timeline = Timeline.of(purchases)
     cutoff = timeline.cutoff(horizon_days)
-    customers = purchases.groupBy("customer_id").agg(
-        *totals_where(F.col("txn_date") <= date_of(cutoff), "then_"), *totals_where(F.lit(True), "now_")
-    )
-    observations = F.array(
-        *_observations("then_", timeline.latest_through(cutoff), is_training=True),
-        *_observations("now_", timeline.cutoff(0), is_training=False),
+
+    def totals_through(day: int | None, is_training: bool) -> Column:
+        return F.struct(
+            *totals_where(F.col("txn_date") <= date_of(day)),
+            date_of(timeline.latest_through(day)).alias("anchor"),
+            F.lit(is_training).alias("is_training"),
+        )
+
+    customers = (
+        purchases.groupBy("customer_id")
+        .agg(F.array(totals_through(cutoff, True), totals_through(timeline.cutoff(0), False)).alias("both"))
+        .select(F.inline("both"))
+        .where(F.col("frequency") > 0)
+        .select(
+            "is_training",
+            F.datediff("last_date", "anchor").alias("recency"),
+            "frequency",
+            F.col("amount").alias("amount_sum"),
+            _mean_in_cents(F.col("amount"), F.col("frequency")).alias("amount_mean"),
+        )
     )
     counts = materialize(
-        customers.select(F.inline(observations))
-        .where(F.isnotnull("value"))
+        customers.unpivot("is_training", list(FEATURES), "feature", "value")
         .groupBy("feature", "value")
         .agg(F.count_if("is_training").alias("then"), F.count_if(~F.col("is_training")).alias("now"))
     )

@@ -59,7 +59,7 @@ def with_running_totals(
     ascending (negate a number to reverse it) and must tell the rows of a group apart.
     """
     ranged = _with_range(rows, [*within, *order_by])
-    piece = [*within, _RANGE]
+    piece = [_RANGE, *within]
 
     # One row per range and group, so these windows are small however large the input is.
     ranges = Window.partitionBy(*within).orderBy(_RANGE)

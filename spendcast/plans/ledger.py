@@ -43,6 +43,11 @@ def first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.first_purchases(inputs.purchases(spark, data_dir))
 
 
+def acquisition_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell over which period the customers were won, to see whether the ledger is one cohort or many."""
+    return exploration.acquisition_range(inputs.purchases(spark, data_dir))
+
+
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the customers in the order in which the ledger first shows them."""
     return exploration.distinct_customers(inputs.purchases(spark, data_dir))

@@ -19,6 +19,13 @@ SELECT customer_id, seq, txn_date, quantity, amount FROM clean
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY txn_date, seq) = 1
 """
 
+ACQUISITION_RANGE = f"""
+WITH {TODAY}
+SELECT count(*) AS customer_count, min(first_date) AS earliest_first_purchase,
+       max(first_date) AS latest_first_purchase
+FROM today
+"""
+
 DISTINCT_CUSTOMERS = f"""
 WITH {CLEAN}
 SELECT customer_id, min(seq) AS first_seq, row_number() OVER (ORDER BY min(seq)) AS position

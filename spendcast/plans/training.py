@@ -115,7 +115,7 @@ def early_stopped_purchase_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Boosting = Boosting(trees=100, depth=4, learning_rate=0.5),
+    settings: Boosting = Boosting(trees=100, depth=4, learning_rate=0.7),
     patience: int = 5,
 ) -> DataFrame:
     """Add trees only while held-back customers are predicted better; save the best model, return the curve."""

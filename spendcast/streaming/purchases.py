@@ -13,12 +13,12 @@ from spendcast.models.trees import TreeModel
 from spendcast.operators.behaviour import merge_spells, spell_pieces
 from spendcast.operators.cleaning import drop_incomplete
 from spendcast.operators.exploration import first_purchases
-from spendcast.operators.incremental import FeatureTable
+from spendcast.operators.features import customer_totals, features_as_of
 from spendcast.operators.revenue import month_totals
 from spendcast.operators.segments import is_at_risk
 from spendcast.operators.timeline import latest_date
 from spendcast.schema import FEATURES, MONEY_TOTAL, RECENT_DAYS
-from spendcast.sources.scratch import materialize
+from spendcast.sources.merged_table import MergedTable
 from spendcast.sources.tables import broadcast_if_small
 from spendcast.streaming import sinks
 
@@ -58,17 +58,19 @@ def start_new_customers(raw: DataFrame, folder: str, every: str | None = None) -
     firsts = sinks.merged_table(raw.sparkSession, folder, "first_purchases", first_purchases)
     days = sinks.merged_table(raw.sparkSession, folder, "days", _sum_arrivals)
 
+    def changes_from(candidates: DataFrame) -> DataFrame:
+        if not firsts.is_started():
+            return _as_arrivals(candidates, +1)
+        customers = broadcast_if_small(candidates.select("customer_id"), candidates.count())
+        before = first_purchases(firsts.read_unmerged().join(customers, "customer_id", "left_semi"))
+        after = first_purchases(before.unionByName(candidates))
+        return _as_arrivals(after, +1).unionByName(_as_arrivals(before, -1))
+
     def apply(batch: DataFrame, batch_no: int) -> None:
-        candidates = materialize(first_purchases(batch))
-        changes = _as_arrivals(candidates, +1)
-        if firsts.is_started():
-            customers = broadcast_if_small(candidates.select("customer_id"), candidates.count())
-            before = first_purchases(firsts.read_unmerged().join(customers, "customer_id", "left_semi"))
-            after = first_purchases(before.unionByName(candidates))
-            changes = _as_arrivals(after, +1).unionByName(_as_arrivals(before, -1))
-        # The figures go first: after a stop in between, the repeated batch skips them.
-        days.apply(_sum_arrivals(changes), batch_no)
-        firsts.apply(candidates, batch_no)
+        with sinks.cached(first_purchases(batch)) as candidates:
+            # The figures go first: after a stop in between, the repeated batch skips them.
+            days.apply(_sum_arrivals(changes_from(candidates)), batch_no)
+            firsts.apply(candidates, batch_no)
 
     return sinks.start(drop_incomplete(raw).writeStream.foreachBatch(apply), folder, every)
 
@@ -78,22 +80,33 @@ def read_new_customers(spark: SparkSession, folder: str) -> DataFrame:
     return days.where(F.col("new_customers") > 0).withColumn("first_amount", F.col("first_amount").cast("double"))
 
 
+def _recent_buyers(totals: DataFrame) -> DataFrame:
+    """The newest totals of those who bought lately. A customer's frequency rises with every update."""
+    recent = totals.where(F.datediff(latest_date(totals, "last_date"), "last_date") < RECENT_DAYS)
+    figures = [name for name in totals.columns if name != "customer_id"]
+    return recent.groupBy("customer_id").agg(*(F.max_by(name, "frequency").alias(name) for name in figures))
+
+
 def start_at_risk_list(
     raw: DataFrame, purchase_model: TreeModel, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep customers' totals, and rescore all recent buyers after each micro-batch.
+    """Keep the list of recent buyers who are unlikely to return.
 
-    They all need rescoring because recency moves for everyone when the latest date does.
+    Everyone's totals live in Spark's state store. Those of recent buyers are also kept in a table
+    and scored after each micro-batch, because their recency moves whenever the latest date does.
     """
-    features = FeatureTable(raw.sparkSession, f"{folder}/features")
+    recent = MergedTable(raw.sparkSession, f"{folder}/recent_buyers", _recent_buyers)
     replace_list = sinks.result_replacer(raw.sparkSession, folder)
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        features.add(batch, batch_no)
-        scored = with_predictions(features.read().select("customer_id", *FEATURES), purchase_model)
+    def apply(changed: DataFrame, batch_no: int) -> None:
+        with sinks.cached(changed):
+            recent.apply(changed)
+        features = features_as_of(recent.read(), latest_date(recent.read(), "last_date"))
+        scored = with_predictions(features.select("customer_id", *FEATURES), purchase_model)
         replace_list(scored.where(is_at_risk()), batch_no)
 
-    return sinks.start(raw.writeStream.foreachBatch(apply), folder, every)
+    writer = customer_totals(drop_incomplete(raw)).writeStream.outputMode("update")
+    return sinks.start(writer.foreachBatch(apply), folder, every)
 
 
 def read_at_risk_list(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Starting streams, and the ways they store their results."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +22,15 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one micro-batch reads several times, and let go of them afterwards."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def append_to_result(rows: DataFrame, folder: str) -> DataStreamWriter:
     """Append each row exactly once; Spark's file sink logs which files belong to the table."""
     return rows.writeStream.format("parquet").option("path", f"{folder}/{_RESULT}")
