@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
@@ -18,6 +19,9 @@ def jobs_with_sql():
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, request, job, sql, data):
+def test_job_matches_its_sql(spark, request, capsys, job, sql, data):
     data_dir = request.getfixturevalue(data)
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+    result = job(spark, data_dir)
+    assert_matches_sql(result, sql, data_dir)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
