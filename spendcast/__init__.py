@@ -4,5 +4,3 @@
 DataFrames into DataFrames, ``models`` fits, applies and explains models, ``streaming`` keeps
 results current from streams, and ``plans`` combines them into jobs over a folder of tables.
 """
-
-__version__ = "0.1.0"

@@ -117,7 +117,7 @@ def grow_while_improving(
 ) -> EarlyStopped:
     """Grow a purchase model to ``settings.trees``, or until ``patience`` trees in a row do not help.
 
-    Every ``validate_every``-th customer in id order is held back to judge that.
+    Every ``validate_every``-th customer in id order is held back to measure that.
     """
     held_back = F.col("position") % validate_every == 0
     numbered = materialize(with_position(training, ["customer_id"]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendcast.models.targets import TARGETS, Target, target_of
 from spendcast.schema import TABLES
-from spendcast.sources.outputs import Version
+from spendcast.sources.outputs import OutputFolder, Version
 from spendcast.sources.tables import read_table, small_table
 
 LEAF = "leaf"
@@ -69,6 +69,11 @@ class ModelTables(NamedTuple):
     def read(cls, spark: SparkSession, folder: str) -> "ModelTables":
         return cls(read_table(spark, folder, "saved_models"), read_table(spark, folder, "model_nodes"))
 
+    @classmethod
+    def published(cls, spark: SparkSession, output_dir: str) -> "ModelTables":
+        """The models that a job last saved in ``output_dir``."""
+        return cls.read(spark, OutputFolder(spark, output_dir).current().path)
+
     @classmethod
     def of(
         cls, spark: SparkSession, models: Sequence[TreeModel], first_model_id: int = 1, first_node_id: int = 1

@@ -34,7 +34,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 
 def run_together(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 10
 ) -> list[Result]:
     """Call ``work`` on each item from several threads, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:

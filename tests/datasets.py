@@ -56,7 +56,7 @@ LINES_BY_VERDICT = {
         "1 00000101 1 1.00",
         "1 2023011 1 1.00",
         "1 2023-01-01 1 x",
-        "1 ２０２３0101 1 1.00",
+        "1 \N{FULLWIDTH DIGIT TWO}0230101 1 1.00",
         "NA 20231301",
     ],
     "bad_number": [
@@ -69,8 +69,8 @@ LINES_BY_VERDICT = {
         "1 20230101 1 1.",
         "1 20230101 1 1e3",
         "1 20230101 1 12345678901234567",
-        "1 20230101 1 1.00",
-        "1 20230101 1 1.00 ",
+        "1 20230101 1\N{NO-BREAK SPACE}1.00",
+        "1 20230101 1 1.00\N{LINE SEPARATOR}",
         "1 NA x",
         "\f",
         "1 20230101 1 Null",
@@ -95,7 +95,8 @@ def _purchases(rng: random.Random) -> list[tuple]:
     days = [LAST_DAY - timedelta(back) for back in range(420)]
     days = [day for day in days if day.month != 2 and day != CUTOFF]
     amounts = ["9.99", "9.99", "0.10", "0.20", "-0.30", "0.00", "25.00", "310.45"]
-    rows = [(rng.randrange(1, 60), rng.choice(days), rng.choice(amounts), 1, rng.choice([0, 0, 0, 70])) for _ in range(200)]
+    delays = [0, 0, 0, 70]
+    rows = [(rng.randrange(1, 60), rng.choice(days), rng.choice(amounts), 1, rng.choice(delays)) for _ in range(200)]
     rows += [(2**40, rng.choice(days), rng.choice(amounts), 2, 0) for _ in range(110)]
     rows += rows[:5]
     rows += [
@@ -131,7 +132,8 @@ def _tree(rng: random.Random, depth: int) -> dict[int, Node]:
         else:
             feature, left, right = rng.choice(list(thresholds)), free_numbers.pop(), free_numbers.pop()
             cover = grow(left, levels - 1) + grow(right, levels - 1)
-            nodes[node_no] = Node(feature, rng.choice(thresholds[feature]), left, right, 0.0, rng.choice([2.0, 4.0]), cover)
+            threshold, gain = rng.choice(thresholds[feature]), rng.choice([2.0, 4.0])
+            nodes[node_no] = Node(feature, threshold, left, right, 0.0, gain, cover)
         return nodes[node_no].cover
 
     grow(0, depth)
@@ -198,7 +200,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "form_requests": _requests(rng),
         "watchlist": [(2**40, None), (2**40, CUTOFF), (None, CUTOFF), (3, CUTOFF), (3, CUTOFF), (777, None)],
         "orders": [(key, *sale) for key, sale in enumerate(sales)],
-        "events": [(key // 2, moment, user, rng.choice(kinds), price) for key, (user, price, moment) in enumerate(sales)],
+        "events": [(key // 2, at, user, rng.choice(kinds), price) for key, (user, price, at) in enumerate(sales)],
         **_models(rng),
     }
 

@@ -1,6 +1,5 @@
 """Fitting, continuing and early-stopping tree models."""
 
-from datetime import date
 from statistics import fmean
 
 import pytest
@@ -13,7 +12,6 @@ from spendcast.models.targets import PURCHASE, SPEND, TARGETS, NotEnoughDataErro
 from spendcast.models.trees import ModelTables, TreeModel
 from spendcast.plans import inputs, training
 from spendcast.schema import FEATURES
-from spendcast.sources.outputs import OutputFolder
 from spendcast.sources.tables import small_table
 from tests import datasets
 from tests.support import assert_whole_trees, dicts, log_loss, mean_error, pairwise_auc, walk_prediction
@@ -68,7 +66,8 @@ def test_merging_cells_and_converting_the_model_change_no_prediction(planted, ta
 
 
 def test_partitioning_does_not_change_the_model(planted):
-    assert boosting.fit_model(planted.repartition(5), SPEND, SMALL) == boosting.fit_model(planted.coalesce(1), SPEND, SMALL)
+    first, second = (boosting.fit_model(planted.repartition(parts), SPEND, SMALL) for parts in (1, 5))
+    assert first == second
 
 
 def test_a_single_customer_can_be_fitted(spark):
@@ -107,7 +106,7 @@ def test_the_backtest_holds_up_on_the_later_period(spark, larger_sample_dir):
 
 def test_the_backtest_never_sees_the_amounts_it_is_tested_on(spark, awkward_dir, tmp_path):
     altered = [
-        (seq, customer, day, quantity, amount * 50 if amount and (day or date.min) > datasets.CUTOFF else amount, loaded)
+        (seq, customer, day, quantity, amount * 50 if amount and day and day > datasets.CUTOFF else amount, loaded)
         for seq, customer, day, quantity, amount, loaded in datasets.awkward_tables()["purchases"]
     ]
     first, second = (
@@ -125,7 +124,7 @@ def test_refreshed_models_keep_their_trees_and_fit_better(spark, request, tmp_pa
     assert mean_error(rows, "new_spend", power=2) < mean_error(rows, "old_spend", power=2)
     assert log_loss(rows, "new_prob") < log_loss(rows, "old_prob")
 
-    before, after = ModelTables.read(spark, data_dir), ModelTables.read(spark, OutputFolder(spark, tmp_path).current().path)
+    before, after = ModelTables.read(spark, data_dir), ModelTables.published(spark, tmp_path)
     assert set(before.models.collect()) < set(after.models.collect())
     assert set(before.nodes.collect()) < set(after.nodes.collect())
     assert after.nodes.select("node_id").distinct().count() == after.nodes.count()
@@ -142,7 +141,7 @@ def test_growth_stops_after_five_trees_without_gain_and_hands_over_the_best(spar
     assert [point.tree_count for point in curve] == list(range(1, best.tree_count + 6))
     assert [point for point in curve if point.is_best] == [best]
 
-    (model,) = ModelTables.read(spark, OutputFolder(spark, tmp_path).current().path).load().values()
+    (model,) = ModelTables.published(spark, tmp_path).load().values()
     rows = dicts(with_predictions(inputs.training(spark, sample_dir), model).orderBy("customer_id"))
     valid, train = rows[4::5], [row for place, row in enumerate(rows, 1) if place % 5]
     assert (len(model.trees), len(train), len(valid)) == best[:3]

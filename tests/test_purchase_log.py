@@ -68,10 +68,8 @@ def test_text_files_keep_their_line_order_across_splits(spark, tmp_path):
 
 
 def test_any_table_maps_onto_purchases(spark):
-    rows = [(1, 5, date(2023, 1, 2), 3, 1.005), (2, 5, date(2023, 1, 2), 3, -2.675), (3, 5, date(2023, 1, 2), None, 1.0)]
+    day = date(2023, 1, 2)
+    rows = [(1, 5, day, 3, 1.005), (2, 5, day, 3, -2.675), (3, 5, day, None, 1.0)]
     till = small_table(spark, rows, "receipt int, card int, day date, items int, paid double")
     mapped = to_purchases(till, seq="receipt", customer_id="card", txn_date="day", amount="paid", quantity="items")
-    assert sorted(mapped.collect()) == [
-        (1, 5, date(2023, 1, 2), 3, Decimal("1.01")),
-        (2, 5, date(2023, 1, 2), 3, Decimal("-2.68")),
-    ]
+    assert sorted(mapped.collect()) == [(1, 5, day, 3, Decimal("1.01")), (2, 5, day, 3, Decimal("-2.68"))]

@@ -14,11 +14,11 @@ from spendcast.operators import folds, metrics, ranking, segments
 from spendcast.sources.tables import small_table
 from tests.support import dicts, pairwise_auc
 
-few_examples = settings(max_examples=5, deadline=None, derandomize=True, database=None)
+GROUPS = st.sampled_from(["plain", 'quote" and slash\\', "café"])
 
 
-@few_examples
-@given(st.lists(st.tuples(st.sampled_from(["a", 'b"\\', "é"]), st.floats(allow_nan=False), st.integers(-9, 9)), min_size=30))
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(GROUPS, st.floats(allow_nan=False), st.integers(-9, 9)), min_size=30))
 def test_running_totals_follow_the_sort_order(spark, drawn):
     rows = [(group, score, row_id, amount) for row_id, (group, score, amount) in enumerate(drawn)]
     table = small_table(spark, rows, "group string, score double, id int, amount int")
@@ -91,7 +91,6 @@ def test_roc_area_is_the_share_of_pairs_in_order(scored_groups, measure, toleran
     areas = dict(measure(scored_groups, F.col("chance"), F.col("active"), ["group"]).select("group", "auc").collect())
     rows = dicts(scored_groups)
     assert areas.pop("one class") is None
-    assert areas == {
-        group: pytest.approx(pairwise_auc([row for row in rows if row["group"] == group], "chance", "active"), abs=tolerance)
-        for group in ("spread", "tied", "crowded")
-    }
+    for group in ("spread", "tied", "crowded"):
+        exact = pairwise_auc([row for row in rows if row["group"] == group], "chance", "active")
+        assert areas[group] == pytest.approx(exact, abs=tolerance)

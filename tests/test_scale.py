@@ -121,7 +121,8 @@ def test_positions_survive_the_loss_of_all_shuffle_files(spark):
 def test_executors_can_score_without_the_package(spark, sample_dir, tmp_path):
     leaves, rows = leaves_of(inputs.current_models(spark, sample_dir).spend), np.array([[-12.0, 3, 45, 15]])
     script = "import pickle, sys; leaves, rows = pickle.load(sys.stdin.buffer); print(leaves.margins(rows)[0])"
-    printed = subprocess.check_output([sys.executable, "-c", script], input=cloudpickle.dumps((leaves, rows)), cwd=tmp_path)
+    task = cloudpickle.dumps((leaves, rows))
+    printed = subprocess.check_output([sys.executable, "-c", script], input=task, cwd=tmp_path)
     assert float(printed) == leaves.margins(rows)[0]
 
 

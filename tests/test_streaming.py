@@ -1,6 +1,7 @@
 """Streams give the same result after restarts, repeated batches and any arrival order."""
 
 import random
+from collections.abc import Callable
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -34,20 +35,49 @@ class Inbox:
 
 class Case(NamedTuple):
     table: str
-    start: object
-    read: object
+    start: Callable
+    read: Callable
     sql: str
-    needs: object = lambda models: ()
+    models_needed: Callable = lambda models: []
 
 
 CASES = {
-    "log": Case("purchase_log", log.start_ingest, lambda *where: log.read_ingested(*where).purchases, streams_sql.STREAM_INGEST_LOG),
-    "revenue": Case("purchases", purchases.start_monthly_revenue, purchases.read_monthly_revenue, streams_sql.STREAM_MONTHLY_REVENUE),
-    "new_customers": Case("purchases", purchases.start_new_customers, purchases.read_new_customers, streams_sql.STREAM_NEW_CUSTOMERS),
-    "at_risk": Case("purchases", purchases.start_at_risk_list, purchases.read_at_risk_list, streams_sql.STREAM_AT_RISK_CUSTOMERS, lambda models: [models.purchase]),
-    "spells": Case("purchases", purchases.start_activity_spells, purchases.read_activity_spells, streams_sql.STREAM_ACTIVITY_SPELLS),
-    "answers": Case("form_requests", requests.start_answers, requests.read_answers, streams_sql.STREAM_SCORE_REQUESTS, lambda models: [models]),
-    "sessions": Case("form_requests", requests.start_session_answers, requests.read_session_answers, streams_sql.STREAM_SESSION_ANSWERS, lambda models: [models]),
+    "log": Case(
+        "purchase_log",
+        log.start_ingest,
+        lambda spark, folder: log.read_ingested(spark, folder).purchases,
+        streams_sql.STREAM_INGEST_LOG,
+    ),
+    "revenue": Case(
+        "purchases", purchases.start_monthly_revenue, purchases.read_monthly_revenue, streams_sql.STREAM_MONTHLY_REVENUE
+    ),
+    "new_customers": Case(
+        "purchases", purchases.start_new_customers, purchases.read_new_customers, streams_sql.STREAM_NEW_CUSTOMERS
+    ),
+    "at_risk": Case(
+        "purchases",
+        purchases.start_at_risk_list,
+        purchases.read_at_risk_list,
+        streams_sql.STREAM_AT_RISK_CUSTOMERS,
+        lambda models: [models.purchase],
+    ),
+    "spells": Case(
+        "purchases", purchases.start_activity_spells, purchases.read_activity_spells, streams_sql.STREAM_ACTIVITY_SPELLS
+    ),
+    "answers": Case(
+        "form_requests",
+        requests.start_answers,
+        requests.read_answers,
+        streams_sql.STREAM_SCORE_REQUESTS,
+        lambda models: [models],
+    ),
+    "sessions": Case(
+        "form_requests",
+        requests.start_session_answers,
+        requests.read_session_answers,
+        streams_sql.STREAM_SESSION_ANSWERS,
+        lambda models: [models],
+    ),
     "health": Case("form_requests", requests.start_health, requests.read_health, streams_sql.STREAM_REQUEST_HEALTH),
 }
 
@@ -55,7 +85,7 @@ CASES = {
 @pytest.mark.parametrize("case", CASES.values(), ids=CASES)
 def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, awkward_dir, tmp_path, case):
     inbox, folder = Inbox(spark, tmp_path, case.table), tmp_path / "job"
-    needed = case.needs(inputs.current_models(spark, awkward_dir))
+    needed = case.models_needed(inputs.current_models(spark, awkward_dir))
     rows = awkward_tables()[case.table]
     random.Random(5).shuffle(rows)
 

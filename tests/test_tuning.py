@@ -13,7 +13,6 @@ from spendcast.models.targets import PURCHASE, SPEND, NotEnoughDataError
 from spendcast.models.trees import ModelTables
 from spendcast.operators.folds import with_folds, with_stratified_folds
 from spendcast.plans import inputs, training
-from spendcast.sources.outputs import OutputFolder
 from spendcast.sources.scratch import materialize
 from tests.support import mean_error, pairwise_auc
 
@@ -32,7 +31,7 @@ def searches(spark, sample_dir, tmp_path_factory):
     for target, job in {SPEND: training.tune_spend_model, PURCHASE: training.tune_purchase_model}.items():
         folder = tmp_path_factory.mktemp(target.kind)
         report = sorted(job(spark, sample_dir, folder, SMALL).collect())
-        (model,) = ModelTables.read(spark, OutputFolder(spark, folder).current().path).load().values()
+        (model,) = ModelTables.published(spark, folder).load().values()
         found[target] = report, model
     return found
 
@@ -47,7 +46,7 @@ def test_the_best_mean_score_wins_and_is_refitted_on_all_rows(searches, rows, ta
     assert model == fit_model(rows, target, replace(SMALL, learning_rate=best))
 
 
-@pytest.mark.parametrize(("target", "assign"), [(SPEND, with_folds), (PURCHASE, with_stratified_folds)], ids=["spend", "purchase"])
+@pytest.mark.parametrize(("target", "assign"), [(SPEND, with_folds), (PURCHASE, with_stratified_folds)])
 def test_a_trial_scores_its_held_out_customers(searches, rows, target, assign):
     (trial,) = (trial for trial in searches[target][0] if trial[:2] == (SMALL.learning_rate, 3))
     folded = materialize(assign(rows))
