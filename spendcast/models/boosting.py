@@ -1,7 +1,10 @@
 """Fitting gradient-boosted trees with MLlib."""
 
-from dataclasses import dataclass
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -11,13 +14,15 @@ from pyspark.sql import functions as F
 
 from spendcast.models.grid import as_cells, merge_cells, step_vector, value_above
 from spendcast.models.targets import TARGETS, Target, require_rows
-from spendcast.models.trees import ModelPair, Node, Tree, TreeModel
+from spendcast.models.trees import LEAF, ModelPair, Node, Tree, TreeModel
 from spendcast.schema import FEATURES
 from spendcast.session import run_together
 from spendcast.sources.scratch import materialize
 
 # More bins than the grid has steps, so that MLlib merges none of them.
-MAX_BINS = 1024
+_MAX_BINS = 1024
+# The shifts in log-odds between which calibration interpolates.
+_MARGIN_SHIFTS = np.linspace(-8, 8, 321)
 
 
 @dataclass(frozen=True)
@@ -29,84 +34,113 @@ class Boosting:
     learning_rate: float = 0.3
     seed: int = 123
 
+    def tree_params(self) -> dict:
+        """The parameters that all MLlib tree learners share."""
+        return {"maxDepth": self.depth, "seed": self.seed, "maxBins": _MAX_BINS, "weightCol": "weight"}
 
-def boost(cells: DataFrame, target: Target, settings: Boosting) -> Model:
-    """Fit an MLlib model to grid cells: squared loss for spend, logistic loss for a probability."""
-    customers, label_total = F.col("customers"), F.col("label_total").cast("double")
-    if target.is_probability:
-        learner = GBTClassifier()
-        by_class = F.create_map(F.lit(0.0), customers - label_total, F.lit(1.0), label_total)
-        examples = cells.select("*", F.explode(by_class).alias("label", "weight")).where(F.col("weight") > 0)
-    else:
-        learner = GBTRegressor(lossType="squared")
-        examples = cells.withColumns({"label": label_total / customers, "weight": customers})
-    learner.setParams(
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        seed=settings.seed,
-        maxBins=MAX_BINS,
-        weightCol="weight",
-    )
-    return learner.fit(examples.select(step_vector(), "label", "weight"))
 
-
-def with_cell_predictions(cells: DataFrame, fitted: Model, target: Target) -> DataFrame:
-    """Add ``pred_spend`` or ``pred_prob`` to rows that have grid steps, by an MLlib model from ``boost``."""
-    predicted = vector_to_array(F.col("probability"))[1] if target.is_probability else F.col("prediction")
-    transformed = fitted.transform(cells.select("*", step_vector()))
-    return transformed.select(*cells.columns, predicted.alias(target.prediction))
-
-
-def read_tree(fitted: DecisionTreeRegressionModel) -> list[tuple[Node, float]]:
-    """The nodes of a tree fitted on the grid, level by level, each with the weight that reached it.
+def read_tree(fitted: DecisionTreeRegressionModel, scale: float, leaf_penalty: float = 0.0) -> list[Node]:
+    """The nodes of a tree fitted on the grid, each split followed by its left and then its right side.
 
     Thresholds are turned back into feature values, and gains into total rather than mean loss saved.
+    Leaves are multiplied by ``scale``, and shrunk as if each had ``leaf_penalty`` more weight at zero.
     PySpark does not wrap tree nodes, so they are read from the JVM model.
     """
-    nodes, queue = [], [fitted._call_java("rootNode")]
-    for source in queue:
+
+    def subtree(source, node_no: int) -> list[Node]:
         weight = source.impurityStats().count()
         if source.numDescendants() == 0:
-            nodes.append((Node(leaf_value=source.prediction()), weight))
-            continue
+            return [Node(leaf_value=source.prediction() * scale * (weight / (weight + leaf_penalty)))]
+        left = subtree(source.leftChild(), node_no + 1)
+        right = subtree(source.rightChild(), node_no + 1 + len(left))
         split = source.split()
         feature, threshold = FEATURES[split.featureIndex()], value_above(split.threshold())
-        nodes.append((Node(feature, threshold, len(queue), len(queue) + 1, gain=source.gain() * weight), weight))
-        queue += [source.leftChild(), source.rightChild()]
-    return nodes
+        node = Node(feature, threshold, node_no + 1, node_no + 1 + len(left), gain=source.gain() * weight)
+        return [node, *left, *right]
 
+    return subtree(fitted._call_java("rootNode"), 0)
 
-def as_tree_model(fitted: Model, target: Target) -> TreeModel:
-    """An MLlib model from ``boost`` as a model over the plain features, with the same predictions."""
-    # MLlib's classifier works in half log-odds.
-    scale = 2 if target.is_probability else 1
 
-    def weighted(tree: DecisionTreeRegressionModel, factor: float) -> Tree:
-        return {
-            node_no: node._replace(leaf_value=node.leaf_value * factor * scale, cover=round(customers))
-            for node_no, (node, customers) in enumerate(read_tree(tree))
-        }
+def with_covers(nodes: Sequence[Node], leaf_covers: Sequence[int]) -> Tree:
+    """Complete the nodes from ``read_tree``, given the customers in each leaf from left to right."""
+    tree, remaining = {}, list(leaf_covers)
+    for node_no, node in reversed(list(enumerate(nodes))):
+        cover = remaining.pop() if node.feature == LEAF else tree[node.left_no].cover + tree[node.right_no].cover
+        tree[node_no] = node._replace(cover=cover)
+    return dict(sorted(tree.items()))
 
-    return TreeModel(target, 0.0, fitted.getStepSize(), tuple(map(weighted, fitted.trees, fitted.treeWeights)))
 
-
-def fit_cells(cells: DataFrame, target: Target, settings: Boosting) -> TreeModel:
-    """Fit a model to cells that need not be merged yet."""
-    return as_tree_model(boost(materialize(merge_cells(cells)), target, settings), target)
+@dataclass(frozen=True)
+class GridModel:
+    """An MLlib ensemble over grid steps, with the cells it was fitted on."""
+
+    ensemble: Model
+    cells: DataFrame
+    target: Target
+    base_margin: float
+
+    @property
+    def _scale(self) -> int:
+        # MLlib's classifier works in half log-odds.
+        return 2 if self.target.is_probability else 1
+
+    def with_predictions(self, rows: DataFrame) -> DataFrame:
+        """Add ``pred_spend`` or ``pred_prob`` to rows that have grid steps."""
+        predicted = self.target.from_margin(F.col("margin")).alias(self.target.prediction)
+        return self._with_margin(rows).select(*rows.columns, predicted)
+
+    def calibrated(self) -> "GridModel":
+        """Move the base margin until the expected buyers are the real ones. No ranking changes."""
+        if not self.target.is_probability:
+            return self
+        histogram = self._with_margin(self.cells).groupBy(F.round("margin", 2)).sum("customers", "label_total")
+        margins, customers, buyers = np.array(sorted(histogram.collect())).T
+        expected_buyers = (customers / (1 + np.exp(-margins - _MARGIN_SHIFTS[:, None]))).sum(axis=1)
+        shift = float(np.interp(buyers.sum(), expected_buyers, _MARGIN_SHIFTS))
+        return replace(self, base_margin=self.base_margin + shift)
+
+    def as_tree_model(self) -> TreeModel:
+        """A model over the plain features that makes the same predictions."""
+        placed = self.ensemble.transform(self.cells.select("*", step_vector()), {self.ensemble.leafCol: "leaves"})
+        leaves = placed.select(F.posexplode(vector_to_array(F.col("leaves"))).alias("tree_no", "leaf"), "customers")
+        covers = sorted(leaves.groupBy("tree_no", "leaf").sum("customers").collect())
+        trees = (
+            with_covers(read_tree(tree, weight * self._scale), [cover for of, _, cover in covers if of == tree_no])
+            for tree_no, (tree, weight) in enumerate(zip(self.ensemble.trees, self.ensemble.treeWeights))
+        )
+        return TreeModel(self.target, self.base_margin, self.ensemble.getStepSize(), tuple(trees))
+
+    def _with_margin(self, rows: DataFrame) -> DataFrame:
+        raw = vector_to_array(F.col("rawPrediction"))[1] if self.target.is_probability else F.col("prediction")
+        transformed = self.ensemble.transform(rows.select("*", step_vector()))
+        return transformed.withColumn("margin", raw * self._scale + self.base_margin)
+
+
+def boost(cells: DataFrame, target: Target, settings: Boosting) -> GridModel:
+    """Fit to materialized grid cells, with squared loss for spend and logistic loss for a probability."""
+    customers, label_total = F.col("customers"), F.col("label_total").cast("double")
+    if target.is_probability:
+        # MLlib starts from even odds and needs many trees to get far from them. Fitting on balanced
+        # classes and adding the real log-odds back starts it from the share of buyers instead.
+        buyers, everyone = cells.agg(F.sum(label_total), F.sum(customers)).first()
+        odds = max(buyers, 1) / max(everyone - buyers, 1)
+        by_class = F.create_map(F.lit(0.0), customers - label_total, F.lit(1.0), label_total / odds)
+        examples = cells.select("*", F.explode(by_class).alias("label", "weight")).where(F.col("weight") > 0)
+        learner, base_margin = GBTClassifier, math.log(odds)
+    else:
+        examples = cells.withColumns({"label": label_total / customers, "weight": customers})
+        learner, base_margin = GBTRegressor, 0.0
+    estimator = learner(maxIter=settings.trees, stepSize=settings.learning_rate, **settings.tree_params())
+    return GridModel(estimator.fit(examples.select(step_vector(), "label", "weight")), cells, target, base_margin)
 
 
 def fit_model(training: DataFrame, target: Target, settings: Boosting = Boosting()) -> TreeModel:
     """Fit one model to all rows of a stored or materialized training table."""
     require_rows(training, target)
-    return fit_cells(as_cells(training, target), target, settings)
+    cells = materialize(merge_cells(as_cells(training, target)))
+    return boost(cells, target, settings).calibrated().as_tree_model()
 
 
 def fit_models(training: DataFrame, settings: Boosting = Boosting()) -> ModelPair:
     """Fit the spend and the purchase model side by side."""
-    require_rows(training, *TARGETS)
-
-    def fit(target: Target) -> TreeModel:
-        return fit_cells(as_cells(training, target), target, settings)
-
-    return ModelPair(*run_together(training.sparkSession, fit, TARGETS))
+    return ModelPair(*run_together(training.sparkSession, lambda kind: fit_model(training, kind, settings), TARGETS))

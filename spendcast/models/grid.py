@@ -36,11 +36,6 @@ def value_above(step: float) -> float:
     return math.copysign(math.expm1(abs(edge)), edge)
 
 
-def step_at(value: float) -> float:
-    """Where a feature value lies on the scale of steps."""
-    return math.copysign(math.log1p(abs(value)), value) / _STEP
-
-
 def step_columns() -> list[Column]:
     """The grid step of each of the four features."""
     return [F.rint(signed_log(name) / _STEP).alias(step) for name, step in zip(FEATURES, STEPS)]

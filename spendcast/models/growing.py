@@ -6,7 +6,6 @@ Logistic Regression", 2000).
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
 from itertools import islice
@@ -17,13 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.numbers import logistic_loss
-from spendcast.models.boosting import MAX_BINS, Boosting, read_tree
-from spendcast.models.grid import STEPS, as_cells, merge_cells, step_at, step_vector
+from spendcast.models.boosting import Boosting, read_tree, with_covers
+from spendcast.models.grid import as_cells, merge_cells, step_vector
 from spendcast.models.scoring import margin
 from spendcast.models.targets import PURCHASE, Target, require_rows
-from spendcast.models.trees import LEAF, Node, Tree, TreeModel
+from spendcast.models.trees import LEAF, Tree, TreeModel
 from spendcast.operators.ranking import with_position
-from spendcast.schema import FEATURES
 from spendcast.sources.scratch import materialize
 from spendcast.sources.tables import small_table
 
@@ -33,7 +31,7 @@ _MIN_CURVATURE = 1e-6
 
 
 class Stage(NamedTuple):
-    """A new tree and, for a probability, the total log loss on each side once it is added."""
+    """A new tree, and the total loss over the cells of each side once it is added."""
 
     tree: Tree
     train_loss: float
@@ -47,23 +45,6 @@ class EarlyStopped(NamedTuple):
     curve: DataFrame
 
 
-def _leaf_reached(nodes: list[Node], node_no: int = 0) -> str:
-    """SQL for the number of the leaf that a cell falls in."""
-    node = nodes[node_no]
-    if node.feature == LEAF:
-        return str(node_no)
-    goes_left = f"{STEPS[FEATURES.index(node.feature)]} < {step_at(node.threshold)!r}D"
-    return f"if({goes_left}, {_leaf_reached(nodes, node.left_no)}, {_leaf_reached(nodes, node.right_no)})"
-
-
-def _with_covers(nodes: list[Node], leaf_covers: Counter) -> Tree:
-    covers = leaf_covers.copy()
-    for node_no, node in reversed(list(enumerate(nodes))):
-        if node.feature != LEAF:
-            covers[node_no] = covers[node.left_no] + covers[node.right_no]
-    return {node_no: node._replace(cover=covers[node_no]) for node_no, node in enumerate(nodes)}
-
-
 def _grow(cells: DataFrame, target: Target, settings: Boosting) -> Iterator[Stage]:
     """Yield tree after tree for cells that have a ``margin`` and may be ``held_back`` from fitting."""
     customers, label_total = F.col("customers"), F.col("label_total").cast("double")
@@ -72,30 +53,26 @@ def _grow(cells: DataFrame, target: Target, settings: Boosting) -> Iterator[Stag
         curvature = F.greatest(predicted * (1 - predicted), F.lit(_MIN_CURVATURE))
         loss = logistic_loss(F.col("margin"), label_total, customers)
     else:
-        curvature, loss = F.lit(1.0), F.lit(math.nan)
-    example = [
-        step_vector(),
-        ((label_total / customers - predicted) / curvature).alias("label"),
-        (customers * curvature).alias("weight"),
-    ]
-    learner = DecisionTreeRegressor(maxDepth=settings.depth, maxBins=MAX_BINS, seed=settings.seed, weightCol="weight")
+        curvature = F.lit(1.0)
+        loss = customers * F.pow(label_total / customers - predicted, 2)
+    newton_step = {"label": (label_total / customers - predicted) / curvature, "weight": customers * curvature}
     sums = [F.sum(customers).alias("rows"), F.sum(loss).alias("loss")]
+    learner = DecisionTreeRegressor(leafCol="leaf", **settings.tree_params())
 
-    cells = materialize(cells)
+    cells = materialize(cells.select(step_vector(), "held_back", "margin", customers, "label_total"))
     while True:
-        nodes = [
-            node._replace(leaf_value=node.leaf_value * settings.learning_rate * weight / (weight + _LEAF_PENALTY))
-            for node, weight in read_tree(learner.fit(cells.where("NOT held_back").select(example)))
-        ]
-        leaf_values = ", ".join(f"{node.leaf_value!r}D" for node in nodes)
-        cells = cells.withColumn("leaf", F.expr(_leaf_reached(nodes)))
-        cells = materialize(cells.withColumn("margin", F.expr(f"margin + array({leaf_values})[leaf]")))
-        leaves = cells.groupBy("held_back", "leaf").agg(*sums).collect()
+        fitted = learner.fit(cells.where("NOT held_back").withColumns(newton_step))
+        nodes = read_tree(fitted, settings.learning_rate, _LEAF_PENALTY)
+        leaf_values = F.lit([node.leaf_value for node in nodes if node.feature == LEAF])
+        placed = fitted.transform(cells).drop("prediction")
+        placed = materialize(placed.withColumn("margin", F.col("margin") + leaf_values[F.col("leaf").cast("int")]))
+        leaves = sorted(placed.groupBy("held_back", "leaf").agg(*sums).collect())
         yield Stage(
-            _with_covers(nodes, Counter({leaf.leaf: leaf.rows for leaf in leaves if not leaf.held_back})),
+            with_covers(nodes, [leaf.rows for leaf in leaves if not leaf.held_back]),
             math.fsum(leaf.loss for leaf in leaves if not leaf.held_back),
             math.fsum(leaf.loss for leaf in leaves if leaf.held_back),
         )
+        cells = placed.drop("leaf")
 
 
 def _cells_for(model: TreeModel, training: DataFrame, held_back: Column) -> DataFrame:

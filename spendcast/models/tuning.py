@@ -10,12 +10,11 @@ from functools import cached_property, reduce
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml import Model
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.models.boosting import Boosting, boost, fit_cells, with_cell_predictions
+from spendcast.models.boosting import Boosting, GridModel, boost, fit_model
 from spendcast.models.grid import STEPS, as_cells, merge_cells, step_columns
 from spendcast.models.targets import TARGETS, Target, require_rows
 from spendcast.models.trees import TreeModel
@@ -86,7 +85,7 @@ class Search:
         def attempt(trial: Trial) -> float:
             settings = replace(self.settings, learning_rate=trial.learning_rate)
             fitted = boost(fitted_on[trial.fold], self.target, settings)
-            score = self._score(with_cell_predictions(cells.where(F.col("fold") == trial.fold), fitted, self.target))
+            score = self._score(fitted.with_predictions(cells.where(F.col("fold") == trial.fold)))
             if on_score:
                 on_score(trial, score)
             return score
@@ -100,7 +99,7 @@ class Search:
             for rate in sorted(self.learning_rates)
         }
         settings = replace(self.settings, learning_rate=max(means, key=means.get))
-        return Tuned(self, scores, means, fit_cells(as_cells(self.training, self.target), self.target, settings))
+        return Tuned(self, scores, means, fit_model(self.training, self.target, settings))
 
     def tune(self) -> "Tuned":
         return self.finish(self.run())
@@ -158,9 +157,9 @@ def out_of_fold_predictions(training: DataFrame, settings: Boosting = Boosting()
     folded = materialize(with_folds(training, folds))
     cells = {target: materialize(merge_cells(as_cells(folded, target, "fold"), "fold")) for target in TARGETS}
 
-    def fit(job: tuple[int, Target]) -> Model:
+    def fit(job: tuple[int, Target]) -> GridModel:
         fold, target = job
-        return boost(_without_fold(cells[target], fold), target, settings)
+        return boost(_without_fold(cells[target], fold), target, settings).calibrated()
 
     jobs = [(fold, target) for fold in range(folds) for target in TARGETS]
     models = dict(zip(jobs, run_together(training.sparkSession, fit, jobs)))
@@ -168,7 +167,7 @@ def out_of_fold_predictions(training: DataFrame, settings: Boosting = Boosting()
     def score(fold: int) -> DataFrame:
         rows = folded.where(F.col("fold") == fold).select("*", *step_columns())
         for target in TARGETS:
-            rows = with_cell_predictions(rows, models[fold, target], target)
+            rows = models[fold, target].with_predictions(rows)
         return rows.drop(*STEPS)
 
     return reduce(DataFrame.unionByName, map(score, range(folds)))

@@ -60,11 +60,20 @@ def test_a_stump_has_the_best_split_its_means_and_its_gain(spark):
 def test_merging_cells_and_converting_the_model_change_no_prediction(planted, target):
     refunded = planted.withColumn("amount_sum", F.col("amount_sum") - 300)
     one_by_one = grid.as_cells(refunded, target, *FEATURES)
-    predicted = boosting.with_cell_predictions(one_by_one, boosting.boost(one_by_one, target, SMALL), target)
+    unmerged = boosting.boost(one_by_one, target, SMALL).calibrated()
+    predicted = unmerged.with_predictions(one_by_one).withColumnRenamed(target.prediction, "prediction")
     rows = with_predictions(predicted, boosting.fit_model(refunded, target, SMALL)).collect()
     assert [row[target.prediction] for row in rows] == pytest.approx([row.prediction for row in rows])
 
 
+def test_rare_buyers_get_probabilities_of_the_right_size(planted):
+    rare = planted.withColumn("holdout_active", F.col("holdout_active") * (F.col("customer_id") % 40 == 0).cast("int"))
+    rows = with_predictions(rare, boosting.fit_model(rare, PURCHASE)).collect()
+    share = fmean(row.holdout_active for row in rows)
+    assert fmean(row.pred_prob for row in rows) == pytest.approx(share, rel=0.3)
+    assert mean_error(rows, "pred_prob", "holdout_active", 2) < mean_error(rows, share, "holdout_active", 2)
+
+
 def test_partitioning_does_not_change_the_model(planted):
     first, second = (boosting.fit_model(planted.repartition(parts), SPEND, SMALL) for parts in (1, 5))
     assert first == second
