@@ -1,5 +1,7 @@
 """Calendar expressions."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ def date_of(day: int | None) -> Column:
     return F.date_from_unix_date(F.lit(day).cast("int"))
 
 
+def moment_of(moment: datetime) -> Column:
+    """The literal for a time without a zone; ``F.lit`` would read it in this machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def month_of(moment: Column | str) -> Column:
     """The first day of the calendar month."""
     return F.trunc(F.to_date(moment), "month")

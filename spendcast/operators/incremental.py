@@ -3,24 +3,42 @@
 Both classes hold nothing but their path, so a new object on the same path carries on after a stop.
 """
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spendcast.functions.dates import moment_of
 from spendcast.operators.cleaning import drop_incomplete
 from spendcast.operators.features import features_as_of, merge_totals, purchases_as_totals
 from spendcast.operators.runs import latest_scores, usable_scores
 from spendcast.operators.timeline import latest_date
 from spendcast.sources.merged_table import MergedTable
 
+# A batch of purchases is numbered by the end of its load period, counted in these.
+_TICK = timedelta(microseconds=1)
+
 
 class FeatureTable:
-    """Customers' features over all purchases added so far."""
+    """Customers' features over all purchases loaded up to some time, which the table remembers."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self._totals = MergedTable(spark, path, merge_totals)
 
-    def add(self, raw_purchases: DataFrame, batch_no: int) -> None:
-        """Count a batch in, unless one with this or a higher number has been counted already."""
-        self._totals.apply(purchases_as_totals(drop_incomplete(raw_purchases)), batch_no)
+    def not_yet_counted(self, raw_purchases: DataFrame) -> DataFrame:
+        """The rows loaded since the last refresh. The filter reaches the scan, which skips older files."""
+        counted_through = self._totals.last_batch_no()
+        if counted_through < 0:
+            return raw_purchases
+        return raw_purchases.where(F.col("loaded_at") > moment_of(datetime.min + counted_through * _TICK))
+
+    def refresh(self, raw_purchases: DataFrame, loaded_through: datetime) -> None:
+        """Count in the new rows up to ``loaded_through``, a time until which loading is complete.
+
+        ``raw_purchases`` may be the whole ledger or only its newest part; no row counts twice.
+        """
+        batch = self.not_yet_counted(raw_purchases).where(F.col("loaded_at") <= moment_of(loaded_through))
+        self._totals.apply(purchases_as_totals(drop_incomplete(batch)), (loaded_through - datetime.min) // _TICK)
 
     def read(self) -> DataFrame:
         """The features. Recency is derived here, as it also changes for those who did not buy."""

@@ -7,7 +7,7 @@ from spendcast.operators.incremental import FeatureTable
 from spendcast.plans import inputs
 from spendcast.schema import FEATURES, HORIZON_DAYS, PURCHASE_FIELDS
 from spendcast.sources.mapping import orders_as_purchases
-from spendcast.sources.replay import arrival_batches
+from spendcast.sources.replay import period_ends
 from spendcast.sources.scratch import materialize, scratch_folder
 from spendcast.sources.tables import read_table
 
@@ -56,18 +56,22 @@ def assign_stratified_folds(spark: SparkSession, data_dir: str, count: int = fol
     return folds.with_stratified_folds(customers, count)
 
 
-def incremental_feature_refresh(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Backfill a new stored feature table load by load, and return it.
+def incremental_feature_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Merge the purchases loaded since the last run into the stored feature table, and return it.
 
-    The last load is offered again to a reopened table, as a scheduler would after a stop.
+    They are merged in ``batches`` periods of load time, each of which survives a stop. The last period
+    is then offered again to the reopened table, as a retry would, and changes nothing.
     """
-    folder = scratch_folder(spark)
-    loads = list(enumerate(arrival_batches(read_table(spark, data_dir, "purchases"), "loaded_at", batches)))
-    for offered in (loads, loads[-1:]):
-        table = FeatureTable(spark, folder)
-        for batch_no, batch in offered:
-            table.add(batch, batch_no)
-    return table.read().select("customer_id", "last_date", *FEATURES)
+    folder, raw = output_dir or scratch_folder(spark), read_table(spark, data_dir, "purchases")
+    table = FeatureTable(spark, folder)
+    ends = period_ends(table.not_yet_counted(raw), "loaded_at", batches)
+    for end in ends:
+        table.refresh(raw, end)
+    reopened = FeatureTable(spark, folder)
+    reopened.refresh(raw, ends[-1])
+    return reopened.read().select("customer_id", "last_date", *FEATURES)
 
 
 def late_row_feature_impact(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:

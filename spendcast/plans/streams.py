@@ -1,9 +1,12 @@
-"""Jobs that backfill a streaming result from a stored table, and return it once they have caught up.
+"""Jobs that stream a stored table until they have caught up with it, and return the result.
 
-Each run starts afresh in the scratch folder. To follow live data, and to carry on after a stop, call
-the functions in ``spendcast.streaming`` with your own stream and folder.
+Run again with the same ``output_dir``, a job carries on where it stopped and reads only the files that
+were added to the table since. To follow another source, or to run without end, use ``spendcast.streaming``.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.plans import inputs
@@ -11,60 +14,61 @@ from spendcast.sources.replay import stream_table
 from spendcast.sources.scratch import scratch_folder
 from spendcast.streaming import log, purchases, requests
 
-BATCHES = 3
+# Catching up takes about this many micro-batches, each of which survives a stop.
+_BATCHES = 3
+
+
+def _catch_up(spark: SparkSession, data_dir: str, table: str, output_dir: str | None, start: Callable) -> str:
+    """Run a stream over the table's unread files, and return the folder that holds its result."""
+    folder = output_dir or scratch_folder(spark)
+    stream = stream_table(spark, data_dir, table, _BATCHES, in_place=output_dir is not None)
+    start(stream, folder=folder).awaitTermination()
+    return folder
 
 
-def stream_ingest_log(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_ingest_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse a stream of log lines into the clean purchase table, each line exactly once."""
-    folder = scratch_folder(spark)
-    log.start_ingest(stream_table(spark, data_dir, "purchase_log", batches), folder).awaitTermination()
+    folder = _catch_up(spark, data_dir, "purchase_log", output_dir, log.start_ingest)
     return log.read_ingested(spark, folder).purchases
 
 
-def stream_monthly_revenue(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep revenue per month from a purchase stream, correcting past months as late rows arrive."""
-    folder = scratch_folder(spark)
-    purchases.start_monthly_revenue(stream_table(spark, data_dir, "purchases", batches), folder).awaitTermination()
+    folder = _catch_up(spark, data_dir, "purchases", output_dir, purchases.start_monthly_revenue)
     return purchases.read_monthly_revenue(spark, folder)
 
 
-def stream_new_customers(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_new_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the customers won per day from a purchase stream, moving those with an earlier late row."""
-    folder = scratch_folder(spark)
-    purchases.start_new_customers(stream_table(spark, data_dir, "purchases", batches), folder).awaitTermination()
+    folder = _catch_up(spark, data_dir, "purchases", output_dir, purchases.start_new_customers)
     return purchases.read_new_customers(spark, folder)
 
 
-def stream_at_risk_customers(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_at_risk_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the at-risk list current from a purchase stream, using the current purchase model."""
-    folder, model = scratch_folder(spark), inputs.current_models(spark, data_dir).purchase
-    purchases.start_at_risk_list(stream_table(spark, data_dir, "purchases", batches), model, folder).awaitTermination()
-    return purchases.read_at_risk_list(spark, folder)
+    start = partial(purchases.start_at_risk_list, purchase_model=inputs.current_models(spark, data_dir).purchase)
+    return purchases.read_at_risk_list(spark, _catch_up(spark, data_dir, "purchases", output_dir, start))
 
 
-def stream_activity_spells(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_activity_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each customer's unbroken spells of buying from a purchase stream."""
-    folder = scratch_folder(spark)
-    purchases.start_activity_spells(stream_table(spark, data_dir, "purchases", batches), folder).awaitTermination()
+    folder = _catch_up(spark, data_dir, "purchases", output_dir, purchases.start_activity_spells)
     return purchases.read_activity_spells(spark, folder)
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer a stream of form requests, each once however often it is delivered."""
-    folder, stream = scratch_folder(spark), stream_table(spark, data_dir, "form_requests", batches)
-    requests.start_answers(stream, inputs.current_models(spark, data_dir), folder).awaitTermination()
-    return requests.read_answers(spark, folder)
+    start = partial(requests.start_answers, models=inputs.current_models(spark, data_dir))
+    return requests.read_answers(spark, _catch_up(spark, data_dir, "form_requests", output_dir, start))
 
 
-def stream_session_answers(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_session_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the answer that each form session is showing now."""
-    folder, stream = scratch_folder(spark), stream_table(spark, data_dir, "form_requests", batches)
-    requests.start_session_answers(stream, inputs.current_models(spark, data_dir), folder).awaitTermination()
-    return requests.read_session_answers(spark, folder)
+    start = partial(requests.start_session_answers, models=inputs.current_models(spark, data_dir))
+    return requests.read_session_answers(spark, _catch_up(spark, data_dir, "form_requests", output_dir, start))
 
 
-def stream_request_health(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_request_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep hourly counts of form requests and of the mistakes in them."""
-    folder = scratch_folder(spark)
-    requests.start_health(stream_table(spark, data_dir, "form_requests", batches), folder).awaitTermination()
+    folder = _catch_up(spark, data_dir, "form_requests", output_dir, requests.start_health)
     return requests.read_health(spark, folder)

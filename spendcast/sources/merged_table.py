@@ -40,8 +40,7 @@ class MergedTable:
         Where merging rows twice would count them twice, give the batches rising numbers: a batch
         whose number is not above the last one applied is skipped.
         """
-        parts = self._parts()
-        last_no = int(parts[-1].label.split("_")[1]) if parts else -1
+        parts, last_no = self._parts(), self.last_batch_no()
         if batch_no is not None and batch_no <= last_no:
             return
         rewrite = not parts or len(parts) >= self._rewrite_every
@@ -54,8 +53,10 @@ class MergedTable:
             # The table just replaced stays, for readers that are still at it.
             self.folder.discard_own_versions(keep=len(parts) + 1)
 
-    def is_started(self) -> bool:
-        return bool(self.folder.versions())
+    def last_batch_no(self) -> int:
+        """The highest batch number applied so far, or -1."""
+        versions = self.folder.versions()
+        return int(versions[-1].label.split("_")[1]) if versions else -1
 
     def read(self) -> DataFrame:
         parts = self._parts()

@@ -1,41 +1,45 @@
 """Feeding a stored table to incremental jobs piece by piece, as in a backfill."""
 
 import math
+from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.functions.dates import moment_of
 from spendcast.sources.scratch import scratch_folder
 from spendcast.sources.tables import read_table, table_path
 
 
-def arrival_batches(rows: DataFrame, arrived_at: str, batches: int) -> list[DataFrame]:
-    """Cut the time between the first and the last arrival into equal periods, oldest first.
-
-    Each batch is a plain range filter, so files outside its period are skipped.
-    """
+def period_ends(rows: DataFrame, arrived_at: str, periods: int) -> list[datetime]:
+    """Cut the time from the first to the last arrival into equal periods, and return where each ends."""
     first, last = rows.agg(F.min(arrived_at), F.max(arrived_at)).first()
     if first is None:
-        return [rows]
-    pieces = []
-    for number in range(1, batches):
-        end = F.lit(str(first + (last - first) * number / batches)).cast("timestamp_ntz")
-        pieces.append(rows.where(F.col(arrived_at) <= end))
+        return [datetime.min]
+    return [first + (last - first) * number / periods for number in range(1, periods + 1)]
+
+
+def arrival_batches(rows: DataFrame, arrived_at: str, batches: int) -> Iterator[DataFrame]:
+    """The rows of each period, oldest first. A batch is a range filter, so it skips the other files."""
+    for end in map(moment_of, period_ends(rows, arrived_at, batches)):
+        yield rows.where(F.col(arrived_at) <= end)
         rows = rows.where(F.col(arrived_at) > end)
-    return [*pieces, rows]
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, batches: int = 3) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, batches: int, in_place: bool = False) -> DataFrame:
     """Read a table as a file stream of about ``batches`` micro-batches.
 
-    A table of many files is streamed where it lies. One with too few is first rewritten as smaller
-    files in the scratch folder, because a file is the least that a micro-batch can take.
+    A file is the least that a micro-batch can take, so a table of too few files is first rewritten
+    as smaller ones in the scratch folder. A stream that is to be resumed must be read ``in_place``,
+    because its checkpoint knows files by their path.
     """
     table = read_table(spark, folder, name)
-    path = table_path(folder, name)
-    if len(table.inputFiles()) < max(batches, 2):
+    # As a pattern, the path is also accepted where the table is a single file.
+    path, file_count = table_path(folder, f"{{{name}}}"), len(table.inputFiles())
+    if file_count < batches and not in_place:
         path = scratch_folder(spark)
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-    file_count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+        file_count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     files_per_batch = max(1, round(file_count / batches))
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

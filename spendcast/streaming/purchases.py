@@ -59,7 +59,7 @@ def start_new_customers(raw: DataFrame, folder: str, every: str | None = None) -
     days = sinks.merged_table(raw.sparkSession, folder, "days", _sum_arrivals)
 
     def changes_from(candidates: DataFrame) -> DataFrame:
-        if not firsts.is_started():
+        if firsts.last_batch_no() < 0:
             return _as_arrivals(candidates, +1)
         customers = broadcast_if_small(candidates.select("customer_id"), candidates.count())
         before = first_purchases(firsts.read_unmerged().join(customers, "customer_id", "left_semi"))

@@ -6,14 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from spendcast.operators.incremental import FeatureTable, ScoreTable
+from spendcast.operators.incremental import ScoreTable
 from spendcast.plans import explanation, features, features_sql, monitoring, monitoring_sql, scoring
 from spendcast.schema import TABLES
 from spendcast.sources.merged_table import MergedTable
 from spendcast.sources.outputs import OutputFolder
 from spendcast.sources.scratch import scratch_root
 from spendcast.sources.tables import small_table
-from tests.datasets import purchase
+from tests.datasets import purchase, write_tables
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -53,14 +53,12 @@ def test_merged_table_counts_each_numbered_batch_once(spark, tmp_path, rewrite_e
     assert dict(table.read().collect()) == {0: 5, 1: 4, 2: 3, 3: 2, 4: 1}
 
 
-def test_a_late_row_counts_without_moving_the_last_date_back(spark, tmp_path):
-    batches = [
-        [purchase(1, 1, date(2023, 3, 1), "4.00"), purchase(2, 2, date(2023, 3, 1))],
-        [purchase(3, 1, date(2023, 1, 1), "2.00"), purchase(4, 3, date(2023, 3, 11))],
-    ]
-    for batch_no, rows in enumerate(batches):
-        FeatureTable(spark, tmp_path).add(small_table(spark, rows, TABLES["purchases"]), batch_no)
-    stored = FeatureTable(spark, tmp_path).read().select("customer_id", "recency", "frequency", "amount_mean")
+def test_each_refresh_counts_only_the_rows_loaded_since_the_last(spark, tmp_path):
+    earlier = [purchase(1, 1, date(2023, 3, 1), "4.00"), purchase(2, 2, date(2023, 3, 1))]
+    later = [purchase(3, 1, date(2023, 1, 1), "2.00", days_late=65), purchase(4, 3, date(2023, 3, 11))]
+    for ledger in (earlier, earlier + later, earlier + later):
+        stored = features.incremental_feature_refresh(spark, write_tables(tmp_path, purchases=ledger), tmp_path / "out")
+    stored = stored.select("customer_id", "recency", "frequency", "amount_mean")
     assert sorted(stored.collect()) == [(1, -10, 2, 3), (2, -10, 1, 1), (3, 0, 1, 1)]
 
 

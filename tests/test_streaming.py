@@ -11,11 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from spendcast.models.targets import PURCHASE
 from spendcast.models.trees import Node, TreeModel
-from spendcast.plans import inputs, streams_sql
+from spendcast.plans import inputs, streams, streams_sql
 from spendcast.schema import TABLES
 from spendcast.sources.merged_table import MergedTable
 from spendcast.sources.replay import stream_table
-from spendcast.sources.tables import arrow_table
+from spendcast.sources.tables import arrow_table, small_table
 from spendcast.streaming import log, purchases, requests
 from tests.datasets import awkward_tables, purchase
 from tests.support import assert_matches_sql
@@ -141,6 +141,20 @@ def test_a_silent_customer_enters_and_leaves_the_at_risk_list(spark, tmp_path):
     assert [listed_after(1, 0), listed_after(2, 89), listed_after(2, 90)] == [[], [1], []]
 
 
+def test_a_job_with_an_output_folder_reads_only_the_files_added_since(spark, tmp_path):
+    for seq in (1, 2):
+        rows = small_table(spark, [purchase(seq, 7, date(2023, 1, seq))], TABLES["purchases"])
+        rows.write.mode("append").parquet(str(tmp_path / "purchases.parquet"))
+        months = streams.stream_monthly_revenue(spark, tmp_path, tmp_path / "out")
+        assert months.collect() == [(date(2023, 1, 1), seq, seq)]
+
+
+def test_a_job_run_again_on_a_single_file_adds_nothing(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        ingested = streams.stream_ingest_log(spark, awkward_dir, tmp_path)
+        assert_matches_sql(ingested, streams_sql.STREAM_INGEST_LOG, awkward_dir)
+
+
 @pytest.mark.parametrize("files", [1, 9])
 def test_a_table_is_replayed_whole_in_several_batches(spark, tmp_path, files):
     spark.range(0, 100, numPartitions=files).write.parquet(str(tmp_path / "numbers.parquet"))
