@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.models.targets import NotEnoughDataError
 from spendcast.plans import (
     customers,
     end_to_end,
@@ -23,6 +24,7 @@ from spendcast.plans import (
     training,
 )
 from spendcast.session import build_session
+from spendcast.sources.purchase_log import MalformedLogError
 
 _MODULES = (end_to_end, ingestion, ledger, customers, features, training, scoring, explanation, monitoring, streams)
 
@@ -62,7 +64,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="spendcast", description="Customer-value analytics on purchase logs.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
-        purpose = inspect.getdoc(job)
+        purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         for parameter in _parameters(job):
@@ -91,4 +93,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main() -> None:
     arguments = parse_arguments()
     with build_session(arguments.local_cores) as spark:
-        run(spark, arguments)
+        try:
+            run(spark, arguments)
+        except (MalformedLogError, NotEnoughDataError) as error:
+            raise SystemExit(f"spendcast: {error}") from error

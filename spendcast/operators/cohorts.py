@@ -69,7 +69,7 @@ def monthly_flows(purchases: DataFrame) -> DataFrame:
         .when(F.add_months("previous", 1) == F.col("month_start"), "continuing")
         .otherwise("returning")
     )
-    months = fill_months(
+    months = (
         _customer_months(purchases)
         .withColumn("previous", previous)
         .withColumn("flow", flow)
@@ -80,11 +80,9 @@ def monthly_flows(purchases: DataFrame) -> DataFrame:
             *(total(F.when(F.col("flow") == name, F.col("amount"))).alias(f"{name}_revenue") for name in FLOWS),
         )
     )
-    # This window sees one row per calendar month.
-    buyers_before = F.lag("buyers", default=0).over(Window.orderBy("month_start"))
-    return months.select(
+    return fill_months(months, with_previous=["buyers"]).select(
         "month_start",
         *(f"{name}_customers" for name in FLOWS),
-        (buyers_before - F.col("continuing_customers")).alias("paused_customers"),
+        (F.col("previous_buyers") - F.col("continuing_customers")).alias("paused_customers"),
         *(f"{name}_revenue" for name in FLOWS),
     )

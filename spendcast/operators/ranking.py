@@ -61,8 +61,9 @@ def with_running_totals(
     ranged = _with_range(rows, [*within, *order_by])
     piece = [_RANGE, *within]
 
-    # One row per range and group, so these windows are small however large the input is.
-    ranges = Window.partitionBy(*within).orderBy(_RANGE)
+    # A group has at most _MAX_RANGES rows here, however large the input is. Without groups, all
+    # ranges form one; saying so keeps Spark from warning that the data goes to a single task.
+    ranges = Window.partitionBy(*(within or [F.col(_RANGE) >= 0])).orderBy(_RANGE)
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (

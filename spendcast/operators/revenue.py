@@ -1,6 +1,8 @@
 """Revenue over time and across customers."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import month_of, months_through
@@ -10,16 +12,25 @@ from spendcast.schema import MONEY_TOTAL
 from spendcast.sources.scratch import materialize
 
 
-def fill_months(monthly: DataFrame) -> DataFrame:
-    """Complete a table of one row per ``month_start`` with zeros for the months missing in between."""
+def fill_months(monthly: DataFrame, with_previous: Sequence[str] = ()) -> DataFrame:
+    """Complete a table of one row per ``month_start`` with zeros for the months missing in between.
+
+    Each column in ``with_previous`` also gets ``previous_<column>``, its value in the month before.
+    """
     figures = [name for name in monthly.columns if name != "month_start"]
     series = monthly.agg(
         months_through(F.min("month_start"), F.max("month_start")).alias("months"),
         F.map_from_entries(F.collect_list(F.struct("month_start", F.struct(*figures)))).alias("known"),
     )
-    months = series.select(F.explode("months").alias("month_start"), "known")
-    found = F.try_element_at("known", "month_start")
-    return months.select("month_start", *(F.coalesce(found[name], F.lit(0)).alias(name) for name in figures))
+
+    def figure(name: str, months_back: int) -> Column:
+        return F.coalesce(F.try_element_at("known", F.add_months("month_start", -months_back))[name], F.lit(0))
+
+    return series.select(F.explode("months").alias("month_start"), "known").select(
+        "month_start",
+        *(figure(name, 0).alias(name) for name in figures),
+        *(figure(name, 1).alias(f"previous_{name}") for name in with_previous),
+    )
 
 
 def month_totals(purchases: DataFrame) -> DataFrame:
