@@ -1,7 +1,7 @@
 """Choosing the learning rate by cross-validation.
 
-The customers are read once per model, to assign folds and merge them into grid cells. All fits and
-their scores then work on those cells, several at a time.
+Customers are given their folds and merged into grid cells once per search. The fits then run on
+those cells, several at a time; only scoring a fit needs to tell customers' labels apart.
 """
 
 from collections.abc import Callable, Sequence

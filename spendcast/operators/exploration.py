@@ -73,13 +73,8 @@ def first_customers_daily(purchases: DataFrame, count: int) -> DataFrame:
     return daily_totals(purchases.join(chosen, "customer_id"), "position").drop("purchase_count")
 
 
-def of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """The rows whose ``customer_id`` is listed in ``customers``, however often it is."""
-    return rows.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
-
-
 def listed_daily_totals(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """Daily totals of the listed customers, for a list of any length."""
+    """Daily totals of the listed customers, for a list of any length and with any repeats."""
     # A list short enough to broadcast is moved below the aggregate by the optimizer. A longer one
     # meets at most one row per customer and day, so no account can swamp a task.
-    return of_customers(daily_totals(purchases), customers)
+    return daily_totals(purchases).join(customers.select("customer_id").distinct(), "customer_id", "left_semi")

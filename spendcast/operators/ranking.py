@@ -17,7 +17,9 @@ from pyspark.sql.types import ArrayType
 from spendcast.functions.numbers import quotient
 from spendcast.sources.scratch import materialize
 
+# Several ranges per shuffle partition even out the load; small tables get fewer.
 _RANGES_PER_PARTITION = 8
+_MIN_ROWS_PER_RANGE = 1000
 _MAX_RANGES = 2**16
 _SAMPLES_PER_RANGE = 16
 
@@ -25,21 +27,28 @@ _KEY = "_sort_key"
 _RANGE = "_range"
 
 
+def _sample_keys(keyed: DataFrame, size: int, row_count: int) -> list[str]:
+    """About ``size`` sort keys, never more than twice that, in ascending order and as JSON."""
+    sampled = keyed.select(_KEY).sample(min(1.0, size / max(row_count, 1)), seed=0)
+    return [text for (text,) in sampled.orderBy(_KEY).limit(2 * size).select(F.to_json(_KEY)).collect()]
+
+
 def _with_range(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Add the number of the key range that each row falls in."""
-    wanted = _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    depth = (min(wanted, _MAX_RANGES) - 1).bit_length()
-    sample_size = _SAMPLES_PER_RANGE * 2**depth
+    row_count = rows.count()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(_RANGES_PER_PARTITION * partitions, row_count // _MIN_ROWS_PER_RANGE, _MAX_RANGES)
+    depth = (max(ranges, _RANGES_PER_PARTITION) - 1).bit_length()
 
     parts = [F.col(key) if isinstance(key, str) else key for key in keys]
     key = F.struct(*(part.alias(f"k{place}") for place, part in enumerate(parts)))
     keyed = rows.withColumns({_KEY: key, _RANGE: F.lit(0)})
-    sampled = keyed.select(_KEY).sample(min(1.0, sample_size / max(rows.count(), 1)), seed=0)
-    sample = [text for (text,) in sampled.orderBy(_KEY).limit(2 * sample_size).select(F.to_json(_KEY)).collect()]
+    # Without rows, a key of nulls stands in so that the plan keeps its shape.
+    sample = _sample_keys(keyed, _SAMPLES_PER_RANGE * 2**depth, row_count) or ["{}"]
 
     # A binary search, one projection per level: each level halves every range of the level before.
     bounds_type = ArrayType(keyed.schema[_KEY].dataType)
-    for level in range(depth if sample else 0):
+    for level in range(depth):
         halves = 2 ** (level + 1)
         middles = ",".join(sample[len(sample) * half // halves] for half in range(1, halves, 2))
         middle = F.from_json(F.lit(f"[{middles}]"), bounds_type)[F.col(_RANGE)]
@@ -79,7 +88,8 @@ def with_running_totals(
     so_far = Window.partitionBy(piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranged.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-        .join(carried, piece)
+        # The window has already partitioned the rows by piece, so this join does not move them again.
+        .join(carried.hint("shuffle_hash"), piece)
         .select(
             *rows.columns,
             *((F.col(f"_earlier_{name}") + F.col(name)).alias(name) for name in amounts),

@@ -10,8 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.plans import inputs
+from spendcast.session import session_sized_for
 from spendcast.sources.replay import stream_table
 from spendcast.sources.scratch import scratch_folder
+from spendcast.sources.tables import read_table
 from spendcast.streaming import log, purchases, requests
 
 # Catching up takes about this many micro-batches, each of which survives a stop.
@@ -21,6 +23,9 @@ _BATCHES = 3
 def _catch_up(spark: SparkSession, data_dir: str, table: str, output_dir: str | None, start: Callable) -> str:
     """Run a stream over the table's unread files, and return the folder that holds its result."""
     folder = output_dir or scratch_folder(spark)
+    if output_dir is None:
+        # The state of a single run need not leave room for the table to grow.
+        spark = session_sized_for(read_table(spark, data_dir, table))
     stream = stream_table(spark, data_dir, table, _BATCHES, in_place=output_dir is not None)
     start(stream, folder=folder).awaitTermination()
     return folder

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -33,6 +33,22 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def session_sized_for(table: DataFrame) -> SparkSession:
+    """The table's session, or a copy with fewer shuffle partitions if there are more than it can fill.
+
+    Adaptive execution does this by itself for batch queries, but not for streams that keep state.
+    """
+    spark = table.sparkSession
+    enough = max(spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions())
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= enough:
+        return spark
+    sized = spark.newSession()
+    for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": enough}).items():
+        if sized.conf.isModifiable(name):
+            sized.conf.set(name, value)
+    return sized
+
+
 def run_together(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 10
 ) -> list[Result]:

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.functions.numbers import all_of
 from spendcast.schema import MONEY
 
+_SURELY_MONEY = 1e15
+
 
 def to_purchases(
     source: DataFrame, *, seq: str, customer_id: str, txn_date: str, amount: str, quantity: str | None = None
@@ -15,13 +18,19 @@ def to_purchases(
     Without a ``quantity`` column every row is one unit. Rows with a missing value, or with an
     amount that is not a representable sum of money, are dropped.
     """
-    return source.select(
-        F.col(seq).cast("bigint").alias("seq"),
-        F.col(customer_id).cast("bigint").alias("customer_id"),
-        F.col(txn_date).cast("date").alias("txn_date"),
-        (F.col(quantity) if quantity else F.lit(1)).cast("bigint").alias("quantity"),
-        F.col(amount).try_cast(MONEY).alias("amount"),
-    ).dropna()
+    money = F.col(amount).try_cast(MONEY)
+    is_money = money.isNotNull()
+    if source.select(amount).dtypes[0][1] == "double":
+        # Converting doubles to decimals is slow, so the filter tries it only on huge ones.
+        is_money = (F.abs(amount) < _SURELY_MONEY) | is_money
+    columns = {
+        "seq": F.col(seq).cast("bigint"),
+        "customer_id": F.col(customer_id).cast("bigint"),
+        "txn_date": F.col(txn_date).cast("date"),
+        "quantity": (F.col(quantity) if quantity else F.lit(1)).cast("bigint"),
+    }
+    usable = source.where(all_of(map(F.isnotnull, columns.values())) & is_money)
+    return usable.select(*(column.alias(name) for name, column in columns.items()), money.alias("amount"))
 
 
 def orders_as_purchases(orders: DataFrame) -> DataFrame:

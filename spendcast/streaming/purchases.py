@@ -101,7 +101,8 @@ def start_at_risk_list(
     def apply(changed: DataFrame, batch_no: int) -> None:
         with sinks.cached(changed):
             recent.apply(changed)
-        features = features_as_of(recent.read(), latest_date(recent.read(), "last_date"))
+        totals = recent.read()
+        features = features_as_of(totals, latest_date(totals, "last_date"))
         scored = with_predictions(features.select("customer_id", *FEATURES), purchase_model)
         replace_list(scored.where(is_at_risk()), batch_no)
 

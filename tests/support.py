@@ -1,5 +1,6 @@
 """Comparing results, and slow but obvious versions of what the library computes."""
 
+import importlib.util
 import math
 from pathlib import Path
 from statistics import fmean
@@ -7,10 +8,25 @@ from statistics import fmean
 import duckdb
 import pytest
 
+from spendcast.cli import jobs
 from spendcast.models.trees import LEAF
 from spendcast.schema import FEATURES
 
 
+def jobs_with_sql() -> dict[str, tuple]:
+    """Each job that has a constant of its own name in the SQL module beside it, with that SQL."""
+    found = {}
+    for name, job in jobs().items():
+        module = f"{job.__module__}_sql"
+        if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None)):
+            found[name] = job, sql
+    return found
+
+
+def executed_plan(result):
+    return result._jdf.queryExecution().executedPlan()
+
+
 def run_sql(sql: str, data_dir: str):
     database = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):

@@ -1,27 +1,28 @@
 """Every job whose result SQL can state, against that SQL: on sample data, odd rows and no rows."""
 
-import importlib
-import importlib.util
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from spendcast.cli import jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, executed_plan, jobs_with_sql
 
 
-def jobs_with_sql():
-    for name, job in jobs().items():
-        module = f"{job.__module__}_sql"
-        if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None)):
-            yield pytest.param(job, sql, id=name)
+@pytest.fixture(scope="module", params=list(jobs_with_sql()))
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """One job's comparisons by data set. They run side by side, as each leaves most cores idle."""
+    job, sql = jobs_with_sql()[request.param]
 
+    def compare(data_dir: str) -> None:
+        result = job(spark, data_dir)
+        assert_matches_sql(result, sql, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(result).toString())
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, request, capsys, job, sql, data):
-    data_dir = request.getfixturevalue(data)
-    result = job(spark, data_dir)
-    assert_matches_sql(result, sql, data_dir)
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    with ThreadPoolExecutor() as pool:
+        return {name: pool.submit(compare, folder) for name, folder in folders.items()}
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_job_matches_its_sql(comparisons, data):
+    comparisons[data].result()

@@ -17,10 +17,10 @@ from spendcast.operators import exploration, features, runs
 from spendcast.operators.ranking import with_position
 from spendcast.plans import inputs, ledger, scoring
 from spendcast.schema import MONEY
+from spendcast.session import session_sized_for
 from spendcast.sources.scratch import materialize
 from spendcast.sources.tables import MAX_BROADCAST_ROWS, broadcast_if_small, small_table
-from tests.support import assert_matches_sql
-from tests.test_results_match_sql import jobs_with_sql
+from tests.support import assert_matches_sql, executed_plan, jobs_with_sql
 
 
 def plan_of(result, capsys) -> str:
@@ -42,7 +42,7 @@ def session_with(spark, **settings):
 def shuffled_rows(result) -> int:
     """Run a query without adaptive execution, and count the rows that its shuffles wrote."""
     result.collect()
-    total, pending = 0, [result._jdf.queryExecution().executedPlan()]
+    total, pending = 0, [executed_plan(result)]
     for step in pending:
         if step.nodeName() == "Exchange":
             total += step.metrics().apply("shuffleRecordsWritten").value()
@@ -73,6 +73,15 @@ def test_a_side_beyond_the_size_limit_is_not_broadcast(spark, capsys):
     assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(rows, MAX_BROADCAST_ROWS + 1), "id"), capsys)
 
 
+def test_a_session_is_scaled_down_only_for_small_tables(spark):
+    wide = session_with(spark, shuffle_partitions=200, session_timeZone="Asia/Tokyo")
+    assert session_sized_for(wide.range(0, 500, numPartitions=500)) is wide
+    sized = session_sized_for(wide.range(0, 500, numPartitions=20))
+    assert sized.conf.get("spark.sql.shuffle.partitions") == "20"
+    assert sized.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_a_hot_account_is_reduced_before_every_shuffle(spark):
     session = session_with(spark, adaptive_enabled=False, autoBroadcastJoinThreshold=-1)
     hot = session.range(0, 300_000, numPartitions=3).select(
@@ -139,8 +148,9 @@ SENSITIVE_TO_SETTINGS = (
 )
 
 
-@pytest.mark.parametrize(("job", "sql"), [case for case in jobs_with_sql() if case.id in SENSITIVE_TO_SETTINGS])
-def test_results_do_not_depend_on_session_settings(spark, awkward_dir, job, sql):
+@pytest.mark.parametrize("name", SENSITIVE_TO_SETTINGS)
+def test_results_do_not_depend_on_session_settings(spark, awkward_dir, name):
+    job, sql = jobs_with_sql()[name]
     session = session_with(
         spark,
         session_timeZone="Europe/Berlin",
