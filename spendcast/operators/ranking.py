@@ -27,10 +27,17 @@ _KEY = "_sort_key"
 _RANGE = "_range"
 
 
-def _sample_keys(keyed: DataFrame, size: int, row_count: int) -> list[str]:
-    """About ``size`` sort keys, never more than twice that, in ascending order and as JSON."""
-    sampled = keyed.select(_KEY).sample(min(1.0, size / max(row_count, 1)), seed=0)
-    return [text for (text,) in sampled.orderBy(_KEY).limit(2 * size).select(F.to_json(_KEY)).collect()]
+def _range_starts(keyed: DataFrame, ranges: int, row_count: int) -> list[str]:
+    """The keys at which about equally large ranges start, in ascending order and as JSON."""
+    fraction = min(1.0, _SAMPLES_PER_RANGE * ranges / max(row_count, 1))
+    sample = keyed.select(_KEY).sample(fraction, seed=0).agg(F.sort_array(F.collect_list(_KEY)).alias("keys"))
+
+    def start(number: Column) -> Column:
+        key = F.get("keys", (number / ranges * F.size("keys")).cast("int"))
+        # Without rows, a key of nulls stands in so that the plan keeps its shape.
+        return F.coalesce(F.to_json(key), F.lit("{}"))
+
+    return sample.select(F.transform(F.sequence(F.lit(0), F.lit(ranges - 1)), start)).first()[0]
 
 
 def _with_range(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -43,14 +50,12 @@ def _with_range(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     parts = [F.col(key) if isinstance(key, str) else key for key in keys]
     key = F.struct(*(part.alias(f"k{place}") for place, part in enumerate(parts)))
     keyed = rows.withColumns({_KEY: key, _RANGE: F.lit(0)})
-    # Without rows, a key of nulls stands in so that the plan keeps its shape.
-    sample = _sample_keys(keyed, _SAMPLES_PER_RANGE * 2**depth, row_count) or ["{}"]
+    starts = _range_starts(keyed, 2**depth, row_count)
 
     # A binary search, one projection per level: each level halves every range of the level before.
     bounds_type = ArrayType(keyed.schema[_KEY].dataType)
-    for level in range(depth):
-        halves = 2 ** (level + 1)
-        middles = ",".join(sample[len(sample) * half // halves] for half in range(1, halves, 2))
+    for level in reversed(range(depth)):
+        middles = ",".join(starts[2**level :: 2 ** (level + 1)])
         middle = F.from_json(F.lit(f"[{middles}]"), bounds_type)[F.col(_RANGE)]
         keyed = keyed.withColumn(_RANGE, F.col(_RANGE) * 2 + F.when(F.col(_KEY) >= middle, 1).otherwise(0))
     return keyed.drop(_KEY)
