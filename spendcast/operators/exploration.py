@@ -73,6 +73,14 @@ def first_customers_daily(purchases: DataFrame, count: int) -> DataFrame:
     return daily_totals(purchases.join(chosen, "customer_id"), "position").drop("purchase_count")
 
 
+def purchases_of(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every purchase of the listed customers, for a list of any length and with any repeats."""
+    # Materialized, the ids enter a shuffle join directly. Only then can adaptive execution split
+    # a large account's rows over several tasks.
+    ids = materialize(customers.select("customer_id").distinct())
+    return purchases.join(broadcast_if_small(ids, ids.count()), "customer_id", "left_semi").select(purchases.columns)
+
+
 def listed_daily_totals(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Daily totals of the listed customers, for a list of any length and with any repeats."""
     # A list short enough to broadcast is moved below the aggregate by the optimizer. A longer one

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendcast.functions.numbers import total
 from spendcast.operators import exploration, revenue
 from spendcast.plans import inputs
+from spendcast.schema import PURCHASE_FIELDS
 from spendcast.session import run_together
 from spendcast.sources.outputs import OutputFolder
 from spendcast.sources.tables import read_table
@@ -63,6 +64,12 @@ def first_customers_daily(spark: SparkSession, data_dir: str, customers: int = F
     return exploration.first_customers_daily(inputs.purchases(spark, data_dir), customers)
 
 
+def customer_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every purchase of the customers on the watchlist, for a closer look."""
+    subset = exploration.purchases_of(inputs.purchases(spark, data_dir), read_table(spark, data_dir, "watchlist"))
+    return subset.select("seq", *PURCHASE_FIELDS)
+
+
 def watchlist_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the customers on the watchlist day by day."""
     watchlist = read_table(spark, data_dir, "watchlist")

@@ -46,6 +46,12 @@ SELECT customer_id, txn_date, position::INT AS position,
 FROM clean JOIN ({DISTINCT_CUSTOMERS}) USING (customer_id) WHERE position <= 10 GROUP BY ALL
 """
 
+CUSTOMER_SUBSET = f"""
+WITH {CLEAN}
+SELECT seq, customer_id, txn_date, quantity, amount
+FROM clean WHERE customer_id IN (SELECT customer_id FROM watchlist)
+"""
+
 WATCHLIST_DAILY_TOTALS = f"""
 WITH {CLEAN}
 SELECT customer_id, txn_date, count(*) AS purchase_count,

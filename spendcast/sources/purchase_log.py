@@ -10,7 +10,7 @@ from spendcast.operators.ranking import with_running_totals
 from spendcast.schema import MONEY, PURCHASE_FIELDS
 from spendcast.sources.outputs import OutputFolder, Version
 from spendcast.sources.scratch import materialize
-from spendcast.sources.tables import broadcast_if_small, table_path
+from spendcast.sources.tables import broadcast_if_small
 
 # The log's format: what makes a field, what marks a missing value, and the shape of each field.
 FIELD_PATTERN = r"[^ \t\r]+"
@@ -24,10 +24,6 @@ AMOUNT_PATTERN = r"\A-?[0-9]{1,16}(?:\.[0-9]{1,2})?\z"
 FATAL_VERDICTS = ("bad_date", "extra_fields")
 
 PARSED_TABLE = "parsed_log"
-PARSED_LAYOUT = (
-    f"line_no bigint, customer_id bigint, txn_date date, quantity bigint, amount {MONEY}, "
-    "raw_line string, verdict string"
-)
 
 
 class MalformedLogError(ValueError):
@@ -151,5 +147,4 @@ def ingest_log(lines: DataFrame, output_dir: str | None = None, strict: bool = F
 
 
 def read_ingested_log(spark: SparkSession, output_dir: str) -> IngestedLog:
-    path = table_path(OutputFolder(spark, output_dir).current().path, PARSED_TABLE)
-    return IngestedLog(spark.read.schema(PARSED_LAYOUT).parquet(path))
+    return IngestedLog(OutputFolder(spark, output_dir).current().read(PARSED_TABLE))

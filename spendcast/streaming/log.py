@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spendcast.sources.purchase_log import PARSED_LAYOUT, IngestedLog, lines_to_store
+from spendcast.schema import TABLES
+from spendcast.sources.purchase_log import PARSED_TABLE, IngestedLog, lines_to_store
 from spendcast.streaming import sinks
 
 
@@ -13,4 +14,4 @@ def start_ingest(lines: DataFrame, folder: str, every: str | None = None) -> Str
 
 
 def read_ingested(spark: SparkSession, folder: str) -> IngestedLog:
-    return IngestedLog(sinks.read_appended(spark, folder, PARSED_LAYOUT))
+    return IngestedLog(sinks.read_appended(spark, folder, TABLES[PARSED_TABLE]))

@@ -6,7 +6,7 @@ from spendcast import cli
 from spendcast.models import serving
 from spendcast.models.boosting import Boosting, fit_models
 from spendcast.models.targets import TARGETS, NotEnoughDataError
-from spendcast.models.trees import LEAF
+from spendcast.models.trees import LEAF, ModelPair, Node, TreeModel
 from spendcast.plans import end_to_end, features, inputs, training
 from spendcast.plans.ingestion_sql import INGEST_PURCHASE_LOG
 from spendcast.plans.inputs_sql import ASKED, TRAINING, TRAINING_FROM_CLEAN
@@ -71,6 +71,13 @@ def test_serving_from_the_folder_scores_like_the_models_in_memory(spark, awkward
     assert_same_rows(end_to_end.train_and_serve(spark, awkward_dir, settings=SMALL).collect(), expected)
 
 
+def test_models_without_a_split_can_be_released(spark, tmp_path):
+    constant = ModelPair(*(TreeModel(target, 0.5, 0.1, ({0: Node(leaf_value=1.0)},)) for target in TARGETS))
+    serving.publish_release(spark, constant, tmp_path)
+    release = serving.load_release(spark, tmp_path)
+    assert release.models == constant and release.importance.isEmpty()
+
+
 def test_fitted_importance_is_the_mean_gain_of_the_features_in_use(spark, awkward_dir, tmp_path):
     importance = training.fitted_model_importance(spark, awkward_dir, tmp_path, Boosting(trees=2, depth=1))
     expected = []

@@ -18,6 +18,7 @@ from spendcast.operators.ranking import with_position
 from spendcast.plans import inputs, ledger, scoring
 from spendcast.schema import MONEY
 from spendcast.session import session_sized_for
+from spendcast.sources import tables
 from spendcast.sources.scratch import materialize
 from spendcast.sources.tables import MAX_BROADCAST_ROWS, broadcast_if_small, small_table
 from tests.support import assert_matches_sql, executed_plan, jobs_with_sql
@@ -102,6 +103,21 @@ def test_a_hot_account_is_reduced_before_every_shuffle(spark):
         assert 0 < shuffled_rows(result) < 1000
 
 
+def test_a_long_list_splits_a_hot_account_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 1)
+    session = session_with(
+        spark,
+        autoBroadcastJoinThreshold=-1,
+        shuffle_partitions=8,
+        adaptive_advisoryPartitionSizeInBytes="10k",
+        adaptive_skewJoin_skewedPartitionThresholdInBytes="10k",
+    )
+    hot = session.range(0, 90_000, numPartitions=6).withColumn("customer_id", F.greatest(100 - F.col("id"), F.lit(0)))
+    subset = exploration.purchases_of(hot, small_table(session, [(0,), (0,), (5,), (None,)], "customer_id bigint"))
+    assert len(subset.collect()) == 89_901
+    assert "skew=true" in executed_plan(subset).toString()
+
+
 def test_the_table_that_models_are_fitted_on_does_not_grow_with_the_customers(spark):
     def cell_count(customers: int) -> int:
         rows = spark.range(customers).select(

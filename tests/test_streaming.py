@@ -30,7 +30,10 @@ class Inbox:
         self.stream = spark.readStream.schema(self._layout).parquet(str(self._folder))
 
     def deliver(self, rows):
-        pq.write_table(arrow_table(rows, self._layout), self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
+        # Streams skip names that start with an underscore, so they never see half a file.
+        unfinished = self._folder / "_unfinished"
+        pq.write_table(arrow_table(rows, self._layout), unfinished)
+        unfinished.rename(self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
 
 
 class Case(NamedTuple):
@@ -141,6 +144,19 @@ def test_a_silent_customer_enters_and_leaves_the_at_risk_list(spark, tmp_path):
     assert [listed_after(1, 0), listed_after(2, 89), listed_after(2, 90)] == [[], [1], []]
 
 
+def test_a_running_stream_stays_current_without_piling_up_results(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "purchases")
+    query = purchases.start_monthly_revenue(inbox.stream, tmp_path, every="100 milliseconds")
+    try:
+        for count in range(1, 6):
+            inbox.deliver([purchase(count, 7, date(2023, 1, count))])
+            query.processAllAvailable()
+            assert purchases.read_monthly_revenue(spark, tmp_path).collect() == [(date(2023, 1, 1), count, count)]
+    finally:
+        query.stop()
+    assert len(list((tmp_path / "result").iterdir())) == 3
+
+
 def test_a_job_with_an_output_folder_reads_only_the_files_added_since(spark, tmp_path):
     for seq in (1, 2):
         rows = small_table(spark, [purchase(seq, 7, date(2023, 1, seq))], TABLES["purchases"])
