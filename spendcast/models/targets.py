@@ -37,13 +37,14 @@ def target_of(kind: str) -> Target:
 def require_rows(training: DataFrame, *targets: Target, at_least: int = 1) -> None:
     """Raise unless there are ``at_least`` training rows, of each class where a probability is learned."""
     rows, active = training.agg(F.count("*"), F.count_if(F.col(PURCHASE.label) == 1)).first()
+    needed = "one training row" if at_least == 1 else f"{at_least} training rows"
     if rows < at_least:
         raise NotEnoughDataError(
-            f"Fitting needs at least {at_least} training rows, but there are {rows}. "
+            f"Fitting needs at least {needed}, but there are {rows}. "
             "Only customers with a purchase before the holdout give one."
         )
     if PURCHASE in targets and min(active, rows - active) < at_least:
         raise NotEnoughDataError(
-            f"The purchase model needs at least {at_least} training rows of both classes, "
+            f"The purchase model needs at least {needed} of both classes, "
             f"but {active} customers are active and {rows - active} inactive."
         )
