@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from spendcast.functions.numbers import quotient
+from spendcast.session import shuffle_partitions
 from spendcast.sources.scratch import materialize
 
 # Several ranges per shuffle partition even out the load; small tables get fewer.
@@ -43,7 +44,7 @@ def _range_starts(keyed: DataFrame, ranges: int, row_count: int) -> list[str]:
 def _with_range(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Add the number of the key range that each row falls in."""
     row_count = rows.count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     ranges = min(_RANGES_PER_PARTITION * partitions, row_count // _MIN_ROWS_PER_RANGE, _MAX_RANGES)
     depth = (max(ranges, _RANGES_PER_PARTITION) - 1).bit_length()
 

@@ -33,6 +33,10 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def session_sized_for(table: DataFrame) -> SparkSession:
     """The table's session, or a copy with fewer shuffle partitions if there are more than it can fill.
 
@@ -40,7 +44,7 @@ def session_sized_for(table: DataFrame) -> SparkSession:
     """
     spark = table.sparkSession
     enough = max(spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions())
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= enough:
+    if shuffle_partitions(spark) <= enough:
         return spark
     sized = spark.newSession()
     for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": enough}).items():
