@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.sources.tables import broadcast_if_small
+
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -32,16 +35,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and free the shuffle files behind it.
 
     Unlike a checkpoint, the table is compressed and can be read column by column, which pays for large rows.
+    Any ``partition_by`` columns come last in the result.
     """
     spark = rows.sparkSession
     path, setting = scratch_folder(spark), spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, True)
     try:
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, setting)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """Narrow rows as the side of a join that is looked up: broadcast if a count finds them few.
+
+    Otherwise they enter a shuffle join straight from their files, so that Spark can split its hot keys.
+    """
+    table = stored(rows)
+    return broadcast_if_small(table, table.count())
