@@ -68,7 +68,8 @@ class QualityModel:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as one row, to be saved."""
-        return spark.createDataFrame(pa.table({"ratios": [self.ratios], "weights": [self.weights], "bias": [self.bias]}))
+        row = {"ratios": [self.ratios], "weights": [self.weights], "bias": [self.bias]}
+        return spark.createDataFrame(pa.table(row))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "QualityModel":
