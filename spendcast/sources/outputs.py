@@ -5,7 +5,7 @@ write goes to a new numbered subfolder that readers see only once it is marked a
 
     <folder>/00000001/scores.parquet
     <folder>/00000001/_PUBLISHED
-    <folder>/00000002/scores.parquet      (still being written, or abandoned)
+    <folder>/00000002/scores.parquet      (still being written, or left by a killed job)
 
 A folder takes one writer at a time and any number of readers.
 """
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.sources.scratch import scratch_folder
-from spendcast.sources.tables import read_table, table_path
+from spendcast.sources.tables import has_table, locate, read_table, table_path
 
 _MARKER = "_PUBLISHED"
 _DIGITS = 8
@@ -41,6 +41,9 @@ class Version:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path, name)
 
+    def has(self, name: str) -> bool:
+        return has_table(self.spark, self.path, name)
+
 
 class OutputFolder:
     """The versions under ``path``, on any Hadoop file system; without a path, a new scratch folder."""
@@ -49,7 +52,7 @@ class OutputFolder:
         self.spark = spark
         self.path = str(path or scratch_folder(spark)).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, _ = locate(spark, self.path)
         self._written: list[Version] = []
 
     def versions(self) -> list[Version]:
@@ -62,13 +65,21 @@ class OutputFolder:
             raise FileNotFoundError(f"Nothing has been published in {self.path}.")
         return versions[-1]
 
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The paths of all published versions but the newest ``keep``, for a retention job to remove."""
+        return [version.path for version in self.versions()[: -max(keep, 1)]]
+
     @contextmanager
     def new_version(self, label: str = "") -> Iterator[Version]:
-        """Yield an empty version, and publish it if the block ends without an error."""
+        """Yield an empty version. Publish it if the block ends without an error, and take it back if not."""
         taken = [self._version(folder.getName()).number for folder in self._find("")]
         name = f"{max(taken, default=0) + 1:0{_DIGITS}d}"
         version = self._version(f"{name}_{label}" if label else name)
-        yield version
+        try:
+            yield version
+        except Exception:
+            self._files.delete(self._hadoop_path(version.path), True)
+            raise
         self._files.create(self._hadoop_path(f"{version.path}/{_MARKER}"), False).close()
         self._written.append(version)
 

@@ -1,12 +1,14 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcast.sources.tables import broadcast_if_small
+from spendcast.sources.tables import broadcast_if_small, locate
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,6 +21,7 @@ def scratch_root(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         root = tempfile.mkdtemp(prefix="spendcast-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -39,7 +42,7 @@ def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and free the shuffle files behind it.
 
     Unlike a checkpoint, the table is compressed and can be read column by column, which pays for large rows.
-    Any ``partition_by`` columns come last in the result.
+    It is removed when the application ends. Any ``partition_by`` columns come last in the result.
     """
     spark = rows.sparkSession
     path, setting = scratch_folder(spark), spark.conf.get(_FREE_SHUFFLE_FILES)
@@ -48,6 +51,8 @@ def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         rows.write.partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, setting)
+    files, table = locate(spark, path)
+    files.deleteOnExit(table)
     return spark.read.schema(rows.schema).parquet(path)
 
 

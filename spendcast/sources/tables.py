@@ -17,6 +17,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds a path, and the path as it takes it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    files, path = locate(spark, table_path(folder, name))
+    return files.exists(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, with the declared layout if the table has one."""
     reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
