@@ -10,7 +10,6 @@ from spendcast.operators.ranking import with_running_totals
 from spendcast.schema import MONEY, PURCHASE_FIELDS
 from spendcast.sources.outputs import OutputFolder, Version
 from spendcast.sources.scratch import materialize
-from spendcast.sources.tables import broadcast_if_small
 
 # The log's format: what makes a field, what marks a missing value, and the shape of each field.
 FIELD_PATTERN = r"[^ \t\r]+"
@@ -20,8 +19,8 @@ DATE_PATTERN = r"\A(?!0000)[0-9]{8}\z"
 QUANTITY_PATTERN = r"\A-?[0-9]{1,18}\z"
 AMOUNT_PATTERN = r"\A-?[0-9]{1,16}(?:\.[0-9]{1,2})?\z"
 
-# Verdicts that suggest the file is not a purchase log at all; strict ingestion stops at them.
-FATAL_VERDICTS = ("bad_date", "extra_fields")
+# Two numbers per file split are broadcast. At 128 MB each, this many splits hold over a petabyte.
+MAX_SPLITS = 10_000_000
 
 PARSED_TABLE = "parsed_log"
 
@@ -46,22 +45,28 @@ class IngestedLog(NamedTuple):
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``line_no, raw_line``, numbered from 1 through the files in name order."""
+    """Read text files as ``line_no, raw_line``, numbered from 1 through the files in name order.
+
+    A first pass counts the lines of each file split. The result is a second pass, which adds to each
+    line's id what its split needs; the text is neither copied nor shuffled.
+    """
     split = ["file_path", "file_block_start"]
-    # The ids are consecutive within a file split, but depend on how splits were packed into
-    # tasks. The checkpoint makes both uses below see the same ones.
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            *(f"_metadata.{name}" for name in split),
-            F.monotonically_increasing_id().alias("read_id"),
-            F.col("value").alias("raw_line"),
-        )
+    scan = spark.read.text(path, lineSep="\n").select(
+        *(f"_metadata.{name}" for name in split),
+        F.monotonically_increasing_id().alias("read_id"),
+        F.col("value").alias("raw_line"),
     )
+    # The ids are consecutive within a split, but depend on how splits are packed into tasks, which
+    # changes with the size of the cluster. Planning the scan once gives both passes the same tasks.
+    lines = DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
     splits = materialize(lines.groupBy(split).agg(F.count("*").alias("lines"), F.max("read_id").alias("last_id")))
+    if splits.count() > MAX_SPLITS:
+        raise ValueError(f"The log has over {MAX_SPLITS} file splits; ingest it in parts, or use larger splits.")
+    split_id = F.xxhash64(*split).alias("split_id")
     shifts = with_running_totals(splits, split, {"last_line_no": F.col("lines")}).select(
-        *split, (F.col("last_line_no") - F.col("last_id")).alias("shift")
+        split_id, (F.col("last_line_no") - F.col("last_id")).alias("shift")
     )
-    numbered = lines.join(broadcast_if_small(shifts, splits.count()), split)
+    numbered = lines.select(split_id, "read_id", "raw_line").join(F.broadcast(materialize(shifts)), "split_id")
     return numbered.select((F.col("read_id") + F.col("shift")).alias("line_no"), "raw_line")
 
 
@@ -127,16 +132,20 @@ def lines_to_store(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("raw_line", F.when(F.col("verdict") != "ok", F.col("raw_line")))
 
 
+def require_valid_dates(parsed: DataFrame) -> None:
+    """Raise at the first line with an invalid date, which suggests that the file is no purchase log at all."""
+    (first,) = parsed.agg(F.min(F.when(F.col("verdict") == "bad_date", F.col("line_no")))).first()
+    if first is not None:
+        raise MalformedLogError(f"Line {first} of the log has an invalid date.")
+
+
 def store_log(lines: DataFrame, version: Version, strict: bool = False) -> IngestedLog:
     """Write the clean purchases and the quarantine in one pass over the log.
 
-    With ``strict``, an invalid date or a surplus field raises before anything is written.
+    With ``strict``, an invalid date raises before anything is written.
     """
     if strict:
-        fatal = [row for row in count_verdicts(lines).collect() if row.verdict in FATAL_VERDICTS]
-        if fatal:
-            first = min(fatal, key=lambda row: row.first_line_no)
-            raise MalformedLogError(f"Line {first.first_line_no} of the log is malformed: {first.verdict}.")
+        require_valid_dates(parse_lines(lines))
     return IngestedLog(version.write(PARSED_TABLE, lines_to_store(lines), partition_by=["verdict"]))
 
 

@@ -44,13 +44,18 @@ def test_a_new_log_replaces_the_stored_one(spark, tmp_path):
     assert stored.quarantine.isEmpty()
 
 
-@pytest.mark.parametrize("line", ["1 19970230 1 2", "1 1997011 1 2", "id date quantity amount", "1 19970101 1 2 3"])
+@pytest.mark.parametrize("line", ["1 19970230 1 2", "1 1997011 1 2", "id date quantity amount"])
 def test_strict_ingestion_stops_and_writes_nothing(spark, tmp_path, line):
     with pytest.raises(purchase_log.MalformedLogError, match="Line 2"):
         purchase_log.ingest_log(as_log(spark, ["1 20230101 1 2", line]), tmp_path, strict=True)
     assert not list(tmp_path.iterdir())
 
 
+def test_strict_ingestion_quarantines_a_surplus_field(spark):
+    stored = purchase_log.ingest_log(as_log(spark, ["1 20230101 1 2", "1 19970101 1 2 3"]), strict=True)
+    assert stored.quarantine.collect() == [(2, "extra_fields", "1 19970101 1 2 3")]
+
+
 def test_strict_ingestion_lets_incomplete_lines_go(spark, tmp_path):
     (tmp_path / "log.txt").write_text(SMALL_LOG)
     purchases = ingest_purchase_log(spark, tmp_path, text_files="log.txt", strict=True)
