@@ -1,44 +1,81 @@
 """Per-customer tables that are kept up to date batch by batch.
 
+A batch stores one row for each of its own customers; only every ``rewrite_every``-th reads the rest.
 Both classes hold nothing but their path, so a new object on the same path carries on after a stop.
 """
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import moment_of
 from spendcast.operators.cleaning import drop_incomplete
-from spendcast.operators.features import features_as_of, merge_totals, purchases_as_totals
+from spendcast.operators.features import customer_totals, features_as_of, merge_totals
 from spendcast.operators.runs import latest_scores, usable_scores
 from spendcast.operators.timeline import latest_date
-from spendcast.sources.merged_table import MergedTable
+from spendcast.sources.merged_table import REWRITE_EVERY, MergedTable
+from spendcast.sources.outputs import OutputFolder
 
-# A batch of purchases is numbered by the end of its load period, counted in these.
+# Load times are written into folder names as a number of these.
 _TICK = timedelta(microseconds=1)
 
 
+class _Mark(NamedTuple):
+    """All rows loaded before ``moment`` are counted, and of those loaded right then the ones in ``seqs``."""
+
+    moment: datetime
+    seqs: DataFrame
+
+
 class FeatureTable:
-    """Customers' features over all purchases loaded up to some time, which the table remembers."""
+    """Customers' features over all purchases loaded up to a mark, which the table remembers.
+
+    Load times must never go back, but any number of deliveries may share one.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        self._totals = MergedTable(spark, path, merge_totals)
+    def __init__(self, spark: SparkSession, path: str | None = None, rewrite_every: int = REWRITE_EVERY):
+        self._totals = MergedTable(spark, path, merge_totals, rewrite_every)
+        self._marks = OutputFolder(spark, f"{self._totals.folder.path}/marks")
 
     def not_yet_counted(self, raw_purchases: DataFrame) -> DataFrame:
-        """The rows loaded since the last refresh. The filter reaches the scan, which skips older files."""
-        counted_through = self._totals.last_batch_no()
-        if counted_through < 0:
+        """The rows beyond the mark. The filters reach the scan, which skips older files."""
+        if not raw_purchases.where(F.isnull("loaded_at")).isEmpty():
+            raise ValueError("Some purchases have no loaded_at, so there is no telling whether they were counted.")
+        if (mark := self._mark()) is None:
             return raw_purchases
-        return raw_purchases.where(F.col("loaded_at") > moment_of(datetime.min + counted_through * _TICK))
+        loaded_at, moment = F.col("loaded_at"), moment_of(mark.moment)
+        stragglers = raw_purchases.where(loaded_at == moment).join(mark.seqs, "seq", "left_anti")
+        return raw_purchases.where(loaded_at > moment).unionByName(stragglers)
 
     def refresh(self, raw_purchases: DataFrame, loaded_through: datetime) -> None:
-        """Count in the new rows up to ``loaded_through``, a time until which loading is complete.
+        """Count in the new rows that were loaded up to ``loaded_through``, and move the mark to the last of them.
 
         ``raw_purchases`` may be the whole ledger or only its newest part; no row counts twice.
         """
         batch = self.not_yet_counted(raw_purchases).where(F.col("loaded_at") <= moment_of(loaded_through))
-        self._totals.apply(purchases_as_totals(drop_incomplete(batch)), (loaded_through - datetime.min) // _TICK)
+        mark, batch_no = self._mark(), self._totals.last_batch_no() + 1
+        (newest,) = batch.agg(F.max("loaded_at")).first()
+        if mark and newest is None:
+            return
+        newest = newest or datetime.min
+        seqs = batch.where(F.col("loaded_at") == moment_of(newest)).select("seq")
+        # A mark only takes effect with the batch of its number, so a stop in between changes nothing.
+        with self._marks.new_version(f"{batch_no}_{(newest - datetime.min) // _TICK}") as version:
+            version.write("seqs", seqs.union(mark.seqs) if mark and mark.moment == newest else seqs)
+        self._totals.apply(customer_totals(drop_incomplete(batch)), batch_no)
+        self._marks.discard_own_versions(keep=1)
+
+    def _mark(self) -> _Mark | None:
+        applied = self._totals.last_batch_no()
+        if applied < 0:
+            return None
+        for version in reversed(self._marks.versions()):
+            batch_no, ticks = map(int, version.label.split("_"))
+            if batch_no == applied:
+                return _Mark(datetime.min + ticks * _TICK, version.read("seqs"))
+        raise FileNotFoundError(f"{self._marks.path} does not say what has been counted; start a new table.")
 
     def read(self) -> DataFrame:
         """The features. Recency is derived here, as it also changes for those who did not buy."""
@@ -49,12 +86,12 @@ class FeatureTable:
 class ScoreTable:
     """Each customer's scores from the newest run that scored them."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        self._scores = MergedTable(spark, path, latest_scores)
+    def __init__(self, spark: SparkSession, path: str | None = None, rewrite_every: int = REWRITE_EVERY):
+        self._scores = MergedTable(spark, path, latest_scores, rewrite_every)
 
     def add(self, past_scores: DataFrame) -> None:
         """Merge stored scores in. Batches may come in any order and any number of times."""
-        self._scores.apply(usable_scores(past_scores))
+        self._scores.apply(latest_scores(usable_scores(past_scores)))
 
     def read(self) -> DataFrame:
         return self._scores.read()

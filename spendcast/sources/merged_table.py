@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.sources.outputs import OutputFolder, Version
 from spendcast.sources.tables import table_path
 
+# Per-customer and per-session tables are rewritten once in this many batches.
+REWRITE_EVERY = 16
+
 _TABLE = "rows"
 _WHOLE = "whole"
 _CHANGES = "changes"

@@ -6,12 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spendcast.sources.merged_table import MergedTable
+from spendcast.sources.merged_table import REWRITE_EVERY, MergedTable
 from spendcast.sources.outputs import OutputFolder
 
 _RESULT = "result"
-# Per-customer and per-session tables are rewritten once in this many micro-batches.
-_REWRITE_EVERY = 16
 # Replaced results stay this many versions long, for readers that are still at them.
 _KEPT_RESULTS = 3
 
@@ -57,4 +55,4 @@ def read_replaced(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_table(spark: SparkSession, folder: str, name: str, merge: Callable[[DataFrame], DataFrame]) -> MergedTable:
     """A table that most micro-batches only add their own rows to."""
-    return MergedTable(spark, f"{folder}/{name}", merge, _REWRITE_EVERY)
+    return MergedTable(spark, f"{folder}/{name}", merge, REWRITE_EVERY)

@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from spendcast.operators.incremental import ScoreTable
+from spendcast.operators.incremental import FeatureTable, ScoreTable
 from spendcast.plans import explanation, features, features_sql, monitoring, monitoring_sql, scoring
 from spendcast.schema import TABLES
 from spendcast.sources.merged_table import MergedTable
 from spendcast.sources.outputs import OutputFolder
 from spendcast.sources.scratch import scratch_root
-from spendcast.sources.tables import small_table
+from spendcast.sources.tables import read_table, small_table
 from tests.datasets import purchase, write_tables
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -30,8 +30,9 @@ def test_readers_see_only_complete_versions(spark, tmp_path):
     with pytest.raises(RuntimeError), folder.new_version() as version:
         version.write("numbers", spark.range(2))
         raise RuntimeError("stopped before publishing")
-    assert folder.current().read("numbers").count() == 1
+    assert folder.current().read("numbers").count() == 1 and len(list(tmp_path.iterdir())) == 1
     folder.publish("numbers", spark.range(3))
+    assert (folder.superseded(keep=1), folder.superseded(keep=2)) == ([f"{tmp_path}/00000001"], [])
     assert OutputFolder(spark, tmp_path).current().read("numbers").count() == 3
 
 
@@ -62,6 +63,43 @@ def test_each_refresh_counts_only_the_rows_loaded_since_the_last(spark, tmp_path
     assert sorted(stored.collect()) == [(1, -10, 2, 3), (2, -10, 1, 1), (3, 0, 1, 1)]
 
 
+def test_deliveries_that_share_a_load_time_each_count_once(spark, tmp_path):
+    day, table = date(2023, 3, 1), FeatureTable(spark, tmp_path)
+    rows = [purchase(seq, customer_id, day) for seq, customer_id in [(5, 1), (6, 2), (2, 3), (3, 1), (9, 3)]]
+    for delivered in (rows[:2], rows[:4], rows[:4], rows[4:], rows):
+        FeatureTable(spark, tmp_path).refresh(small_table(spark, delivered, TABLES["purchases"]), datetime.max)
+    assert dict(table.read().select("customer_id", "frequency").collect()) == {1: 2, 2: 1, 3: 2}
+
+
+def test_a_refresh_that_fails_halfway_can_be_repeated(spark, tmp_path):
+    ledger = small_table(spark, [purchase(seq, 1, date(2023, 3, seq)) for seq in (1, 2)], TABLES["purchases"])
+    table = FeatureTable(spark, tmp_path)
+    table.refresh(ledger, datetime(2023, 3, 2))
+    with pytest.raises(Exception, match="lost"):
+        table.refresh(failing(ledger, "amount"), datetime.max)
+    assert table.read().first().frequency == 1
+    FeatureTable(spark, tmp_path).refresh(ledger, datetime.max)
+    assert table.read().first().frequency == 2
+
+
+def test_purchases_without_a_load_time_stop_the_refresh(spark, tmp_path):
+    rows = small_table(spark, [purchase(1, 1, date(2023, 3, 1))], TABLES["purchases"])
+    rows.drop("loaded_at").write.parquet(str(tmp_path / "purchases.parquet"))
+    with pytest.raises(ValueError, match="no loaded_at"):
+        features.incremental_feature_refresh(spark, tmp_path)
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_the_stored_table(spark, sample_dir, tmp_path, monkeypatch):
+    totals, scores = FeatureTable(spark, tmp_path / "totals"), ScoreTable(spark, tmp_path / "scores")
+    totals.refresh(read_table(spark, sample_dir, "purchases"), datetime.max)
+    scores.add(read_table(spark, sample_dir, "past_scores"))
+    monkeypatch.delattr(MergedTable, "_read")
+    totals.refresh(small_table(spark, [purchase(-1, 1, date(2030, 1, 1))], TABLES["purchases"]), datetime.max)
+    scores.add(small_table(spark, [(1, date(2030, 1, 1), 1.0, 0.5, datetime(2030, 1, 1))] * 2, TABLES["past_scores"]))
+    for name in ("totals", "scores"):
+        assert OutputFolder(spark, tmp_path / name).current().read("rows").count() == 1
+
+
 def test_a_failed_merge_leaves_the_scores_readable_and_can_be_repeated(spark, tmp_path):
     def run(month, spend):
         return small_table(spark, [(1, date(2023, month, 1), spend, 0.5, datetime(2024, 1, 1))], TABLES["past_scores"])
