@@ -4,24 +4,30 @@ Rows may arrive months late and still count, so nothing here uses a watermark. S
 month, customer or spell, and every micro-batch is pre-aggregated before it is shuffled.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from spendcast.models.scoring import with_predictions
 from spendcast.models.trees import TreeModel
 from spendcast.operators.behaviour import merge_spells, spell_pieces
 from spendcast.operators.cleaning import drop_incomplete
-from spendcast.operators.exploration import first_purchases
 from spendcast.operators.features import customer_totals, features_as_of
 from spendcast.operators.revenue import month_totals
 from spendcast.operators.segments import is_at_risk
 from spendcast.operators.timeline import latest_date
 from spendcast.schema import FEATURES, MONEY_TOTAL, RECENT_DAYS
 from spendcast.sources.merged_table import MergedTable
-from spendcast.sources.tables import broadcast_if_small
 from spendcast.streaming import sinks
 
+# Customers whose ids differ only in so many low bits share a state row, and so one call of Python.
+_STATE_GROUP_BITS = 12
+
 
 def start_monthly_revenue(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep rows and revenue per month; a late row corrects the month it is dated in."""
@@ -33,15 +39,6 @@ def read_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_replaced(spark, folder).withColumn("revenue", F.col("revenue").cast("double"))
 
 
-def _as_arrivals(firsts: DataFrame, sign: int) -> DataFrame:
-    """First purchases as changes to their day's figures: counted in (+1) or taken back (-1)."""
-    return firsts.select(
-        F.col("txn_date").alias("first_date"),
-        F.lit(sign).alias("new_customers"),
-        (F.col("amount") * sign).alias("first_amount"),
-    )
-
-
 def _sum_arrivals(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy("first_date").agg(
         F.sum("new_customers").alias("new_customers"),
@@ -49,30 +46,56 @@ def _sum_arrivals(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def _arrival_changes(purchases: DataFrame) -> DataFrame:
+    """A stream of changes to the daily figures: first purchases counted in, and those they displace taken back."""
+    columns = ["customer_id", "day", "seq", "cents"]
+
+    def earliest(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.sort_values(columns).drop_duplicates("customer_id")
+
+    def update(_group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
+        before = after = pd.DataFrame(known.reshape(-1, len(columns)), columns=columns)
+        for batch in batches:
+            after = earliest(pd.concat([after, batch[columns]]))
+        state.update((after.to_numpy(np.int64).tobytes(),))
+        changed = pd.concat([after.assign(sign=1), before.assign(sign=-1)]).drop_duplicates(columns, keep=False)
+        yield changed[["day", "cents", "sign"]]
+
+    rows = purchases.select(
+        F.shiftright("customer_id", _STATE_GROUP_BITS).alias("group"),
+        "customer_id",
+        F.unix_date("txn_date").cast("long").alias("day"),
+        "seq",
+        (F.col("amount") * 100).cast("long").alias("cents"),
+    )
+    changes = (
+        rows.mapInPandas(lambda batches: map(earliest, batches), rows.schema)
+        .groupBy("group")
+        .applyInPandasWithState(update, "day long, cents long, sign long", "firsts binary", "update", "NoTimeout")
+    )
+    return changes.select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("first_date"),
+        F.col("sign").alias("new_customers"),
+        ((F.col("cents") * F.col("sign")).cast("decimal(20,0)") / 100).alias("first_amount"),
+    )
+
+
 def start_new_customers(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep each customer's first purchase, and the daily figures that follow from them.
+    """Keep each customer's first purchase in Spark's state store, and the daily figures that follow from them.
 
-    A micro-batch touches only its own customers: their stored first purchases are taken back from
-    the figures and the earliest ones now known are counted in.
+    A micro-batch touches only the state of its own customers and their neighbours by id.
     """
-    firsts = sinks.merged_table(raw.sparkSession, folder, "first_purchases", first_purchases)
     days = sinks.merged_table(raw.sparkSession, folder, "days", _sum_arrivals)
 
-    def changes_from(candidates: DataFrame) -> DataFrame:
-        if firsts.last_batch_no() < 0:
-            return _as_arrivals(candidates, +1)
-        customers = broadcast_if_small(candidates.select("customer_id"), candidates.count())
-        before = first_purchases(firsts.read_unmerged().join(customers, "customer_id", "left_semi"))
-        after = first_purchases(before.unionByName(candidates))
-        return _as_arrivals(after, +1).unionByName(_as_arrivals(before, -1))
+    def apply(changes: DataFrame, batch_no: int) -> None:
+        with sinks.cached(_sum_arrivals(changes)) as figures:
+            # The state has to move on even where the table already has this batch.
+            figures.count()
+            days.apply(figures, batch_no)
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        with sinks.cached(first_purchases(batch)) as candidates:
-            # The figures go first: after a stop in between, the repeated batch skips them.
-            days.apply(_sum_arrivals(changes_from(candidates)), batch_no)
-            firsts.apply(candidates, batch_no)
-
-    return sinks.start(drop_incomplete(raw).writeStream.foreachBatch(apply), folder, every)
+    writer = _arrival_changes(drop_incomplete(raw)).writeStream.outputMode("update")
+    return sinks.start(writer.foreachBatch(apply), folder, every)
 
 
 def read_new_customers(spark: SparkSession, folder: str) -> DataFrame:
