@@ -14,7 +14,6 @@ from spendcast.schema import FEATURES
 from spendcast.sources.scratch import materialize
 
 _AXES = tuple(f"scaled_{name}" for name in FEATURES)
-_MAX_PASSES = 200
 # Squared distances below this are floating-point noise.
 _SAME_POINT = 1e-20
 
@@ -62,7 +61,9 @@ def _means(points: DataFrame, cluster: str) -> tuple[Centres, float]:
     return centres, sum(row.moved for row in rows) / max(sum(row.size for row in rows), 1)
 
 
-def cluster_customers(features: DataFrame, clusters: int = 5, settled_share: float = 0.99) -> DataFrame:
+def cluster_customers(
+    features: DataFrame, clusters: int = 5, settled_share: float = 0.99, max_passes: int = 200
+) -> DataFrame:
     """Each customer's ``cluster`` and ``distance`` to its mean, on standardised signed logarithms.
 
     Passes end once ``settled_share`` of the customers are nearest to their own cluster's mean.
@@ -75,7 +76,7 @@ def cluster_customers(features: DataFrame, clusters: int = 5, settled_share: flo
     )
     assigned = points
     centres, _ = _means(assigned, "cluster")
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         seeds = dict(centres)
         vacant = [cluster for cluster in range(clusters) if cluster not in centres]
         if vacant:
@@ -88,5 +89,7 @@ def cluster_customers(features: DataFrame, clusters: int = 5, settled_share: flo
         if moved <= 1 - settled_share and seeds == centres:
             break
         assigned, centres = _with_nearest(points, "cluster", seeds, clusters), next_centres
+    else:
+        raise RuntimeError(f"The clusters did not settle in {max_passes} passes.")
     distance = F.sqrt(_distances(centres, clusters)[F.col("cluster")])
     return assigned.select("customer_id", "cluster", distance.alias("distance"))

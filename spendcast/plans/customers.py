@@ -34,9 +34,9 @@ def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.purchase_gaps(inputs.purchases(spark, data_dir))
 
 
-def customer_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
+def customer_clusters(spark: SparkSession, data_dir: str, clusters: int = 5, max_passes: int = 200) -> DataFrame:
     """Group customers who behave alike, by k-means on their current features."""
-    return cluster_customers(current_features(inputs.purchases(spark, data_dir)), clusters)
+    return cluster_customers(current_features(inputs.purchases(spark, data_dir)), clusters, max_passes=max_passes)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, window_days: int = RECENT_DAYS) -> DataFrame:

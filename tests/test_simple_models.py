@@ -97,3 +97,8 @@ def test_each_of_up_to_five_distinct_points_gets_its_own_cluster(spark, recencie
     clustered = cluster_customers(small_table(spark, rows, TRAINING_LAYOUT)).collect()
     assert len({row.cluster for row in clustered}) == len(set(recencies))
     assert [row.distance for row in clustered] == pytest.approx([0] * len(rows), abs=1e-9)
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark, sample_dir):
+    with pytest.raises(RuntimeError, match="did not settle in 1 passes"):
+        customers.customer_clusters(spark, sample_dir, max_passes=1)
