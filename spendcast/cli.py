@@ -7,10 +7,12 @@ import argparse
 import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.models.targets import NotEnoughDataError
+from spendcast.models.trees import MAX_NODES_SETTING, ModelsTooLargeError
 from spendcast.plans import (
     customers,
     end_to_end,
@@ -29,10 +31,10 @@ from spendcast.sources.purchase_log import MalformedLogError
 _MODULES = (end_to_end, ingestion, ledger, customers, features, training, scoring, explanation, monitoring, streams)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -60,10 +62,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="spendcast", description="Customer-value analytics on purchase logs.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -71,6 +73,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
             _add_option(command, parameter.name, parameter.default)
         command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
         command.add_argument("--local-cores", type=int, help="run on this many cores of this machine")
+        command.add_argument("--max-model-nodes", type=int, help="the most tree nodes that the job may hold at once")
     return parser.parse_args(argv)
 
 
@@ -83,6 +86,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             return dataclasses.replace(parameter.default, **{name: getattr(arguments, name) for name in fields})
         return getattr(arguments, parameter.name)
 
+    if arguments.max_model_nodes is not None:
+        spark.conf.set(MAX_NODES_SETTING, arguments.max_model_nodes)
     result = arguments.job(spark, *map(value, _parameters(arguments.job)))
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -90,10 +95,10 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def main() -> None:
-    arguments = parse_arguments()
+def main(modules: Sequence[ModuleType] = _MODULES) -> None:
+    arguments = parse_arguments(modules=modules)
     with build_session(arguments.local_cores) as spark:
         try:
             run(spark, arguments)
-        except (MalformedLogError, NotEnoughDataError) as error:
+        except (FileNotFoundError, MalformedLogError, ModelsTooLargeError, NotEnoughDataError) as error:
             raise SystemExit(f"spendcast: {error}") from error

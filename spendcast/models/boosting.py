@@ -1,146 +1,143 @@
-"""Fitting gradient-boosted trees with MLlib."""
+"""Fitting gradient-boosted trees with MLlib, on every training row and its four features as they are."""
 
+import json
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.models.grid import as_cells, merge_cells, step_vector, value_above
-from spendcast.models.targets import TARGETS, Target, require_rows
-from spendcast.models.trees import LEAF, ModelPair, Node, Tree, TreeModel
-from spendcast.schema import FEATURES
+from spendcast.models.scoring import margin
+from spendcast.models.targets import TARGETS, RowCounts, Target, require_rows
+from spendcast.models.trees import ModelPair, Node, Tree, TreeModel, require_room
+from spendcast.schema import FEATURES, LABELS
 from spendcast.session import run_together
 from spendcast.sources.scratch import materialize
 
-# More bins than the grid has steps, so that MLlib merges none of them.
-_MAX_BINS = 1024
-# The shifts in log-odds between which calibration interpolates.
-_MARGIN_SHIFTS = np.linspace(-8, 8, 321)
+# Every tree level is a job, so a task should have enough rows to be worth starting.
+_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How trees are grown. Fitting time is proportional to ``trees * depth``."""
+    """How trees are grown. Fitting time is proportional to ``trees * depth``.
 
-    trees: int = 10
-    depth: int = 3
+    A feature offers at most ``bins - 1`` splits, at quantiles of the rows being fitted; one with fewer
+    distinct values can be split between any two. The first tree is the starting point and counts in
+    full. Each later leaf adds ``learning_rate`` times its rows' mean residual to a spend, or four
+    times as much to the log-odds of a purchase, which is the Newton step at even odds.
+    """
+
+    trees: int = 100
+    depth: int = 6
     learning_rate: float = 0.3
+    bins: int = 1024
     seed: int = 123
 
     def tree_params(self) -> dict:
         """The parameters that all MLlib tree learners share."""
-        return {"maxDepth": self.depth, "seed": self.seed, "maxBins": _MAX_BINS, "weightCol": "weight"}
+        return {"maxDepth": self.depth, "seed": self.seed, "maxBins": self.bins, "weightCol": "weight"}
 
+    @property
+    def most_nodes(self) -> int:
+        return self.trees * (2 ** (self.depth + 1) - 1)
 
-def read_tree(fitted: DecisionTreeRegressionModel, scale: float, leaf_penalty: float = 0.0) -> list[Node]:
-    """The nodes of a tree fitted on the grid, each split followed by its left and then its right side.
 
-    Thresholds are turned back into feature values, and gains into total rather than mean loss saved.
-    Leaves are multiplied by ``scale``, and shrunk as if each had ``leaf_penalty`` more weight at zero.
-    PySpark does not wrap tree nodes, so they are read from the JVM model.
-    """
+def feature_vector() -> Column:
+    """The four features as the vector that MLlib takes."""
+    values = F.array(*(F.col(name).cast("double") for name in FEATURES))
+    return array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": len(FEATURES)}})
 
-    def subtree(source, node_no: int) -> list[Node]:
-        weight = source.impurityStats().count()
-        if source.numDescendants() == 0:
-            return [Node(leaf_value=source.prediction() * scale * (weight / (weight + leaf_penalty)))]
-        left = subtree(source.leftChild(), node_no + 1)
-        right = subtree(source.rightChild(), node_no + 1 + len(left))
-        split = source.split()
-        feature, threshold = FEATURES[split.featureIndex()], value_above(split.threshold())
-        node = Node(feature, threshold, node_no + 1, node_no + 1 + len(left), gain=source.gain() * weight)
-        return [node, *left, *right]
 
-    return subtree(fitted._call_java("rootNode"), 0)
+def arranged(training: DataFrame, row_count: int) -> DataFrame:
+    """The rows, materialized in an order that depends on nothing but them, so that the trees do not either."""
+    key = ["customer_id", *FEATURES, *LABELS]
+    return materialize(training.repartition(math.ceil(row_count / _ROWS_PER_TASK), *key).sortWithinPartitions(key))
 
 
-def with_covers(nodes: Sequence[Node], leaf_covers: Sequence[int]) -> Tree:
-    """Complete the nodes from ``read_tree``, given the customers in each leaf from left to right."""
-    tree, remaining = {}, list(leaf_covers)
-    for node_no, node in reversed(list(enumerate(nodes))):
-        cover = remaining.pop() if node.feature == LEAF else tree[node.left_no].cover + tree[node.right_no].cover
-        tree[node_no] = node._replace(cover=cover)
-    return dict(sorted(tree.items()))
+def read_tree(
+    spark: SparkSession, fitted: DecisionTreeRegressionModel, scale: float, leaf_penalty: float = 0.0
+) -> Tree:
+    """The nodes of an MLlib tree, each split followed by its left and then its right side.
 
+    Gains become total rather than mean loss saved. Leaves are multiplied by ``scale``, and shrunk as
+    if each had ``leaf_penalty`` more weight at zero.
+    """
 
-@dataclass(frozen=True)
-class GridModel:
-    """An MLlib ensemble over grid steps, with the cells it was fitted on."""
+    def subtree(source: dict, node_no: int) -> list[Node]:
+        weight, rows = source["impurityStats"]["stats"][0], source["impurityStats"]["rawCount"]
+        if "split" not in source:
+            return [Node(leaf_value=source["prediction"] * scale * (weight / (weight + leaf_penalty)), cover=rows)]
+        left = subtree(source["leftChild"], node_no + 1)
+        right = subtree(source["rightChild"], node_no + 1 + len(left))
+        # MLlib sends a value that equals the threshold to the left, where ours must lie below it.
+        threshold = math.nextafter(source["split"]["threshold"], math.inf)
+        feature, gain = FEATURES[source["split"]["featureIndex"]], source["gain"] * weight
+        return [Node(feature, threshold, node_no + 1, node_no + 1 + len(left), gain=gain, cover=rows), *left, *right]
 
-    ensemble: Model
-    cells: DataFrame
-    target: Target
-    base_margin: float
+    return dict(enumerate(subtree(_fields_of(spark, fitted._java_obj.rootNode()), 0)))
 
-    @property
-    def _scale(self) -> int:
-        # MLlib's classifier works in half log-odds.
-        return 2 if self.target.is_probability else 1
-
-    def with_predictions(self, rows: DataFrame) -> DataFrame:
-        """Add ``pred_spend`` or ``pred_prob`` to rows that have grid steps."""
-        predicted = self.target.from_margin(F.col("margin")).alias(self.target.prediction)
-        return self._with_margin(rows).select(*rows.columns, predicted)
-
-    def calibrated(self) -> "GridModel":
-        """Move the base margin until the expected buyers are the real ones. No ranking changes."""
-        if not self.target.is_probability:
-            return self
-        histogram = self._with_margin(self.cells).groupBy(F.round("margin", 2)).sum("customers", "label_total")
-        margins, customers, buyers = np.array(sorted(histogram.collect())).T
-        expected_buyers = (customers / (1 + np.exp(-margins - _MARGIN_SHIFTS[:, None]))).sum(axis=1)
-        shift = float(np.interp(buyers.sum(), expected_buyers, _MARGIN_SHIFTS))
-        return replace(self, base_margin=self.base_margin + shift)
-
-    def as_tree_model(self) -> TreeModel:
-        """A model over the plain features that makes the same predictions."""
-        placed = self.ensemble.transform(self.cells.select("*", step_vector()), {self.ensemble.leafCol: "leaves"})
-        leaves = placed.select(F.posexplode(vector_to_array(F.col("leaves"))).alias("tree_no", "leaf"), "customers")
-        covers = sorted(leaves.groupBy("tree_no", "leaf").sum("customers").collect())
-        trees = (
-            with_covers(read_tree(tree, weight * self._scale), [cover for of, _, cover in covers if of == tree_no])
-            for tree_no, (tree, weight) in enumerate(zip(self.ensemble.trees, self.ensemble.treeWeights))
-        )
-        return TreeModel(self.target, self.base_margin, self.ensemble.getStepSize(), tuple(trees))
-
-    def _with_margin(self, rows: DataFrame) -> DataFrame:
-        raw = vector_to_array(F.col("rawPrediction"))[1] if self.target.is_probability else F.col("prediction")
-        transformed = self.ensemble.transform(rows.select("*", step_vector()))
-        return transformed.withColumn("margin", raw * self._scale + self.base_margin)
-
-
-def boost(cells: DataFrame, target: Target, settings: Boosting) -> GridModel:
-    """Fit to materialized grid cells, with squared loss for spend and logistic loss for a probability."""
-    customers, label_total = F.col("customers"), F.col("label_total").cast("double")
+
+def _fields_of(spark: SparkSession, root) -> dict:
+    """PySpark does not wrap tree nodes. As JSON, a whole tree leaves the JVM at once instead of in ten calls a node."""
+    jvm, jackson = spark._jvm, "com.fasterxml.jackson"
+    fields = getattr(jvm, f"{jackson}.annotation.PropertyAccessor").FIELD
+    even_private = getattr(jvm, f"{jackson}.annotation.JsonAutoDetect$Visibility").ANY
+    writer = getattr(jvm, f"{jackson}.databind.ObjectMapper")().setVisibility(fields, even_private)
+    return json.loads(writer.writeValueAsString(root))
+
+
+def boost(rows: DataFrame, target: Target, counts: RowCounts, settings: Boosting) -> TreeModel:
+    """Fit to ``arranged`` rows, with squared loss for spend and logistic loss for a probability."""
+    label, weight, learner, base_margin = F.col(target.label), F.lit(1.0), GBTRegressor, 0.0
     if target.is_probability:
         # MLlib starts from even odds and needs many trees to get far from them. Fitting on balanced
         # classes and adding the real log-odds back starts it from the share of buyers instead.
-        buyers, everyone = cells.agg(F.sum(label_total), F.sum(customers)).first()
-        odds = max(buyers, 1) / max(everyone - buyers, 1)
-        by_class = F.create_map(F.lit(0.0), customers - label_total, F.lit(1.0), label_total / odds)
-        examples = cells.select("*", F.explode(by_class).alias("label", "weight")).where(F.col("weight") > 0)
-        learner, base_margin = GBTClassifier, math.log(odds)
-    else:
-        examples = cells.withColumns({"label": label_total / customers, "weight": customers})
-        learner, base_margin = GBTRegressor, 0.0
-    estimator = learner(maxIter=settings.trees, stepSize=settings.learning_rate, **settings.tree_params())
-    return GridModel(estimator.fit(examples.select(step_vector(), "label", "weight")), cells, target, base_margin)
+        weight = F.when(label == 1, 1 / counts.odds).otherwise(1.0)
+        learner, base_margin = GBTClassifier, math.log(counts.odds)
+    # MLlib's losses lack the usual factor of one half, so its gradients are twice the residuals.
+    estimator = learner(maxIter=settings.trees, stepSize=settings.learning_rate / 2, **settings.tree_params())
+    ensemble = estimator.fit(rows.select(feature_vector(), label.cast("double").alias("label"), weight.alias("weight")))
+    # Its classifier works in half log-odds.
+    scales = [share * (2 if target.is_probability else 1) for share in ensemble.treeWeights]
+    trees = tuple(read_tree(rows.sparkSession, tree, scale) for tree, scale in zip(ensemble.trees, scales))
+    return TreeModel(target, base_margin, settings.learning_rate, trees)
+
+
+def calibrated(model: TreeModel, rows: DataFrame, counts: RowCounts) -> TreeModel:
+    """Move a purchase model's base margin until the buyers it expects are the real ones. No ranking changes."""
+    if not model.target.is_probability:
+        return model
+    histogram = rows.select(F.round(margin(model), 2).alias("margin")).groupBy("margin").count()
+    margins, customers = np.array(sorted(histogram.collect())).T
+    # At one end nobody's odds are above the overall odds, and at the other nobody's are below.
+    low, high = math.log(counts.odds) - margins[-1], math.log(counts.odds) - margins[0]
+    while low < (middle := (low + high) / 2) < high:
+        expected = np.average(np.exp(-np.logaddexp(0, -margins - middle)), weights=customers)
+        low, high = (middle, high) if expected < counts.odds / (1 + counts.odds) else (low, middle)
+    return replace(model, base_margin=model.base_margin + float(middle))
 
 
 def fit_model(training: DataFrame, target: Target, settings: Boosting = Boosting()) -> TreeModel:
     """Fit one model to all rows of a stored or materialized training table."""
-    require_rows(training, target)
-    cells = materialize(merge_cells(as_cells(training, target)))
-    return boost(cells, target, settings).calibrated().as_tree_model()
+    return _fit_together(training, [target], settings)[0]
 
 
 def fit_models(training: DataFrame, settings: Boosting = Boosting()) -> ModelPair:
     """Fit the spend and the purchase model side by side."""
-    return ModelPair(*run_together(training.sparkSession, lambda kind: fit_model(training, kind, settings), TARGETS))
+    return ModelPair(*_fit_together(training, list(TARGETS), settings))
+
+
+def _fit_together(training: DataFrame, targets: list[Target], settings: Boosting) -> list[TreeModel]:
+    require_room(training.sparkSession, len(targets) * settings.most_nodes)
+    counts = require_rows(training, *targets)
+    rows = arranged(training, counts.rows)
+
+    def fit(target: Target) -> TreeModel:
+        return calibrated(boost(rows, target, counts, settings), rows, counts)
+
+    return run_together(training.sparkSession, fit, targets)

@@ -7,35 +7,35 @@ Logistic Regression", 2000).
 
 import math
 from collections.abc import Iterator
-from dataclasses import replace
-from itertools import islice
+from itertools import count, islice
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.numbers import logistic_loss
-from spendcast.models.boosting import Boosting, read_tree, with_covers
-from spendcast.models.grid import as_cells, merge_cells, step_vector
+from spendcast.models.boosting import Boosting, arranged, feature_vector, read_tree
 from spendcast.models.scoring import margin
-from spendcast.models.targets import PURCHASE, Target, require_rows
-from spendcast.models.trees import LEAF, Tree, TreeModel
-from spendcast.operators.ranking import with_position
+from spendcast.models.targets import PURCHASE, TARGETS, require_rows
+from spendcast.models.trees import LEAF, Tree, TreeModel, require_room
+from spendcast.operators.folds import HOLD_BACK_EVERY, with_held_back
 from spendcast.sources.scratch import materialize
 from spendcast.sources.tables import small_table
 
 # Weight of the L2 penalty on leaf values; it keeps leaves with little evidence from overshooting.
 _LEAF_PENALTY = 1.0
 _MIN_CURVATURE = 1e-6
+# In between, the newest trees are applied again whenever the rows are read.
+_TREES_PER_CHECKPOINT = 5
 
 
 class Stage(NamedTuple):
-    """A new tree, and the total loss over the cells of each side once it is added."""
+    """A new tree, and a query for the total loss of the fitted and of the held-back rows once it is added."""
 
     tree: Tree
-    train_loss: float
-    valid_loss: float
+    losses: DataFrame
 
 
 class EarlyStopped(NamedTuple):
@@ -45,80 +45,65 @@ class EarlyStopped(NamedTuple):
     curve: DataFrame
 
 
-def _grow(cells: DataFrame, target: Target, settings: Boosting) -> Iterator[Stage]:
-    """Yield tree after tree for cells that have a ``margin`` and may be ``held_back`` from fitting."""
-    customers, label_total = F.col("customers"), F.col("label_total").cast("double")
-    predicted = target.from_margin(F.col("margin"))
-    if target.is_probability:
+def _grow(model: TreeModel, rows: DataFrame, settings: Boosting) -> Iterator[Stage]:
+    """Continue a model tree after tree, on ``arranged`` rows of which some may be ``held_back`` from fitting."""
+    spark, label = rows.sparkSession, F.col(model.target.label)
+    predicted = model.target.from_margin(F.col("margin"))
+    if model.target.is_probability:
         curvature = F.greatest(predicted * (1 - predicted), F.lit(_MIN_CURVATURE))
-        loss = logistic_loss(F.col("margin"), label_total, customers)
+        loss = logistic_loss(F.col("margin"), label, F.lit(1))
     else:
-        curvature = F.lit(1.0)
-        loss = customers * F.pow(label_total / customers - predicted, 2)
-    newton_step = {"label": (label_total / customers - predicted) / curvature, "weight": customers * curvature}
-    sums = [F.sum(customers).alias("rows"), F.sum(loss).alias("loss")]
+        curvature, loss = F.lit(1.0), F.pow(label - predicted, 2)
+    newton_step = {"label": (label - predicted) / curvature, "weight": curvature}
+    losses = [F.sum(F.when(F.col("held_back") == side, loss).otherwise(0.0)) for side in (False, True)]
     learner = DecisionTreeRegressor(leafCol="leaf", **settings.tree_params())
 
-    cells = materialize(cells.select(step_vector(), "held_back", "margin", customers, "label_total"))
-    while True:
-        fitted = learner.fit(cells.where("NOT held_back").withColumns(newton_step))
-        nodes = read_tree(fitted, settings.learning_rate, _LEAF_PENALTY)
-        leaf_values = F.lit([node.leaf_value for node in nodes if node.feature == LEAF])
-        placed = fitted.transform(cells).drop("prediction")
-        placed = materialize(placed.withColumn("margin", F.col("margin") + leaf_values[F.col("leaf").cast("int")]))
-        leaves = sorted(placed.groupBy("held_back", "leaf").agg(*sums).collect())
-        yield Stage(
-            with_covers(nodes, [leaf.rows for leaf in leaves if not leaf.held_back]),
-            math.fsum(leaf.loss for leaf in leaves if not leaf.held_back),
-            math.fsum(leaf.loss for leaf in leaves if leaf.held_back),
-        )
-        cells = placed.drop("leaf")
-
-
-def _cells_for(model: TreeModel, training: DataFrame, held_back: Column) -> DataFrame:
-    # A model has finitely many margins, so these cells do not grow with the customers either.
-    cells = as_cells(training, model.target, margin(model).alias("margin"), held_back.alias("held_back"))
-    return merge_cells(cells, "held_back", "margin")
-
-
-def extend_model(model: TreeModel, training: DataFrame, settings: Boosting = Boosting()) -> TreeModel:
+    rows = rows.select(feature_vector(), "held_back", margin(model).alias("margin"), label)
+    for tree_no in count():
+        if tree_no % _TREES_PER_CHECKPOINT == 0:
+            rows = materialize(rows)
+        fitted = learner.fit(rows.where("NOT held_back").withColumns(newton_step))
+        tree = read_tree(spark, fitted, model.learning_rate, _LEAF_PENALTY)
+        leaf_values = np.array([node.leaf_value for node in tree.values() if node.feature == LEAF])
+        moved = F.col("margin") + F.lit(leaf_values)[F.col("leaf").cast("int")]
+        rows = fitted.transform(rows).withColumn("margin", moved).drop("prediction", "leaf")
+        yield Stage(tree, rows.agg(*losses))
+
+
+def extend_model(model: TreeModel, training: DataFrame, settings: Boosting) -> TreeModel:
     """Add ``settings.trees`` trees, at the model's own rate, fitted to what it still gets wrong."""
-    require_rows(training)
-    settings = replace(settings, learning_rate=model.learning_rate)
-    stages = _grow(_cells_for(model, training, F.lit(False)), model.target, settings)
-    return model.with_trees([stage.tree for stage in islice(stages, settings.trees)])
+    require_room(training.sparkSession, len(TARGETS) * (model.node_count + settings.most_nodes))
+    rows = arranged(training, require_rows(training).rows).withColumn("held_back", F.lit(False))
+    return model.with_trees([stage.tree for stage in islice(_grow(model, rows, settings), settings.trees)])
 
 
 def grow_while_improving(
-    training: DataFrame, settings: Boosting, patience: int = 5, validate_every: int = 5
+    training: DataFrame, settings: Boosting, patience: int = 5, validate_every: int = HOLD_BACK_EVERY
 ) -> EarlyStopped:
     """Grow a purchase model to ``settings.trees``, or until ``patience`` trees in a row do not help.
 
     Every ``validate_every``-th customer in id order is held back to measure that.
     """
-    held_back = F.col("position") % validate_every == 0
-    numbered = materialize(with_position(training, ["customer_id"]))
-    require_rows(numbered, at_least=validate_every)
-    require_rows(numbered.where(~held_back), PURCHASE)
-    train_rows, valid_rows, buyers = numbered.agg(
-        F.count_if(~held_back), F.count_if(held_back), F.sum(F.when(~held_back, F.col(PURCHASE.label)))
-    ).first()
-    start = TreeModel(PURCHASE, math.log(buyers / (train_rows - buyers)), settings.learning_rate)
-
-    stages, best = [], 0
-    for tree_no, stage in enumerate(_grow(_cells_for(start, numbered, held_back), PURCHASE, settings)):
-        stages.append(stage)
-        if stage.valid_loss / valid_rows < stages[best].valid_loss / valid_rows:
+    require_room(training.sparkSession, settings.most_nodes)
+    all_rows = require_rows(training, at_least=validate_every).rows
+    rows = arranged(with_held_back(training, validate_every), all_rows)
+    fitted_on = require_rows(rows.where("NOT held_back"), PURCHASE)
+    train_rows, valid_rows = fitted_on.rows, all_rows - fitted_on.rows
+    start = TreeModel(PURCHASE, math.log(fitted_on.odds), settings.learning_rate)
+
+    trees, losses, best = [], [], 0
+    for tree_no, stage in enumerate(islice(_grow(start, rows, settings), settings.trees)):
+        train_loss, valid_loss = stage.losses.first()
+        trees.append(stage.tree)
+        losses.append((train_loss / train_rows, valid_loss / valid_rows))
+        if losses[-1][1] < losses[best][1]:
             best = tree_no
-        if tree_no - best >= patience or len(stages) >= settings.trees:
+        if tree_no - best >= patience:
             break
 
     curve = small_table(
         training.sparkSession,
-        [
-            (tree_no + 1, train_rows, valid_rows, train / train_rows, valid / valid_rows, tree_no == best)
-            for tree_no, (_, train, valid) in enumerate(stages)
-        ],
+        [(tree_no + 1, train_rows, valid_rows, *both, tree_no == best) for tree_no, both in enumerate(losses)],
         "tree_count int, train_rows bigint, valid_rows bigint, train_loss double, valid_loss double, is_best boolean",
     )
-    return EarlyStopped(start.with_trees([stage.tree for stage in stages[: best + 1]]), curve)
+    return EarlyStopped(start.with_trees(trees[: best + 1]), curve)

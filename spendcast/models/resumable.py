@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendcast.models.boosting import Boosting
 from spendcast.models.targets import TARGETS
-from spendcast.models.tuning import Search, Trial, Tuned
+from spendcast.models.tuning import CrossValidation, Search, Trial, Tuned
 from spendcast.schema import FEATURES, LABELS
 from spendcast.session import run_together
 from spendcast.sources.outputs import OutputFolder
@@ -34,7 +34,11 @@ def _fingerprint(training: DataFrame, searches: list[Search]) -> str:
 
 
 def continue_search(
-    training: DataFrame, journal_dir: str, settings: Boosting = Boosting(), max_fits: int | None = None
+    training: DataFrame,
+    journal_dir: str,
+    settings: Boosting = Boosting(),
+    max_fits: int | None = None,
+    validation: CrossValidation = CrossValidation(),
 ) -> Progress:
     """Run the fits that ``journal_dir`` has no score for, or only the next ``max_fits`` of them.
 
@@ -42,7 +46,7 @@ def continue_search(
     rows and settings. ``attempt`` numbers the calls that contributed scores.
     """
     spark = training.sparkSession
-    searches = [Search(training, target, settings) for target in TARGETS]
+    searches = [Search(training, target, settings, validation) for target in TARGETS]
     root = f"{journal_dir}/{_fingerprint(training, searches)}"
     folders = {
         (search.target.kind, trial): OutputFolder(spark, f"{root}/{search.target.kind}_{trial[0]}_{trial[1]}")

@@ -1,15 +1,22 @@
-"""The hand-over from training to serving: a folder with both models and their importance tables."""
+"""The hand-over from training to serving: a folder with both models, their importance tables and settings."""
 
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, is_dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.models.targets import Target
+from spendcast.models.targets import TARGETS, Target
 from spendcast.models.trees import ModelPair, ModelTables
+from spendcast.models.tuning import Tuned
+from spendcast.schema import TABLES
 from spendcast.sources.outputs import OutputFolder, Version
+from spendcast.sources.tables import small_table
 
 IMPORTANCE_TABLE = "feature_importance"
+SETTINGS_TABLE = "model_settings"
 
 
 class Release(NamedTuple):
@@ -28,8 +35,23 @@ def write_importance(tables: ModelTables, version: Version) -> DataFrame:
     return version.write(IMPORTANCE_TABLE, tables.importance(), partition_by=["model_kind"])
 
 
-def write_release(models: ModelPair, version: Version) -> Release:
-    """Write the models and their importance tables, and return them as read back."""
+def write_settings(version: Version, settings: Mapping[str, object]) -> None:
+    """Record what the models were made with. A group of settings is stored field by field."""
+    flat = {}
+    for name, value in settings.items():
+        flat |= asdict(value) if is_dataclass(value) else {name: value}
+    rows = [(name, json.dumps(value)) for name, value in flat.items()]
+    version.write(SETTINGS_TABLE, small_table(version.spark, rows, TABLES[SETTINGS_TABLE]).coalesce(1))
+
+
+def read_settings(version: Version) -> dict[str, object]:
+    rows = version.read(SETTINGS_TABLE).collect() if version.has(SETTINGS_TABLE) else []
+    return {name: json.loads(value) for name, value in rows}
+
+
+def write_release(models: ModelPair, version: Version, **made_with: object) -> Release:
+    """Write the models, their importance tables and their settings, and return the release as read back."""
+    write_settings(version, made_with)
     saved = ModelTables.of(version.spark, models).write(version)
     reloaded = saved.current()
     if reloaded != models:
@@ -37,12 +59,34 @@ def write_release(models: ModelPair, version: Version) -> Release:
     return Release(reloaded, write_importance(saved, version))
 
 
-def publish_release(spark: SparkSession, models: ModelPair, folder: str | None) -> Release:
+def write_tuned(tuned: Sequence[Tuned], version: Version, **made_with: object) -> Release:
+    """Write the winners of the spend and the purchase search as a release, with a report of all trials."""
+    spend, purchase = tuned
+    version.write("tuning_report", spend.report().unionByName(purchase.report()).coalesce(1))
+    searched = {"settings": spend.search.settings, "validation": spend.search.validation}
+    return write_release(ModelPair(spend.model, purchase.model), version, **searched, **made_with)
+
+
+def publish_release(spark: SparkSession, models: ModelPair, folder: str | None, **made_with: object) -> Release:
     """Replace the release in ``folder``. Serving never sees one new and one old model."""
     with OutputFolder(spark, folder).new_version() as version:
-        return write_release(models, version)
+        return write_release(models, version, **made_with)
 
 
 def load_release(spark: SparkSession, folder: str) -> Release:
-    version = OutputFolder(spark, folder).current()
-    return Release(ModelTables.read(spark, version.path).current(), version.read(IMPORTANCE_TABLE))
+    """The newest release in ``folder``, all of it from one training run."""
+    return read_release(OutputFolder(spark, folder).current())
+
+
+def read_release(version: Version) -> Release:
+    for table in ("saved_models", "model_nodes", IMPORTANCE_TABLE):
+        if not version.has(table):
+            raise FileNotFoundError(f"The release in {version.path} lacks its {table} table.")
+    release = Release(ModelTables.read(version.spark, version.path).current(), version.read(IMPORTANCE_TABLE))
+    explained = {kind for (kind,) in release.importance.select("model_kind").distinct().collect()}
+    for target, model in zip(TARGETS, release.models):
+        if not model.trees:
+            raise FileNotFoundError(f"The release in {version.path} lacks the trees of its {target.kind} model.")
+        if model.node_count > len(model.trees) and target.kind not in explained:
+            raise FileNotFoundError(f"The release in {version.path} lacks the importance of its {target.kind} model.")
+    return release

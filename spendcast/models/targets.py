@@ -1,6 +1,7 @@
 """The two things that are predicted, and what the training rows must offer for each."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +35,23 @@ def target_of(kind: str) -> Target:
     return {target.kind: target for target in TARGETS}[kind]
 
 
-def require_rows(training: DataFrame, *targets: Target, at_least: int = 1) -> None:
+class RowCounts(NamedTuple):
+    rows: int
+    active: int
+
+    @property
+    def odds(self) -> float:
+        """The odds of buying again. A class without rows counts as half a row."""
+        return max(self.active, 0.5) / max(self.rows - self.active, 0.5)
+
+
+def count_rows(training: DataFrame) -> RowCounts:
+    return RowCounts(*training.agg(F.count("*"), F.count_if(F.col(PURCHASE.label) == 1)).first())
+
+
+def require_rows(training: DataFrame, *targets: Target, at_least: int = 1) -> RowCounts:
     """Raise unless there are ``at_least`` training rows, of each class where a probability is learned."""
-    rows, active = training.agg(F.count("*"), F.count_if(F.col(PURCHASE.label) == 1)).first()
+    rows, active = counts = count_rows(training)
     needed = "one training row" if at_least == 1 else f"{at_least} training rows"
     if rows < at_least:
         raise NotEnoughDataError(
@@ -48,3 +63,4 @@ def require_rows(training: DataFrame, *targets: Target, at_least: int = 1) -> No
             f"The purchase model needs at least {needed} of both classes, "
             f"but {active} customers are active and {rows - active} inactive."
         )
+    return counts

@@ -5,7 +5,7 @@ explains works on both.
 """
 
 import datetime
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -21,8 +21,22 @@ from spendcast.sources.tables import read_table, small_table
 LEAF = "leaf"
 
 # Models travel to every task. Their size depends on tree count and depth, never on the data:
-# 100 trees of depth 6 have at most 12,700 nodes.
-MAX_MODEL_NODES = 50_000
+# 100 trees of depth 6 have at most 12,700 nodes. This session setting bounds those that a job holds at once.
+MAX_NODES_SETTING = "spark.spendcast.maxModelNodes"
+DEFAULT_MAX_NODES = 250_000
+
+
+class ModelsTooLargeError(ValueError):
+    """The models that a job would hold have more nodes than the session allows."""
+
+
+def require_room(spark: SparkSession, nodes: int) -> None:
+    """Raise if models of so many nodes in all are too large to send to every task."""
+    if nodes > (limit := int(spark.conf.get(MAX_NODES_SETTING, str(DEFAULT_MAX_NODES)))):
+        raise ModelsTooLargeError(
+            f"These models can have {nodes} nodes, but {MAX_NODES_SETTING} is {limit}. "
+            "Use fewer or smaller models, or raise that setting."
+        )
 
 
 class Node(NamedTuple):
@@ -49,6 +63,10 @@ class TreeModel:
     learning_rate: float
     trees: tuple[Tree, ...] = ()
 
+    @property
+    def node_count(self) -> int:
+        return sum(map(len, self.trees))
+
     def with_trees(self, trees: Sequence[Tree]) -> "TreeModel":
         """This model continued by further trees."""
         return replace(self, trees=(*self.trees, *trees))
@@ -134,9 +152,8 @@ class ModelTables(NamedTuple):
 
     def _load(self, heads: Sequence) -> dict[int, TreeModel]:
         nodes = self.nodes.where(F.col("model_id").isin([head.model_id for head in heads]))
-        rows = nodes.select("model_id", "tree_no", "node_no", *Node._fields).take(MAX_MODEL_NODES * len(heads) + 1)
-        if any(size > MAX_MODEL_NODES for size in Counter(row[0] for row in rows).values()):
-            raise ValueError(f"Models of more than {MAX_MODEL_NODES} nodes are too large to send to every task.")
+        require_room(nodes.sparkSession, nodes.count())
+        rows = nodes.select("model_id", "tree_no", "node_no", *Node._fields).collect()
         trees = defaultdict(lambda: defaultdict(dict))
         for model_id, tree_no, node_no, *fields in rows:
             trees[model_id][tree_no][node_no] = Node(*fields)

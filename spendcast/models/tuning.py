@@ -1,7 +1,7 @@
 """Choosing the learning rate by cross-validation.
 
-Customers are given their folds and merged into grid cells once per search. The fits then run on
-those cells, several at a time; only scoring a fit needs to tell customers' labels apart.
+Customers are given their folds once per search and stored fold by fold. Every fit reads all rows of the
+other folds, several fits at a time, and one pass over a held-out fold scores all its fits.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,24 +10,35 @@ from functools import cached_property, reduce
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.models.boosting import Boosting, GridModel, boost, fit_model
-from spendcast.models.grid import STEPS, as_cells, merge_cells, step_columns
-from spendcast.models.targets import TARGETS, Target, require_rows
-from spendcast.models.trees import TreeModel
+from spendcast.models.boosting import Boosting, arranged, boost, calibrated, fit_model
+from spendcast.models.scoring import prediction, with_predictions
+from spendcast.models.targets import TARGETS, Target, count_rows, require_rows
+from spendcast.models.trees import TreeModel, require_room
 from spendcast.operators.folds import FOLDS, with_folds, with_stratified_folds
 from spendcast.operators.metrics import neg_mae, roc_auc
 from spendcast.session import run_together
-from spendcast.sources.scratch import materialize
+from spendcast.sources.scratch import stored
 from spendcast.sources.tables import small_table
 
 # The learning rates that a search tries.
 LEARNING_RATES = (0.01, 0.1, 0.3, 0.5)
 
 
+@dataclass(frozen=True)
+class CrossValidation:
+    """The rates to try, and the number of folds to try each on."""
+
+    learning_rates: Sequence[float] = LEARNING_RATES
+    folds: int = FOLDS
+
+    def __post_init__(self):
+        if not self.learning_rates or self.folds < 2:
+            raise ValueError("A search needs a learning rate and at least two folds.")
+
+
 class Trial(NamedTuple):
     """One fit: on all folds but ``fold``, and scored on that one."""
 
@@ -35,69 +46,88 @@ class Trial(NamedTuple):
     fold: int
 
 
-def _without_fold(cells: DataFrame, fold: int) -> DataFrame:
-    return materialize(merge_cells(cells.where(F.col("fold") != fold)))
+def score_models(rows: DataFrame, models: Sequence[TreeModel]) -> list[float | None]:
+    """The scores of some models of one kind, from one pass over the rows. Higher is better.
+
+    Spend is scored by negated mean absolute error, a probability by the exact area under the ROC
+    curve, which needs both classes.
+    """
+    label = F.col(models[0].target.label)
+    guesses = rows.select(F.posexplode(F.array(*map(prediction, models))).alias("model", "guess"), label)
+    if models[0].target.is_probability:
+        scores = roc_auc(guesses, F.col("guess"), label == 1, ["model"]).select("model", "auc")
+    else:
+        scores = guesses.groupBy("model").agg(neg_mae(F.col("guess"), label))
+    return [score for _, score in sorted(scores.collect())]
 
 
 @dataclass(frozen=True)
 class Search:
-    """The trials for one model over a stored or materialized training table.
-
-    Spend is scored by negated mean absolute error on plain folds, a probability by the exact area
-    under the ROC curve on stratified folds.
-    """
+    """The trials for one model over a stored or materialized training table. A probability gets stratified folds."""
 
     training: DataFrame
     target: Target
     settings: Boosting = Boosting()
-    learning_rates: Sequence[float] = LEARNING_RATES
-    folds: int = FOLDS
+    validation: CrossValidation = CrossValidation()
 
     def __post_init__(self):
-        require_rows(self.training, self.target, at_least=self.folds)
+        require_room(self.training.sparkSession, len(TARGETS) * self.settings.most_nodes)
+        require_rows(self.training, self.target, at_least=self.validation.folds)
 
     @property
     def trials(self) -> list[Trial]:
-        return [Trial(rate, fold) for fold in range(self.folds) for rate in self.learning_rates]
+        return [Trial(rate, fold) for fold in self._folds for rate in self._rates]
+
+    @property
+    def _folds(self) -> range:
+        return range(self.validation.folds)
+
+    @property
+    def _rates(self) -> list[float]:
+        return sorted(set(self.validation.learning_rates))
 
     @cached_property
     def _folded(self) -> DataFrame:
         assign = with_stratified_folds if self.target.is_probability else with_folds
-        return materialize(assign(self.training, self.folds))
-
-    @cached_property
-    def _cells(self) -> DataFrame:
-        # Cells are kept apart by label, so that scores over them are exact.
-        apart = ("fold", self.target.label)
-        return materialize(merge_cells(as_cells(self._folded, self.target, *apart), *apart))
+        return stored(assign(self.training, self.validation.folds), partition_by=["fold"])
 
     def run(
         self, trials: Sequence[Trial] | None = None, on_score: Callable[[Trial, float], None] | None = None
     ) -> dict[Trial, float]:
-        """Score the given trials, or all, telling ``on_score`` about each as soon as it is done."""
+        """Score the given trials, or all, telling ``on_score`` about each as soon as its fold is done."""
         trials = self.trials if trials is None else trials
         if not trials:
             return {}
-        spark, cells = self.training.sparkSession, self._cells
-        held_out = sorted({trial.fold for trial in trials})
-        fitted_on = dict(zip(held_out, run_together(spark, lambda fold: _without_fold(cells, fold), held_out)))
+        spark, folded, scores = self.training.sparkSession, self._folded, {}
+
+        def record(fold: int, fitted: dict[Trial, TreeModel]) -> None:
+            for trial, score in zip(fitted, score_models(folded.where(F.col("fold") == fold), [*fitted.values()])):
+                scores[trial] = score
+                if on_score:
+                    on_score(trial, score)
 
-        def attempt(trial: Trial) -> float:
-            settings = replace(self.settings, learning_rate=trial.learning_rate)
-            fitted = boost(fitted_on[trial.fold], self.target, settings)
-            score = self._score(fitted.with_predictions(cells.where(F.col("fold") == trial.fold)))
-            if on_score:
-                on_score(trial, score)
-            return score
+        def hold_out(fold: int) -> None:
+            others, fitted = folded.where(F.col("fold") != fold), {}
+            counts = count_rows(others)
+            rows = arranged(others, counts.rows)
 
-        return dict(zip(trials, run_together(spark, attempt, trials)))
+            def fit(trial: Trial) -> None:
+                settings = replace(self.settings, learning_rate=trial.learning_rate)
+                fitted[trial] = boost(rows, self.target, counts, settings)
+
+            try:
+                run_together(spark, fit, [trial for trial in trials if trial.fold == fold])
+            finally:
+                # One failed fit should not cost the others of its fold.
+                if fitted:
+                    record(fold, fitted)
+
+        run_together(spark, hold_out, sorted({trial.fold for trial in trials}))
+        return scores
 
     def finish(self, scores: dict[Trial, float]) -> "Tuned":
         """Refit the rate with the highest mean score, or the smallest of several, on all rows."""
-        means = {
-            rate: fmean(scores[Trial(rate, fold)] for fold in range(self.folds))
-            for rate in sorted(self.learning_rates)
-        }
+        means = {rate: fmean(scores[Trial(rate, fold)] for fold in self._folds) for rate in self._rates}
         settings = replace(self.settings, learning_rate=max(means, key=means.get))
         return Tuned(self, scores, means, fit_model(self.training, self.target, settings))
 
@@ -113,19 +143,13 @@ class Search:
                 (F.col("active_count") + F.col("inactive_count")).alias("fold_rows"),
                 F.col("auc").alias("baseline_score"),
             )
-        others = self._folded.agg(F.array(*(F.avg(F.when(F.col("fold") != n, label)) for n in range(self.folds))))
+        others = self._folded.agg(F.array(*(F.avg(F.when(F.col("fold") != fold, label)) for fold in self._folds)))
         return (
             self._folded.withColumn("guess", others.scalar()[F.col("fold")])
             .groupBy("fold")
             .agg(F.count("*").alias("fold_rows"), neg_mae(F.col("guess"), label).alias("baseline_score"))
         )
 
-    def _score(self, predicted: DataFrame) -> float:
-        guess, truth = self.target.prediction, {"labelCol": self.target.label, "weightCol": "customers"}
-        if self.target.is_probability:
-            return BinaryClassificationEvaluator(rawPredictionCol=guess, numBins=0, **truth).evaluate(predicted)
-        return 0 - RegressionEvaluator(predictionCol=guess, metricName="mae", **truth).evaluate(predicted)
-
 
 class Tuned(NamedTuple):
     """A finished search, and its winner refitted on all rows."""
@@ -145,29 +169,29 @@ class Tuned(NamedTuple):
         return small_table(self.search.training.sparkSession, rows, layout)
 
 
-def tune_models(training: DataFrame, settings: Boosting = Boosting()) -> list[Tuned]:
+def tune_models(
+    training: DataFrame, settings: Boosting = Boosting(), validation: CrossValidation = CrossValidation()
+) -> list[Tuned]:
     """Tune the spend and the purchase model side by side."""
-    searches = [Search(training, target, settings) for target in TARGETS]
+    searches = [Search(training, target, settings, validation) for target in TARGETS]
     return run_together(training.sparkSession, Search.tune, searches)
 
 
 def out_of_fold_predictions(training: DataFrame, settings: Boosting = Boosting(), folds: int = FOLDS) -> DataFrame:
     """Add ``fold`` and both predictions, each from a model fitted on the other folds."""
+    spark = training.sparkSession
+    require_room(spark, folds * len(TARGETS) * settings.most_nodes)
     require_rows(training, *TARGETS)
-    folded = materialize(with_folds(training, folds))
-    cells = {target: materialize(merge_cells(as_cells(folded, target, "fold"), "fold")) for target in TARGETS}
+    folded = stored(with_folds(training, folds), partition_by=["fold"])
 
-    def fit(job: tuple[int, Target]) -> GridModel:
-        fold, target = job
-        return boost(_without_fold(cells[target], fold), target, settings).calibrated()
+    def score(fold: int) -> DataFrame:
+        others = folded.where(F.col("fold") != fold)
+        counts = require_rows(others)
+        rows = arranged(others, counts.rows)
 
-    jobs = [(fold, target) for fold in range(folds) for target in TARGETS]
-    models = dict(zip(jobs, run_together(training.sparkSession, fit, jobs)))
+        def fit(target: Target) -> TreeModel:
+            return calibrated(boost(rows, target, counts, settings), rows, counts)
 
-    def score(fold: int) -> DataFrame:
-        rows = folded.where(F.col("fold") == fold).select("*", *step_columns())
-        for target in TARGETS:
-            rows = models[fold, target].with_predictions(rows)
-        return rows.drop(*STEPS)
+        return with_predictions(folded.where(F.col("fold") == fold), *run_together(spark, fit, TARGETS))
 
-    return reduce(DataFrame.unionByName, map(score, range(folds)))
+    return reduce(DataFrame.unionByName, run_together(spark, score, range(folds)))

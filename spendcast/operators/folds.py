@@ -9,6 +9,7 @@ from spendcast.functions.numbers import add_up, quotient
 from spendcast.operators.ranking import with_position
 
 FOLDS = 5
+HOLD_BACK_EVERY = 5
 
 
 def block_number(blocks: int, first_enlarged: Column | int = 0) -> Column:
@@ -30,6 +31,12 @@ def with_folds(training: DataFrame, folds: int = FOLDS) -> DataFrame:
     return numbered.select(*training.columns, block_number(folds).alias("fold"))
 
 
+def with_held_back(training: DataFrame, every: int = HOLD_BACK_EVERY) -> DataFrame:
+    """Add ``held_back``, which is true for each ``every``-th customer in id order."""
+    numbered = with_position(training, ["customer_id"])
+    return numbered.select(*training.columns, (F.col("position") % every == 0).alias("held_back"))
+
+
 def with_stratified_folds(training: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add a ``fold`` that spreads both active and inactive customers evenly.
 

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from spendcast.models import serving
 from spendcast.models.boosting import Boosting, fit_models
 from spendcast.models.scoring import with_predictions
-from spendcast.models.trees import ModelPair
-from spendcast.models.tuning import tune_models
+from spendcast.models.tuning import CrossValidation, tune_models
 from spendcast.operators.cleaning import profile_columns
-from spendcast.operators.features import training_table
+from spendcast.operators.features import current_features, training_table
 from spendcast.operators.requests import is_usable
-from spendcast.operators.segments import segment_lists
-from spendcast.plans import inputs
-from spendcast.schema import FEATURES
+from spendcast.operators.segments import is_at_risk, segment_lists
+from spendcast.plans import inputs, scoring
+from spendcast.schema import FEATURES, HORIZON_DAYS, RECENT_DAYS, UNLIKELY_BELOW
 from spendcast.sources.outputs import OutputFolder
 from spendcast.sources.purchase_log import store_log
 from spendcast.sources.scratch import materialize, scratch_folder
@@ -25,6 +24,11 @@ def customer_value_run(
     output_dir: str | None = None,
     text_files: str | None = None,
     settings: Boosting = Boosting(),
+    validation: CrossValidation = CrossValidation(),
+    horizon_days: int = HORIZON_DAYS,
+    recent_days: int = RECENT_DAYS,
+    unlikely_below: float = UNLIKELY_BELOW,
+    strict: bool = False,
 ) -> DataFrame:
     """Go from the raw log to two tuned models and the action lists, and return the scored customers.
 
@@ -33,25 +37,72 @@ def customer_value_run(
     predictions are in-sample: they describe the holdout that the models learned from.
     """
     with OutputFolder(spark, output_dir).new_version() as version:
-        log = store_log(inputs.log_lines(spark, data_dir, text_files), version)
+        log = store_log(inputs.log_lines(spark, data_dir, text_files), version, strict)
         version.write("column_profile", profile_columns(log.lines))
-        training = materialize(training_table(log.purchases))
+        training = materialize(training_table(log.purchases, horizon_days))
 
-        spend, purchase = tune_models(training, settings)
-        version.write("tuning_report", spend.report().unionByName(purchase.report()).coalesce(1))
-        release = serving.write_release(ModelPair(spend.model, purchase.model), version)
+        bounds = {"recent_days": recent_days, "unlikely_below": unlikely_below}
+        tuned = tune_models(training, settings, validation)
+        release = serving.write_tuned(tuned, version, horizon_days=horizon_days, **bounds)
 
         scored = version.write("scored_customers", with_predictions(training, *release.models))
-        version.write("segment_lists", segment_lists(scored), partition_by=["segment"])
+        version.write("segment_lists", segment_lists(scored, **bounds), partition_by=["segment"])
     return scored
 
 
+def answer_form_from_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    text_files: str | None = None,
+    settings: Boosting = Boosting(),
+    validation: CrossValidation = CrossValidation(),
+    strict: bool = False,
+) -> DataFrame:
+    """Train a release from the raw log, then answer every form request from that folder alone."""
+    release_dir = output_dir or scratch_folder(spark)
+    customer_value_run(spark, data_dir, release_dir, text_files, settings, validation, strict=strict)
+    return scoring.score_requests(spark, data_dir, models_dir=release_dir)
+
+
+def retrain_and_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = Boosting(),
+    validation: CrossValidation = CrossValidation(),
+    horizon_days: int = HORIZON_DAYS,
+    recent_days: int = RECENT_DAYS,
+    unlikely_below: float = UNLIKELY_BELOW,
+) -> DataFrame:
+    """Tune and release both models, then forecast the period really ahead and flag who is at risk.
+
+    Each customer is scored at two stages: ``training``, beside the labels of the last horizon, and
+    ``forecast``, from all their purchases. The best rates and their scores are in ``tuning_report``.
+    """
+    purchases = inputs.purchases(spark, data_dir)
+    training = materialize(training_table(purchases, horizon_days))
+    tuned = tune_models(training, settings, validation)
+    bounds = {"recent_days": recent_days, "unlikely_below": unlikely_below}
+    with OutputFolder(spark, output_dir).new_version() as version:
+        models = serving.write_tuned(tuned, version, horizon_days=horizon_days, **bounds).models
+
+    today = current_features(purchases).select(F.lit("forecast").alias("stage"), "customer_id", *FEATURES)
+    stages = training.select(F.lit("training").alias("stage"), "*").unionByName(today, allowMissingColumns=True)
+    rates = {f"{model.target.kind}_rate": F.lit(model.learning_rate) for model in models}
+    return with_predictions(stages.withColumns(rates), *models).withColumn("at_risk", is_at_risk(**bounds))
+
+
 def train_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = Boosting(),
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Fit both models, release them to ``output_dir`` and return their importance tables."""
-    models = fit_models(inputs.materialized_training(spark, data_dir), settings)
-    return serving.publish_release(spark, models, output_dir).importance
+    models = fit_models(inputs.materialized_training(spark, data_dir, horizon_days), settings)
+    return serving.publish_release(spark, models, output_dir, settings=settings, horizon_days=horizon_days).importance
 
 
 def serve_models(spark: SparkSession, data_dir: str, release_dir: str) -> DataFrame:
@@ -61,15 +112,19 @@ def serve_models(spark: SparkSession, data_dir: str, release_dir: str) -> DataFr
     def rows(table: DataFrame, source: str) -> DataFrame:
         return table.select(F.lit(source).alias("source"), F.col(f"{source}_id").alias("row_id"), *FEATURES)
 
-    customers = rows(inputs.training(spark, data_dir), "customer")
+    customers = rows(inputs.training(spark, data_dir, inputs.horizon_of(spark, release_dir)), "customer")
     requests = rows(inputs.requests(spark, data_dir).where(is_usable()), "request")
     return with_predictions(customers.unionByName(requests), *release.models).drop(*FEATURES)
 
 
 def train_and_serve(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = Boosting(),
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Run training and then serving, which share nothing but the release folder."""
     release_dir = output_dir or scratch_folder(spark)
-    train_models(spark, data_dir, release_dir, settings)
+    train_models(spark, data_dir, release_dir, settings, horizon_days)
     return serve_models(spark, data_dir, release_dir)

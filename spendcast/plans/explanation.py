@@ -1,43 +1,54 @@
-"""Jobs that grade the saved models and show what moves their predictions."""
+"""Jobs that grade saved models and show what moves their predictions.
+
+They use the models that a training job saved in ``models_dir`` and their horizon, or else those in the data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.models import explain, serving
-from spendcast.models.trees import ModelTables
 from spendcast.plans import inputs
 from spendcast.sources.outputs import OutputFolder
+from spendcast.sources.scratch import materialize
+
+
+def _training(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
+    return inputs.training(spark, data_dir, inputs.horizon_of(spark, models_dir))
 
 
-def saved_model_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def saved_model_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Save each model's mean split gain per feature, in chart order, and return it as read back."""
     with OutputFolder(spark, output_dir).new_version() as version:
-        importance = serving.write_importance(ModelTables.read(spark, data_dir), version)
+        importance = serving.write_importance(inputs.model_tables(spark, data_dir, models_dir), version)
     return importance.orderBy("model_id", "position")
 
 
-def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_saved_models(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Grade all saved models on the newest holdout, and mark the best of each kind."""
-    models = ModelTables.read(spark, data_dir).load()
-    return explain.compare_models(inputs.materialized_training(spark, data_dir), models)
+    models = inputs.model_tables(spark, data_dir, models_dir).load()
+    return explain.compare_models(materialize(_training(spark, data_dir, models_dir)), models)
 
 
-def boosting_round_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_round_metrics(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Show each saved model's loss on the newest holdout tree by tree, to see where trees stop helping."""
-    return explain.staged_losses(inputs.training(spark, data_dir), ModelTables.read(spark, data_dir).load())
+    models = inputs.model_tables(spark, data_dir, models_dir).load()
+    return explain.staged_losses(_training(spark, data_dir, models_dir), models)
 
 
-def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def partial_dependence(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Show how the mean predictions follow one feature while the others stay as they are."""
-    models = inputs.current_models(spark, data_dir)
-    return explain.partial_dependence(inputs.materialized_training(spark, data_dir), models)
+    models = inputs.current_models(spark, data_dir, models_dir)
+    return explain.partial_dependence(materialize(_training(spark, data_dir, models_dir)), models)
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Show how much each current model's error grows when a feature is shuffled among customers."""
-    models = inputs.current_models(spark, data_dir)
-    return explain.permutation_importance(inputs.materialized_training(spark, data_dir), models)
+    models = inputs.current_models(spark, data_dir, models_dir)
+    return explain.permutation_importance(materialize(_training(spark, data_dir, models_dir)), models)
 
 
-def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_contributions(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Show what each feature adds to each customer's two predictions."""
-    return explain.contributions(inputs.training(spark, data_dir), inputs.current_models(spark, data_dir))
+    models = inputs.current_models(spark, data_dir, models_dir)
+    return explain.contributions(_training(spark, data_dir, models_dir), models)

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.models.serving import load_release, read_settings
 from spendcast.models.trees import ModelPair, ModelTables
 from spendcast.operators.cleaning import drop_incomplete
 from spendcast.operators.features import training_table
 from spendcast.operators.requests import asked_once
 from spendcast.operators.runs import usable_scores
-from spendcast.sources.purchase_log import read_log_files
+from spendcast.schema import HORIZON_DAYS
+from spendcast.sources.outputs import OutputFolder
+from spendcast.sources.purchase_log import ingest_log, read_ingested_log, read_log_files, require_valid_dates
 from spendcast.sources.scratch import materialize
-from spendcast.sources.tables import read_table
+from spendcast.sources.tables import has_table, read_table
 
 
 def log_lines(spark: SparkSession, data_dir: str, text_files: str | None) -> DataFrame:
@@ -23,13 +26,23 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_incomplete(read_table(spark, data_dir, "purchases"))
 
 
-def training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_table(purchases(spark, data_dir))
+def logged_purchases(spark: SparkSession, data_dir: str, text_files: str | None, strict: bool = False) -> DataFrame:
+    """The well-formed lines of ``log_lines``, or of the log that an ingestion has stored in ``data_dir``."""
+    if text_files or has_table(spark, data_dir, "purchase_log"):
+        return ingest_log(log_lines(spark, data_dir, text_files), strict=strict).purchases
+    log = read_ingested_log(spark, data_dir)
+    if strict:
+        require_valid_dates(log.lines)
+    return log.purchases
 
 
-def materialized_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def training(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    return training_table(purchases(spark, data_dir), horizon_days)
+
+
+def materialized_training(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """The training table for jobs that pass over it more than once."""
-    return materialize(training(spark, data_dir))
+    return materialize(training(spark, data_dir, horizon_days))
 
 
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,5 +53,17 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return asked_once(read_table(spark, data_dir, "form_requests"))
 
 
-def current_models(spark: SparkSession, data_dir: str) -> ModelPair:
-    return ModelTables.read(spark, data_dir).current()
+def model_tables(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> ModelTables:
+    """The models that a training job last saved in ``models_dir``, or else those among the data folder's tables."""
+    return ModelTables.published(spark, models_dir) if models_dir else ModelTables.read(spark, data_dir)
+
+
+def current_models(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> ModelPair:
+    """The release in ``models_dir``, or else the newest models among the data folder's tables."""
+    return load_release(spark, models_dir).models if models_dir else ModelTables.read(spark, data_dir).current()
+
+
+def horizon_of(spark: SparkSession, models_dir: str | None) -> int:
+    """The days that the models predict: what their release says, or else the usual horizon."""
+    settings = read_settings(OutputFolder(spark, models_dir).current()) if models_dir else {}
+    return settings.get("horizon_days", HORIZON_DAYS)

@@ -1,4 +1,7 @@
-"""Jobs that apply the current saved models to customers and to form requests."""
+"""Jobs that apply saved models to customers and to form requests.
+
+They use the release in ``models_dir`` and its horizon, or else the newest models in the data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,47 +11,54 @@ from spendcast.operators.features import current_features
 from spendcast.operators.requests import range_audit
 from spendcast.operators.segments import segment_lists
 from spendcast.plans import inputs
-from spendcast.schema import FEATURES, PREDICTIONS, RECENT_DAYS, UNLIKELY_BELOW
+from spendcast.schema import FEATURES, HORIZON_DAYS, PREDICTIONS, RECENT_DAYS, UNLIKELY_BELOW
 from spendcast.sources.outputs import OutputFolder
 
 
-def _scored_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_predictions(inputs.training(spark, data_dir), *inputs.current_models(spark, data_dir))
+def _scored_training(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
+    training = inputs.training(spark, data_dir, inputs.horizon_of(spark, models_dir))
+    return with_predictions(training, *inputs.current_models(spark, data_dir, models_dir))
 
 
-def _scored_today(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_today(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
     features = current_features(inputs.purchases(spark, data_dir))
-    return with_predictions(features, *inputs.current_models(spark, data_dir))
+    return with_predictions(features, *inputs.current_models(spark, data_dir, models_dir))
 
 
-def score_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Save the training table with both predictions, and return it as read back."""
-    return OutputFolder(spark, output_dir).publish("scored_customers", _scored_training(spark, data_dir))
+    return OutputFolder(spark, output_dir).publish("scored_customers", _scored_training(spark, data_dir, models_dir))
 
 
 def customer_segment_lists(
-    spark: SparkSession, data_dir: str, recent_days: int = RECENT_DAYS, unlikely_below: float = UNLIKELY_BELOW
+    spark: SparkSession,
+    data_dir: str,
+    recent_days: int = RECENT_DAYS,
+    unlikely_below: float = UNLIKELY_BELOW,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Rank the top spenders, the recent buyers at risk and the missed opportunities."""
-    return segment_lists(_scored_training(spark, data_dir), recent_days, unlikely_below)
+    return segment_lists(_scored_training(spark, data_dir, models_dir), recent_days, unlikely_below)
 
 
-def forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_scores(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Predict the period after the ledger's end for every customer, from all their purchases."""
-    return _scored_today(spark, data_dir).select("customer_id", "as_of_date", *FEATURES, *PREDICTIONS)
+    return _scored_today(spark, data_dir, models_dir).select("customer_id", "as_of_date", *FEATURES, *PREDICTIONS)
 
 
-def cohort_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_value_forecast(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Add up the coming period's expected buyers and spend by month of acquisition."""
-    return cohort_forecast(_scored_today(spark, data_dir))
+    return cohort_forecast(_scored_today(spark, data_dir, models_dir))
 
 
-def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Answer each form request with both predictions, as numbers and as display texts."""
-    answers = answer_requests(inputs.requests(spark, data_dir), inputs.current_models(spark, data_dir))
+    answers = answer_requests(inputs.requests(spark, data_dir), inputs.current_models(spark, data_dir, models_dir))
     return with_texts(answers.select("request_id", "status", *PREDICTIONS))
 
 
-def request_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_range_audit(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Count the form values that are unusable or unlike anything the models were trained on."""
-    return range_audit(inputs.requests(spark, data_dir), inputs.training(spark, data_dir))
+    return range_audit(inputs.requests(spark, data_dir), inputs.training(spark, data_dir, horizon_days))

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcast.models import growing, logistic, resumable, serving, tuning
+from spendcast.models import growing, lifetime, logistic, promotion, resumable, serving, tuning
 from spendcast.models.boosting import Boosting, fit_model, fit_models
 from spendcast.models.scoring import prediction, with_predictions
 from spendcast.models.targets import PURCHASE, SPEND, Target
-from spendcast.models.trees import ModelPair, ModelTables, TreeModel
+from spendcast.models.trees import ModelTables, TreeModel
+from spendcast.models.tuning import CrossValidation
 from spendcast.operators.features import training_table_at
+from spendcast.operators.folds import FOLDS
 from spendcast.operators.timeline import Timeline
 from spendcast.plans import inputs
 from spendcast.schema import HORIZON_DAYS, LABELS, PREDICTIONS
@@ -16,31 +18,35 @@ from spendcast.sources.outputs import OutputFolder
 from spendcast.sources.scratch import materialize, scratch_folder
 
 
-def _hand_over(spark: SparkSession, model: TreeModel, output_dir: str | None) -> None:
+def _hand_over(spark: SparkSession, model: TreeModel, output_dir: str | None, **made_with: object) -> None:
     with OutputFolder(spark, output_dir).new_version() as version:
         ModelTables.of(spark, [model]).write(version)
+        serving.write_settings(version, made_with)
 
 
-def _fit(spark: SparkSession, data_dir: str, target: Target, settings: Boosting) -> DataFrame:
-    training = inputs.materialized_training(spark, data_dir)
+def _fit(training: DataFrame, target: Target, settings: Boosting) -> DataFrame:
     scored = with_predictions(training, fit_model(training, target, settings))
     return scored.select("customer_id", target.label, target.prediction)
 
 
-def fit_spend_model(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def fit_spend_model(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting(), horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """Fit one model of holdout spend, and show its predictions for the rows it learned from."""
-    return _fit(spark, data_dir, SPEND, settings)
+    return _fit(inputs.materialized_training(spark, data_dir, horizon_days), SPEND, settings)
 
 
-def fit_purchase_model(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def fit_purchase_model(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting(), horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """Fit one model of buying again, and show its probabilities for the rows it learned from."""
-    return _fit(spark, data_dir, PURCHASE, settings)
+    return _fit(inputs.materialized_training(spark, data_dir, horizon_days), PURCHASE, settings)
 
 
-def _tune(spark: SparkSession, data_dir: str, target: Target, output_dir: str | None, settings: Boosting) -> DataFrame:
-    search = tuning.Search(inputs.materialized_training(spark, data_dir), target, settings)
+def _tune(search: tuning.Search, output_dir: str | None, horizon_days: int) -> DataFrame:
     tuned = search.tune()
-    _hand_over(spark, tuned.model, output_dir)
+    made_with = {"settings": search.settings, "validation": search.validation, "horizon_days": horizon_days}
+    _hand_over(search.training.sparkSession, tuned.model, output_dir, **made_with)
     return (
         tuned.report()
         .join(search.baselines(), "fold")
@@ -49,17 +55,29 @@ def _tune(spark: SparkSession, data_dir: str, target: Target, output_dir: str |
 
 
 def tune_spend_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = Boosting(),
+    validation: CrossValidation = CrossValidation(),
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Cross-validate the spend model's learning rate, save the refitted winner and report every trial."""
-    return _tune(spark, data_dir, SPEND, output_dir, settings)
+    training = inputs.materialized_training(spark, data_dir, horizon_days)
+    return _tune(tuning.Search(training, SPEND, settings, validation), output_dir, horizon_days)
 
 
 def tune_purchase_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = Boosting(),
+    validation: CrossValidation = CrossValidation(),
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Cross-validate the purchase model's learning rate, save the refitted winner and report every trial."""
-    return _tune(spark, data_dir, PURCHASE, output_dir, settings)
+    training = inputs.materialized_training(spark, data_dir, horizon_days)
+    return _tune(tuning.Search(training, PURCHASE, settings, validation), output_dir, horizon_days)
 
 
 def resume_model_search(
@@ -68,6 +86,8 @@ def resume_model_search(
     output_dir: str | None = None,
     settings: Boosting = Boosting(),
     fits_per_attempt: int = 32,
+    validation: CrossValidation = CrossValidation(),
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Tune both models in attempts that each start from the scores saved so far, and save the winners.
 
@@ -76,37 +96,53 @@ def resume_model_search(
     if fits_per_attempt < 1:
         raise ValueError("An attempt must be allowed at least one fit.")
     folder = output_dir or scratch_folder(spark)
-    training = inputs.materialized_training(spark, data_dir)
-    tuned = None
+    training = inputs.materialized_training(spark, data_dir, horizon_days)
+    journal, tuned = f"{folder}/journal", None
     while tuned is None:
-        finished, tuned = resumable.continue_search(training, f"{folder}/journal", settings, fits_per_attempt)
+        finished, tuned = resumable.continue_search(training, journal, settings, fits_per_attempt, validation)
     spend, purchase = tuned
-    serving.publish_release(spark, ModelPair(spend.model, purchase.model), folder)
+    with OutputFolder(spark, folder).new_version() as version:
+        serving.write_tuned(tuned, version, horizon_days=horizon_days)
     trial = ["model_kind", "learning_rate", "fold"]
     return finished.join(spend.report().unionByName(purchase.report()).select(*trial, "is_best"), trial)
 
 
 def fitted_model_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = Boosting(),
+    validation: CrossValidation = CrossValidation(),
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Tune both models, and save and return the mean split gain of each feature they use."""
-    spend, purchase = tuning.tune_models(inputs.materialized_training(spark, data_dir), settings)
-    release = serving.publish_release(spark, ModelPair(spend.model, purchase.model), output_dir)
+    tuned = tuning.tune_models(inputs.materialized_training(spark, data_dir, horizon_days), settings, validation)
+    with OutputFolder(spark, output_dir).new_version() as version:
+        release = serving.write_tuned(tuned, version, horizon_days=horizon_days)
     return release.importance.select("model_kind", "feature", "split_count", "gain", "position")
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def out_of_fold_scores(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Boosting = Boosting(),
+    folds: int = FOLDS,
+    horizon_days: int = HORIZON_DAYS,
+) -> DataFrame:
     """Score each training customer with models that were fitted without them."""
-    scored = tuning.out_of_fold_predictions(inputs.materialized_training(spark, data_dir), settings)
+    training = inputs.materialized_training(spark, data_dir, horizon_days)
+    scored = tuning.out_of_fold_predictions(training, settings, folds)
     return scored.select("customer_id", "fold", *LABELS, *PREDICTIONS)
 
 
-def out_of_time_backtest(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def out_of_time_backtest(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting(), horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """Fit both models on what was known at the cutoff, and test them on the period after it."""
     purchases = inputs.purchases(spark, data_dir)
     timeline = Timeline.of(purchases)
-    earlier = training_table_at(purchases, timeline, timeline.cutoff(2 * HORIZON_DAYS))
-    latest = training_table_at(purchases, timeline, timeline.cutoff(HORIZON_DAYS))
+    earlier = training_table_at(purchases, timeline, timeline.cutoff(2 * horizon_days), horizon_days)
+    latest = training_table_at(purchases, timeline, timeline.cutoff(horizon_days), horizon_days)
     scored = with_predictions(latest, *fit_models(materialize(earlier), settings))
     return scored.select("customer_id", *LABELS, *PREDICTIONS)
 
@@ -117,23 +153,33 @@ def early_stopped_purchase_model(
     output_dir: str | None = None,
     settings: Boosting = Boosting(trees=100, depth=4, learning_rate=0.7),
     patience: int = 5,
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Add trees only while held-back customers are predicted better; save the best model, return the curve."""
-    grown = growing.grow_while_improving(inputs.materialized_training(spark, data_dir), settings, patience)
-    _hand_over(spark, grown.model, output_dir)
+    training = inputs.materialized_training(spark, data_dir, horizon_days)
+    grown = growing.grow_while_improving(training, settings, patience)
+    _hand_over(spark, grown.model, output_dir, settings=settings, horizon_days=horizon_days)
     return grown.curve
 
 
 def refresh_saved_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = Boosting(trees=10),
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Continue the current models on the newest training rows, save them, and compare old and new scores."""
-    training = inputs.materialized_training(spark, data_dir)
-    saved = ModelTables.read(spark, data_dir)
+    horizon_days = inputs.horizon_of(spark, models_dir)
+    training = inputs.materialized_training(spark, data_dir, horizon_days)
+    saved = inputs.model_tables(spark, data_dir, models_dir)
     old = saved.current()
     extended = run_together(spark, lambda model: growing.extend_model(model, training, settings), old)
     with OutputFolder(spark, output_dir).new_version() as version:
-        new = saved.with_models(extended).write(version).current()
+        written = saved.with_models(extended).write(version)
+        serving.write_importance(written, version)
+        serving.write_settings(version, {"settings": settings, "horizon_days": horizon_days})
+    new = written.current()
     return training.select(
         "customer_id",
         prediction(old.spend).alias("old_spend"),
@@ -143,7 +189,37 @@ def refresh_saved_models(
     )
 
 
-def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def promote_retrained_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = Boosting(),
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Fit fresh models, and release each in place of the current one if it does better on held-back customers.
+
+    Every fifth customer is held back. The result shows the old, the new and the released prediction for each.
+    """
+    horizon_days, current = inputs.horizon_of(spark, models_dir), inputs.current_models(spark, data_dir, models_dir)
+    outcome = promotion.challenge(current, inputs.materialized_training(spark, data_dir, horizon_days), settings)
+    release = serving.publish_release(spark, outcome.winners, output_dir, horizon_days=horizon_days)
+    return outcome.report(release.models)
+
+
+def long_term_value_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days_ahead: int = 365
+) -> DataFrame:
+    """Estimate each customer's chance of not having left, and their value over any span ahead.
+
+    The fitted parameters of the BG/NBD and the gamma-gamma model are saved as ``lifetime_parameters``.
+    """
+    histories = materialize(lifetime.buying_histories(inputs.purchases(spark, data_dir)))
+    model = lifetime.fit_lifetime_model(histories)
+    OutputFolder(spark, output_dir).publish("lifetime_parameters", model.report(spark).coalesce(1))
+    return lifetime.with_lifetime_values(histories, model, days_ahead)
+
+
+def logistic_baseline(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Fit the plain logistic model that the purchase model has to beat."""
-    scored = logistic.with_baseline_probability(inputs.materialized_training(spark, data_dir))
+    scored = logistic.with_baseline_probability(inputs.materialized_training(spark, data_dir, horizon_days))
     return scored.select("customer_id", "holdout_active", "pred_prob")

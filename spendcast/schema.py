@@ -37,6 +37,7 @@ TABLES = {
         "node_id bigint, model_id bigint, tree_no int, node_no int, feature string, threshold double, "
         "left_no int, right_no int, leaf_value double, gain double, cover bigint"
     ),
+    "model_settings": "name string, json_value string",
     # Outputs that are partitioned by their last column, and so have no files while they are empty.
     "parsed_log": (
         f"line_no bigint, customer_id bigint, txn_date date, quantity bigint, amount {MONEY}, "

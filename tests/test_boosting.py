@@ -1,22 +1,25 @@
 """Fitting, continuing and early-stopping tree models."""
 
+import math
+from dataclasses import replace
 from statistics import fmean
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from spendcast.models import boosting, grid, growing
+from spendcast.models import boosting, growing
 from spendcast.models.boosting import Boosting
 from spendcast.models.scoring import with_predictions
-from spendcast.models.targets import PURCHASE, SPEND, TARGETS, NotEnoughDataError
-from spendcast.models.trees import ModelTables, TreeModel
+from spendcast.models.targets import PURCHASE, SPEND, TARGETS, NotEnoughDataError, count_rows
+from spendcast.models.trees import MAX_NODES_SETTING, ModelsTooLargeError, ModelTables, Node, TreeModel
 from spendcast.plans import inputs, training
-from spendcast.schema import FEATURES
 from spendcast.sources.tables import small_table
 from tests import datasets
 from tests.support import assert_whole_trees, dicts, log_loss, mean_error, pairwise_auc, walk_prediction
 
 SMALL = Boosting(trees=3, depth=2)
+MEDIUM = Boosting(trees=10, depth=3)
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +29,7 @@ def planted(spark):
 
 @pytest.fixture(scope="module")
 def planted_models(planted):
-    return boosting.fit_models(planted)
+    return boosting.fit_models(planted, MEDIUM)
 
 
 def test_a_planted_signal_is_found_in_unseen_rows(spark, planted_models):
@@ -42,7 +45,7 @@ def test_the_planted_feature_is_the_most_important(spark, planted_models):
 
 def test_fitted_trees_are_whole_and_count_customers(planted, planted_models):
     for model in planted_models:
-        assert len(model.trees) == Boosting().trees
+        assert len(model.trees) == MEDIUM.trees
         assert_whole_trees(model, planted.count())
 
 
@@ -56,19 +59,60 @@ def test_a_stump_has_the_best_split_its_means_and_its_gain(spark):
     assert (left.leaf_value, left.cover, right.leaf_value, right.cover) == pytest.approx((1, 4, 12, 3))
 
 
-@pytest.mark.parametrize("target", TARGETS, ids=lambda target: target.kind)
-def test_merging_cells_and_converting_the_model_change_no_prediction(planted, target):
+def test_converting_the_model_changes_no_prediction_even_on_a_threshold(spark, planted):
     refunded = planted.withColumn("amount_sum", F.col("amount_sum") - 300)
-    one_by_one = grid.as_cells(refunded, target, *FEATURES)
-    unmerged = boosting.boost(one_by_one, target, SMALL).calibrated()
-    predicted = unmerged.with_predictions(one_by_one).withColumnRenamed(target.prediction, "prediction")
-    rows = with_predictions(predicted, boosting.fit_model(refunded, target, SMALL)).collect()
-    assert [row[target.prediction] for row in rows] == pytest.approx([row.prediction for row in rows])
+    examples = boosting.arranged(refunded, 1).select(boosting.feature_vector(), SPEND.label, F.lit(1.0).alias("weight"))
+    learner = GBTRegressor(labelCol=SPEND.label, maxIter=SMALL.trees, stepSize=SMALL.learning_rate / 2)
+    original = learner.setParams(**SMALL.tree_params()).fit(examples)
+    model = boosting.fit_model(refunded, SPEND, SMALL)
+    root = model.trees[0][0]
+    probes = refunded.unionByName(refunded.withColumn(root.feature, F.lit(math.nextafter(root.threshold, -math.inf))))
+    rows = with_predictions(original.transform(probes.select("*", boosting.feature_vector())), model).collect()
+    assert [row.pred_spend for row in rows] == pytest.approx([row.prediction for row in rows])
+
+
+@pytest.mark.parametrize("target", TARGETS, ids=lambda target: target.kind)
+def test_a_later_leaf_adds_the_rate_times_its_mean_residual(spark, target):
+    labels = {1: [0, 0, 0, 0], 2: [0, 0, 1, 1], 3: [0, 1, 1, 1, 1, 1]}
+    rows = [(0, -5.0, frequency, 7.0, 7.0, float(label), label) for frequency in labels for label in labels[frequency]]
+    table, settings = small_table(spark, rows, datasets.TRAINING_LAYOUT), Boosting(trees=2, depth=1, learning_rate=0.2)
+    model = boosting.boost(table, target, count_rows(table), settings)
+    first, (split, left, _) = replace(model, trees=model.trees[:1]), model.trees[1].values()
+    reached = [row for row in dicts(table) if row[split.feature] < split.threshold]
+    residual = fmean(row[target.label] - walk_prediction(first, row) for row in reached)
+    curvature_at_even_odds = 0.25 if target.is_probability else 1
+    assert abs(residual) > 0.01 and left.leaf_value == pytest.approx(0.2 * residual / curvature_at_even_odds)
+
+
+def test_a_step_at_ninety_days_is_learned_to_the_day(spark):
+    rows = [(n, -float(n % 800), 1, 5.0, 5.0, 5.0 * (n % 800 < 90), int(n % 800 < 90)) for n in range(4000)]
+    table = small_table(spark, rows, datasets.TRAINING_LAYOUT)
+    for model in boosting.fit_models(table, Boosting(trees=1, depth=1)):
+        assert model.trees[0][0].feature == "recency" and -90 < model.trees[0][0].threshold <= -89
+    coarse = boosting.fit_model(table, SPEND, Boosting(trees=1, depth=1, bins=4))
+    assert coarse.trees[0][0].threshold < -150
+
+
+def test_calibration_reaches_any_shift(planted):
+    counts = count_rows(planted)
+    far_off = TreeModel(PURCHASE, -40.0, 0.3, ({0: Node()},))
+    assert boosting.calibrated(far_off, planted, counts).base_margin == pytest.approx(math.log(counts.odds))
+
+
+def test_models_too_large_are_refused_before_any_fit_and_when_loaded_together(spark, awkward_dir):
+    session = spark.newSession()
+    tables = ModelTables.read(session, awkward_dir)
+    session.conf.set(MAX_NODES_SETTING, tables.nodes.count() - 1)
+    assert tables.current()
+    with pytest.raises(ModelsTooLargeError, match=MAX_NODES_SETTING):
+        tables.load()
+    with pytest.raises(ModelsTooLargeError, match="12700 nodes"):
+        boosting.fit_model(session.range(0), SPEND)
 
 
 def test_rare_buyers_get_probabilities_of_the_right_size(planted):
     rare = planted.withColumn("holdout_active", F.col("holdout_active") * (F.col("customer_id") % 40 == 0).cast("int"))
-    rows = with_predictions(rare, boosting.fit_model(rare, PURCHASE)).collect()
+    rows = with_predictions(rare, boosting.fit_model(rare, PURCHASE, MEDIUM)).collect()
     share = fmean(row.holdout_active for row in rows)
     assert fmean(row.pred_prob for row in rows) == pytest.approx(share, rel=0.3)
     assert mean_error(rows, "pred_prob", "holdout_active", 2) < mean_error(rows, share, "holdout_active", 2)
@@ -92,21 +136,21 @@ def test_fitting_explains_what_is_missing(spark, planted, empty_dir):
 
 
 def test_the_spend_model_beats_the_mean(spark, sample_dir):
-    rows = training.fit_spend_model(spark, sample_dir).collect()
+    rows = training.fit_spend_model(spark, sample_dir, MEDIUM).collect()
     mean = fmean(row.holdout_spend for row in rows)
     for power in (1, 2):
         assert mean_error(rows, "pred_spend", power=power) < mean_error(rows, mean, power=power)
 
 
 def test_the_purchase_model_beats_the_share_and_recency(spark, sample_dir):
-    rows = training.fit_purchase_model(spark, sample_dir).collect()
+    rows = training.fit_purchase_model(spark, sample_dir, MEDIUM).collect()
     share = fmean(row.holdout_active for row in rows)
     assert mean_error(rows, "pred_prob", "holdout_active", 2) < mean_error(rows, share, "holdout_active", 2)
     assert pairwise_auc(rows, "pred_prob") > pairwise_auc(inputs.training(spark, sample_dir).collect(), "recency")
 
 
 def test_the_backtest_holds_up_on_the_later_period(spark, larger_sample_dir):
-    rows = training.out_of_time_backtest(spark, larger_sample_dir).collect()
+    rows = training.out_of_time_backtest(spark, larger_sample_dir, MEDIUM).collect()
     latest = inputs.training(spark, larger_sample_dir).collect()
     assert {row[:3] for row in rows} == {(row.customer_id, row.holdout_spend, row.holdout_active) for row in latest}
     assert mean_error(rows, "pred_spend") < mean_error(rows, fmean(row.holdout_spend for row in rows))

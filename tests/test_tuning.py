@@ -62,7 +62,7 @@ def test_a_trial_scores_its_held_out_customers(searches, rows, target, assign):
 
 
 def test_tied_rates_go_to_the_smaller(rows):
-    search = tuning.Search(rows, SPEND, SMALL, learning_rates=(0.5, 0.1), folds=2)
+    search = tuning.Search(rows, SPEND, SMALL, tuning.CrossValidation(learning_rates=(0.5, 0.1), folds=2))
     assert search.finish(dict.fromkeys(search.trials, -1.0)).model.learning_rate == 0.1
 
 
@@ -112,7 +112,7 @@ def test_scores_saved_for_other_rows_or_settings_are_not_reused(rows, tmp_path):
 
 
 def test_out_of_fold_scores_hold_up_on_unseen_customers(spark, larger_sample_dir):
-    scored = training.out_of_fold_scores(spark, larger_sample_dir).collect()
+    scored = training.out_of_fold_scores(spark, larger_sample_dir, Boosting(trees=10, depth=3)).collect()
     folded = with_folds(inputs.materialized_training(spark, larger_sample_dir)).collect()
     assert {row[:2] for row in scored} == {(row.customer_id, row.fold) for row in folded}
     assert mean_error(scored, "pred_spend") < mean_error(scored, fmean(row.holdout_spend for row in scored))
