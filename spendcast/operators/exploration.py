@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.numbers import total
 from spendcast.operators.ranking import with_position
 from spendcast.schema import PURCHASE_FIELDS
 from spendcast.sources.scratch import materialize
@@ -59,11 +58,11 @@ def first_customers(purchases: DataFrame, count: int) -> DataFrame:
 
 
 def daily_totals(purchases: DataFrame, *also_by: str) -> DataFrame:
-    """Rows, quantity and amount per customer and day with purchases."""
+    """Rows, quantity and exact amount per customer and day with purchases."""
     return purchases.groupBy("customer_id", "txn_date", *also_by).agg(
         F.count("*").alias("purchase_count"),
         F.sum("quantity").alias("quantity"),
-        total("amount").alias("amount"),
+        F.sum("amount").alias("amount"),
     )
 
 
@@ -83,6 +82,4 @@ def purchases_of(purchases: DataFrame, customers: DataFrame) -> DataFrame:
 
 def listed_daily_totals(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Daily totals of the listed customers, for a list of any length and with any repeats."""
-    # A list short enough to broadcast is moved below the aggregate by the optimizer. A longer one
-    # meets at most one row per customer and day, so no account can swamp a task.
-    return daily_totals(purchases).join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+    return daily_totals(purchases_of(purchases, customers))

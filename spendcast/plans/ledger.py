@@ -1,5 +1,7 @@
 """Jobs that explore the ledger: customers, their first purchases and revenue."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,20 +11,35 @@ from spendcast.plans import inputs
 from spendcast.schema import PURCHASE_FIELDS
 from spendcast.session import run_together
 from spendcast.sources.outputs import OutputFolder
-from spendcast.sources.tables import read_table
+from spendcast.sources.scratch import materialize
+from spendcast.sources.tables import has_table, read_table
 
 FIRST_CUSTOMERS = 10
 
 
+def _plain_amounts(days: DataFrame) -> DataFrame:
+    return days.withColumn("amount", F.col("amount").cast("double"))
+
+
 def explore_purchases(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, customers: int = FIRST_CUSTOMERS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    customers: int = FIRST_CUSTOMERS,
+    text_files: str | None = None,
 ) -> DataFrame:
-    """Write first purchases, monthly revenue and the first customers' days, and sum them up in one row."""
-    purchases = inputs.purchases(spark, data_dir)
+    """Write first purchases, monthly revenue and the first customers' days, and sum them up in one row.
+
+    With ``text_files``, or without a ``purchases`` table, it reads the log as ``explore_purchase_log`` does.
+    """
+    if text_files or not has_table(spark, data_dir, "purchases"):
+        purchases = inputs.logged_purchases(spark, data_dir, text_files)
+    else:
+        purchases = inputs.purchases(spark, data_dir)
     tables = {
         "first_purchases": exploration.first_purchases(purchases),
         "monthly_revenue": revenue.monthly_revenue(purchases),
-        "first_customers_daily": exploration.first_customers_daily(purchases, customers),
+        "first_customers_daily": _plain_amounts(exploration.first_customers_daily(purchases, customers)),
     }
     with OutputFolder(spark, output_dir).new_version() as version:
         firsts, months, _ = run_together(spark, lambda name: version.write(name, tables[name]), tables)
@@ -39,6 +56,37 @@ def explore_purchases(
     )
 
 
+def explore_purchase_log(
+    spark: SparkSession,
+    data_dir: str,
+    text_files: str | None = None,
+    customers: int = FIRST_CUSTOMERS,
+    strict: bool = False,
+) -> DataFrame:
+    """Stack the raw log's first purchases, acquisition range, monthly revenue and first customers' days.
+
+    The log is the ``purchase_log`` table, the ``text_files``, or what ``ingest_purchase_log`` stored in the folder.
+    """
+    purchases = inputs.logged_purchases(spark, data_dir, text_files, strict)
+    firsts = materialize(exploration.first_purchases(purchases))
+    won = firsts.agg(F.min("txn_date").alias("start"), F.max("txn_date").alias("end")).dropna()
+    months = revenue.monthly_revenue(purchases)
+    sections = {
+        "first_purchase": firsts,
+        "acquisition_start": won.select(F.col("start").alias("txn_date")),
+        "acquisition_end": won.select(F.col("end").alias("txn_date")),
+        "month": months.select(F.col("month_start").alias("txn_date"), F.col("revenue").alias("amount")),
+        "daily": exploration.first_customers_daily(purchases, customers),
+    }
+    named = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).select(
+        *("section", "customer_id"),
+        F.col("txn_date").alias("report_date"),
+        "quantity",
+        F.col("amount").cast("decimal(38,2)"),
+    )
+
+
 def first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the purchase with which each customer was won."""
     return exploration.first_purchases(inputs.purchases(spark, data_dir))
@@ -61,7 +109,7 @@ def ordered_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_customers_daily(spark: SparkSession, data_dir: str, customers: int = FIRST_CUSTOMERS) -> DataFrame:
     """Follow the first customers in the ledger day by day."""
-    return exploration.first_customers_daily(inputs.purchases(spark, data_dir), customers)
+    return _plain_amounts(exploration.first_customers_daily(inputs.purchases(spark, data_dir), customers))
 
 
 def customer_subset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +121,7 @@ def customer_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the customers on the watchlist day by day."""
     watchlist = read_table(spark, data_dir, "watchlist")
-    return exploration.listed_daily_totals(inputs.purchases(spark, data_dir), watchlist)
+    return _plain_amounts(exploration.listed_daily_totals(inputs.purchases(spark, data_dir), watchlist))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of the ledger jobs in plain DuckDB SQL."""
 
+from spendcast.plans.ingestion_sql import INGEST_PURCHASE_LOG
 from spendcast.plans.inputs_sql import CLEAN, MONTHS, TODAY
 
 EXPLORE_PURCHASES = f"""
@@ -13,6 +14,20 @@ SELECT (SELECT count(*) FROM clean) AS purchase_count, count(*) AS customer_coun
 FROM today
 """
 
+EXPLORE_PURCHASE_LOG = f"""
+WITH clean AS ({INGEST_PURCHASE_LOG}), {MONTHS},
+firsts AS (SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY txn_date, seq) = 1),
+chosen AS (SELECT customer_id FROM clean GROUP BY customer_id ORDER BY min(seq) LIMIT 10)
+SELECT 'first_purchase' AS section, customer_id, txn_date AS report_date, quantity, amount::DECIMAL(38,2) AS amount
+FROM firsts
+UNION ALL SELECT 'acquisition_start', NULL, min(txn_date), NULL, NULL FROM firsts HAVING count(*) > 0
+UNION ALL SELECT 'acquisition_end', NULL, max(txn_date), NULL, NULL FROM firsts HAVING count(*) > 0
+UNION ALL SELECT 'month', NULL, month_start, NULL, coalesce(sum(amount), 0)
+FROM months LEFT JOIN clean ON date_trunc('month', txn_date) = month_start GROUP BY month_start
+UNION ALL SELECT 'daily', customer_id, txn_date, sum(quantity)::BIGINT, sum(amount)
+FROM clean SEMI JOIN chosen USING (customer_id) GROUP BY customer_id, txn_date
+"""
+
 FIRST_PURCHASES = f"""
 WITH {CLEAN}
 SELECT customer_id, seq, txn_date, quantity, amount FROM clean

@@ -10,17 +10,19 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from spendcast.models.grid import as_cells, merge_cells
+from spendcast.models import boosting
 from spendcast.models.leaves import leaves_of
 from spendcast.models.targets import SPEND
+from spendcast.models.tuning import Search
 from spendcast.operators import exploration, features, runs
 from spendcast.operators.ranking import with_position
 from spendcast.plans import inputs, ledger, scoring
 from spendcast.schema import MONEY
 from spendcast.session import session_sized_for
-from spendcast.sources import tables
+from spendcast.sources import purchase_log, tables
 from spendcast.sources.scratch import materialize
 from spendcast.sources.tables import MAX_BROADCAST_ROWS, broadcast_if_small, small_table
+from tests.datasets import SMALL_LOG, planted_training
 from tests.support import assert_matches_sql, executed_plan, jobs_with_sql
 
 
@@ -118,18 +120,33 @@ def test_a_long_list_splits_a_hot_account_over_several_tasks(spark, monkeypatch)
     assert "skew=true" in executed_plan(subset).toString()
 
 
-def test_the_table_that_models_are_fitted_on_does_not_grow_with_the_customers(spark):
-    def cell_count(customers: int) -> int:
-        rows = spark.range(customers).select(
-            (-F.floor(F.rand(1) * 365)).alias("recency"),
-            F.ceil(F.rand(2) * 8).alias("frequency"),
-            (10 + F.rand(3) * 40).alias("amount_mean"),
-            F.rand(4).alias("holdout_spend"),
-        )
-        training = rows.withColumn("amount_sum", F.col("amount_mean") * F.col("frequency"))
-        return merge_cells(as_cells(training, SPEND)).count()
+def test_a_long_list_is_applied_before_the_daily_totals(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
+    session = session_with(spark, autoBroadcastJoinThreshold=-1)
+    plan = executed_plan(ledger.watchlist_daily_totals(session, sample_dir)).toString()
+    assert "Broadcast" not in plan and plan.rindex("HashAggregate") < plan.index("LeftSemi")
 
-    assert cell_count(3_000_000) < 1.1 * cell_count(300_000) < 10_000
+
+def test_the_text_of_a_log_is_neither_copied_nor_shuffled(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "log.txt").write_text(SMALL_LOG)
+    copied = []
+    monkeypatch.setattr(purchase_log, "materialize", lambda rows: copied.extend(rows.columns) or materialize(rows))
+    lines = purchase_log.read_log_files(session_with(spark, autoBroadcastJoinThreshold=-1), str(tmp_path))
+    plan = plan_of(purchase_log.lines_to_store(lines), capsys)
+    assert copied and "raw_line" not in copied
+    assert (steps(plan, "Exchange"), steps(plan, "BroadcastExchange")) == (0, 1)
+
+
+def test_fitting_spreads_over_more_tasks_as_the_customers_grow(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROWS_PER_TASK", 400)
+    rows = boosting.arranged(planted_training(spark, 1500), 1500)
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == 1500 and max(sizes) < 450
+
+
+def test_a_held_out_fold_is_read_without_the_others(spark, capsys):
+    search = Search(planted_training(spark, 100), SPEND)
+    assert re.search(r"PartitionFilters: .*fold#\d+ = 3", plan_of(search._folded.where("fold = 3"), capsys))
 
 
 def test_positions_survive_the_loss_of_all_shuffle_files(spark):
