@@ -2,6 +2,7 @@
 
 Run again with the same ``output_dir``, a job carries on where it stopped and reads only the files that
 were added to the table since. To follow another source, or to run without end, use ``spendcast.streaming``.
+Jobs that score use the release in ``models_dir``, or else the newest models in the data folder.
 """
 
 from collections.abc import Callable
@@ -11,69 +12,96 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.plans import inputs
 from spendcast.session import session_sized_for
-from spendcast.sources.replay import stream_table
+from spendcast.sources.replay import Pace, stream_table
 from spendcast.sources.scratch import scratch_folder
 from spendcast.sources.tables import read_table
 from spendcast.streaming import log, purchases, requests
 
-# Catching up takes about this many micro-batches, each of which survives a stop.
-_BATCHES = 3
 
-
-def _catch_up(spark: SparkSession, data_dir: str, table: str, output_dir: str | None, start: Callable) -> str:
+def _catch_up(
+    spark: SparkSession, data_dir: str, table: str, output_dir: str | None, pace: Pace, start: Callable
+) -> str:
     """Run a stream over the table's unread files, and return the folder that holds its result."""
     folder = output_dir or scratch_folder(spark)
     if output_dir is None:
         # The state of a single run need not leave room for the table to grow.
         spark = session_sized_for(read_table(spark, data_dir, table))
-    stream = stream_table(spark, data_dir, table, _BATCHES, in_place=output_dir is not None)
-    start(stream, folder=folder).awaitTermination()
+    start(stream_table(spark, data_dir, table, folder, pace), folder=folder).awaitTermination()
     return folder
 
 
-def stream_ingest_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Parse a stream of log lines into the clean purchase table, each line exactly once."""
-    folder = _catch_up(spark, data_dir, "purchase_log", output_dir, log.start_ingest)
+    folder = _catch_up(spark, data_dir, "purchase_log", output_dir, pace, log.start_ingest)
     return log.read_ingested(spark, folder).purchases
 
 
-def stream_monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep revenue per month from a purchase stream, correcting past months as late rows arrive."""
-    folder = _catch_up(spark, data_dir, "purchases", output_dir, purchases.start_monthly_revenue)
+    folder = _catch_up(spark, data_dir, "purchases", output_dir, pace, purchases.start_monthly_revenue)
     return purchases.read_monthly_revenue(spark, folder)
 
 
-def stream_new_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_new_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the customers won per day from a purchase stream, moving those with an earlier late row."""
-    folder = _catch_up(spark, data_dir, "purchases", output_dir, purchases.start_new_customers)
+    folder = _catch_up(spark, data_dir, "purchases", output_dir, pace, purchases.start_new_customers)
     return purchases.read_new_customers(spark, folder)
 
 
-def stream_at_risk_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_at_risk_customers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    models_dir: str | None = None,
+) -> DataFrame:
     """Keep the at-risk list current from a purchase stream, using the current purchase model."""
-    start = partial(purchases.start_at_risk_list, purchase_model=inputs.current_models(spark, data_dir).purchase)
-    return purchases.read_at_risk_list(spark, _catch_up(spark, data_dir, "purchases", output_dir, start))
+    model = inputs.current_models(spark, data_dir, models_dir).purchase
+    start = partial(purchases.start_at_risk_list, purchase_model=model)
+    return purchases.read_at_risk_list(spark, _catch_up(spark, data_dir, "purchases", output_dir, pace, start))
 
 
-def stream_activity_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_activity_spells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each customer's unbroken spells of buying from a purchase stream."""
-    folder = _catch_up(spark, data_dir, "purchases", output_dir, purchases.start_activity_spells)
+    folder = _catch_up(spark, data_dir, "purchases", output_dir, pace, purchases.start_activity_spells)
     return purchases.read_activity_spells(spark, folder)
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    models_dir: str | None = None,
+) -> DataFrame:
     """Answer a stream of form requests, each once however often it is delivered."""
-    start = partial(requests.start_answers, models=inputs.current_models(spark, data_dir))
-    return requests.read_answers(spark, _catch_up(spark, data_dir, "form_requests", output_dir, start))
+    start = partial(requests.start_answers, models=inputs.current_models(spark, data_dir, models_dir))
+    return requests.read_answers(spark, _catch_up(spark, data_dir, "form_requests", output_dir, pace, start))
 
 
-def stream_session_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_session_answers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    models_dir: str | None = None,
+) -> DataFrame:
     """Keep the answer that each form session is showing now."""
-    start = partial(requests.start_session_answers, models=inputs.current_models(spark, data_dir))
-    return requests.read_session_answers(spark, _catch_up(spark, data_dir, "form_requests", output_dir, start))
+    start = partial(requests.start_session_answers, models=inputs.current_models(spark, data_dir, models_dir))
+    return requests.read_session_answers(spark, _catch_up(spark, data_dir, "form_requests", output_dir, pace, start))
 
 
-def stream_request_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_request_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep hourly counts of form requests and of the mistakes in them."""
-    folder = _catch_up(spark, data_dir, "form_requests", output_dir, requests.start_health)
+    folder = _catch_up(spark, data_dir, "form_requests", output_dir, pace, requests.start_health)
     return requests.read_health(spark, folder)

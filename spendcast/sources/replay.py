@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import moment_of
-from spendcast.sources.scratch import scratch_folder
+from spendcast.sources.outputs import OutputFolder
 from spendcast.sources.tables import read_table, table_path
 
 
@@ -27,19 +28,42 @@ def arrival_batches(rows: DataFrame, arrived_at: str, batches: int) -> Iterator[
         rows = rows.where(F.col(arrived_at) > end)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, batches: int, in_place: bool = False) -> DataFrame:
-    """Read a table as a file stream of about ``batches`` micro-batches.
+@dataclass(frozen=True)
+class Pace:
+    """A micro-batch takes ``files_per_batch`` files, or fewer if the table would not give ``min_batches`` then."""
 
-    A file is the least that a micro-batch can take, so a table of too few files is first rewritten
-    as smaller ones in the scratch folder. A stream that is to be resumed must be read ``in_place``,
-    because its checkpoint knows files by their path.
+    files_per_batch: int = 1000
+    min_batches: int = 3
+
+    def __post_init__(self):
+        if min(self.files_per_batch, self.min_batches) < 1:
+            raise ValueError("A stream needs at least one batch, and a batch at least one file.")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, job_dir: str, pace: Pace = Pace()) -> DataFrame:
+    """Read a table, and the files added to it later, as a stream that can be resumed from ``job_dir``.
+
+    A file is the least that a micro-batch can take. If the job first meets the table with fewer than
+    ``pace.min_batches`` files, it cuts those into pieces, which it keeps and reads in their place.
     """
     table = read_table(spark, folder, name)
-    # As a pattern, the path is also accepted where the table is a single file.
-    path, file_count = table_path(folder, f"{{{name}}}"), len(table.inputFiles())
-    if file_count < batches and not in_place:
-        path = scratch_folder(spark)
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+
+    def stream(path: str) -> DataFrame:
         file_count = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    files_per_batch = max(1, round(file_count / batches))
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        files_per_batch = min(pace.files_per_batch, max(1, file_count // pace.min_batches))
+        return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+    first_met, file_name = OutputFolder(spark, f"{job_dir}/first_files"), F.col("_metadata.file_name")
+    if not first_met.versions():
+        with first_met.new_version() as version:
+            if len(table.inputFiles()) < pace.min_batches:
+                version.write("cut_files", table.select(file_name).distinct())
+                writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / pace.min_batches))
+                writer.parquet(table_path(version.path, "pieces"))
+
+    # As a pattern, the path is also accepted where the table is a single file.
+    whole_files, version = stream(table_path(folder, f"{{{name}}}")), first_met.current()
+    if not version.has("pieces"):
+        return whole_files
+    cut_files = [row.file_name for row in version.read("cut_files").collect()]
+    return stream(table_path(version.path, "pieces")).unionByName(whole_files.where(~file_name.isin(cut_files)))

@@ -14,9 +14,9 @@ from spendcast.models.trees import Node, TreeModel
 from spendcast.plans import inputs, streams, streams_sql
 from spendcast.schema import TABLES
 from spendcast.sources.merged_table import MergedTable
-from spendcast.sources.replay import stream_table
+from spendcast.sources.replay import Pace, stream_table
 from spendcast.sources.tables import arrow_table, small_table
-from spendcast.streaming import log, purchases, requests
+from spendcast.streaming import log, purchases, requests, sinks
 from tests.datasets import awkward_tables, purchase
 from tests.support import assert_matches_sql
 
@@ -171,11 +171,18 @@ def test_a_job_run_again_on_a_single_file_adds_nothing(spark, awkward_dir, tmp_p
         assert_matches_sql(ingested, streams_sql.STREAM_INGEST_LOG, awkward_dir)
 
 
-@pytest.mark.parametrize("files", [1, 9])
-def test_a_table_is_replayed_whole_in_several_batches(spark, tmp_path, files):
-    spark.range(0, 100, numPartitions=files).write.parquet(str(tmp_path / "numbers.parquet"))
-    writer = stream_table(spark, tmp_path, "numbers", batches=3).writeStream.format("noop")
-    query = writer.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
-    query.awaitTermination()
-    sizes = [progress.numInputRows for progress in query.recentProgress]
-    assert len(sizes) == 3 and sum(sizes) == 100
+@pytest.mark.parametrize(
+    ("files", "pace", "batches"),
+    [(1, Pace(), 3), (9, Pace(), 3), (9, Pace(files_per_batch=2), 5), (1, Pace(min_batches=1), 1)],
+)
+def test_a_table_is_replayed_whole_at_its_pace_and_then_only_what_is_added(spark, tmp_path, files, pace, batches):
+    def batch_sizes_after(rows) -> list[int]:
+        rows.write.mode("append").parquet(str(tmp_path / "numbers.parquet"))
+        sizes, stream = [], stream_table(spark, tmp_path, "numbers", tmp_path / "job", pace)
+        writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+        sinks.start(writer, tmp_path / "job", None).awaitTermination()
+        return sizes
+
+    sizes = batch_sizes_after(spark.range(0, 100, numPartitions=files))
+    assert len(sizes) == batches and sum(sizes) == 100 and all(sizes)
+    assert batch_sizes_after(spark.range(0, 7, numPartitions=1)) == [7]
