@@ -30,6 +30,8 @@ BLOCKS = CONTAINERS | HEADINGS | ITEMS | frozenset(
     "address blockquote caption details dl figcaption figure hr ol p pre summary table ul".split()
 )
 FURNITURE = frozenset("aside button dialog footer form header menu nav select".split())
+# Inside an article, a header holds its title and a further article is a comment on it.
+FURNITURE_IN_ARTICLE = FURNITURE - {"header"} | {"article"}
 
 # Words in a class, id or role that mark an element as furniture.
 FURNITURE_WORDS = frozenset(
@@ -53,7 +55,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*(?<=\d{9})")
 class LineBlocks:
     """Lines per window, the characters in a window that make a surge, and the size of a stretch worth keeping.
 
-    ``min_share`` is relative to the page's longest stretch. It applies to pages that mark no article.
+    ``min_share`` is relative to the page's longest stretch or, where it marks articles, to its longest article.
     """
 
     window: int = 3
@@ -65,7 +67,8 @@ class LineBlocks:
 class _Line:
     text: str = ""
     length: int = 0
-    in_article: bool = False
+    in_main: bool = False
+    article_no: int = 0
 
 
 def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) -> DataFrame:
@@ -88,12 +91,12 @@ def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) ->
 
 
 def main_text(page: str, settings: LineBlocks = LineBlocks()) -> str:
-    """The text of one page between its surges and dives. Where it marks an article, only lines in there count."""
+    """The text of one page between its surges and dives. Where it marks its content, only that counts."""
     lines = _Stripper(settings.window).lines_of(page)
-    marked = any(line.in_article and line.length for line in lines)
-    lengths = [line.length if line.in_article or not marked else 0 for line in lines]
+    marked = _marked_lengths(lines, settings.min_share)
+    lengths = marked if any(marked) else [line.length for line in lines]
     stretches = {(start, end): sum(lengths[start:end]) for start, end in surges_and_dives(lengths, settings)}
-    enough = 0 if marked else settings.min_share * max(stretches.values(), default=0)
+    enough = 0 if any(marked) else settings.min_share * max(stretches.values(), default=0)
     kept = (line for (start, end), size in stretches.items() if size >= enough for line in lines[start:end])
     return "\n\n".join(line.text for line in kept if line.text)
 
@@ -115,6 +118,16 @@ def surges_and_dives(lengths: list[int], settings: LineBlocks) -> Iterator[tuple
             start = None
 
 
+def _marked_lengths(lines: list[_Line], min_share: float) -> list[int]:
+    """The lengths of the lines in the page's sizeable articles, or without any in its main element; 0 elsewhere."""
+    sizes = Counter()
+    for line in lines:
+        sizes[line.article_no] += line.length if line.article_no else 0
+    if longest := max(sizes.values(), default=0):
+        return [line.length if 0 < sizes[line.article_no] >= min_share * longest else 0 for line in lines]
+    return [line.length if line.in_main else 0 for line in lines]
+
+
 def _looks_like_furniture(attributes: str) -> bool:
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
         if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
@@ -141,6 +154,7 @@ class _Stripper:
         self._length = 0
         self._stack: list[tuple[str, bool, int]] = [("", False, 0)]
         self._open = Counter()
+        self._articles = 0
 
     def lines_of(self, page: str) -> list[_Line]:
         position, after_break = 0, False
@@ -182,7 +196,8 @@ class _Stripper:
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            self._lines.append(_Line(text, self._length, self._in_article()))
+            article_no = self._articles if self._open["article"] else 0
+            self._lines.append(_Line(text, self._length, self._open["main"] > 0, article_no))
         self._text, self._length = [], 0
 
     def _start(self, name: str, attributes: str) -> None:
@@ -192,7 +207,8 @@ class _Stripper:
             self._close(name)
         if name in VOID or name in ("html", "head", "body"):
             return
-        by_name = name in FURNITURE and not (name == "header" and self._open["article"])
+        by_name = name in (FURNITURE_IN_ARTICLE if self._open["article"] else FURNITURE)
+        self._articles += name == "article" and not by_name
         is_furniture = name != "main" and (self._in_furniture() or by_name or _looks_like_furniture(attributes))
         self._stack.append((name, is_furniture, len(self._lines)))
         self._open[name] += 1
