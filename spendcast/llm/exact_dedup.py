@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from spendcast.llm.arrays import Ragged, spans
 from spendcast.llm.documents import DOCUMENT_KEY, keep_documents, keyed_texts
-from spendcast.sources.scratch import stored
+from spendcast.session import shuffle_partitions
+from spendcast.sources.scratch import stored, stored_lookup
 from spendcast.sources.tables import broadcast_if_small
 
 CHUNK_BYTES = 2**16
@@ -25,7 +26,7 @@ BASE = 0x1B873593CC9E2D51
 
 # Up to this length, bytes times 32-bit halves of the powers add up without overflow.
 _MAX_CHUNK_BYTES = 2**22
-# So many copies are compared with one replica of their original, which spreads a large group over many tasks.
+# A large group is spread over the partitions in lanes of at least this size, each with a replica of the original.
 _COPIES_PER_LANE = 64
 
 
@@ -127,8 +128,7 @@ def _with_largest_of_fingerprint(prints: DataFrame) -> DataFrame:
     """Add the key of the ``original`` that each document seems to copy, and how many do so."""
     own_key = F.struct(*DOCUMENT_KEY)
     groups = prints.groupBy("n_bytes", "fingerprint").agg(F.max(own_key).alias("original"), F.count("*").alias("size"))
-    # As a stored table, the groups can be replicated when Spark splits a skewed partition of this join.
-    return prints.join(stored(groups.where(F.col("size") > 1)), ["n_bytes", "fingerprint"], "left").select(
+    return prints.join(stored_lookup(groups.where(F.col("size") > 1)), ["n_bytes", "fingerprint"], "left").select(
         *prints.columns,
         F.coalesce("original", own_key).alias("original"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
@@ -137,16 +137,11 @@ def _with_largest_of_fingerprint(prints: DataFrame) -> DataFrame:
 
 def _differing_from_original(texts: DataFrame, proposed: DataFrame, chunk_bytes: int) -> DataFrame:
     """The keys and originals of the documents that have a chunk unlike their original's."""
-    suspects = proposed.where(F.col("group_size") > 1).select(
-        *DOCUMENT_KEY, "original", F.ceil(F.col("group_size") / _COPIES_PER_LANE).alias("lanes")
-    )
+    lanes = F.least(F.ceil(F.col("group_size") / _COPIES_PER_LANE), F.lit(shuffle_partitions(texts.sparkSession)))
+    suspects = proposed.where(F.col("group_size") > 1).select(*DOCUMENT_KEY, "original", lanes.alias("lanes"))
     chunks = stored(_chunks(texts.join(broadcast_if_small(suspects, suspects.count()), DOCUMENT_KEY), chunk_bytes))
-    originals = chunks.where(_is_original()).select(
-        "original",
-        "start",
-        F.col("chunk").alias("expected"),
-        F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
-    )
+    originals = chunks.where(_is_original()).select("original", "start", F.col("chunk").alias("expected"), "lanes")
+    originals = originals.distinct().withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     copies = chunks.where(~_is_original()).withColumn("lane", F.pmod(F.xxhash64(*DOCUMENT_KEY), "lanes"))
     paired = copies.join(originals, ["original", "start", "lane"])
     return paired.where(F.col("chunk") != F.col("expected")).select(*DOCUMENT_KEY, "original").distinct()

@@ -2,13 +2,18 @@
 
 import html
 import re
+import subprocess
+import sys
 import zlib
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from spendcast.llm import queries, queries_sql
+from spendcast.llm.jaccard_join import shingle_sets
 from spendcast.sources.tables import read_table
 from tests.llm.test_neighbours import brute_force
 from tests.support import assert_matches_sql
@@ -60,3 +65,9 @@ def test_held_out_labels_are_predicted(spark, larger_sample_dir):
     rows = scores.join(read_table(spark, larger_sample_dir, "labels"), "doc_id").collect()
     for label in (0, 1):
         assert fmean(row.predicted == label for row in rows if row.quality == label) >= 0.9
+
+
+def test_executors_need_not_have_the_package(tmp_path):
+    script = "import pickle, sys; work, texts = pickle.load(sys.stdin.buffer); print(*work(texts, 2).lengths)"
+    task = cloudpickle.dumps((shingle_sets, pa.array(["a b c", ""])))
+    assert subprocess.check_output([sys.executable, "-E", "-c", script], input=task, cwd=tmp_path) == b"2 0\n"
