@@ -64,15 +64,22 @@ class PieceMatcher:
 
 
 class Lattice:
-    """The lattices of some strings. An edge's ``loss`` is what taking it costs against the best way to its end."""
+    """The lattices of some strings. An edge's ``loss`` is what taking it costs against the best way to its end.
 
-    def __init__(self, strings: Ragged, matcher: PieceMatcher):
+    ``word_numbers``, one per byte, rules out the pieces that would reach from one word into the next.
+    """
+
+    def __init__(self, strings: Ragged, matcher: PieceMatcher, word_numbers: np.ndarray | None = None):
         data = np.insert(strings.values, strings.offsets[1:], _SEPARATOR)
         self._offsets = offsets_of(strings.lengths + 1)
         self._firsts, self._lasts = self._offsets[:-1], self._offsets[1:] - 1
         is_separator = np.zeros(len(data), dtype=bool)
         is_separator[self._lasts] = True
         starts, ends, ids, scores = map(np.concatenate, zip(*matcher.edges(data, is_separator)))
+        if word_numbers is not None:
+            words = np.insert(word_numbers, strings.offsets[1:], -1)
+            within = words[starts] == words[ends - 1]
+            starts, ends, ids, scores = starts[within], ends[within], ids[within], scores[within]
 
         # Edges that end equally far into their strings do not depend on each other.
         depth_type = np.min_scalar_type(strings.lengths.max(initial=0))

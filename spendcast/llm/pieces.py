@@ -1,9 +1,9 @@
 """SentencePiece encoding into the n best segmentations of whole texts, and decoding.
 
-A segmentation's score is the sum of its pieces' scores. Where no piece can reach across the start of
-a word, a text's lattice is a chain of word lattices, and the forward pass needs each distinct word only
-once. The n best paths differ from the best one only in the n - 1 words whose second-best paths lose
-least, so the backward A* search runs over the chain of just those words.
+A segmentation's score is the sum of its pieces' scores. A text is cut into words between any two bytes
+that no piece has side by side. Its lattice is then a chain of word lattices, and the forward pass needs
+each distinct word only once. The n best paths differ from the best one only in the n - 1 words whose
+second-best paths lose least, so the backward A* search runs over the chain of just those words.
 """
 
 from bisect import bisect_left
@@ -93,8 +93,10 @@ def decoded(piece_ids: Column | str, model: PieceModel) -> Column:
 class _Encoder:
     def __init__(self, model: PieceModel, n_best: int):
         self._model, self._matcher, self._n_best = model, PieceMatcher(model), n_best
-        spellings = model.spells.take(model.ordinary).to_pylist()
-        self._has_words = not any(b" " in spelling.lstrip(b" ") for spelling in spellings)
+        pieces = Ragged.of_bytes(model.spells.take(model.ordinary))
+        # Per pair of bytes, whether a word ends between them. None ends inside a character.
+        self._parts_words = np.arange(2**16) & 0xC0 != 0x80
+        self._parts_words[_byte_pairs(pieces.values)[np.diff(pieces.owners) == 0]] = False
 
     def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, list]:
         """Per text: the best ids, their score, and the alternatives."""
@@ -112,7 +114,8 @@ class _Encoder:
         starts = (in_texts.offsets[doubtful.values] - in_texts.offsets[words.offsets[doubtful.owners]]).tolist()
         links = doubtful.holding(list(zip(ends, starts, best.take(kinds).to_lists().to_pylist())))
 
-        ranked = (paths for lattice in self._lattices(chains) for paths in lattice.ranked_paths(self._n_best))
+        lattices = self._lattices(chains, chained.owners)
+        ranked = (paths for lattice in lattices for paths in lattice.ranked_paths(self._n_best))
         alternatives = []
         for paths, own_links, score in zip(ranked, links, scores.tolist()):
             others = [(score - loss, edits) for loss, pieces in paths if (edits := _edits(pieces, own_links))]
@@ -120,20 +123,19 @@ class _Encoder:
         return Ragged(in_texts.values, in_texts.offsets[words.offsets]), scores, alternatives
 
     def _words(self, text: Ragged) -> tuple[Ragged, Ragged]:
-        """The distinct words, each with the spaces before it, and each text as numbers of those."""
+        """The distinct words, and each text as numbers of those."""
         is_start = np.zeros(len(text.values) + 1, dtype=bool)
-        if self._has_words:
-            is_space = text.values == ord(" ")
-            is_start[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_start[1:-1] = self._parts_words[_byte_pairs(text.values)]
         is_start[text.offsets] = True
         starts = np.flatnonzero(is_start)
         coded = Ragged(text.values, starts).to_binary().dictionary_encode()
         numbers = Ragged(coded.indices.to_numpy(), np.searchsorted(starts, text.offsets))
         return Ragged.of_bytes(coded.dictionary), numbers
 
-    def _lattices(self, strings: Ragged) -> Iterator[Lattice]:
+    def _lattices(self, strings: Ragged, word_numbers: np.ndarray | None = None) -> Iterator[Lattice]:
         for start, end in even_cuts(strings.lengths + 1, _LATTICE_BYTES):
-            yield Lattice(strings.take(np.arange(start, end)), self._matcher)
+            numbers = None if word_numbers is None else word_numbers[strings.offsets[start] : strings.offsets[end]]
+            yield Lattice(strings.take(np.arange(start, end)), self._matcher, numbers)
 
     def _best_of_words(self, spellings: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
         parts = [(np.zeros(0, np.int32), np.zeros(0, int), np.zeros(0), np.zeros(0))]
@@ -156,6 +158,10 @@ class _Encoder:
         return regrets.holding(np.arange(len(left))).where(is_chosen)
 
 
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 def _edits(pieces: list[tuple[int, int]], links: list[tuple[int, int, list[int]]]) -> list[tuple]:
     """The words in which a path through a chain differs from the best segmentation."""
     edits, done = [], 0
