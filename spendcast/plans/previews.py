@@ -1,6 +1,7 @@
 """The jobs that fit dozens of models, set up with small trees for a first look.
 
 They read the same rows and take the same steps as the full jobs, in a twentieth of the tree levels.
+Any other options are passed on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,35 +13,35 @@ from spendcast.plans import end_to_end, training
 SMALL_TREES = Boosting(trees=10, depth=3)
 
 
-def tune_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.tune_spend_model(spark, data_dir, settings=SMALL_TREES)
+def tune_spend_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return training.tune_spend_model(spark, data_dir, settings=SMALL_TREES, **options)
 
 
-def tune_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.tune_purchase_model(spark, data_dir, settings=SMALL_TREES)
+def tune_purchase_model(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return training.tune_purchase_model(spark, data_dir, settings=SMALL_TREES, **options)
 
 
-def resume_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.resume_model_search(spark, data_dir, settings=SMALL_TREES)
+def resume_model_search(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return training.resume_model_search(spark, data_dir, settings=SMALL_TREES, **options)
 
 
-def fitted_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.fitted_model_importance(spark, data_dir, settings=SMALL_TREES)
+def fitted_model_importance(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return training.fitted_model_importance(spark, data_dir, settings=SMALL_TREES, **options)
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.out_of_fold_scores(spark, data_dir, settings=SMALL_TREES)
+def out_of_fold_scores(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return training.out_of_fold_scores(spark, data_dir, settings=SMALL_TREES, **options)
 
 
-def customer_value_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return end_to_end.customer_value_run(spark, data_dir, settings=SMALL_TREES)
+def customer_value_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return end_to_end.customer_value_run(spark, data_dir, settings=SMALL_TREES, **options)
 
 
-def answer_form_from_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    return end_to_end.answer_form_from_release(spark, data_dir, settings=SMALL_TREES)
+def answer_form_from_release(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return end_to_end.answer_form_from_release(spark, data_dir, settings=SMALL_TREES, **options)
 
 
-def sixty_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def sixty_day_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Look two months ahead after a short search, with at-risk bounds that suit that horizon."""
     return end_to_end.retrain_and_forecast(
         spark,
@@ -50,4 +51,5 @@ def sixty_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         horizon_days=60,
         recent_days=60,
         unlikely_below=0.30,
+        **options,
     )
