@@ -1,8 +1,9 @@
 """Checking every pair of items that share a key, without listing those pairs.
 
-Items that keys chain together form a cluster, and a cluster too heavy for one task is dealt into
-blocks. A task sees one tile: the items of a block, its hosts, and at most as much again of guests from
-other blocks. An item travels once per tile, however many keys it shares with the hosts.
+Items that keys chain together form a cluster. A cluster too heavy for one task is dealt into blocks,
+and lighter ones share a block. A task sees one tile at a time: the items of a block, its hosts, and at
+most as much again of guests from other blocks. An item travels once per tile, however many keys it
+shares with the hosts.
 
 To find components, each block is first joined to the smallest item of each of its keys. That settles
 a large group of near copies in linear time. Only the items that then lie outside the largest
@@ -11,17 +12,19 @@ component of one of their keys go on to visit the other blocks of that key, so n
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.llm.arrays import sorted_groups
 from spendcast.llm.components import connected_components
 from spendcast.session import shuffle_partitions
-from spendcast.sources.scratch import stored
+from spendcast.sources.scratch import stored, stored_lookup
+from spendcast.sources.tables import broadcast_if_small
 
 BLOCK_WEIGHT = 2**20
 
@@ -60,93 +63,107 @@ class Blocks:
     def __init__(self, keys: DataFrame, items: DataFrame, find_links: LinkFinder, block_weight: int = BLOCK_WEIGHT):
         self._keys, self._find_links = keys, find_links
         ends = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-        pivots = stored(ends.where(F.col("pivot") != F.col("last")).drop("last"))
+        pivots = stored_lookup(ends.where(F.col("pivot") != F.col("last")).drop("last"))
         self._pivots = stored(keys.join(pivots, "key").select("id", "pivot").distinct())
         clusters = connected_components(self._pivots).withColumnRenamed("component", "cluster")
+        self._item_count = clusters.count()
         weighed = items.withColumn("weight", F.greatest("weight", F.lit(_LEAST_WEIGHT)))
-        self._items = stored(weighed.join(clusters, "id"))
+        clustered = stored(weighed.join(self._per_item(clusters), "id"))
 
-        weights = stored(self._items.groupBy("cluster").agg(F.sum("weight").alias("total")))
-        total, heaviest = weights.agg(F.zeroifnull(F.sum("total")), F.zeroifnull(F.max("total"))).first()
+        total = clustered.agg(F.sum("weight")).first()[0] or 0
         share = total // shuffle_partitions(keys.sparkSession)
         self._block_weight = min(block_weight, max(share, block_weight // _MOST_SHRINKING, 1))
-        self._any_split = heaviest > self._block_weight
-
-        split = weights.where(F.col("total") > self._block_weight)
-        number = F.pmod(F.xxhash64("id"), F.ceil(F.col("total") / self._block_weight))
-        self._homes = stored(
-            self._items.join(split, "cluster", "left").select(
-                "id", "weight", F.xxhash64("cluster", number).alias("block"), F.isnotnull("total").alias("is_split")
-            )
-        )
+        split = stored_lookup(self._overweight(clustered, "cluster"))
+        self._any_split = not split.isEmpty()
+        shared_block = F.pmod(F.xxhash64("cluster"), 1 + _MOST_SHRINKING * total // block_weight)
+        own_block, is_split = F.xxhash64("cluster", F.pmod(F.xxhash64("id"), "parts")), F.isnotnull("parts")
+        block = F.when(is_split, own_block).otherwise(shared_block)
+        placed = clustered.join(split, "cluster", "left")
+        self._items = placed.select(*weighed.columns, block.alias("block"), is_split.alias("is_split"))
 
     def components(self) -> DataFrame:
         """``id, component`` of the items that have a link."""
-        pivot_visits = (
-            self._homes.where("is_split")
-            .join(self._pivots, "id")
-            .select(F.col("pivot").alias("id"), F.col("block").alias("visited"))
-        )
-        items = self._items.withColumn("component", F.col("id"))
-        links = stored(self._compare(items, pivot_visits, _spanning_links, among_hosts=True))
-        found = connected_components(links)
+        pivot_visits = self._in_split_blocks(self._pivots).select(F.col("pivot").alias("id"), "block")
+        links = stored(self._compare(pivot_visits, _spanning_links))
+        found = self._per_item(connected_components(links))
         if not self._any_split:
             return found
 
-        items = self._items.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        held = stored(self._split_keys().join(items.select("id", "component"), "id"))
+        held = stored(_with_components(self._in_split_blocks(self._keys), found))
         sizes = held.groupBy("key", "component").count()
-        largest = stored(sizes.groupBy("key").agg(F.max(F.struct("count", "component"))["component"].alias("largest")))
+        disputed = sizes.groupBy("key").agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("n"))
+        largest = stored_lookup(disputed.where(F.col("n") > 1).select("key", F.col("top.component").alias("largest")))
         visits = _visits(held.join(largest, "key").withColumn("travels", F.col("component") != F.col("largest")))
-        return connected_components(links.union(self._compare(items, visits, _spanning_links, among_hosts=False)))
+        return self._per_item(connected_components(links.union(stored(self._compare(visits, _spanning_links, found)))))
 
     def linked_totals(self) -> DataFrame:
         """``id, total`` of the items that have a link: the sum of the column ``copies`` over their partners.
 
         This has to look at every linked pair, so its time grows with the square of the largest group.
         """
-        visits = _visits(stored(self._split_keys()).withColumn("travels", F.lit(True)))
-        items = self._items.withColumn("component", F.col("id"))
-        parts = self._compare(items, visits, _partner_totals, among_hosts=True)
-        return parts.groupBy("id").agg(F.sum("value").alias("total"))
-
-    def _split_keys(self) -> DataFrame:
-        return self._keys.join(self._homes.where("is_split").select("id", "block"), "id")
-
-    def _compare(self, items: DataFrame, visits: DataFrame, digest: Callable, among_hosts: bool) -> DataFrame:
-        """Seat the guests of each block in as many tiles as they need, and ``digest`` every tile's links."""
-        guests = stored(
-            visits.distinct()
-            .join(self._homes, "id")
-            .where(F.col("visited") != F.col("block"))
-            .select("id", "weight", F.col("visited").alias("block"))
-        )
-        parts = guests.groupBy("block").agg(F.ceil(F.sum("weight") / self._block_weight).alias("parts"))
-        every_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
-        hosts = self._homes.join(parts, "block", "left" if among_hosts else "inner").withColumn("part", every_part)
-        guests = guests.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("id", "block"), "parts"))
-        tile = F.xxhash64("block", "part").alias("tile")
-        seats = hosts.select("id", tile, F.lit(False), F.lit(among_hosts) & (F.col("part") == 0)).union(
-            guests.select("id", tile, F.lit(True), F.lit(True))
-        )
-        find_links = self._find_links
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            results = (digest(_tile(rows), find_links) for rows in sorted_groups(batches, "tile"))
-            while some := list(islice(results, _TILES_PER_BATCH)):
-                yield pa.record_batch([np.concatenate(column) for column in zip(*some)], ["id", "value"])
-
-        seated = seats.toDF("id", "tile", "is_guest", "probes").join(items.drop("cluster", "weight"), "id")
-        # A stated number keeps Spark from merging partitions that are small in bytes but not in work.
-        dealt = seated.repartition(shuffle_partitions(items.sparkSession), "tile")
-        return dealt.sortWithinPartitions("tile", "is_guest", "id").mapInArrow(compare, "id long, value long")
+        visits = _visits(self._in_split_blocks(self._keys).withColumn("travels", F.lit(True)))
+        return self._compare(visits, _partner_totals).groupBy("id").agg(F.sum("value").alias("total"))
+
+    def _per_item(self, narrow: DataFrame) -> DataFrame:
+        return broadcast_if_small(narrow, self._item_count)
+
+    def _overweight(self, rows: DataFrame, group: str) -> DataFrame:
+        """The groups that are too heavy for one block, and the number of ``parts`` that each needs."""
+        parts = F.ceil(F.sum("weight") / self._block_weight)
+        return rows.groupBy(group).agg(parts.alias("parts")).where(F.col("parts") > 1)
+
+    def _in_split_blocks(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._per_item(self._items.where("is_split").select("id", "block")), "id")
+
+    def _compare(self, visits: DataFrame, digest: Callable, found: DataFrame | None = None) -> DataFrame:
+        """Seat the ``visits`` of items to blocks in as many tiles as they need, and ``digest`` each tile's links.
+
+        Once components have been ``found``, the hosts of a block are not compared with each other again.
+        """
+        items = _with_components(self._items, found)
+        homes = self._per_item(self._items.where("is_split").select("id", "weight", F.col("block").alias("home")))
+        invited = stored(visits.join(homes, "id").where(F.col("block") != F.col("home")).distinct())
+        crowded, seats = stored_lookup(self._overweight(invited, "block")), broadcast_if_small(invited, invited.count())
+
+        parts = F.coalesce("parts", F.lit(1))
+        guests = items.where("is_split").drop("block", "weight").join(seats, "id").join(crowded, "block", "left")
+        guests = guests.withColumn("part", F.pmod(F.xxhash64("id", "block"), parts))
+        hosts = items if found is None else items.where("is_split")
+        hosts = hosts.join(crowded, "block", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+
+        def seated(rows: DataFrame, is_guest: bool, probes: Column) -> DataFrame:
+            roles = F.lit(is_guest).alias("is_guest"), probes.alias("probes")
+            payload = items.drop("block", "weight", "is_split").columns
+            return rows.select(F.xxhash64("block", "part").alias("tile"), *roles, *payload)
+
+        hosts_probe = F.lit(found is None) & (F.col("part") == 0)
+        tiles = seated(hosts, False, hosts_probe).union(seated(guests, True, F.lit(True)))
+        return _digest_tiles(tiles, partial(digest, find_links=self._find_links))
+
+
+def _with_components(rows: DataFrame, found: DataFrame | None) -> DataFrame:
+    if found is None:
+        return rows.withColumn("component", F.col("id"))
+    return rows.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
 def _visits(held: DataFrame) -> DataFrame:
     """Send each item that ``travels`` for a key to its other blocks. Of two travellers, only one needs to go."""
     blocks = held.groupBy("key", F.col("block").alias("visited")).agg(F.bool_and("travels").alias("all_travel"))
-    met = held.where("travels").join(stored(blocks), "key")
-    return met.where(~F.col("all_travel") | (F.col("visited") < F.col("block"))).select("id", "visited")
+    met = held.where("travels").join(stored_lookup(blocks), "key")
+    going = met.where(~F.col("all_travel") | (F.col("visited") < F.col("block")))
+    return going.select("id", F.col("visited").alias("block"))
+
+
+def _digest_tiles(seats: DataFrame, digest: Callable[[Tile], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (digest(_tile(rows)) for rows in sorted_groups(batches, "tile") if rows["probes"].true_count)
+        while some := list(islice(results, _TILES_PER_BATCH)):
+            yield pa.record_batch([np.concatenate(column) for column in zip(*some)], ["id", "value"])
+
+    # A stated number keeps Spark from merging partitions that are small in bytes but not in work.
+    dealt = seats.repartition(shuffle_partitions(seats.sparkSession), "tile")
+    return dealt.sortWithinPartitions("tile", "is_guest", "id").mapInArrow(compare, "id long, value long")
 
 
 def _tile(rows: pa.RecordBatch) -> Tile:

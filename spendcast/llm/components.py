@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.sources.scratch import stored
+from spendcast.sources.scratch import stored, stored_lookup
 
 LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """``id, component`` for every id in the two columns of ``links``; a component is named by its smallest id."""
-    links, parents = stored(links.toDF("one", "other")), []
+    """``id, component`` for every id in the two columns of a stored table. A component is named by its smallest id."""
+    links, parents = links.toDF("one", "other"), []
     while (tasks := math.ceil(links.count() / links_per_task)) > 1:
         forest = stored(_local_roots(_dealt_out(links, tasks, seed=len(parents))))
         parents.append(stored(forest.groupBy("id").agg(F.min("component").alias("parent"))))
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     for level in reversed(parents):
         resolved = level.join(roots.withColumnRenamed("id", "parent"), "parent", "left")
         roots = stored(resolved.select("id", F.coalesce("component", "parent").alias("component")))
-    names = stored(roots.groupBy("component").agg(F.min("id").alias("smallest")))
+    names = stored_lookup(roots.groupBy("component").agg(F.min("id").alias("smallest")))
     return stored(roots.join(names, "component").select("id", F.col("smallest").alias("component")))
 
 

@@ -28,7 +28,7 @@ from spendcast.llm.documents import DOCUMENT_KEY, keep_documents, keyed_texts
 from spendcast.llm.set_trie import SetTrie
 from spendcast.llm.shared_keys import entries, shared_keys
 from spendcast.llm.tokens import Words, ngram_hashes
-from spendcast.sources.scratch import stored
+from spendcast.sources.scratch import stored, stored_lookup
 from spendcast.sources.tables import broadcast_if_small
 
 SHINGLE_WORDS = 5
@@ -75,16 +75,16 @@ def jaccard_join(
     items = ordered.withColumn("weight", F.size("shingles")).drop("prefix")
     blocks = Blocks(prefixes, items, partial(_links_in_tile, similarity=similarity), block_weight)
 
-    linked = stored(blocks.components().join(sets.select("id", "first.doc_id"), "id"))
-    names = stored(linked.groupBy("component").agg(F.min("doc_id").alias("smallest")))
-    named = sets.join(linked.join(names, "component").select("id", "smallest"), "id", "left")
+    placed = sets.drop("size", "screened").join(blocks.components(), "id", "left")
+    names = placed.where(F.isnotnull("component")).groupBy("component").agg(F.min("first.doc_id").alias("smallest"))
+    in_company = placed.where(F.isnotnull("component") | (F.col("copies") > 1))
+    grouped = in_company.join(stored_lookup(names), "component", "left")
     more = []
     if count_links:
-        named = named.join(blocks.linked_totals(), "id", "left")
+        grouped = grouped.join(blocks.linked_totals(), "id", "left")
         more = [(F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("total")).alias("n_links")]
-    grouped = stored(named.where(F.isnotnull("smallest") | (F.col("copies") > 1)).drop("size", "screened"))
     component = F.coalesce("smallest", "first.doc_id", "doc_id").alias("component_id")
-    return members.join(grouped, _SET_KEY, "left").select(
+    return members.join(stored_lookup(grouped), _SET_KEY, "left").select(
         *DOCUMENT_KEY, "n_rows", F.col("size").alias("n_shingles"), component, *more
     )
 

@@ -102,7 +102,7 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), block_weight: int
     items = _fetch_lines(texts, candidates).join(candidates.drop("place"), "id").withColumn("weight", F.length("line"))
     components = Blocks(keys, items, partial(_links_in_tile, minhash=minhash), block_weight).components()
 
-    linked = stored(components.join(candidates.drop("bands"), "id"))
+    linked = candidates.join(components, "id")
     winners = linked.groupBy("component").agg(F.min("place").alias("place"))
     unlinked = firsts.select("place.*").join(linked.select("place.*"), _PLACE, "left_anti")
     staying = unlinked.union(winners.select("place.*"))
@@ -186,8 +186,9 @@ def _links_in_tile(tile: Tile, minhash: MinHash) -> Iterator[tuple[int, np.ndarr
             hosts_of[band] |= (row < tile.hosts) << row
         if not met or row < tile.first_probe:
             continue
-        bits = np.unpackbits(np.frombuffer(met.to_bytes(row // 8 + 1, "little"), np.uint8), count=row, bitorder="little")
-        waiting = np.flatnonzero(bits & (tile.groups[:row] != tile.groups[row]))
+        packed = np.frombuffer(met.to_bytes(row // 8 + 1, "little"), np.uint8)
+        is_met = np.unpackbits(packed, count=row, bitorder="little")
+        waiting = np.flatnonzero(is_met & (tile.groups[:row] != tile.groups[row]))
         while len(waiting):
             host, waiting = waiting[:1], waiting[1:]
             if similar(*sorted((sets[row], sets[host[0]]), key=len)):
