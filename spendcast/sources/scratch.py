@@ -4,7 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,16 +45,18 @@ def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Unlike a checkpoint, the table is compressed and can be read column by column, which pays for large rows.
     It is removed when the application ends. Any ``partition_by`` columns come last in the result.
     """
-    spark = rows.sparkSession
-    path, setting = scratch_folder(spark), spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, True)
+    return _store(rows, scratch_folder(rows.sparkSession), partition_by)
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stored``, for a large table that nothing reads after the block and that is removed then."""
+    path = scratch_folder(rows.sparkSession)
     try:
-        rows.write.partitionBy(*partition_by).parquet(path)
+        yield _store(rows, path)
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, setting)
-    files, table = locate(spark, path)
-    files.deleteOnExit(table)
-    return spark.read.schema(rows.schema).parquet(path)
+        files, table = locate(rows.sparkSession, path)
+        files.delete(table, True)
 
 
 def stored_lookup(rows: DataFrame) -> DataFrame:
@@ -63,3 +66,18 @@ def stored_lookup(rows: DataFrame) -> DataFrame:
     """
     table = stored(rows)
     return broadcast_if_small(table, table.count())
+
+
+def _store(rows: DataFrame, new_path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    spark = rows.sparkSession
+    setting = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, True)
+    try:
+        rows.write.partitionBy(*partition_by).parquet(new_path)
+    finally:
+        # Of writes that overlap, only the one that found it off turns it off again.
+        if setting == "false":
+            spark.conf.set(_FREE_SHUFFLE_FILES, False)
+    files, table = locate(spark, new_path)
+    files.deleteOnExit(table)
+    return spark.read.schema(rows.schema).parquet(new_path)

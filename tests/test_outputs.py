@@ -1,7 +1,9 @@
 """Stored results: replacing them, merging into them, and surviving a stop."""
 
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from spendcast.plans import explanation, features, features_sql, monitoring, mon
 from spendcast.schema import TABLES
 from spendcast.sources.merged_table import MergedTable
 from spendcast.sources.outputs import OutputFolder
-from spendcast.sources.scratch import scratch_root
+from spendcast.sources.scratch import scratch_root, stored_briefly
 from spendcast.sources.tables import read_table, small_table
 from tests.datasets import purchase, write_tables
 from tests.support import assert_matches_sql, assert_same_rows
@@ -132,6 +134,15 @@ def test_importance_comes_back_in_chart_order(spark, sample_dir):
     assert rows == sorted(rows, key=lambda row: (row.model_id, row.gain))
 
 
+def test_a_briefly_stored_table_leaves_no_files_and_no_setting_behind(spark):
+    before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    with stored_briefly(spark.range(5).repartition(2)) as table:
+        files = [Path(urlsplit(name).path) for name in table.inputFiles()]
+        assert table.count() == 5 and all(file.exists() for file in files)
+    assert not any(file.parent.exists() for file in files)
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
