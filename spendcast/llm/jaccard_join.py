@@ -28,7 +28,7 @@ from spendcast.llm.documents import DOCUMENT_KEY, keep_documents, keyed_texts
 from spendcast.llm.set_trie import SetTrie
 from spendcast.llm.shared_keys import entries, shared_keys
 from spendcast.llm.tokens import Words, ngram_hashes
-from spendcast.sources.scratch import stored, stored_lookup
+from spendcast.sources.scratch import stored, stored_briefly, stored_lookup
 from spendcast.sources.tables import broadcast_if_small
 
 SHINGLE_WORDS = 5
@@ -61,16 +61,18 @@ def jaccard_join(
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1.")
     similarity = Fraction(threshold).limit_denominator()
     texts = keyed_texts(docs)
-    profiles = stored(_profiles(texts, width, screened_share=_SCREEN_MARGIN * (1 - threshold)))
-    members = stored(profiles.groupBy(*DOCUMENT_KEY, *_SET_KEY, "size", "screened").agg(F.count("*").alias("n_rows")))
-    sets = stored(
-        members.where(F.col("size") > 0)
-        .groupBy(*_SET_KEY, "size", "screened")
-        .agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"), F.count("*").alias("copies"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-
-    ordered = stored(_in_global_order(texts, _screen(sets, profiles, similarity), width, similarity))
+    with stored_briefly(_profiles(texts, width, screened_share=_SCREEN_MARGIN * (1 - threshold))) as profiles:
+        described = [*_SET_KEY, "size", "screened"]
+        members = stored(profiles.groupBy(*DOCUMENT_KEY, *described).agg(F.count("*").alias("n_rows")))
+        sets = stored(
+            members.where(F.col("size") > 0)
+            .groupBy(described)
+            .agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"), F.count("*").alias("copies"))
+            .withColumn("id", F.monotonically_increasing_id())
+        )
+        hopeful = stored(_screen(sets, profiles, similarity))
+
+    ordered = _in_global_order(texts, hopeful, width, similarity)
     prefixes = ordered.select("id", F.explode(F.slice("shingles", 1, F.col("prefix").cast("int"))).alias("key"))
     items = ordered.withColumn("weight", F.size("shingles")).drop("prefix")
     blocks = Blocks(prefixes, items, partial(_links_in_tile, similarity=similarity), block_weight)
@@ -133,7 +135,7 @@ def _screen(sets: DataFrame, profiles: DataFrame, similarity: Fraction) -> DataF
     shared = shared_keys(profiles.select("digest", "shingles"), entries_of, entry_count)
     counted = sets.join(shared.groupBy(F.col("id").alias("digest")).count(), "digest", "left")
     hopeful = counted.where(F.col("screened") - F.zeroifnull("count") <= _spare(similarity))
-    return stored(hopeful.select("id", "first.*", "size", "copies"))
+    return hopeful.select("id", "first.*", "size", "copies")
 
 
 def _in_global_order(texts: DataFrame, sets: DataFrame, width: int, similarity: Fraction) -> DataFrame:
@@ -146,17 +148,13 @@ def _in_global_order(texts: DataFrame, sets: DataFrame, width: int, similarity:
 
     wanted = broadcast_if_small(sets.select("id", *DOCUMENT_KEY), sets.count())
     chosen = texts.join(wanted, DOCUMENT_KEY).select("id", "text").distinct()
-    postings = stored(chosen.mapInArrow(list_shingles, "id long, shingle long"))
-    frequencies = stored(postings.groupBy("shingle").count().where(F.col("count") > 1))
     in_order = F.sort_array(F.collect_list(F.struct("count", "shingle")))
-    ordered = postings.join(frequencies, "shingle").groupBy("id").agg(in_order.alias("shared")).join(sets, "id")
     prefix = _spare(similarity) + 1 - (F.col("size") - F.size("shared"))
-    return ordered.where(prefix > 0).select(
-        *("id", "size", "copies"),
-        F.col("shared.count").alias("frequencies"),
-        F.col("shared.shingle").alias("shingles"),
-        prefix.alias("prefix"),
-    )
+    lists = F.col("shared.count").alias("frequencies"), F.col("shared.shingle").alias("shingles")
+    with stored_briefly(chosen.mapInArrow(list_shingles, "id long, shingle long")) as postings:
+        frequencies = stored(postings.groupBy("shingle").count().where(F.col("count") > 1))
+        ordered = postings.join(frequencies, "shingle").groupBy("id").agg(in_order.alias("shared")).join(sets, "id")
+        return stored(ordered.where(prefix > 0).select("id", "size", "copies", *lists, prefix.alias("prefix")))
 
 
 def _links_in_tile(tile: Tile, similarity: Fraction) -> Iterator[tuple[int, np.ndarray]]:

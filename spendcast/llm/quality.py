@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from spendcast.llm.arrays import Ragged, offsets_of, spans, text_slices
 from spendcast.llm.documents import text_or_empty
 from spendcast.llm.tokens import Words, mix, ngram_hashes, repeats_previous
-from spendcast.sources.scratch import stored
-from spendcast.sources.tables import broadcast_if_small
+from spendcast.sources.scratch import stored_briefly, stored_lookup
 
 ACCEPT_FROM = 0.7
 
@@ -85,16 +84,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     scores 1, and with only bad ones 0. Other columns are ignored.
     """
     usable = labels.where(F.col("quality").isin(0, 1))
-    verdicts = stored(usable.groupBy("doc_id").agg((F.min("quality") == 1).alias("good")))
-    texts = docs.select("doc_id", text_or_empty()).join(broadcast_if_small(verdicts, verdicts.count()), "doc_id")
-    examples = stored(_with_ngrams(texts, training))
+    verdicts = stored_lookup(usable.groupBy("doc_id").agg((F.min("quality") == 1).alias("good")))
+    texts = docs.select("doc_id", text_or_empty()).join(verdicts, "doc_id")
+    with stored_briefly(_with_ngrams(texts, training)) as examples:
+        class_sizes = dict(examples.groupBy("good").count().collect())
+        if len(class_sizes) < 2:
+            return QualityModel(np.zeros(1, np.float32), np.zeros(1), -np.inf if False in class_sizes else np.inf)
+        ratios = _log_count_ratios(examples, training)
+        good, bad = (_sample(examples.where(F.col("good") == wanted), training) for wanted in (True, False))
 
-    class_sizes = dict(examples.groupBy("good").count().collect())
-    if len(class_sizes) < 2:
-        return QualityModel(np.zeros(1, np.float32), np.zeros(1), -np.inf if False in class_sizes else np.inf)
-    ratios = _log_count_ratios(examples, training)
-
-    good, bad = (_sample(examples.where(F.col("good") == wanted), training) for wanted in (True, False))
     ngrams, is_good = _unpacked(pa.concat_arrays([good, bad])), np.arange(len(good) + len(bad)) < len(good)
     vectors = _unit_vectors(ngrams, ratios)
     weights, bias = fit_hinge_loss(ngrams, vectors, np.where(is_good, 1.0, -1.0), training)
