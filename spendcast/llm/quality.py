@@ -6,6 +6,7 @@ brought to unit length. A linear model with hinge loss is fitted on those vector
 descent (Hsieh et al. 2008), and a logistic curve turns its margin into a score (Platt 1999).
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,12 +41,13 @@ class Training:
 
     The count ratios come from all labelled texts. The support vectors come from a sample, chosen by
     hash, of at most ``max_rows`` texts and ``max_ngrams`` n-grams per class, which bounds its memory.
+    The fit ends when no margin is off by more than ``tolerance``, or with a warning after ``max_passes``.
     """
 
     features: int = 2**20
     smoothing: float = 1.0
     cost: float = 10.0
-    tolerance: float = 0.01
+    tolerance: float = 0.1
     max_passes: int = 1000
     max_rows: int = 10_000
     max_ngrams: int = 4_000_000
@@ -171,7 +173,8 @@ def fit_hinge_loss(ngrams: Ragged, vectors: Ragged, signs: np.ndarray, training:
             return weights, bias
         is_free = (duals > 0) & (duals < training.cost)
         active = np.flatnonzero(is_free) if worst > training.tolerance else np.arange(len(rows))
-    raise RuntimeError(f"The classifier did not settle in {training.max_passes} passes; raise max_passes or tolerance.")
+    warnings.warn(f"The classifier did not settle in {training.max_passes} passes and is used as it is.", stacklevel=2)
+    return weights, bias
 
 
 def _with_ngrams(texts: DataFrame, training: Training) -> DataFrame:

@@ -70,6 +70,13 @@ def test_without_both_classes_all_texts_score_alike(spark, labels, score):
     assert {row.score for row in score_quality(table(spark, DOCS), constant).collect()} == {score}
 
 
+@pytest.mark.filterwarnings("error:The classifier")
+def test_equal_texts_with_opposite_labels_get_their_share_as_score(spark):
+    docs = table(spark, [(number, "ba de") for number in range(200)])
+    torn = train_quality_model(docs, table(spark, [(number, int(number % 4 > 0)) for number in range(200)], LABELS))
+    assert score_quality(docs, torn).first().score == pytest.approx(0.75, abs=0.01)
+
+
 def test_coordinate_descent_reaches_the_minimum_of_the_hinge_objective():
     chance = np.random.default_rng(0)
     points = chance.standard_normal((80, 3))
@@ -83,5 +90,5 @@ def test_coordinate_descent_reaches_the_minimum_of_the_hinge_objective():
 
     best = np.append(weights, bias)
     assert all(objective(best) < objective(best + step) + 1e-5 for step in 0.01 * chance.standard_normal((500, 4)))
-    with pytest.raises(RuntimeError, match="did not settle"):
+    with pytest.warns(UserWarning, match="did not settle"):
         fit_hinge_loss(places, places.holding(points.ravel()), signs, Training(features=3, max_passes=1))
