@@ -2,7 +2,7 @@
 
 Each task runs union-find on a bounded share of the links. A node that several tasks saw ties their
 roots together, which gives a smaller graph on the roots, and so on until one share holds what is left.
-Roots are chosen by a fresh hash in each round, so that long chains shrink by a constant factor too
+Roots are chosen by a fresh hash in each pass, so that long chains shrink by a constant factor too
 (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
