@@ -21,7 +21,7 @@ from spendcast.sources.tables import read_table
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier rejects, after training it on those of ``docs`` that have ``labels``.
 
-    Rows are judged by their text alone, so repeated rows share their fate. Without a bad example, all stay.
+    Rows are scored by their text alone, so repeated rows share their fate. Without a bad example, all stay.
     """
     return drop_low_quality(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
