@@ -1,7 +1,7 @@
 """Customer value over any span, from a model of buying and leaving and a model of the amounts spent.
 
 Both are fitted by maximum likelihood with Newton's method. Each pass sums the likelihood over all
-customers at a few points around the current parameters, so only those sums reach the driver.
+customers at a few points around the current parameters, so only those sums are collected.
 """
 
 from collections.abc import Callable, Iterator
