@@ -34,8 +34,8 @@ def require_room(spark: SparkSession, nodes: int) -> None:
     """Raise if models of so many nodes in all are too large to send to every task."""
     if nodes > (limit := int(spark.conf.get(MAX_NODES_SETTING, str(DEFAULT_MAX_NODES)))):
         raise ModelsTooLargeError(
-            f"These models can have {nodes} nodes, but {MAX_NODES_SETTING} is {limit}. "
-            "Use fewer or smaller models, or raise that setting."
+            f"Models of up to {nodes} nodes in all are too large to send to every task. "
+            f"Use fewer or smaller ones, or raise {MAX_NODES_SETTING} from {limit}."
         )
 
 

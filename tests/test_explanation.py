@@ -88,6 +88,6 @@ def test_no_training_rows_give_no_explanations(spark, empty_dir, job):
 
 
 def test_oversized_models_are_not_sent_to_the_tasks(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_MODEL_NODES", 100)
+    monkeypatch.setattr(trees, "DEFAULT_MAX_NODES", 100)
     with pytest.raises(ValueError, match="too large"):
         inputs.current_models(spark, sample_dir)
