@@ -90,6 +90,17 @@ def test_the_form_is_answered_from_the_release_alone(spark, release_dir, tmp_pat
     assert_same_rows(streamed.collect(), answers.select(streamed.columns).collect())
 
 
+def test_one_call_goes_from_the_log_to_answers_and_a_strict_one_saves_nothing(spark, sample_dir, tmp_path):
+    with pytest.raises(MalformedLogError):
+        end_to_end.answer_form_from_release(spark, sample_dir, tmp_path, strict=True)
+    assert not list(tmp_path.iterdir())
+    answers = end_to_end.answer_form_from_release(spark, sample_dir, tmp_path, settings=SMALL, validation=SHORT)
+    rows = answers.join(inputs.requests(spark, sample_dir), "request_id", "full").collect()
+    spend = serving.load_release(spark, tmp_path).models.spend
+    expected = [walk_prediction(spend, row) if row.status != "invalid" else None for row in rows]
+    assert [row.pred_spend for row in rows] == pytest.approx(expected)
+
+
 def test_scoring_and_explaining_use_the_horizon_of_the_release(spark, sales_dir, release_dir):
     scored = scoring.score_customers(spark, sales_dir, models_dir=release_dir).collect()
     assert_same_rows(scored, OutputFolder(spark, release_dir).current().read("scored_customers").collect())

@@ -119,6 +119,16 @@ def test_an_earlier_purchase_moves_a_customer_even_across_a_crash(spark, tmp_pat
     assert purchases.read_new_customers(spark, tmp_path).collect() == [(date(2023, 1, 1), 1, 4.0)]
 
 
+def test_a_small_batch_touches_only_its_own_part_of_the_first_purchases(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "purchases")
+    for rows in ([purchase(n, n * 10**6, date(2023, 5, 2)) for n in range(40)], [purchase(99, 0, date(2023, 1, 1))]):
+        inbox.deliver(rows)
+        query = purchases.start_new_customers(inbox.stream, tmp_path)
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (40, 1)
+
+
 def test_a_late_row_unites_two_spells(spark, tmp_path):
     inbox, first = Inbox(spark, tmp_path, "purchases"), date(2023, 1, 1)
     middle, last = first + timedelta(90), first + timedelta(180)
