@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.arrays import Ragged, text_slices
+from spendcast.llm.arrays import Ragged, run_offsets, text_slices
 from spendcast.llm.documents import text_or_empty
 from spendcast.sources.scratch import stored
 from spendcast.sources.tables import MAX_BROADCAST_ROWS
@@ -23,6 +23,8 @@ from spendcast.sources.tables import MAX_BROADCAST_ROWS
 # Turns texts into a list of terms each, which are either 64-bit integers or bytes.
 Cutter = Callable[[pa.Array], pa.ListArray]
 
+# A term for every byte makes a text many times as large, so little of it is cut at once.
+_TEXT_BYTES = 2**19
 _COUNTS_HELD = 2**20
 _LONGEST_BROADCAST_TERM = 64
 
@@ -43,16 +45,16 @@ def count_terms(docs: DataFrame, learn_from: Column, cut: Cutter, term_type: str
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=_TEXT_BYTES):
             for learned in (True, False):
                 terms, counts = _tally(cut(batch["text"].filter(pc.equal(batch["learn"], learned))).values)
-                held.append(pa.table({"term": terms, "occurrences": counts, "learned": counts * learned}))
-            if sum(map(len, held[1:])) > _COUNTS_HELD:
+                held.append(pa.record_batch({"term": terms, "occurrences": counts, "learned": counts * learned}))
+            if sum(map(len, held[1:])) > _COUNTS_HELD // 2:
                 held = [_added_up(held)]
                 if len(held[0]) > _COUNTS_HELD:
-                    yield from held.pop().to_batches()
+                    yield held.pop()
         if held:
-            yield from _added_up(held).to_batches()
+            yield _added_up(held)
 
     texts = docs.select(text_or_empty(), F.coalesce(learn_from, F.lit(False)).alias("learn"))
     partial = texts.mapInArrow(count, f"term {term_type}, occurrences long, learned long")
@@ -67,9 +69,18 @@ def _tally(terms: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return distinct, counts.to_numpy()
 
 
-def _added_up(counts: list[pa.Table]) -> pa.Table:
-    groups = pa.concat_tables(counts).group_by("term", use_threads=False)
-    return groups.aggregate([("occurrences", "sum"), ("learned", "sum")]).rename_columns(counts[0].column_names)
+def _added_up(pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row per term. Integers come in sorted runs, which merge in far less space than a hash table takes."""
+    terms = pa.concat_arrays([piece["term"] for piece in pieces])
+    keys = (terms if pa.types.is_integer(terms.type) else terms.dictionary_encode().indices).to_numpy()
+    order = np.argsort(keys, kind="stable")
+    starts = run_offsets(keys[order])[:-1]
+    totals = {"term": terms.take(order[starts])}
+    for name in ("occurrences", "learned"):
+        totals[name] = np.add.reduceat(np.concatenate([piece[name] for piece in pieces])[order], starts)
+    # Arrow's allocator would otherwise keep what it no longer needs.
+    pa.default_memory_pool().release_unused()
+    return pa.record_batch(totals)
 
 
 def sum_term_values(
@@ -87,7 +98,7 @@ def sum_term_values(
 
     def add_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookups = None
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=_TEXT_BYTES):
             lookups = lookups or [_Lookup(table) for table in frequent.value]
             columns = {"doc_id": batch["doc_id"]}
             for number, (cut, lookup) in enumerate(zip(cutters, lookups)):
@@ -128,17 +139,13 @@ class _Lookup:
     """The frequent terms of one model, inside a task."""
 
     def __init__(self, table: pa.Table):
-        self._terms = table["term"].combine_chunks()
-        self._index = pd.Index(self._terms.to_numpy()) if pa.types.is_integer(self._terms.type) else None
+        self._index = pd.Index(table["term"].to_numpy())
         # A term that is not found has place -1, where it reads a zero.
         self._values = {name: np.append(table[name].to_numpy(), 0) for name in table.drop_columns("term").column_names}
 
     def add_up(self, terms: pa.ListArray) -> tuple[dict[str, np.ndarray], pa.ListArray]:
         """Per text, the sums over the terms that are here, and the list of those that are not."""
-        if self._index is None:
-            places = pc.index_in(terms.values, self._terms).fill_null(-1).to_numpy()
-        else:
-            places = self._index.get_indexer(terms.values.to_numpy())
+        places = self._index.get_indexer(terms.values.to_numpy(zero_copy_only=False))
         offsets, missing = terms.offsets.to_numpy(), np.flatnonzero(places < 0)
         sums = {name: Ragged(values[places], offsets).sums() for name, values in self._values.items()}
         rare_offsets = pa.array(np.searchsorted(missing, offsets), pa.int32())
