@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,19 +26,22 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ARTICLES = frozenset("article main".split())
 CONTAINERS = ARTICLES | frozenset("aside body center dialog div fieldset footer form header menu nav section".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+OPENINGS = frozenset("article h1".split())
 ITEMS = frozenset("dd dt li td th tr".split())
 BLOCKS = CONTAINERS | HEADINGS | ITEMS | frozenset(
     "address blockquote caption details dl figcaption figure hr ol p pre summary table ul".split()
 )
 FURNITURE = frozenset("aside button dialog footer form header menu nav select".split())
-# Inside an article, a header holds its title and a further article is a comment on it.
-FURNITURE_IN_ARTICLE = FURNITURE - {"header"} | {"article"}
-
-# Words in a class, id or role that mark an element as furniture.
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup
-    promo related replies reply share sidebar social sponsor sponsored subscribe toolbar""".split()
+# Inside marked content a header holds its title, and inside an article a further article is a comment on it.
+FURNITURE_IN_MAIN = FURNITURE - {"header"}
+FURNITURE_IN_ARTICLE = FURNITURE_IN_MAIN | {"article"}
+
+# Words in a class, id or role that mark an element as reader comments, or as furniture of any kind.
+COMMENT_WORDS = frozenset("comment comments replies reply".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    """ad ads advert adverts advertisement advertising alertdialog banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related share sidebar signup social sponsor sponsored subscribe toolbar""".split()
 )
 
 _MARKUP = re.compile(
@@ -46,7 +50,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+# Classes that tell what an element has or is about, not what it is.
+_DESCRIBING_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _END_OF = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in UNREAD}
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*(?<=\d{9})")
 
@@ -71,6 +76,18 @@ class _Line:
     article_no: int = 0
 
 
+class _Element(NamedTuple):
+    """An open element. Furniture that ``may_wrap`` is of a kind that some sites put around their content."""
+
+    name: str = ""
+    position: int = -1
+    in_furniture: bool = False
+    is_furniture: bool = False
+    may_wrap: bool = False
+    first_line: int = 0
+    openings_before: int = 0
+
+
 def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages``, from the whole of its ``html``.
 
@@ -91,8 +108,27 @@ def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) ->
 
 
 def main_text(page: str, settings: LineBlocks = LineBlocks()) -> str:
-    """The text of one page between its surges and dives. Where it marks its content, only that counts."""
-    lines = _Stripper(settings.window).lines_of(page)
+    """The text of one page between its surges and dives. Where it marks its content, only that counts.
+
+    Some sites put everything into a form, or name a wrapper after the sidebar in it. So a page with neither
+    a surge nor marked content is read again, this time inside the furniture that encloses a title or an article.
+    """
+    stripper = _Stripper(settings.window)
+    lines = stripper.lines_of(page)
+    text = _kept_text(lines, settings)
+    if len(text) >= settings.surge or not stripper.found_wrappers or _marks_content(lines):
+        return text
+    lines = _Stripper(settings.window, frozenset(stripper.found_wrappers)).lines_of(page)
+    unwrapped = _kept_text(lines, settings)
+    is_content = len(unwrapped) >= len(text) + settings.surge or not text and _marks_content(lines)
+    return unwrapped if is_content else text
+
+
+def _marks_content(lines: list[_Line]) -> bool:
+    return any(line.length and (line.in_main or line.article_no) for line in lines)
+
+
+def _kept_text(lines: list[_Line], settings: LineBlocks) -> str:
     marked = _marked_lengths(lines, settings.min_share)
     lengths = marked if any(marked) else [line.length for line in lines]
     stretches = {(start, end): sum(lengths[start:end]) for start, end in surges_and_dives(lengths, settings)}
@@ -128,15 +164,14 @@ def _marked_lengths(lines: list[_Line], min_share: float) -> list[int]:
     return [line.length if line.in_main else 0 for line in lines]
 
 
-def _looks_like_furniture(attributes: str) -> bool:
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            return True
-        if name in ("class", "id", "role") and FURNITURE_WORDS.intersection(
-            re.findall("[a-z]+", _LAYOUT_CLASS.sub("", value))
-        ):
-            return True
-    return False
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+
+
+def _furniture_words(name: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words that call an element furniture. A heading's id only repeats its text, and does not count."""
+    labels = " ".join(attributes.get(key, "") for key in ("class", "role", "id") if key != "id" or name not in HEADINGS)
+    return FURNITURE_WORDS.intersection(re.findall("[a-z]+", _DESCRIBING_CLASS.sub("", labels)))
 
 
 class _Stripper:
@@ -144,17 +179,22 @@ class _Stripper:
 
     Outside an article, a container leaves a blank line on either side, and ``gap`` of them if it
     holds several lines. Link text is kept, but adds nothing to a line's length except in headings.
+
+    ``found_wrappers`` gathers the positions of the furniture that may be wrapped around the content.
+    Given as ``wrappers``, those are read like any other element.
     """
 
-    def __init__(self, gap: int):
-        self._gap = gap
+    def __init__(self, gap: int, wrappers: frozenset[int] = frozenset()):
+        self.found_wrappers: set[int] = set()
+        self._gap, self._wrappers = gap, wrappers
         self._lines: list[_Line] = []
         self._blanks_before = Counter()
         self._text: list[str] = []
         self._length = 0
-        self._stack: list[tuple[str, bool, int]] = [("", False, 0)]
+        self._stack = [_Element()]
         self._open = Counter()
         self._articles = 0
+        self._openings = 0
 
     def lines_of(self, page: str) -> list[_Line]:
         position, after_break = 0, False
@@ -170,7 +210,7 @@ class _Stripper:
             elif name in UNREAD:
                 position = position if tag["attributes"].endswith("/") else _END_OF[name].search(page, position).end()
             elif name:
-                self._start(name, tag["attributes"])
+                self._start(name, tag["attributes"], tag.start())
             after_break = name == "br"
         self._add_text(page[position:])
         self._end_line()
@@ -185,7 +225,7 @@ class _Stripper:
         return bool(self._open["article"] or self._open["main"])
 
     def _in_furniture(self) -> bool:
-        return self._stack[-1][1]
+        return self._stack[-1].in_furniture
 
     def _add_text(self, source: str) -> None:
         if source and not self._in_furniture():
@@ -200,29 +240,48 @@ class _Stripper:
             self._lines.append(_Line(text, self._length, self._open["main"] > 0, article_no))
         self._text, self._length = [], 0
 
-    def _start(self, name: str, attributes: str) -> None:
+    def _start(self, name: str, attributes: str, position: int) -> None:
         if name in BLOCKS:
             self._close("p")
-        if name == "a" or name in ITEMS and self._stack[-1][0] == name:
+        if name == "a" or name in ITEMS and self._stack[-1].name == name:
             self._close(name)
         if name in VOID or name in ("html", "head", "body"):
             return
-        by_name = name in (FURNITURE_IN_ARTICLE if self._open["article"] else FURNITURE)
-        self._articles += name == "article" and not by_name
-        is_furniture = name != "main" and (self._in_furniture() or by_name or _looks_like_furniture(attributes))
-        self._stack.append((name, is_furniture, len(self._lines)))
+        is_furniture, may_wrap = (False, False) if position in self._wrappers else self._classify(name, attributes)
+        in_furniture = name != "main" and (self._in_furniture() or is_furniture)
+        element = _Element(name, position, in_furniture, is_furniture, may_wrap, len(self._lines), self._openings)
+        self._articles += name == "article" and not self._open["article"]
+        self._openings += name in OPENINGS
+        self._stack.append(element)
         self._open[name] += 1
 
+    def _classify(self, name: str, attributes: str) -> tuple[bool, bool]:
+        """Whether an element that starts here is furniture, and whether that may be wrapped around the content."""
+        outside_articles = FURNITURE_IN_MAIN if self._open["main"] else FURNITURE
+        names = FURNITURE_IN_ARTICLE if self._open["article"] else outside_articles
+        if not attributes:
+            return name in names, name == "form"
+        values = dict(_ATTRIBUTE.findall(attributes.lower()))
+        if _is_hidden(values):
+            return True, False
+        # In a listing, classes name the parts of the code.
+        words = frozenset() if self._open["pre"] or self._open["code"] else _furniture_words(name, values)
+        return name in names or bool(words), (name == "form" or name not in names) and not words & COMMENT_WORDS
+
     def _close(self, name: str) -> None:
         """End the innermost open element of this name, and all that were left open inside it."""
         if name in BLOCKS:
             self._end_line()
-        while self._open[name] and self._pop() != name:
+        while self._open[name] and self._pop(closed=name) != name:
             pass
 
-    def _pop(self) -> str:
-        name, _, first_line = self._stack.pop()
+    def _pop(self, closed: str = "") -> str:
+        element = self._stack.pop()
+        name, first_line = element.name, element.first_line
         self._open[name] -= 1
+        # Furniture of any kind swallows the content if its end tag is missing.
+        if element.is_furniture and (element.may_wrap or name != closed) and self._openings > element.openings_before:
+            self.found_wrappers.add(element.position)
         if name in CONTAINERS and not self._in_article():
             blanks = self._gap if name in ARTICLES or len(self._lines) - first_line > 1 else 1
             self._blanks_before[first_line] += blanks

@@ -40,6 +40,46 @@ def test_teasers_and_comments_around_a_marked_article_go():
     assert main_text(f"<div>{ONE}</div><main><p>Short.</main>") == "Short."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id='page'><div>{story}</div><div class='ad'>{other}</div></form>",
+        "<div class='page sidebar-left'><article>{story}</article><div class='sidebar'>{other}</div></div>",
+        "<form><div id='menu-offset'><div>{story}</div><form>{other}</form></div></form>",
+        "<article class='post category-social tag-comments'>{story}</article><div>{other}</div>",
+        "<nav><a>Home</a><article>{story}</article><footer>{other}</footer>",
+    ],
+    ids=["form", "layout", "nested", "topics", "unclosed"],
+)
+def test_an_article_is_found_inside_a_wrapper_that_looks_like_furniture(layout):
+    page = layout.format(story=f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>", other=f"<p>{THREE}</p>")
+    assert main_text(f"<body><div><a>Skip to content</a></div>{page}</body>") == f"Title\n\n{ONE}\n\n{TWO}"
+
+
+@pytest.mark.parametrize("content, expected", [("", ""), ("<div><p>Short.</p></div>", "Short.")])
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<div class='masthead'><h1>Site</h1></div>",
+        f"<header><h1>Site</h1><p>{THREE}</p></header>",
+        f"<div class='sidebar'><h2>About</h2><p>{THREE}</p></div>",
+        f"<aside><article><p>{THREE}</p></article></aside>",
+        f"<section id='comments'><article><p>{THREE}</p></article></section>",
+        f"<form hidden><h1>Sign in</h1><p>{THREE}</p></form>",
+    ],
+    ids=["masthead", "header", "sidebar", "teaser", "comments", "hidden"],
+)
+def test_furniture_does_not_stand_in_for_a_short_or_missing_article(furniture, content, expected):
+    assert main_text(furniture + content) == expected
+
+
+def test_titles_headings_and_listings_are_not_taken_for_furniture():
+    listing = "<pre><code>x = 1 <span class='comment'># one</span></code></pre>"
+    story = f"<p>{ONE}</p><h2 id='related-work'>Related work</h2><div role='dialog'>Sign up</div>{listing}"
+    page = f"<main><header><h1>Title</h1></header>{story}</main>"
+    assert main_text(page) == f"Title\n\n{ONE}\n\nRelated work\n\nx = 1 # one"
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [
@@ -57,7 +97,9 @@ def test_markup_references_and_white_space(page, expected):
     assert main_text(page) == expected
 
 
-@pytest.mark.parametrize("piece", ["<div>", '<a x="', "<!--", "<", "</b>", "<p><b>a", "<li>a ", "&#0", "<a b  "])
+@pytest.mark.parametrize(
+    "piece", ["<div>", '<a x="', "<!--", "<", "</b>", "<p><b>a", "<li>a ", "&#0", "<a b  ", "<form><h1>a"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     main_text(piece * 50_000)
