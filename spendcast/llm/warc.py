@@ -38,7 +38,7 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 
 _PAGE_URN = "urn:spendcast:page"
 _PAGE_ID = re.compile(rf"<{_PAGE_URN}:(-?\d+):")
-_UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
+_UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f<>]")
 _CAPTURE = (
     "page_id long, url string, url_key string, timestamp string, record_type string, refers_to long, "
     "payload_bytes long, payload_digest string, file string, offset long, length long"
@@ -58,9 +58,9 @@ def write_archives(
     the others revisit it. Records are compressed one by one, and a file is closed after ``file_bytes``.
     Pages without a ``captured_at`` are dated now.
 
-    Null html is an empty payload, a null URL is left out of the record, and blanks and control characters
-    in a URL are percent-encoded. Repeated rows give repeated records, and a page without an id is
-    always a response. Other columns are ignored, and no rows give no records.
+    Null html is an empty payload, a null URL is left out of the record, and blanks, control characters and
+    angle brackets in a URL are percent-encoded. Repeated rows give repeated records, and a page without an
+    id is always a response. Other columns are ignored, and no rows give no records.
     """
     spark = pages.sparkSession
     now = F.lit(int(datetime.now(UTC).timestamp()))
@@ -195,10 +195,13 @@ def _capture(file: str, record: Record) -> dict:
         payload, digest = None, stated and base64.b32decode(stated[1]).hex()
         size = int(headers["content-length"]) if headers.get("content-length", "").isdecimal() else None
     own, original = (_PAGE_ID.match(fields.get(name, "")) for name in ("warc-record-id", "warc-refers-to"))
+    # WARC 1.0 put the URL in angle brackets.
+    if (url := fields.get("warc-target-uri")) and url.startswith("<"):
+        url = url[1:].removesuffix(">")
     return {
         "page_id": own and int(own[1]),
-        "url": fields.get("warc-target-uri"),
-        "url_key": url_key(fields.get("warc-target-uri")),
+        "url": url,
+        "url_key": url_key(url),
         "timestamp": re.sub(r"\D", "", fields.get("warc-date", ""))[:14],
         "record_type": fields["warc-type"],
         "refers_to": original and int(original[1]),

@@ -8,6 +8,10 @@ from typing import NamedTuple
 from urllib.parse import urlsplit
 
 _BLANK_LINE = b"\r\n\r\n"
+# Old servers end their lines with a bare line feed, and some crawlers leave further blank lines between records.
+_END_OF_FIELDS = re.compile(rb"\n\r?\n")
+_BETWEEN_RECORDS = re.compile(rb"[\r\n]*")
+_FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _GZIP_MAGIC = b"\x1f\x8b"
 _INFLATE_BYTES = 2**14
 # A gzip member ends with its size in four little-endian bytes, so one of at most this size ends with a zero.
@@ -36,11 +40,11 @@ def message(first_line: str, fields: Mapping[str, object], body: bytes) -> bytes
 
 def split_message(data: bytes, start: int = 0) -> tuple[dict[str, str], int]:
     """The fields, by lower-case name, of the message at ``start``, and where its body starts."""
-    end = data.find(_BLANK_LINE, start)
-    if end < 0:
+    if not (blank := _END_OF_FIELDS.search(data, start)):
         return {}, len(data)
-    lines = (line.partition(":") for line in data[start:end].decode(errors="replace").split("\r\n")[1:])
-    return {name.lower(): value.strip(" \t") for name, _, value in lines}, end + len(_BLANK_LINE)
+    head = _FOLDED_LINE.sub(" ", data[start : blank.start()].decode(errors="replace"))
+    lines = (line.partition(":") for line in head.split("\n")[1:])
+    return {name.lower(): value.strip(" \t\r") for name, _, value in lines}, blank.end()
 
 
 def packed_record(fields: Mapping[str, object], block: bytes) -> bytes:
@@ -56,7 +60,7 @@ def records_in(archive: bytes) -> Iterator[Record]:
         position = 0
         while record := _record_at(archive, position):
             yield record
-            position += record.length
+            position = record.offset + record.length
         rest = archive[position:]
     else:
         position, rest = 0, b""
@@ -64,15 +68,16 @@ def records_in(archive: bytes) -> Iterator[Record]:
             rest, used = rest + content, 0
             while record := _record_at(rest, used):
                 yield record._replace(offset=position, length=end - position)
-                used += record.length
-            if not (rest := rest[used:]):
+                used = record.offset + record.length
+            if not (rest := rest[used:].lstrip(b"\r\n")):
                 position = end
     if rest.strip():
         raise MalformedArchiveError(f"The record at byte {position} is cut short.")
 
 
 def _record_at(data: bytes, start: int) -> Record | None:
-    """The record at ``start``, unless the data ends before it does."""
+    """The next record from ``start`` on, unless the data ends before it does."""
+    start = _BETWEEN_RECORDS.match(data, start).end()
     fields, body = split_message(data, start)
     if not fields:
         return None

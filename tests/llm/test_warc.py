@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendcast.llm.capture_index import LoserTree, capture_index
 from spendcast.llm.warc import read_archives, write_archives
-from spendcast.llm.warc_format import MalformedArchiveError, packed_record, records_in, url_key
+from spendcast.llm.warc_format import MalformedArchiveError, message, packed_record, records_in, url_key
 from tests.llm.corpus import prose, table
 from tests.support import assert_same_rows
 
@@ -65,6 +65,25 @@ def test_a_damaged_archive_is_named(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_the_habits_of_other_crawlers_and_old_servers_are_understood(spark, tmp_path):
+    url, payload = "http://example.com/a", b"one\r\n\r\ntwo"
+
+    def record(target: str, line_end: bytes, padding: bytes = b"") -> bytes:
+        block = line_end.join([b"HTTP/1.0 200 OK", b"Content-Type: text/plain", b"", payload])
+        fields = {"WARC-Type": "response", "WARC-Target-URI": target, "Content-Length": len(block)}
+        return message("WARC/1.0", fields, block) + b"\r\n\r\n" + padding
+
+    records = [record(url, b"\n"), record(f"<{url}>", b"\r\n", padding=b"\r\n\r\n\n"), record(f"\r\n\t{url}", b"\r\n")]
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    rows = read_archives(spark, str(tmp_path), with_payloads=True).collect()
+
+    assert [(row.url, row.url_key, row.payload) for row in rows] == [(url, "com,example)/a", payload)] * 6
+    for row in rows:
+        alone = (tmp_path / row.file.rpartition("/")[2]).read_bytes()[row.offset : row.offset + row.length]
+        assert len(list(records_in(alone))) == 1
+
+
 def test_records_are_read_however_they_are_compressed():
     blocks = [b"", b"a" * 2**24, b"\r\n\r\n"]
     records = [packed_record({"WARC-Type": "resource"}, block) for block in blocks]
