@@ -32,9 +32,10 @@ def acquisition_range(purchases: DataFrame) -> DataFrame:
     )
 
 
-def ordered_purchases(purchases: DataFrame) -> DataFrame:
-    """Every purchase with its position by customer, then date, then ledger order."""
-    numbered = with_position(purchases.select("seq", *PURCHASE_FIELDS), ["customer_id", "txn_date", "seq"])
+def ordered_purchases(purchases: DataFrame, about_rows: int | None = None) -> DataFrame:
+    """Every purchase with its position by customer, then date, then ledger order. A rough size saves a pass."""
+    order = ["customer_id", "txn_date", "seq"]
+    numbered = with_position(purchases.select("seq", *PURCHASE_FIELDS), order, about_rows=about_rows)
     return numbered.select("seq", "position", *PURCHASE_FIELDS)
 
 

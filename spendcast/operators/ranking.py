@@ -41,9 +41,8 @@ def _range_starts(keyed: DataFrame, ranges: int, row_count: int) -> list[str]:
     return sample.select(F.transform(F.sequence(F.lit(0), F.lit(ranges - 1)), start)).first()[0]
 
 
-def _with_range(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+def _with_range(rows: DataFrame, keys: Sequence[Column | str], row_count: int) -> DataFrame:
     """Add the number of the key range that each row falls in."""
-    row_count = rows.count()
     partitions = shuffle_partitions(rows.sparkSession)
     ranges = min(_RANGES_PER_PARTITION * partitions, row_count // _MIN_ROWS_PER_RANGE, _MAX_RANGES)
     depth = (max(ranges, _RANGES_PER_PARTITION) - 1).bit_length()
@@ -67,13 +66,15 @@ def with_running_totals(
     order_by: Sequence[Column | str],
     amounts: Mapping[str, Column],
     within: Sequence[str] = (),
+    about_rows: int | None = None,
 ) -> DataFrame:
     """For each named amount add ``<name>``, its sum up to and including the row, and ``<name>_total``.
 
     Sums restart for each group of the ``within`` columns, which must not be null. ``order_by`` is
-    ascending (negate a number to reverse it) and must tell the rows of a group apart.
+    ascending (negate a number to reverse it) and must tell the rows of a group apart. A rough size
+    in ``about_rows`` saves the pass that counts the rows, and has no effect on the result.
     """
-    ranged = _with_range(rows, [*within, *order_by])
+    ranged = _with_range(rows, [*within, *order_by], rows.count() if about_rows is None else about_rows)
     piece = [_RANGE, *within]
 
     # A group has at most _MAX_RANGES rows here, however large the input is. Without groups, all
@@ -104,9 +105,11 @@ def with_running_totals(
     )
 
 
-def with_position(rows: DataFrame, order_by: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+def with_position(
+    rows: DataFrame, order_by: Sequence[Column | str], within: Sequence[str] = (), about_rows: int | None = None
+) -> DataFrame:
     """Add ``position``, from 1 without gaps in each group, and ``group_size``."""
-    numbered = with_running_totals(rows, order_by, {"position": F.lit(1)}, within)
+    numbered = with_running_totals(rows, order_by, {"position": F.lit(1)}, within, about_rows)
     return numbered.withColumnRenamed("position_total", "group_size")
 
 

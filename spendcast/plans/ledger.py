@@ -104,7 +104,9 @@ def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all purchases by customer, date and ledger order."""
-    return exploration.ordered_purchases(inputs.purchases(spark, data_dir))
+    # Before cleaning, the rows are counted from the Parquet footers alone.
+    ledger_rows = read_table(spark, data_dir, "purchases").count()
+    return exploration.ordered_purchases(inputs.purchases(spark, data_dir), about_rows=ledger_rows)
 
 
 def first_customers_daily(spark: SparkSession, data_dir: str, customers: int = FIRST_CUSTOMERS) -> DataFrame:

@@ -45,6 +45,12 @@ def test_one_key_with_most_rows_is_spread_over_the_tasks(spark):
     assert [row.position for row in sorted(numbered, key=lambda row: (row.key, row.id))] == list(range(1, 60_001))
 
 
+@pytest.mark.parametrize("about_rows", [0, 10**12])
+def test_a_wrong_guess_of_the_size_changes_no_position(spark, about_rows):
+    numbered = ranking.with_position(spark.range(500), [-F.col("id")], about_rows=about_rows)
+    assert sorted(map(tuple, numbered.collect())) == [(number, 500 - number, 500) for number in range(500)]
+
+
 @pytest.mark.parametrize("values", [[], [4], [2, 1, 2], [0] * 40 + list(range(-5, 18))])
 def test_exact_quantiles(spark, values):
     table = small_table(spark, [(value, -value) for value in values], "up int, down int")
