@@ -7,7 +7,7 @@ where prose begins and dive to zero where it ends. The text between such points
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -60,7 +60,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*(?<=\d{9})")
 class LineBlocks:
     """Lines per window, the characters in a window that make a surge, and the size of a stretch worth keeping.
 
-    ``min_share`` is relative to the page's longest stretch or, where it marks articles, to its longest article.
+    ``min_share`` is relative to the longest stretch of a page that marks no content. An article is a teaser
+    only if it has less than ``min_share`` of the story's characters and also fewer than ``window * surge``.
     """
 
     window: int = 3
@@ -68,12 +69,21 @@ class LineBlocks:
     min_share: float = 0.3
 
 
+class _Part(NamedTuple):
+    """One article, the rest of the main element, or all that a page leaves unmarked."""
+
+    in_main: bool = False
+    article_no: int = 0
+
+
+_UNMARKED = _Part()
+
+
 @dataclass
 class _Line:
     text: str = ""
     length: int = 0
-    in_main: bool = False
-    article_no: int = 0
+    part: _Part = _UNMARKED
 
 
 class _Element(NamedTuple):
@@ -108,7 +118,7 @@ def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) ->
 
 
 def main_text(page: str, settings: LineBlocks = LineBlocks()) -> str:
-    """The text of one page between its surges and dives. Where it marks its content, only that counts.
+    """The text of one page between its surges and dives. Marked content narrows it only if it holds most of it.
 
     Some sites put everything into a form, or name a wrapper after the sidebar in it. So a page with neither
     a surge nor marked content is read again, this time inside the furniture that encloses a title or an article.
@@ -125,16 +135,47 @@ def main_text(page: str, settings: LineBlocks = LineBlocks()) -> str:
 
 
 def _marks_content(lines: list[_Line]) -> bool:
-    return any(line.length and (line.in_main or line.article_no) for line in lines)
+    return any(line.length and line.part != _UNMARKED for line in lines)
 
 
 def _kept_text(lines: list[_Line], settings: LineBlocks) -> str:
-    marked = _marked_lengths(lines, settings.min_share)
-    lengths = marked if any(marked) else [line.length for line in lines]
-    stretches = {(start, end): sum(lengths[start:end]) for start, end in surges_and_dives(lengths, settings)}
-    enough = 0 if any(marked) else settings.min_share * max(stretches.values(), default=0)
-    kept = (line for (start, end), size in stretches.items() if size >= enough for line in lines[start:end])
-    return "\n\n".join(line.text for line in kept if line.text)
+    surging = _surging_lines(lines, settings)
+    content = _content_parts(surging, settings)
+    return "\n\n".join(line.text for line in surging if line.part in content)
+
+
+def _surging_lines(lines: list[_Line], settings: LineBlocks) -> list[_Line]:
+    """The lines between a surge and a dive of the whole page, or of one part, whose peak another must not hide."""
+    parts = defaultdict(list)
+    for number, line in enumerate(lines):
+        parts[line.part].append(number)
+    found = set()
+    for numbers in (range(len(lines)), *parts.values()):
+        lengths = [lines[number].length for number in numbers]
+        stretches = {(start, end): sum(lengths[start:end]) for start, end in surges_and_dives(lengths, settings)}
+        enough = 0 if len(parts) > 1 else settings.min_share * max(stretches.values(), default=0)
+        for (start, end), size in stretches.items():
+            if size >= enough:
+                found.update(numbers[start:end])
+    return [lines[number] for number in sorted(found) if lines[number].text]
+
+
+def _content_parts(surging: list[_Line], settings: LineBlocks) -> set[_Part]:
+    """The parts whose ``surging`` lines stay. Only what holds more than half of that text can displace the rest."""
+    sizes = Counter()
+    for line in surging:
+        sizes[line.part] += line.length
+    # Beside marked content, a few stray words are no story even if they are the page's peak.
+    if sizes[_UNMARKED] < min(settings.surge, sizes.total()):
+        del sizes[_UNMARKED]
+    half = sizes.total() / 2
+    displaced = {_UNMARKED} if sum(size for part, size in sizes.items() if part.in_main) > half else set()
+    if story := next((part for part, size in sizes.items() if size > half), None):
+        teaser_below = min(settings.min_share * sizes[story], settings.window * settings.surge)
+        displaced |= {part for part, size in sizes.items() if part.article_no and size < teaser_below}
+        if story.article_no:
+            displaced |= {_UNMARKED, _Part(story.in_main)}
+    return sizes.keys() - displaced
 
 
 def surges_and_dives(lengths: list[int], settings: LineBlocks) -> Iterator[tuple[int, int]]:
@@ -154,16 +195,6 @@ def surges_and_dives(lengths: list[int], settings: LineBlocks) -> Iterator[tuple
             start = None
 
 
-def _marked_lengths(lines: list[_Line], min_share: float) -> list[int]:
-    """The lengths of the lines in the page's sizeable articles, or without any in its main element; 0 elsewhere."""
-    sizes = Counter()
-    for line in lines:
-        sizes[line.article_no] += line.length if line.article_no else 0
-    if longest := max(sizes.values(), default=0):
-        return [line.length if 0 < sizes[line.article_no] >= min_share * longest else 0 for line in lines]
-    return [line.length if line.in_main else 0 for line in lines]
-
-
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
 
@@ -237,7 +268,7 @@ class _Stripper:
     def _end_line(self) -> None:
         if text := " ".join("".join(self._text).split()):
             article_no = self._articles if self._open["article"] else 0
-            self._lines.append(_Line(text, self._length, self._open["main"] > 0, article_no))
+            self._lines.append(_Line(text, self._length, _Part(self._open["main"] > 0, article_no)))
         self._text, self._length = [], 0
 
     def _start(self, name: str, attributes: str, position: int) -> None:

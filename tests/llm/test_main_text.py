@@ -37,7 +37,34 @@ def test_teasers_and_comments_around_a_marked_article_go():
     article = f"<article><p>{ONE}</p><article><p>{THREE}</p></article><section><p>{TWO}</p><p>End.</section></article>"
     page = f"<main><div><p>{THREE}</div>{article}<article><p>{THREE[:120]}</article></main>"
     assert main_text(page) == f"{ONE}\n\n{TWO}\n\nEnd."
-    assert main_text(f"<div>{ONE}</div><main><p>Short.</main>") == "Short."
+
+
+def test_a_main_element_narrows_the_text_only_if_it_holds_most_of_it():
+    assert main_text(f"<div>{ONE}</div><main><p>Short.</main>") == f"{ONE}\n\nShort."
+    assert main_text(f"<div>{THREE}</div><main><p>{ONE}<p>{TWO}</main>") == f"{ONE}\n\n{TWO}"
+
+
+@pytest.mark.parametrize("teaser", [THREE[:60], THREE[:150]], ids=["short", "surging"])
+@pytest.mark.parametrize(
+    "layout",
+    ["<main>{story}</main><div class='more'>{card}</div>", "{card}<div>{story}</div>", "<main>{story}{card}</main>"],
+    ids=["main", "div", "inside"],
+)
+def test_a_teaser_card_does_not_displace_the_story(layout, teaser):
+    story = prose(7, 800)
+    page = layout.format(story=f"<h1>Title</h1><p>{story}</p>", card=f"<article><p>{teaser}</p></article>")
+    assert main_text(page) == f"Title\n\n{story}"
+
+
+def test_a_longer_article_elsewhere_does_not_displace_the_main_element():
+    assert main_text(f"<main><p>{ONE}</main><article><p>{TWO}<p>{THREE}</article>") == f"{ONE}\n\n{TWO}\n\n{THREE}"
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_marked_content_below_the_surge_level_stays(tag):
+    assert main_text(f"<div>All rights reserved by the owner</div><{tag}><p>Short.</{tag}>") == "Short."
+    verses = [f"Verse {number}" for number in range(100)]
+    assert main_text(f"<div>{ONE}</div><{tag}>{'<p>'.join(verses)}</{tag}>") == "\n\n".join(verses)
 
 
 @pytest.mark.parametrize(
