@@ -58,10 +58,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*(?<=\d{9})")
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """Lines per window, the characters in a window that make a surge, and the size of a stretch worth keeping.
+    """Lines per window, the characters in a window that make a surge, and the size of a teaser.
 
-    ``min_share`` is relative to the longest stretch of a page that marks no content. An article is a teaser
-    only if it has less than ``min_share`` of the story's characters and also fewer than ``window * surge``.
+    An article is a teaser if it has less than ``min_share`` of the story's characters and also fewer than
+    ``window * surge``.
     """
 
     window: int = 3
@@ -151,12 +151,8 @@ def _surging_lines(lines: list[_Line], settings: LineBlocks) -> list[_Line]:
         parts[line.part].append(number)
     found = set()
     for numbers in (range(len(lines)), *parts.values()):
-        lengths = [lines[number].length for number in numbers]
-        stretches = {(start, end): sum(lengths[start:end]) for start, end in surges_and_dives(lengths, settings)}
-        enough = 0 if len(parts) > 1 else settings.min_share * max(stretches.values(), default=0)
-        for (start, end), size in stretches.items():
-            if size >= enough:
-                found.update(numbers[start:end])
+        for start, end in surges_and_dives([lines[number].length for number in numbers], settings):
+            found.update(numbers[start:end])
     return [lines[number] for number in sorted(found) if lines[number].text]
 
 
@@ -208,7 +204,7 @@ def _furniture_words(name: str, attributes: dict[str, str]) -> frozenset[str]:
 class _Stripper:
     """Turns a page into lines, one per block, whatever the line breaks of its source.
 
-    Outside an article, a container leaves a blank line on either side, and ``gap`` of them if it
+    Outside articles and furniture, a container leaves a blank line on either side, and ``gap`` of them if it
     holds several lines. Link text is kept, but adds nothing to a line's length except in headings.
 
     ``found_wrappers`` gathers the positions of the furniture that may be wrapped around the content.
@@ -313,7 +309,7 @@ class _Stripper:
         # Furniture of any kind swallows the content if its end tag is missing.
         if element.is_furniture and (element.may_wrap or name != closed) and self._openings > element.openings_before:
             self.found_wrappers.add(element.position)
-        if name in CONTAINERS and not self._in_article():
+        if name in CONTAINERS and not self._in_article() and (name == "main" or not self._in_furniture()):
             blanks = self._gap if name in ARTICLES or len(self._lines) - first_line > 1 else 1
             self._blanks_before[first_line] += blanks
             self._blanks_before[len(self._lines)] += blanks

@@ -23,6 +23,21 @@ def test_the_distribution_alone_finds_the_article_among_plain_containers():
     assert main_text(page) == f"Title\n\n{ONE}\n\nYes.\n\n{TWO}"
 
 
+@pytest.mark.parametrize("words", [600, 20_000])
+@pytest.mark.parametrize("outer, inner", [("div", "div"), ("div", "section"), ("body", "section")])
+def test_short_sections_stay_beside_a_long_one(outer, inner, words):
+    long, advert = prose(7, words), f"<div class='ad'><div><p>{THREE}</p></div></div>"
+    sections = [("Start", ONE), ("Middle", long), ("End", TWO)]
+    story = advert.join(f"<{inner}><h2>{title}</h2><p>{text}</p></{inner}>" for title, text in sections)
+    page = f"<div>{MENU}</div><{outer}>{story}</{outer}><div>All rights reserved</div>"
+    assert main_text(page) == "\n\n".join(block for section in sections for block in section)
+
+
+def test_the_nesting_inside_an_advert_makes_no_dive():
+    page = f"<div><p>{ONE}</p><div class='ad'><div><div>{THREE}</div></div></div><p>The end.</p></div>"
+    assert main_text(page) == f"{ONE}\n\nThe end."
+
+
 def test_furniture_goes_however_long_it_is_and_wherever_it_stands():
     page = f"""<html><head><title>{THREE}</title><style>p {{}}</style><script>x = "</p>";</script></head>
     <body class="nav-open"><header>{THREE}</header><div id="cookie-notice"><p>{THREE}</div>
