@@ -82,8 +82,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that a Jaccard similarity of 0.8 or more on five-word shingles links."""
-    return jaccard_join(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+    """Group the documents that a Jaccard similarity of 0.8 or more on five-word shingles links, and count links."""
+    groups = jaccard_join(read_table(spark, data_dir, "documents"), count_links=True)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

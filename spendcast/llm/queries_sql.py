@@ -36,8 +36,11 @@ WITH RECURSIVE shingles AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = node
+), partners AS (
+    SELECT one AS doc_id, count(*) AS total FROM links WHERE one <> other GROUP BY one
 )
-SELECT doc_id, n_shingles, min(node) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(node) AS component_id, coalesce(total, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN partners USING (doc_id) GROUP BY ALL
 """
 
 EXACT_DUPLICATE_GROUPS = """

@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from spendcast.llm import queries, queries_sql
 from spendcast.llm.jaccard_join import shingle_sets
 from spendcast.sources.tables import read_table
+from tests.llm.corpus import table
 from tests.llm.test_neighbours import brute_force
 from tests.support import assert_matches_sql
 
@@ -33,6 +34,16 @@ def test_results_match_sql(spark, larger_sample_dir, query, sql):
     assert_matches_sql(result, sql, larger_sample_dir)
 
 
+def test_near_duplicate_groups_count_direct_links(spark, tmp_path):
+    # Texts eight words apart share 92 of their 108 shingles; sixteen words apart, only 84 of 116.
+    texts = [" ".join(f"w{number}" for number in range(start, start + 104)) for start in (0, 0, 8, 16, 500)]
+    docs = table(spark, list(enumerate([*texts, "", ""])), "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.near_duplicate_groups(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.component_id for row in rows] == [0, 0, 0, 0, 4, 5, 6]
+    assert [row.n_links for row in rows] == [2, 2, 3, 1, 0, 0, 0]
+
+
 def test_ppm_compresses_held_out_documents(spark, sample_dir):
     rows = queries.ppm_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 7 == 2) for row in rows)
