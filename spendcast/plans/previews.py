@@ -1,4 +1,4 @@
-"""The jobs that fit several models, set up with small trees for a first look.
+"""The jobs that search or cross-validate, set up with small trees for a first look.
 
 They read the same rows and take the same steps as the full jobs, in a twentieth of the tree levels.
 Any other options are passed on.
@@ -33,18 +33,6 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, **options) -> DataFra
     return training.out_of_fold_scores(spark, data_dir, settings=SMALL_TREES, **options)
 
 
-def out_of_time_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    return training.out_of_time_backtest(spark, data_dir, settings=SMALL_TREES, **options)
-
-
-def promote_retrained_models(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    return training.promote_retrained_models(spark, data_dir, settings=SMALL_TREES, **options)
-
-
-def train_and_serve(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    return end_to_end.train_and_serve(spark, data_dir, settings=SMALL_TREES, **options)
-
-
 def customer_value_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return end_to_end.customer_value_run(spark, data_dir, settings=SMALL_TREES, **options)
 
