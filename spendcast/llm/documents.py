@@ -1,5 +1,7 @@
 """How the operators tell documents apart, and how their verdicts are applied to a table."""
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,21 @@ from spendcast.sources.tables import broadcast_if_small
 # Rows that agree in id and text are one document. Rows that only share an id are different ones.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
+# What words are made of where punctuation parts them: in UTF-8, and as a pattern.
+ALPHANUMERIC_BYTES = (string.digits + string.ascii_letters).encode() + bytes(range(0x80, 0x100))
+_ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit("")).alias(name)
 
 
+def alphanumeric_words(name: str = "text") -> Column:
+    """A text's runs of digits, letters and characters beyond ASCII, with only A-Z lower-cased. Null has none."""
+    lowered = F.translate(text_or_empty(name), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(_ALPHANUMERIC_WORD), 0)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, text`` of the rows that have an id."""
     text = text_or_empty()

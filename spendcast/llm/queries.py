@@ -8,10 +8,13 @@ from spendcast.llm.documents import DOCUMENT_KEY, keyed_texts
 from spendcast.llm.exact_dedup import exact_duplicates
 from spendcast.llm.jaccard_join import jaccard_join
 from spendcast.llm.language_models import score_texts
+from spendcast.llm.lexical_search import ranked_search
+from spendcast.llm.licenses import scan_licenses
 from spendcast.llm.line_dedup import dedup_lines
 from spendcast.llm.main_text import extract_main_text
 from spendcast.llm.mixing import Mix, plan_mix
 from spendcast.llm.neighbours import nearest_neighbours
+from spendcast.llm.periodic_runs import Periodicity, find_runs
 from spendcast.llm.piece_model import PieceModel
 from spendcast.llm.pieces import encode_texts
 from spendcast.llm.quality import score_quality, train_quality_model
@@ -93,3 +96,27 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = keyed_texts(docs).select(*DOCUMENT_KEY, F.sha2("text", 256).alias("text_sha256")).distinct()
     groups = exact_duplicates(docs).join(digests, DOCUMENT_KEY)
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, to show where it may have leaked into the corpus."""
+    return ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses that it states, and count and locate the key phrases."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"),
+        F.array_max("phrases.first_word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("phrases.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def collapsed_runs(spark: SparkSession, data_dir: str, periodicity: Periodicity = Periodicity()) -> DataFrame:
+    """List the periodic runs of words in every document, and cut each down to its first period."""
+    return find_runs(read_table(spark, data_dir, "documents"), periodicity)

@@ -7,6 +7,11 @@ SELECT doc_id, source, regexp_extract_all(
 FROM documents
 """
 
+_ALPHANUMERIC_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+)"""
+
 ARCHIVED_CAPTURES = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest,
@@ -49,3 +54,35 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM documents
 WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
+
+BENCHMARK_MATCHES = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM documents)
+    GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, 10 + (90 * sum(tf) * count(*) OVER ()) // sum(sum(tf)) OVER () AS m FROM postings GROUP BY doc_id
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings GROUP BY term
+), asked AS (
+    SELECT DISTINCT item_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM benchmark
+), scores AS (
+    SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+KEY_PHRASE_PLACES = f"""
+WITH worded AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents), places AS (
+    SELECT doc_id, place - 1 AS start,
+           CASE WHEN words[place:place + 1] = ['cc', 'by'] THEN 'cc-by'
+                WHEN words[place:place + 2] = ['general', 'public', 'license'] THEN 'gpl'
+                WHEN words[place:place + 2] = ['all', 'rights', 'reserved'] THEN 'reserved' END AS label
+    FROM (SELECT *, unnest(range(1, len(words))) AS place FROM worded) WHERE label IS NOT NULL
+)
+SELECT doc_id, len(words) AS n_words, count(start) AS n_base, min(start) AS first_word, max(start) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM worded LEFT JOIN places USING (doc_id) GROUP BY doc_id, len(words)
+"""

@@ -14,7 +14,7 @@ DOCUMENTS = "doc_id bigint, text string"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "text_hash row key size score kept count id term component weight copies original start chunk words "
-    "position rank payload content quality good col"
+    "position rank payload content quality good col matches detections phrases labels runs n_words terms"
 ).split()
 
 _SYLLABLES = "ba de fi go hu ka lé mo ni ßu".split()
@@ -46,6 +46,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", lower(text))
 
 
+def terms_of(text: str | None) -> list[str]:
+    return re.findall(r"[0-9a-z\x80-\U0010FFFF]+", lower(text))
+
+
 def ngrams(tokens, width: int) -> set:
     return {tuple(tokens[start : start + width]) for start in range(max(len(tokens) - width + 1, 1))} - {()}
 

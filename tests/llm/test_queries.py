@@ -26,6 +26,7 @@ from tests.support import assert_matches_sql
         (queries.archived_captures, queries_sql.ARCHIVED_CAPTURES),
         (queries.near_duplicate_groups, queries_sql.NEAR_DUPLICATE_GROUPS),
         (queries.exact_duplicate_groups, queries_sql.EXACT_DUPLICATE_GROUPS),
+        (queries.benchmark_matches, queries_sql.BENCHMARK_MATCHES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -34,6 +35,15 @@ def test_results_match_sql(spark, larger_sample_dir, query, sql):
     assert_matches_sql(result, sql, larger_sample_dir)
 
 
+def test_key_phrases_match_sql_and_their_labels_stay(spark, larger_sample_dir):
+    result = queries.license_labels(spark, larger_sample_dir)
+    assert_matches_sql(result.drop("labels", "score"), queries_sql.KEY_PHRASE_PLACES, larger_sample_dir)
+    rows = result.collect()
+    assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) for row in rows)
+    assert all(0 < row.score <= 1 if row.labels else row.score == 0 for row in rows)
+    assert {"mit", "apache-2.0", "cc-by,cc-by-nc-4.0"} <= {row.labels for row in rows}
+
+
 def test_near_duplicate_groups_count_direct_links(spark, tmp_path):
     # Texts eight words apart share 92 of their 108 shingles; sixteen words apart, only 84 of 116.
     texts = [" ".join(f"w{number}" for number in range(start, start + 104)) for start in (0, 0, 8, 16, 500)]
