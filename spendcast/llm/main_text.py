@@ -1,17 +1,17 @@
 """The main text of web pages, by line-block distribution.
 
-Stripping a page's markup leaves lines of text, with blank lines where its layout and its furniture
-(menus, adverts, forms and so on) were. Summed over a sliding window of lines, the text lengths surge
-where prose begins and dive to zero where it ends. The text between such points is kept.
+Stripping a page's markup leaves lines of text, with blank lines where its layout was. Summed over a sliding
+window of lines, their lengths surge where prose begins and dive to zero where it ends. The heaviest stretch between
+a surge and a dive is the story's. It is extended to the container around it and back to its title, which takes in
+the short and the linked lines that make no surge of their own.
+
+Markup only weighs the lines: links and furniture count for nothing, and marked content several times over.
 """
 
-import html
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,83 +19,20 @@ from pyspark.sql import functions as F
 
 from spendcast.llm.arrays import text_slices
 from spendcast.llm.documents import text_or_empty
-
-# Elements by the part they play in a page.
-UNREAD = frozenset("iframe noscript script style svg template textarea title".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-ARTICLES = frozenset("article main".split())
-CONTAINERS = ARTICLES | frozenset("aside body center dialog div fieldset footer form header menu nav section".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-OPENINGS = frozenset("article h1".split())
-ITEMS = frozenset("dd dt li td th tr".split())
-BLOCKS = CONTAINERS | HEADINGS | ITEMS | frozenset(
-    "address blockquote caption details dl figcaption figure hr ol p pre summary table ul".split()
-)
-FURNITURE = frozenset("aside button dialog footer form header menu nav select".split())
-# Inside marked content a header holds its title, and inside an article a further article is a comment on it.
-FURNITURE_IN_MAIN = FURNITURE - {"header"}
-FURNITURE_IN_ARTICLE = FURNITURE_IN_MAIN | {"article"}
-
-# Words in a class, id or role that mark an element as reader comments, or as furniture of any kind.
-COMMENT_WORDS = frozenset("comment comments replies reply".split())
-FURNITURE_WORDS = COMMENT_WORDS | frozenset(
-    """ad ads advert adverts advertisement advertising alertdialog banner breadcrumb breadcrumbs complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related share sidebar signup social sponsor sponsored subscribe toolbar""".split()
-)
-
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
-    | <(?P<closes>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*" | =\s*'[^']*' | [^>])*+)>?""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Classes that tell what an element has or is about, not what it is.
-_DESCRIBING_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
-_END_OF = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in UNREAD}
-_OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*(?<=\d{9})")
+from spendcast.llm.page_lines import HEADER, Element, Line, lines_of
 
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """Lines per window, the characters in a window that make a surge, and the size of a teaser.
+    """Lines per window, and the characters in a window that make a surge.
 
-    An article is a teaser if it has less than ``min_share`` of the story's characters and also fewer than
-    ``window * surge``.
+    Text counts ``emphasis`` times in an article or main element, and a stretch that many times again under a title.
+    Inside something that is named like furniture, it loses that factor twice.
     """
 
     window: int = 3
     surge: int = 86
-    min_share: float = 0.3
-
-
-class _Part(NamedTuple):
-    """One article, the rest of the main element, or all that a page leaves unmarked."""
-
-    in_main: bool = False
-    article_no: int = 0
-
-
-_UNMARKED = _Part()
-
-
-@dataclass
-class _Line:
-    text: str = ""
-    length: int = 0
-    part: _Part = _UNMARKED
-
-
-class _Element(NamedTuple):
-    """An open element. Furniture that ``may_wrap`` is of a kind that some sites put around their content."""
-
-    name: str = ""
-    position: int = -1
-    in_furniture: bool = False
-    is_furniture: bool = False
-    may_wrap: bool = False
-    first_line: int = 0
-    openings_before: int = 0
+    emphasis: int = 5
 
 
 def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) -> DataFrame:
@@ -118,60 +55,39 @@ def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) ->
 
 
 def main_text(page: str, settings: LineBlocks = LineBlocks()) -> str:
-    """The text of one page between its surges and dives. Marked content narrows it only if it holds most of it.
-
-    Some sites put everything into a form, or name a wrapper after the sidebar in it. So a page with neither
-    a surge nor marked content is read again, this time inside the furniture that encloses a title or an article.
-    """
-    stripper = _Stripper(settings.window)
-    lines = stripper.lines_of(page)
-    text = _kept_text(lines, settings)
-    if len(text) >= settings.surge or not stripper.found_wrappers or _marks_content(lines):
-        return text
-    lines = _Stripper(settings.window, frozenset(stripper.found_wrappers)).lines_of(page)
-    unwrapped = _kept_text(lines, settings)
-    is_content = len(unwrapped) >= len(text) + settings.surge or not text and _marks_content(lines)
-    return unwrapped if is_content else text
-
-
-def _marks_content(lines: list[_Line]) -> bool:
-    return any(line.length and line.part != _UNMARKED for line in lines)
-
-
-def _kept_text(lines: list[_Line], settings: LineBlocks) -> str:
-    surging = _surging_lines(lines, settings)
-    content = _content_parts(surging, settings)
-    return "\n\n".join(line.text for line in surging if line.part in content)
-
-
-def _surging_lines(lines: list[_Line], settings: LineBlocks) -> list[_Line]:
-    """The lines between a surge and a dive of the whole page, or of one part, whose peak another must not hide."""
-    parts = defaultdict(list)
-    for number, line in enumerate(lines):
-        parts[line.part].append(number)
-    found = set()
-    for numbers in (range(len(lines)), *parts.values()):
-        for start, end in surges_and_dives([lines[number].length for number in numbers], settings):
-            found.update(numbers[start:end])
-    return [lines[number] for number in sorted(found) if lines[number].text]
-
-
-def _content_parts(surging: list[_Line], settings: LineBlocks) -> set[_Part]:
-    """The parts whose ``surging`` lines stay. Only what holds more than half of that text can displace the rest."""
-    sizes = Counter()
-    for line in surging:
-        sizes[line.part] += line.length
-    # Beside marked content, a few stray words are no story even if they are the page's peak.
-    if sizes[_UNMARKED] < min(settings.surge, sizes.total()):
-        del sizes[_UNMARKED]
-    half = sizes.total() / 2
-    displaced = {_UNMARKED} if sum(size for part, size in sizes.items() if part.in_main) > half else set()
-    if story := next((part for part, size in sizes.items() if size > half), None):
-        teaser_below = min(settings.min_share * sizes[story], settings.window * settings.surge)
-        displaced |= {part for part, size in sizes.items() if part.article_no and size < teaser_below}
-        if story.article_no:
-            displaced |= {_UNMARKED, _Part(story.in_main)}
-    return sizes.keys() - displaced
+    """The story of one page. A page has one: other articles on it are taken for teasers or comments."""
+    lines = lines_of(page, settings.window)
+    if not (heaviest := _heaviest_stretch(lines, settings)):
+        return ""
+    anchor, marked = heaviest.start, lines[heaviest.start].element.marked
+
+    def is_apart(element: Element | None) -> bool:
+        return element is not None and not element.encloses(anchor)
+
+    counted = [
+        not any(map(is_apart, (line.element.furniture, line.element.doubtful, line.element.article)))
+        and (not marked or marked.encloses(number))
+        for number, line in enumerate(lines)
+    ]
+    surging = sorted(set(chain(heaviest, *_stretches(lines, counted, settings))))
+    container = marked or _container_of(lines, surging[0], surging[-1])
+    title = _title(lines, surging, container)
+    from_title_on = range(surging[0] if title is None else title, surging[-1])
+    own_header = None if title is None else lines[title].element.furniture
+    own_parts = own_header, _continuation(lines, container, has_story=_fills_a_surge(lines, surging, settings))
+
+    def extends_story(number: int, line: Line) -> bool:
+        block = line.element
+        if any(is_apart(part) and part not in own_parts for part in (block.article, block.furniture)):
+            return False
+        if container.parent and container.encloses(number):
+            # Outside marked content, a box of nothing but links is a menu.
+            return bool(marked or line.length or block.box.paragraphs)
+        leads_in = block.box.name == "main" and (number < anchor or is_apart(block.box))
+        return line.length > 0 and not is_apart(block.doubtful) and (leads_in or number in from_title_on)
+
+    kept = {*surging, *(number for number, line in enumerate(lines) if extends_story(number, line))}
+    return "\n\n".join(lines[number].text for number in sorted(kept))
 
 
 def surges_and_dives(lengths: list[int], settings: LineBlocks) -> Iterator[tuple[int, int]]:
@@ -191,126 +107,90 @@ def surges_and_dives(lengths: list[int], settings: LineBlocks) -> Iterator[tuple
             start = None
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-
-
-def _furniture_words(name: str, attributes: dict[str, str]) -> frozenset[str]:
-    """The words that call an element furniture. A heading's id only repeats its text, and does not count."""
-    labels = " ".join(attributes.get(key, "") for key in ("class", "role", "id") if key != "id" or name not in HEADINGS)
-    return FURNITURE_WORDS.intersection(re.findall("[a-z]+", _DESCRIBING_CLASS.sub("", labels)))
-
-
-class _Stripper:
-    """Turns a page into lines, one per block, whatever the line breaks of its source.
-
-    Outside articles and furniture, a container leaves a blank line on either side, and ``gap`` of them if it
-    holds several lines. Link text is kept, but adds nothing to a line's length except in headings.
-
-    ``found_wrappers`` gathers the positions of the furniture that may be wrapped around the content.
-    Given as ``wrappers``, those are read like any other element.
-    """
-
-    def __init__(self, gap: int, wrappers: frozenset[int] = frozenset()):
-        self.found_wrappers: set[int] = set()
-        self._gap, self._wrappers = gap, wrappers
-        self._lines: list[_Line] = []
-        self._blanks_before = Counter()
-        self._text: list[str] = []
-        self._length = 0
-        self._stack = [_Element()]
-        self._open = Counter()
-        self._articles = 0
-        self._openings = 0
-
-    def lines_of(self, page: str) -> list[_Line]:
-        position, after_break = 0, False
-        while tag := _MARKUP.search(page, position):
-            text, name, position = page[position : tag.start()], (tag["name"] or "").lower(), tag.end()
-            self._add_text(text)
-            if name == "br" and after_break and not text.strip():
-                self._end_line()
-            elif name == "br":
-                self._add_text(" ")
-            elif tag["closes"]:
-                self._close(name)
-            elif name in UNREAD:
-                position = position if tag["attributes"].endswith("/") else _END_OF[name].search(page, position).end()
-            elif name:
-                self._start(name, tag["attributes"], tag.start())
-            after_break = name == "br"
-        self._add_text(page[position:])
-        self._end_line()
-        while len(self._stack) > 1:
-            self._pop()
-        blank, lines = _Line(), []
-        for number, line in enumerate(self._lines):
-            lines += [*[blank] * min(self._blanks_before[number], self._gap), line]
-        return lines
-
-    def _in_article(self) -> bool:
-        return bool(self._open["article"] or self._open["main"])
-
-    def _in_furniture(self) -> bool:
-        return self._stack[-1].in_furniture
-
-    def _add_text(self, source: str) -> None:
-        if source and not self._in_furniture():
-            text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", source)) if "&" in source else source
-            self._text.append(text)
-            if not self._open["a"] or any(self._open[name] for name in HEADINGS):
-                self._length += sum(map(len, text.split()))
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._text).split()):
-            article_no = self._articles if self._open["article"] else 0
-            self._lines.append(_Line(text, self._length, _Part(self._open["main"] > 0, article_no)))
-        self._text, self._length = [], 0
-
-    def _start(self, name: str, attributes: str, position: int) -> None:
-        if name in BLOCKS:
-            self._close("p")
-        if name == "a" or name in ITEMS and self._stack[-1].name == name:
-            self._close(name)
-        if name in VOID or name in ("html", "head", "body"):
-            return
-        is_furniture, may_wrap = (False, False) if position in self._wrappers else self._classify(name, attributes)
-        in_furniture = name != "main" and (self._in_furniture() or is_furniture)
-        element = _Element(name, position, in_furniture, is_furniture, may_wrap, len(self._lines), self._openings)
-        self._articles += name == "article" and not self._open["article"]
-        self._openings += name in OPENINGS
-        self._stack.append(element)
-        self._open[name] += 1
-
-    def _classify(self, name: str, attributes: str) -> tuple[bool, bool]:
-        """Whether an element that starts here is furniture, and whether that may be wrapped around the content."""
-        outside_articles = FURNITURE_IN_MAIN if self._open["main"] else FURNITURE
-        names = FURNITURE_IN_ARTICLE if self._open["article"] else outside_articles
-        if not attributes:
-            return name in names, name == "form"
-        values = dict(_ATTRIBUTE.findall(attributes.lower()))
-        if _is_hidden(values):
-            return True, False
-        # In a listing, classes name the parts of the code.
-        words = frozenset() if self._open["pre"] or self._open["code"] else _furniture_words(name, values)
-        return name in names or bool(words), (name == "form" or name not in names) and not words & COMMENT_WORDS
-
-    def _close(self, name: str) -> None:
-        """End the innermost open element of this name, and all that were left open inside it."""
-        if name in BLOCKS:
-            self._end_line()
-        while self._open[name] and self._pop(closed=name) != name:
-            pass
-
-    def _pop(self, closed: str = "") -> str:
-        element = self._stack.pop()
-        name, first_line = element.name, element.first_line
-        self._open[name] -= 1
-        # Furniture of any kind swallows the content if its end tag is missing.
-        if element.is_furniture and (element.may_wrap or name != closed) and self._openings > element.openings_before:
-            self.found_wrappers.add(element.position)
-        if name in CONTAINERS and not self._in_article() and (name == "main" or not self._in_furniture()):
-            blanks = self._gap if name in ARTICLES or len(self._lines) - first_line > 1 else 1
-            self._blanks_before[first_line] += blanks
-            self._blanks_before[len(self._lines)] += blanks
-        return name
+def _weight(line: Line, settings: LineBlocks) -> int:
+    return line.length * (settings.emphasis if line.element.marked else 1)
+
+
+def _stretches(lines: list[Line], counted: list[bool], settings: LineBlocks) -> list[range]:
+    """The lines between each surge and dive. Those that are not ``counted`` weigh nothing and lie in a dive."""
+    lengths, places, previous_counts = [], [], True
+    for line, counts in zip(lines, counted):
+        lengths += [0] * (line.blanks_before if counts == previous_counts else settings.window)
+        places.append(len(lengths))
+        lengths.append(_weight(line, settings) if counts else 0)
+        previous_counts = counts
+    found = surges_and_dives(lengths, settings)
+    return [range(bisect_left(places, surge), bisect_left(places, dive)) for surge, dive in found]
+
+
+def _heaviest_stretch(lines: list[Line], settings: LineBlocks) -> range | None:
+    titled = {_home(line.element) for line in lines if line.heading == "h1" and line.element.may_hold_story}
+
+    def weight(stretch: range) -> float:
+        own = lines[stretch.start : stretch.stop]
+        has_title = any(not titled.isdisjoint(_headed_by(line.element)) for line in own)
+        return sum(_weight(line, settings) for line in own) * (settings.emphasis if has_title else 1)
+
+    def is_more_than_a_label(stretch: range) -> bool:
+        block = lines[stretch.start].element
+        return not block.furniture or bool(block.marked) or _fills_a_surge(lines, stretch, settings)
+
+    trusted = [not (line.element.furniture or line.element.doubtful) for line in lines]
+    weights = {stretch: weight(stretch) for stretch in _stretches(lines, trusted, settings)}
+    if any(suspect := [line.element.may_hold_story and not is_trusted for line, is_trusted in zip(lines, trusted)]):
+        wrapped = filter(is_more_than_a_label, _stretches(lines, suspect, settings))
+        weights |= {stretch: weight(stretch) / settings.emphasis**2 for stretch in wrapped}
+    return max(weights, key=weights.get, default=None)
+
+
+def _home(block: Element) -> Element:
+    return block.marked or block.box
+
+
+def _headed_by(block: Element) -> list[Element]:
+    """Where a title of the block may stand: with it, or just outside the article that it is in."""
+    home = _home(block)
+    return [home, _home(home.parent)] if home.name == "article" and not home.hint else [home]
+
+
+def _fills_a_surge(lines: list[Line], numbers: Iterable[int], settings: LineBlocks) -> bool:
+    return sum(lines[number].length for number in numbers) >= settings.surge
+
+
+def _continuation(lines: list[Line], container: Element, has_story: bool) -> Element | None:
+    """The only article inside the container, unless it is a comment, or one paragraph that teases beside a story."""
+    inside = {line.element.article for line in lines[container.first : container.end]} - {None, container.article}
+    if len(inside) != 1:
+        return None
+    (article,) = inside
+    return None if article.hint or has_story and article.paragraphs < 2 else article
+
+
+def _container_of(lines: list[Line], first: int, last: int) -> Element:
+    """The smallest container around two lines. Sections, headers and one-line boxes are only parts of one."""
+    box = lines[first].element.box
+    while box.parent and (box.end <= max(last, box.first + 1) or box.name == "section" or box.hint == HEADER):
+        box = box.parent.box
+    return box
+
+
+def _title(lines: list[Line], surging: list[int], container: Element) -> int | None:
+    """The line before the first surge that heads the story, unless the story has its title within."""
+    if any(lines[number].heading == "h1" for number in surging):
+        return None
+    first = surging[0]
+    headings = [number for number in range(first) if lines[number].heading]
+    if not headings:
+        return None
+    title = max(headings, key=lambda number: (lines[number].heading == "h1", number))
+    block = lines[title].element
+    owner = block.marked or _container_of(lines, title, title)
+    if not owner.encloses(first) or not owner.parent and block.box is not owner:
+        return None
+    if not (header := block.furniture) or header.encloses(first):
+        return title
+    # A header is the page's if the story stands by itself, or if other furniture parts them.
+    stands_alone = container is not owner and (container.marked or lines[first].heading)
+    between = (lines[number].element.furniture for number in range(header.first, container.first))
+    is_parted = any(other and other is not header and not other.encloses(first) for other in between)
+    return title if header.hint == HEADER and not stands_alone and not is_parted else None

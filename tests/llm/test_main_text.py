@@ -1,9 +1,12 @@
+import random
+import re
 import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spendcast.llm import main_text as extraction
 from spendcast.llm.main_text import LineBlocks, extract_main_text, main_text, surges_and_dives
 from tests.llm.corpus import prose, table
 
@@ -23,6 +26,124 @@ def test_the_distribution_alone_finds_the_article_among_plain_containers():
     assert main_text(page) == f"Title\n\n{ONE}\n\nYes.\n\n{TWO}"
 
 
+def plain_line_blocks(page: str, window: int = 3, surge: int = 86) -> str:
+    """The textbook method on a page's source lines: it knows no tags, names or containers."""
+    texts = [re.sub("<[^>]*>", "", line) for line in page.split("\n")]
+    lengths = [len(re.sub("<a .*?</a>|<[^>]*>| ", "", line)) for line in page.split("\n")]
+    sums = [sum(lengths[start : start + window]) for start in range(len(lengths) + 1)]
+    kept, foot = [], 0
+    for dive in (line for line, total in enumerate(sums) if not total):
+        if max(sums[foot : dive + 1]) >= surge:
+            kept += [text for text, length in zip(texts[foot:dive], lengths[foot:dive]) if length]
+        foot = dive
+    return "\n\n".join(kept)
+
+
+def unmarked_layout(seed: int) -> str:
+    """Menus, short notices and a story in boxes that are all alike, with blank source lines between the boxes."""
+    chance = random.Random(seed)
+
+    def clutter() -> list[str]:
+        links = [f"<p><a href='/'>{prose(chance.random(), 9)}</a></p>" for _ in range(chance.randint(2, 9))]
+        return chance.choice([links, [f"<p>{prose(chance.random(), 3)}</p>" for _ in range(chance.randint(2, 5))]])
+
+    def chapter() -> list[str]:
+        sizes = [40, *chance.choices([1, 4, 25, 200], k=chance.randint(1, 6))]
+        return [f"<p>{prose(chance.random(), size)}</p>" for size in chance.sample(sizes, len(sizes))]
+
+    boxes = [make() for make in (clutter, chapter, clutter) for _ in range(chance.randint(1, 3))]
+    return "\n\n".join("\n".join(["<div>", *box, "</div>"]) for box in boxes)
+
+
+def test_unmarked_layouts_give_what_the_textbook_method_gives():
+    for page in map(unmarked_layout, range(300)):
+        assert main_text(page) == plain_line_blocks(page) != ""
+
+
+def test_without_surges_and_dives_no_page_comes_out_right(monkeypatch):
+    marked = f"<nav>{MENU}</nav><div class='ad'>Buy</div><article><h1>Title</h1><p>{ONE}</article><footer>End</footer>"
+    expected = {page: main_text(page) for page in (marked, *map(unmarked_layout, range(50)))}
+    monkeypatch.setattr(extraction, "surges_and_dives", lambda lengths, settings: [(0, len(lengths))])
+    assert all(main_text(page) != text for page, text in expected.items())
+
+
+LINKS = "".join(f"<p><a href='/{word}'>{word}</a></p>" for word in ("one", "two", "three"))
+
+
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize(
+    "story, blocks",
+    [
+        (f"<p>{ONE} at <span class='share-price'>42</span> <b class='ad'>today</b>.", [f"{ONE} at 42 today."]),
+        (f"<p>{ONE}<section id='related-work'><h2>Work</h2><p>{TWO}</section>", [ONE, "Work", TWO]),
+        (f"<h1>Title</h1><section id='social-history'><p>{ONE}</section>", ["Title", ONE]),
+        (f"<p>{ONE}<section id='market-share'>Half.</section><div class='share-price'>9</div>", [ONE, "Half.", "9"]),
+        (f"<h1>Title</h1><p>Lead.</p>{LINKS}<p>{ONE}", ["Title", "Lead.", "one", "two", "three", ONE]),
+        (f"<p>{ONE}</p>{LINKS}<p>End.", [ONE, "one", "two", "three", "End."]),
+        (f"<header><h1>Title</h1><p>By us</p></header><p>{ONE}", ["Title", "By us", ONE]),
+        (f"<header><h2>Title</h2></header><div><p>{ONE}<p>{TWO}</div>", ["Title", ONE, TWO]),
+        (f"<div class='entry-header'><h1>Title</h1></div><div><p>{ONE}<p>{TWO}</div>", ["Title", ONE, TWO]),
+    ],
+    ids=["inline", "topic", "only topic", "topics", "links first", "links last", "header", "minor", "named header"],
+)
+def test_nothing_of_the_story_is_dropped(box, story, blocks):
+    page = f"<div>{MENU}</div><{box} class='post'>{story}</{box}><div><p>Imprint<p>Contact</div>"
+    assert main_text(page) == "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize("words", [3, 40, 4000])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class='page'><article class='post'><h1>Title</h1><p>Lead.<p>{story}</article></article>",
+        "<article class='page'><h1>Title</h1><article class='post'><p>Lead.<p>{story}</article></article>",
+        "<main><h1>Title</h1><p>Lead.</p><article><p>{story}</article></main>",
+        "<main><header><h1>Title</h1></header><div><p>Lead.</div><article><p>{story}</article></main>",
+        "<div><h1>Title</h1><p>Lead.</p><article><p>{story}</article></div>",
+    ],
+    ids=["nested", "nested under its title", "main", "main with boxes", "div"],
+)
+def test_title_and_lead_stay_with_an_article_of_any_length(layout, words):
+    story = prose(7, words)
+    assert main_text(f"<div>{MENU}</div>{layout.format(story=story)}") == f"Title\n\nLead.\n\n{story}"
+
+
+@pytest.mark.parametrize("lead_words, story_words", [(25, 40), (40, 100), (60, 60), (40, 2000)])
+def test_a_long_lead_does_not_make_a_teaser_of_the_article_after_it(lead_words, story_words):
+    lead, story = prose(8, lead_words), prose(7, story_words)
+    page = f"<main><h1>Title</h1><p>{lead}</p><article><p>{story}</p><p>{ONE}</p></article></main>"
+    assert main_text(page) == f"Title\n\n{lead}\n\n{story}\n\n{ONE}"
+
+
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize(
+    "name",
+    ["id='commentsSection'", "class='commentList'", "id='header'", "class='cookieBanner'", "id='cookie-law-info'"],
+)
+def test_named_furniture_goes_even_if_it_is_far_longer_than_the_story(box, name):
+    furniture = f"<div {name}><h2>More</h2><p>{prose(7, 900)}</p><p>{TWO}</p></div>"
+    assert main_text(f"{furniture}<{box}><h1>Title</h1><p>{ONE}</p></{box}>{furniture}") == f"Title\n\n{ONE}"
+
+
+def test_unnamed_comments_beside_an_article_go_even_if_they_are_longer():
+    comments = "".join(f"<div><p>Reader {number}</p><p>{prose(number, 150)}</p></div>" for number in range(30))
+    assert main_text(f"<article><h1>Title</h1><p>{ONE}</p></article><div>{comments}</div>") == f"Title\n\n{ONE}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><header><h1>Site</h1></header><nav>{MENU}</nav><div><p>{ONE}<p>{TWO}</div></div>",
+        f"<div><header><h1>Site</h1></header><article><p>{ONE}<p>{TWO}</article></div>",
+        f"<div><div id='header'><h1>Site</h1></div><p>{ONE}<p>{TWO}</div>",
+        f"<div><h1>Site</h1></div><div>{MENU}</div><div><p>{ONE}<p>{TWO}</div>",
+    ],
+    ids=["before a menu", "before an article", "named", "unnamed"],
+)
+def test_the_name_of_the_site_is_not_the_title_of_the_story(page):
+    assert main_text(page) == f"{ONE}\n\n{TWO}"
+
+
 @pytest.mark.parametrize("words", [600, 20_000])
 @pytest.mark.parametrize("outer, inner", [("div", "div"), ("div", "section"), ("body", "section")])
 def test_short_sections_stay_beside_a_long_one(outer, inner, words):
@@ -33,7 +154,7 @@ def test_short_sections_stay_beside_a_long_one(outer, inner, words):
     assert main_text(page) == "\n\n".join(block for section in sections for block in section)
 
 
-def test_the_nesting_inside_an_advert_makes_no_dive():
+def test_a_short_ending_stays_after_an_advert():
     page = f"<div><p>{ONE}</p><div class='ad'><div><div>{THREE}</div></div></div><p>The end.</p></div>"
     assert main_text(page) == f"{ONE}\n\nThe end."
 
@@ -54,7 +175,7 @@ def test_teasers_and_comments_around_a_marked_article_go():
     assert main_text(page) == f"{ONE}\n\n{TWO}\n\nEnd."
 
 
-def test_a_main_element_narrows_the_text_only_if_it_holds_most_of_it():
+def test_a_main_element_narrows_the_text_only_if_it_holds_the_heaviest_stretch():
     assert main_text(f"<div>{ONE}</div><main><p>Short.</main>") == f"{ONE}\n\nShort."
     assert main_text(f"<div>{THREE}</div><main><p>{ONE}<p>{TWO}</main>") == f"{ONE}\n\n{TWO}"
 
