@@ -7,13 +7,16 @@ write goes to a new numbered subfolder that readers see only once it is marked a
     <folder>/00000001/_PUBLISHED
     <folder>/00000002/scores.parquet      (still being written, or left by a killed job)
 
-A folder takes one writer at a time and any number of readers.
+A folder takes any number of writers and readers. Each writer reserves a number of its own, and the
+highest number that is published is the current version.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.sources.scratch import scratch_folder
@@ -72,9 +75,7 @@ class OutputFolder:
     @contextmanager
     def new_version(self, label: str = "") -> Iterator[Version]:
         """Yield an empty version. Publish it if the block ends without an error, and take it back if not."""
-        taken = [self._version(folder.getName()).number for folder in self._find("")]
-        name = f"{max(taken, default=0) + 1:0{_DIGITS}d}"
-        version = self._version(f"{name}_{label}" if label else name)
+        version = self._reserve(label)
         try:
             yield version
         except Exception:
@@ -98,6 +99,37 @@ class OutputFolder:
             self._files.delete(self._hadoop_path(f"{path}/{_MARKER}"), False)
             self._files.delete(self._hadoop_path(path), True)
 
+    def _reserve(self, label: str) -> Version:
+        """Make the folder of the next free number, holding a claim on that number which only one writer can get."""
+        for number in count(max(self._numbers(), default=0) + 1):
+            name = f"{number:0{_DIGITS}d}"
+            claim = self._hadoop_path(f"{self.path}/_claim_{name}")
+            if not self._create_exclusively(claim):
+                continue
+            try:
+                if number not in self._numbers():
+                    version = self._version(f"{name}_{label}" if label else name)
+                    self._files.mkdirs(self._hadoop_path(version.path))
+                    return version
+            finally:
+                self._files.delete(claim, False)
+
+    def _create_exclusively(self, path) -> bool:
+        self._files.mkdirs(path.getParent())
+        if (folder := self._files.resolvePath(path.getParent()).toUri()).getScheme() == "file":
+            # On local disks Hadoop first looks and then creates, which two writers can both get through.
+            return self.spark._jvm.java.io.File(folder.getPath(), path.getName()).createNewFile()
+        try:
+            self._files.create(path, False).close()
+        except Py4JJavaError as error:
+            if "Already" in error.java_exception.toString() or self._files.exists(path):
+                return False
+            raise
+        return True
+
+    def _numbers(self) -> set[int]:
+        return {self._version(folder.getName()).number for folder in self._find("")}
+
     def _find(self, suffix: str) -> list:
         pattern = self._hadoop_path(f"{self.path}/{'[0-9]' * _DIGITS}*{suffix}")
         return sorted((status.getPath() for status in self._files.globStatus(pattern) or ()), key=str)
