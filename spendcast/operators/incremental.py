@@ -4,78 +4,91 @@ A batch stores one row for each of its own customers; only every ``rewrite_every
 Both classes hold nothing but their path, so a new object on the same path carries on after a stop.
 """
 
-from datetime import datetime, timedelta
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions.dates import moment_of
 from spendcast.operators.cleaning import drop_incomplete
 from spendcast.operators.features import customer_totals, features_as_of, merge_totals
 from spendcast.operators.runs import latest_scores, usable_scores
 from spendcast.operators.timeline import latest_date
+from spendcast.sources.manifest import MANIFEST_LAYOUT, Delivery, unconsumed
 from spendcast.sources.merged_table import REWRITE_EVERY, MergedTable
-from spendcast.sources.outputs import OutputFolder
+from spendcast.sources.scratch import materialize
+from spendcast.sources.tables import broadcast_if_small, small_table
+
+# A set of seqs is stored as one row of 64 bits for every 64 consecutive numbers that it touches.
+_BESIDE = {"counted_seqs": "word bigint, counted bigint", "consumed_files": MANIFEST_LAYOUT}
+
+
+def _word() -> Column:
+    return F.shiftright(F.col("seq").cast("long"), 6).alias("word")
 
-# Load times are written into folder names as a number of these.
-_TICK = timedelta(microseconds=1)
 
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, int(seq & 63))")
 
-class _Mark(NamedTuple):
-    """All rows loaded before ``moment`` are counted, and of those loaded right then the ones in ``seqs``."""
 
-    moment: datetime
-    seqs: DataFrame
+def _united(seqs: DataFrame) -> DataFrame:
+    """One row per word. In sorted files, a batch finds its own range of words without reading the rest."""
+    return seqs.groupBy("word").agg(F.bit_or("counted").alias("counted")).sortWithinPartitions("word")
 
 
 class FeatureTable:
-    """Customers' features over all purchases loaded up to a mark, which the table remembers.
+    """Customers' features over all purchases added so far, each ``seq`` counted once.
 
-    Load times must never go back, but any number of deliveries may share one.
+    The totals change in one step with two records: the seqs that they count, and the files that have been consumed.
+    The first makes repeats, overlaps and compacted files harmless, and the second saves reading a file twice.
+    Neither depends on load times, so deliveries may come in any order.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, rewrite_every: int = REWRITE_EVERY):
-        self._totals = MergedTable(spark, path, merge_totals, rewrite_every)
-        self._marks = OutputFolder(spark, f"{self._totals.folder.path}/marks")
-
-    def not_yet_counted(self, raw_purchases: DataFrame) -> DataFrame:
-        """The rows beyond the mark. The filters reach the scan, which skips older files."""
-        if not raw_purchases.where(F.isnull("loaded_at")).isEmpty():
-            raise ValueError("Some purchases have no loaded_at, so there is no telling whether they were counted.")
-        if (mark := self._mark()) is None:
-            return raw_purchases
-        loaded_at, moment = F.col("loaded_at"), moment_of(mark.moment)
-        stragglers = raw_purchases.where(loaded_at == moment).join(mark.seqs, "seq", "left_anti")
-        return raw_purchases.where(loaded_at > moment).unionByName(stragglers)
-
-    def refresh(self, raw_purchases: DataFrame, loaded_through: datetime) -> None:
-        """Count in the new rows that were loaded up to ``loaded_through``, and move the mark to the last of them.
-
-        ``raw_purchases`` may be the whole ledger or only its newest part; no row counts twice.
+        beside = {"counted_seqs": _united, "consumed_files": lambda files: files.distinct()}
+        self._totals = MergedTable(spark, path, merge_totals, rewrite_every, beside)
+
+    def unconsumed(self, data_dir: str) -> Delivery:
+        """The files of the folder's ``purchases`` that no call of ``add`` has been told about."""
+        return unconsumed(data_dir, "purchases", self._record("consumed_files"))
+
+    def add(self, raw_purchases: DataFrame, consumed_files: DataFrame | None = None) -> None:
+        """Count in the complete rows whose ``seq`` is new. Rows that share a seq are taken for copies.
+
+        ``consumed_files`` are the entries of the files that have no rows left to add after these.
         """
-        batch = self.not_yet_counted(raw_purchases).where(F.col("loaded_at") <= moment_of(loaded_through))
-        mark, batch_no = self._mark(), self._totals.last_batch_no() + 1
-        (newest,) = batch.agg(F.max("loaded_at")).first()
-        if mark and newest is None:
+        batch, batch_no = drop_incomplete(raw_purchases), self._totals.last_batch_no() + 1
+        words = self._compare(batch)
+        offered, counted = F.col("offered"), F.col("counted")
+        new, overlaps = offered.bitwiseAND(F.bitwise_not(counted)), offered.bitwiseAND(counted) != 0
+        new_words, overlapping, repeating = words.agg(
+            F.count_if(new != 0), F.count_if(overlaps), F.count_if(F.bit_count(offered) < F.col("rows"))
+        ).first()
+        files = self._nothing("consumed_files") if consumed_files is None else consumed_files
+        if batch_no and not new_words and files.isEmpty():
             return
-        newest = newest or datetime.min
-        seqs = batch.where(F.col("loaded_at") == moment_of(newest)).select("seq")
-        # A mark only takes effect with the batch of its number, so a stop in between changes nothing.
-        with self._marks.new_version(f"{batch_no}_{(newest - datetime.min) // _TICK}") as version:
-            version.write("seqs", seqs.union(mark.seqs) if mark and mark.moment == newest else seqs)
-        self._totals.apply(customer_totals(drop_incomplete(batch)), batch_no)
-        self._marks.discard_own_versions(keep=1)
-
-    def _mark(self) -> _Mark | None:
-        applied = self._totals.last_batch_no()
-        if applied < 0:
-            return None
-        for version in reversed(self._marks.versions()):
-            batch_no, ticks = map(int, version.label.split("_"))
-            if batch_no == applied:
-                return _Mark(datetime.min + ticks * _TICK, version.read("seqs"))
-        raise FileNotFoundError(f"{self._marks.path} does not say what has been counted; start a new table.")
+
+        # An ordinary batch needs neither step, and is reduced to its customers without moving a purchase.
+        if overlapping:
+            known = broadcast_if_small(words.where(overlaps).select("word", "counted"), overlapping)
+            marked = batch.select("*", _word()).join(known, "word", "left")
+            batch = marked.where(F.zeroifnull(counted).bitwiseAND(_bit()) == 0)
+        if repeating:
+            batch = batch.dropDuplicates(["seq"])
+        seqs = words.where(new != 0).select("word", new.alias("counted")).sortWithinPartitions("word")
+        self._totals.apply(customer_totals(batch), batch_no, counted_seqs=seqs, consumed_files=files)
+
+    def _compare(self, batch: DataFrame) -> DataFrame:
+        """Per word that the batch touches: its ``rows``, the seqs ``offered`` and the seqs already ``counted``."""
+        offered = materialize(batch.groupBy(_word()).agg(F.bit_or(_bit()).alias("offered"), F.count("*").alias("rows")))
+        first, last, unnumbered = offered.agg(F.min("word"), F.max("word"), F.count_if(F.isnull("word"))).first()
+        if unnumbered:
+            raise ValueError("Some purchases have no seq, so there is no telling whether they were counted.")
+        counted = _united(self._record("counted_seqs").where(F.col("word").between(first or 0, last or 0)))
+        return materialize(offered.join(counted, "word", "left").withColumn("counted", F.zeroifnull("counted")))
+
+    def _record(self, name: str) -> DataFrame:
+        return self._totals.read_unmerged(name) if self._totals.last_batch_no() >= 0 else self._nothing(name)
+
+    def _nothing(self, name: str) -> DataFrame:
+        return small_table(self._totals.folder.spark, [], _BESIDE[name])
 
     def read(self) -> DataFrame:
         """The features. Recency is derived here, as it also changes for those who did not buy."""

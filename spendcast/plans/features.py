@@ -7,7 +7,7 @@ from spendcast.operators.incremental import FeatureTable
 from spendcast.plans import inputs
 from spendcast.schema import FEATURES, HORIZON_DAYS, PURCHASE_FIELDS
 from spendcast.sources.mapping import orders_as_purchases
-from spendcast.sources.replay import period_ends
+from spendcast.sources.replay import arrival_batches
 from spendcast.sources.scratch import materialize, scratch_folder
 from spendcast.sources.tables import read_table
 
@@ -59,18 +59,20 @@ def assign_stratified_folds(spark: SparkSession, data_dir: str, count: int = fol
 def incremental_feature_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge the purchases loaded since the last run into the stored feature table, and return it.
+    """Merge the purchase files that have come since the last run into the stored feature table, and return it.
 
-    They are merged in ``batches`` periods of load time, each of which survives a stop. The last period
+    Their rows are merged in ``batches`` periods of load time, each of which survives a stop. The last period
     is then offered again to the reopened table, as a retry would, and changes nothing.
     """
-    folder, raw = output_dir or scratch_folder(spark), read_table(spark, data_dir, "purchases")
+    folder = output_dir or scratch_folder(spark)
     table = FeatureTable(spark, folder)
-    ends = period_ends(table.not_yet_counted(raw), "loaded_at", batches)
-    for end in ends:
-        table.refresh(raw, end)
+    delivery = table.unconsumed(data_dir)
+    *earlier, last = arrival_batches(delivery.rows, "loaded_at", batches)
+    for batch in earlier:
+        table.add(batch)
+    table.add(last, delivery.files)
     reopened = FeatureTable(spark, folder)
-    reopened.refresh(raw, ends[-1])
+    reopened.add(last)
     return reopened.read().select("customer_id", "last_date", *FEATURES)
 
 

@@ -1,6 +1,6 @@
 """A stored table that batches are merged into."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,31 +14,39 @@ _TABLE = "rows"
 _WHOLE = "whole"
 _CHANGES = "changes"
 
+Merge = Callable[[DataFrame], DataFrame]
+
+
+class ConcurrentMergeError(RuntimeError):
+    """Another writer merged a batch into the table meanwhile. Nothing was changed, and the batch can be retried."""
+
 
 class MergedTable:
     """Keeps ``merge(all batches so far)`` in an output folder, without keeping the batches.
 
     ``merge`` reduces rows to one per key and keeps their layout. It must not matter how the rows
-    are grouped into calls, as with sums, minima and maxima.
+    are grouped into calls, as with sums, minima and maxima. ``beside`` names further tables, each with
+    its own merge, that change together with the main one or not at all.
 
     Every ``rewrite_every``-th batch rewrites the whole table. The batches in between only store
-    their own rows, which readers merge in, so frequent small batches stay cheap.
+    their own rows, which readers merge in, so frequent small batches stay cheap. It takes one writer at a time.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str | None,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Merge,
         rewrite_every: int = 1,
+        beside: Mapping[str, Merge] | None = None,
     ):
         self.folder = OutputFolder(spark, path)
-        self._merge = merge
+        self._merges = {_TABLE: merge, **(beside or {})}
         self._rewrite_every = rewrite_every
-        self._schema = None
+        self._schemas = {}
 
-    def apply(self, batch: DataFrame, batch_no: int | None = None) -> None:
-        """Merge a batch in. A stop at any point leaves the earlier table readable.
+    def apply(self, batch: DataFrame, batch_no: int | None = None, **beside: DataFrame) -> None:
+        """Merge a batch in, with its rows for each table ``beside``. A stop at any point leaves all as they were.
 
         Where merging rows twice would count them twice, give the batches rising numbers: a batch
         whose number is not above the last one applied is skipped.
@@ -47,11 +55,15 @@ class MergedTable:
         if batch_no is not None and batch_no <= last_no:
             return
         rewrite = not parts or len(parts) >= self._rewrite_every
-        if rewrite:
-            batch = self._merge(self._read(parts).unionByName(batch) if parts else batch)
         label = f"{_WHOLE if rewrite else _CHANGES}_{last_no if batch_no is None else batch_no}"
         with self.folder.new_version(label) as version:
-            self._schema = version.write(_TABLE, batch).schema
+            for name, merge in self._merges.items():
+                rows = batch if name == _TABLE else beside[name]
+                if rewrite:
+                    rows = merge(self._read(parts, name).unionByName(rows) if parts else rows)
+                self._schemas[name] = version.write(name, rows).schema
+            if self._parts() != parts:
+                raise ConcurrentMergeError(f"Another writer has changed {self.folder.path}; apply this batch again.")
         if rewrite:
             # The table just replaced stays, for readers that are still at it.
             self.folder.discard_own_versions(keep=len(parts) + 1)
@@ -63,21 +75,21 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         parts = self._parts()
-        return self._read(parts) if len(parts) == 1 else self._merge(self._read(parts))
+        return self._read(parts) if len(parts) == 1 else self._merges[_TABLE](self._read(parts))
 
-    def read_unmerged(self) -> DataFrame:
+    def read_unmerged(self, name: str = _TABLE) -> DataFrame:
         """The stored rows, possibly several per key, for callers that filter or reduce them anyway."""
-        return self._read(self._parts())
+        return self._read(self._parts(), name)
 
     def _parts(self) -> list[Version]:
         versions = self.folder.versions()
         whole = [place for place, version in enumerate(versions) if version.label.startswith(_WHOLE)]
         return versions[whole[-1] :] if whole else []
 
-    def _read(self, parts: list[Version]) -> DataFrame:
+    def _read(self, parts: list[Version], name: str = _TABLE) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"No batch has been merged into {self.folder.path}.")
         reader = self.folder.spark.read
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
-        return reader.parquet(*(table_path(part.path, _TABLE) for part in parts))
+        if name in self._schemas:
+            reader = reader.schema(self._schemas[name])
+        return reader.parquet(*(table_path(part.path, name) for part in parts))

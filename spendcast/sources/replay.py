@@ -15,7 +15,9 @@ from spendcast.sources.tables import read_table, table_path
 
 def period_ends(rows: DataFrame, arrived_at: str, periods: int) -> list[datetime]:
     """Cut the time from the first to the last arrival into equal periods, and return where each ends."""
-    first, last = rows.agg(F.min(arrived_at), F.max(arrived_at)).first()
+    first, last, undated = rows.agg(F.min(arrived_at), F.max(arrived_at), F.count_if(F.isnull(arrived_at))).first()
+    if undated:
+        raise ValueError(f"{undated} rows have no {arrived_at}, and would fall into no period.")
     if first is None:
         return [datetime.min]
     return [first + (last - first) * number / periods for number in range(1, periods + 1)]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from spendcast.operators.incremental import FeatureTable, ScoreTable
 from spendcast.plans import explanation, features, features_sql, monitoring, monitoring_sql, scoring
 from spendcast.schema import TABLES
-from spendcast.sources.merged_table import MergedTable
+from spendcast.session import run_together
+from spendcast.sources.merged_table import ConcurrentMergeError, MergedTable
 from spendcast.sources.outputs import OutputFolder
 from spendcast.sources.scratch import scratch_root, stored_briefly
 from spendcast.sources.tables import read_table, small_table
@@ -38,6 +39,38 @@ def test_readers_see_only_complete_versions(spark, tmp_path):
     assert OutputFolder(spark, tmp_path).current().read("numbers").count() == 3
 
 
+def test_a_failing_writer_takes_back_only_its_own_version(spark, tmp_path):
+    with pytest.raises(RuntimeError), OutputFolder(spark, tmp_path).new_version():
+        OutputFolder(spark, tmp_path).publish("numbers", spark.range(2))
+        raise RuntimeError("stopped before writing anything")
+    assert OutputFolder(spark, tmp_path).current().read("numbers").count() == 2
+
+
+@pytest.mark.parametrize("mounted", [False, True], ids=["local", "mounted"])
+def test_writers_that_start_together_never_share_a_number(spark, tmp_path, mounted):
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.writers{mounted:d}.link./out", tmp_path.as_uri())
+    (tmp_path / "scores").mkdir()
+    (tmp_path / "scores" / "_claim_00000002").touch()
+
+    def write(writer: int) -> int:
+        folder = OutputFolder(spark, "viewfs://writers1/out/scores" if mounted else tmp_path / "scores")
+        with folder.new_version(f"by{writer}") as version:
+            return version.number
+
+    numbers = set(run_together(spark, write, range(16), at_once=16))
+    assert len(numbers) == 16 and 2 not in numbers
+
+
+def test_a_merge_that_another_writer_has_overtaken_is_taken_back(spark, tmp_path):
+    def overtaken(rows):
+        MergedTable(spark, tmp_path, lambda others: others).apply(spark.range(3))
+        return rows
+
+    with pytest.raises(ConcurrentMergeError):
+        MergedTable(spark, tmp_path, overtaken).apply(spark.range(1))
+    assert MergedTable(spark, tmp_path, lambda rows: rows).read().count() == 3
+
+
 def test_only_versions_of_the_same_run_are_ever_discarded(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     OutputFolder(spark, tmp_path).publish("numbers", spark.range(1))
@@ -69,18 +102,18 @@ def test_deliveries_that_share_a_load_time_each_count_once(spark, tmp_path):
     day, table = date(2023, 3, 1), FeatureTable(spark, tmp_path)
     rows = [purchase(seq, customer_id, day) for seq, customer_id in [(5, 1), (6, 2), (2, 3), (3, 1), (9, 3)]]
     for delivered in (rows[:2], rows[:4], rows[:4], rows[4:], rows):
-        FeatureTable(spark, tmp_path).refresh(small_table(spark, delivered, TABLES["purchases"]), datetime.max)
+        FeatureTable(spark, tmp_path).add(small_table(spark, delivered, TABLES["purchases"]))
     assert dict(table.read().select("customer_id", "frequency").collect()) == {1: 2, 2: 1, 3: 2}
 
 
 def test_a_refresh_that_fails_halfway_can_be_repeated(spark, tmp_path):
     ledger = small_table(spark, [purchase(seq, 1, date(2023, 3, seq)) for seq in (1, 2)], TABLES["purchases"])
     table = FeatureTable(spark, tmp_path)
-    table.refresh(ledger, datetime(2023, 3, 2))
+    table.add(ledger.where("seq = 1"))
     with pytest.raises(Exception, match="lost"):
-        table.refresh(failing(ledger, "amount"), datetime.max)
+        table.add(failing(ledger, "amount"))
     assert table.read().first().frequency == 1
-    FeatureTable(spark, tmp_path).refresh(ledger, datetime.max)
+    FeatureTable(spark, tmp_path).add(ledger)
     assert table.read().first().frequency == 2
 
 
@@ -93,10 +126,16 @@ def test_purchases_without_a_load_time_stop_the_refresh(spark, tmp_path):
 
 def test_a_small_batch_neither_reads_nor_rewrites_the_stored_table(spark, sample_dir, tmp_path, monkeypatch):
     totals, scores = FeatureTable(spark, tmp_path / "totals"), ScoreTable(spark, tmp_path / "scores")
-    totals.refresh(read_table(spark, sample_dir, "purchases"), datetime.max)
+    totals.add(read_table(spark, sample_dir, "purchases"))
     scores.add(read_table(spark, sample_dir, "past_scores"))
-    monkeypatch.delattr(MergedTable, "_read")
-    totals.refresh(small_table(spark, [purchase(-1, 1, date(2030, 1, 1))], TABLES["purchases"]), datetime.max)
+    read = MergedTable._read
+
+    def read_only_records(table, parts, name="rows"):
+        assert name != "rows"
+        return read(table, parts, name)
+
+    monkeypatch.setattr(MergedTable, "_read", read_only_records)
+    totals.add(small_table(spark, [purchase(-1, 1, date(2030, 1, 1))], TABLES["purchases"]))
     scores.add(small_table(spark, [(1, date(2030, 1, 1), 1.0, 0.5, datetime(2030, 1, 1))] * 2, TABLES["past_scores"]))
     for name in ("totals", "scores"):
         assert OutputFolder(spark, tmp_path / name).current().read("rows").count() == 1
