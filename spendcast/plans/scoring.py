@@ -5,6 +5,7 @@ They use the release in ``models_dir`` and its horizon, or else the newest model
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.models.ranges import BANDS, MISS_PER_SIDE, with_spend_ranges
 from spendcast.models.scoring import answer_requests, with_predictions, with_texts
 from spendcast.operators.cohorts import cohort_forecast
 from spendcast.operators.features import current_features
@@ -48,6 +49,23 @@ def forward_scores(spark: SparkSession, data_dir: str, models_dir: str | None =
     return _scored_today(spark, data_dir, models_dir).select("customer_id", "as_of_date", *FEATURES, *PREDICTIONS)
 
 
+def forecast_spend_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    miss_per_side: float = MISS_PER_SIDE,
+    bands: int = BANDS,
+) -> DataFrame:
+    """Put a likely range around each customer's spend forecast, from the errors on customers with similar ones.
+
+    The errors are those on the newest holdout. For a model that was fitted on it, the ranges come out too narrow.
+    """
+    model = inputs.current_models(spark, data_dir, models_dir).spend
+    known = with_predictions(inputs.training(spark, data_dir, inputs.horizon_of(spark, models_dir)), model)
+    ahead = with_predictions(current_features(inputs.purchases(spark, data_dir)), model)
+    return with_spend_ranges(ahead.select("customer_id", "pred_spend"), known, miss_per_side, bands)
+
+
 def cohort_value_forecast(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Add up the coming period's expected buyers and spend by month of acquisition."""
     return cohort_forecast(_scored_today(spark, data_dir, models_dir))

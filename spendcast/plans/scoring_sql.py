@@ -1,6 +1,6 @@
 """The results of the scoring jobs in plain DuckDB SQL."""
 
-from spendcast.plans.inputs_sql import ANSWERS, ASKED, TODAY, TRAINING, scored
+from spendcast.plans.inputs_sql import ANSWERS, ASKED, TODAY, TODAY_FROM_CLEAN, TRAINING, scored
 
 SCORE_CUSTOMERS = f"""WITH RECURSIVE {TRAINING}, {scored("training", "customer_id")} SELECT * FROM scored"""
 
@@ -24,6 +24,22 @@ SELECT customer_id, max(last_date) OVER () AS as_of_date, recency, frequency, am
 FROM scored
 """
 
+FORECAST_SPEND_RANGES = f"""
+WITH RECURSIVE {TRAINING}, {TODAY_FROM_CLEAN},
+stages AS (SELECT true AS is_known, * FROM training UNION ALL BY NAME SELECT false AS is_known, * FROM today),
+{scored("stages", "is_known, customer_id")},
+in_order AS (SELECT list(pred_spend ORDER BY pred_spend) AS known FROM scored WHERE is_known HAVING count(*) > 0),
+edges AS (SELECT [known[(len(known) * j + 9) // 10] FOR j IN range(1, 10)] AS edges FROM in_order),
+banded AS (SELECT *, len([edge FOR edge IN edges IF edge < pred_spend])::INT AS band FROM scored, edges),
+margins AS (
+  SELECT band, count(*) AS m, (count(*) + 1) // 20 AS k, list_sort(list(holdout_spend - pred_spend)) AS errors
+  FROM banded WHERE is_known GROUP BY band
+)
+SELECT customer_id, pred_spend, band, coalesce(m, 0) AS band_rows,
+       pred_spend + errors[k] AS low_spend, pred_spend + errors[m + 1 - k] AS high_spend
+FROM banded LEFT JOIN margins USING (band) WHERE NOT is_known
+"""
+
 COHORT_VALUE_FORECAST = f"""
 WITH RECURSIVE {TODAY}, {scored("today", "customer_id")}
 SELECT date_trunc('month', first_date)::DATE AS cohort_month, count(*) AS customer_count,
