@@ -1,52 +1,103 @@
-"""Fitting gradient-boosted trees with MLlib, on every training row and its four features as they are."""
+"""Fitting boosted trees with MLlib, on every training row and its four features as they are.
+
+Gradient steps are MLlib's own boosters. Those can neither penalise leaves nor start from a model, so Newton
+steps (Friedman, Hastie and Tibshirani, "Additive Logistic Regression", 2000) fit one MLlib regression tree at a
+time, to each row's residual over its curvature, weighted by that curvature.
+"""
 
-import json
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
+from itertools import count, islice
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.functions.numbers import logistic_loss
+from spendcast.models.fitted_trees import TreeReader, penalised_tree, scaled_tree
 from spendcast.models.scoring import margin
 from spendcast.models.targets import TARGETS, RowCounts, Target, require_rows
-from spendcast.models.trees import ModelPair, Node, Tree, TreeModel, require_room
+from spendcast.models.trees import ModelPair, Tree, TreeModel, require_room
 from spendcast.schema import FEATURES, LABELS
 from spendcast.session import run_together
 from spendcast.sources.scratch import materialize
 
+GRADIENT, NEWTON = "gradient", "newton"
+
 # Every tree level is a job, so a task should have enough rows to be worth starting.
 _ROWS_PER_TASK = 250_000
+_CURVATURE_AT_EVEN_ODDS = 0.25
+# Keeps a row whose probability has rounded to 0 or 1 from dividing by zero.
+_LEAST_CURVATURE = 1e-16
+# In between, the newest trees are applied again whenever the rows are read.
+_TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
 class Boosting:
     """How trees are grown. Fitting time is proportional to ``trees * depth``.
 
-    A feature offers at most ``bins - 1`` splits, at quantiles of the rows being fitted; one with fewer
-    distinct values can be split between any two. The first tree is the starting point and counts in
-    full. Each later leaf adds ``learning_rate`` times its rows' mean residual to a spend, or four
-    times as much to the log-odds of a purchase, which is the Newton step at even odds.
+    A feature offers at most ``bins - 1`` splits, at quantiles of the rows being fitted; one with fewer distinct
+    values can be split between any two. A leaf's rows must weigh ``min_leaf_weight``, where a row weighs the
+    curvature of its loss: 1 for spend, and ``p * (1 - p)`` for a purchase of probability ``p``.
+
+    With ``gradient`` steps, the first tree is the starting point and counts in full, which is why a low rate does
+    best. Each later leaf adds ``learning_rate`` times its rows' residuals over their weight, with ``p`` taken as
+    a half. So that small tables can still be split, a hundredth of all rows is always enough for a leaf.
+
+    With ``newton`` steps, predictions start at a half, and every leaf adds ``learning_rate`` times its rows'
+    residuals over their weight plus ``leaf_penalty``. A split must gain something despite that penalty.
+
+    ``cache_node_ids`` has MLlib keep each row's node between levels instead of routing it from the root again.
     """
 
     trees: int = 100
     depth: int = 6
-    learning_rate: float = 0.3
+    learning_rate: float = 0.02
     bins: int = 1024
     seed: int = 123
+    min_leaf_weight: float = 10.0
+    steps: str = GRADIENT
+    leaf_penalty: float = 1.0
+    cache_node_ids: bool = field(default=False, repr=False)
+
+    def __post_init__(self):
+        if self.steps not in (GRADIENT, NEWTON):
+            raise ValueError(f"steps must be {GRADIENT} or {NEWTON}.")
+        if min(self.min_leaf_weight, self.leaf_penalty) < 0:
+            raise ValueError("min_leaf_weight and leaf_penalty must not be negative.")
 
     def tree_params(self) -> dict:
         """The parameters that all MLlib tree learners share."""
-        return {"maxDepth": self.depth, "seed": self.seed, "maxBins": self.bins, "weightCol": "weight"}
+        shape = {"maxDepth": self.depth, "maxBins": self.bins, "seed": self.seed}
+        return shape | {"weightCol": "weight", "cacheNodeIds": self.cache_node_ids}
+
+    def min_leaf_rows(self, target: Target, row_count: int) -> int:
+        """The fewest rows in a leaf under gradient steps."""
+        needed = math.ceil(self.min_leaf_weight / (_CURVATURE_AT_EVEN_ODDS if target.is_probability else 1))
+        return max(1, min(needed, row_count // 100))
 
     @property
     def most_nodes(self) -> int:
         return self.trees * (2 ** (self.depth + 1) - 1)
 
 
+# The customary settings of second-order boosting.
+PENALISED = Boosting(learning_rate=0.3, min_leaf_weight=1.0, steps=NEWTON)
+
+
+class Stage(NamedTuple):
+    """A new tree, and a query for the total loss of the fitted and of the held-back rows once it is added."""
+
+    tree: Tree
+    losses: DataFrame
+
+
 def feature_vector() -> Column:
     """The four features as the vector that MLlib takes."""
     values = F.array(*(F.col(name).cast("double") for name in FEATURES))
@@ -59,40 +110,12 @@ def arranged(training: DataFrame, row_count: int) -> DataFrame:
     return materialize(training.repartition(math.ceil(row_count / _ROWS_PER_TASK), *key).sortWithinPartitions(key))
 
 
-def read_tree(
-    spark: SparkSession, fitted: DecisionTreeRegressionModel, scale: float, leaf_penalty: float = 0.0
-) -> Tree:
-    """The nodes of an MLlib tree, each split followed by its left and then its right side.
-
-    Gains become total rather than mean loss saved. Leaves are multiplied by ``scale``, and shrunk as
-    if each had ``leaf_penalty`` more weight at zero.
-    """
-
-    def subtree(source: dict, node_no: int) -> list[Node]:
-        weight, rows = source["impurityStats"]["stats"][0], source["impurityStats"]["rawCount"]
-        if "split" not in source:
-            return [Node(leaf_value=source["prediction"] * scale * (weight / (weight + leaf_penalty)), cover=rows)]
-        left = subtree(source["leftChild"], node_no + 1)
-        right = subtree(source["rightChild"], node_no + 1 + len(left))
-        # MLlib sends a value that equals the threshold to the left, where ours must lie below it.
-        threshold = math.nextafter(source["split"]["threshold"], math.inf)
-        feature, gain = FEATURES[source["split"]["featureIndex"]], source["gain"] * weight
-        return [Node(feature, threshold, node_no + 1, node_no + 1 + len(left), gain=gain, cover=rows), *left, *right]
-
-    return dict(enumerate(subtree(_fields_of(spark, fitted._java_obj.rootNode()), 0)))
-
-
-def _fields_of(spark: SparkSession, root) -> dict:
-    """PySpark does not wrap tree nodes. As JSON, a whole tree leaves the JVM at once instead of in ten calls a node."""
-    jvm, jackson = spark._jvm, "com.fasterxml.jackson"
-    fields = getattr(jvm, f"{jackson}.annotation.PropertyAccessor").FIELD
-    even_private = getattr(jvm, f"{jackson}.annotation.JsonAutoDetect$Visibility").ANY
-    writer = getattr(jvm, f"{jackson}.databind.ObjectMapper")().setVisibility(fields, even_private)
-    return json.loads(writer.writeValueAsString(root))
-
-
 def boost(rows: DataFrame, target: Target, counts: RowCounts, settings: Boosting) -> TreeModel:
     """Fit to ``arranged`` rows, with squared loss for spend and logistic loss for a probability."""
+    if settings.steps == NEWTON:
+        start = TreeModel(target, 0.0 if target.is_probability else 0.5, settings.learning_rate)
+        return with_newton_trees(start, rows, settings)
+
     label, weight, learner, base_margin = F.col(target.label), F.lit(1.0), GBTRegressor, 0.0
     if target.is_probability:
         # MLlib starts from even odds and needs many trees to get far from them. Fitting on balanced
@@ -101,13 +124,50 @@ def boost(rows: DataFrame, target: Target, counts: RowCounts, settings: Boosting
         learner, base_margin = GBTClassifier, math.log(counts.odds)
     # MLlib's losses lack the usual factor of one half, so its gradients are twice the residuals.
     estimator = learner(maxIter=settings.trees, stepSize=settings.learning_rate / 2, **settings.tree_params())
+    estimator.setMinInstancesPerNode(settings.min_leaf_rows(target, counts.rows))
     ensemble = estimator.fit(rows.select(feature_vector(), label.cast("double").alias("label"), weight.alias("weight")))
     # Its classifier works in half log-odds.
     scales = [share * (2 if target.is_probability else 1) for share in ensemble.treeWeights]
-    trees = tuple(read_tree(rows.sparkSession, tree, scale) for tree, scale in zip(ensemble.trees, scales))
+    trees = tuple(map(scaled_tree, TreeReader(rows.sparkSession).trees_of(ensemble), scales))
     return TreeModel(target, base_margin, settings.learning_rate, trees)
 
 
+def newton_steps(model: TreeModel, rows: DataFrame, settings: Boosting) -> Iterator[Stage]:
+    """Continue a model at its own rate, on ``arranged`` rows of which some may be ``held_back`` from fitting."""
+    label, predicted = F.col(model.target.label), model.target.from_margin(F.col("margin"))
+    if model.target.is_probability:
+        curvature = F.greatest(predicted * (1 - predicted), F.lit(_LEAST_CURVATURE))
+        loss = logistic_loss(F.col("margin"), label, F.lit(1))
+    else:
+        curvature, loss = F.lit(1.0), F.pow(label - predicted, 2)
+    newton_step = {"label": (label - predicted) / curvature, "weight": curvature}
+    losses = [F.sum(F.when(F.col("held_back") == side, loss).otherwise(0.0)) for side in (False, True)]
+    learner, reader = DecisionTreeRegressor(leafCol="leaf", **settings.tree_params()), TreeReader(rows.sparkSession)
+
+    rows = rows.select(feature_vector(), "held_back", margin(model).alias("margin"), label)
+    for tree_no in count():
+        if tree_no % _TREES_PER_CHECKPOINT == 0:
+            rows = materialize(rows)
+        examples = rows.where("NOT held_back").withColumns(newton_step)
+        if tree_no == 0 or model.target.is_probability:
+            # MLlib takes the least weight as a share of all, which must be below a half.
+            share = settings.min_leaf_weight / examples.agg(F.sum("weight")).first()[0]
+            learner.setMinWeightFractionPerNode(min(share, math.nextafter(0.5, 0)))
+        fitted = learner.fit(examples)
+        tree, additions = penalised_tree(
+            reader.tree_of(fitted), model.learning_rate, settings.leaf_penalty, settings.min_leaf_weight
+        )
+        moved = F.col("margin") + F.lit(np.array(additions))[F.col("leaf").cast("int")]
+        rows = fitted.transform(rows).select("features", "held_back", moved.alias("margin"), label)
+        yield Stage(tree, rows.agg(*losses))
+
+
+def with_newton_trees(model: TreeModel, rows: DataFrame, settings: Boosting) -> TreeModel:
+    """The model after ``settings.trees`` Newton steps on all the ``arranged`` rows."""
+    stages = newton_steps(model, rows.withColumn("held_back", F.lit(False)), settings)
+    return model.with_trees([stage.tree for stage in islice(stages, settings.trees)])
+
+
 def calibrated(model: TreeModel, rows: DataFrame, counts: RowCounts) -> TreeModel:
     """Move a purchase model's base margin until the buyers it expects are the real ones. No ranking changes."""
     if not model.target.is_probability:
@@ -122,6 +182,12 @@ def calibrated(model: TreeModel, rows: DataFrame, counts: RowCounts) -> TreeMode
     return replace(model, base_margin=model.base_margin + float(middle))
 
 
+def fit_arranged(rows: DataFrame, target: Target, counts: RowCounts, settings: Boosting) -> TreeModel:
+    """A model that is ready for use. Only gradient steps, which balance the classes, leave it to be calibrated."""
+    model = boost(rows, target, counts, settings)
+    return calibrated(model, rows, counts) if settings.steps == GRADIENT else model
+
+
 def fit_model(training: DataFrame, target: Target, settings: Boosting = Boosting()) -> TreeModel:
     """Fit one model to all rows of a stored or materialized training table."""
     return _fit_together(training, [target], settings)[0]
@@ -136,8 +202,4 @@ def _fit_together(training: DataFrame, targets: list[Target], settings: Boosting
     require_room(training.sparkSession, len(targets) * settings.most_nodes)
     counts = require_rows(training, *targets)
     rows = arranged(training, counts.rows)
-
-    def fit(target: Target) -> TreeModel:
-        return calibrated(boost(rows, target, counts, settings), rows, counts)
-
-    return run_together(training.sparkSession, fit, targets)
+    return run_together(training.sparkSession, lambda target: fit_arranged(rows, target, counts, settings), targets)

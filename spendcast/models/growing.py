@@ -1,42 +1,17 @@
-"""Adding trees one at a time: to continue a saved model, or to stop once more trees do not help.
-
-MLlib's boosters can neither start from a model nor wait out a few bad trees. Here each step fits one
-MLlib regression tree to the Newton step of the loss (Friedman, Hastie and Tibshirani, "Additive
-Logistic Regression", 2000).
-"""
+"""Adding trees one at a time, always by Newton steps: to continue a saved model, or until more do not help."""
 
 import math
-from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spendcast.functions.numbers import logistic_loss
-from spendcast.models.boosting import Boosting, arranged, feature_vector, read_tree
-from spendcast.models.scoring import margin
+from spendcast.models.boosting import Boosting, arranged, newton_steps, with_newton_trees
 from spendcast.models.targets import PURCHASE, TARGETS, require_rows
-from spendcast.models.trees import LEAF, Tree, TreeModel, require_room
+from spendcast.models.trees import TreeModel, require_room
 from spendcast.operators.folds import HOLD_BACK_EVERY, with_held_back
-from spendcast.sources.scratch import materialize
 from spendcast.sources.tables import small_table
 
-# Weight of the L2 penalty on leaf values; it keeps leaves with little evidence from overshooting.
-_LEAF_PENALTY = 1.0
-_MIN_CURVATURE = 1e-6
-# In between, the newest trees are applied again whenever the rows are read.
-_TREES_PER_CHECKPOINT = 5
-
-
-class Stage(NamedTuple):
-    """A new tree, and a query for the total loss of the fitted and of the held-back rows once it is added."""
-
-    tree: Tree
-    losses: DataFrame
-
 
 class EarlyStopped(NamedTuple):
     """The model cut at its best tree count, and the losses of every tree count that was tried."""
@@ -45,36 +20,10 @@ class EarlyStopped(NamedTuple):
     curve: DataFrame
 
 
-def _grow(model: TreeModel, rows: DataFrame, settings: Boosting) -> Iterator[Stage]:
-    """Continue a model tree after tree, on ``arranged`` rows of which some may be ``held_back`` from fitting."""
-    spark, label = rows.sparkSession, F.col(model.target.label)
-    predicted = model.target.from_margin(F.col("margin"))
-    if model.target.is_probability:
-        curvature = F.greatest(predicted * (1 - predicted), F.lit(_MIN_CURVATURE))
-        loss = logistic_loss(F.col("margin"), label, F.lit(1))
-    else:
-        curvature, loss = F.lit(1.0), F.pow(label - predicted, 2)
-    newton_step = {"label": (label - predicted) / curvature, "weight": curvature}
-    losses = [F.sum(F.when(F.col("held_back") == side, loss).otherwise(0.0)) for side in (False, True)]
-    learner = DecisionTreeRegressor(leafCol="leaf", **settings.tree_params())
-
-    rows = rows.select(feature_vector(), "held_back", margin(model).alias("margin"), label)
-    for tree_no in count():
-        if tree_no % _TREES_PER_CHECKPOINT == 0:
-            rows = materialize(rows)
-        fitted = learner.fit(rows.where("NOT held_back").withColumns(newton_step))
-        tree = read_tree(spark, fitted, model.learning_rate, _LEAF_PENALTY)
-        leaf_values = np.array([node.leaf_value for node in tree.values() if node.feature == LEAF])
-        moved = F.col("margin") + F.lit(leaf_values)[F.col("leaf").cast("int")]
-        rows = fitted.transform(rows).withColumn("margin", moved).drop("prediction", "leaf")
-        yield Stage(tree, rows.agg(*losses))
-
-
 def extend_model(model: TreeModel, training: DataFrame, settings: Boosting) -> TreeModel:
     """Add ``settings.trees`` trees, at the model's own rate, fitted to what it still gets wrong."""
     require_room(training.sparkSession, len(TARGETS) * (model.node_count + settings.most_nodes))
-    rows = arranged(training, require_rows(training).rows).withColumn("held_back", F.lit(False))
-    return model.with_trees([stage.tree for stage in islice(_grow(model, rows, settings), settings.trees)])
+    return with_newton_trees(model, arranged(training, require_rows(training).rows), settings)
 
 
 def grow_while_improving(
@@ -92,7 +41,7 @@ def grow_while_improving(
     start = TreeModel(PURCHASE, math.log(fitted_on.odds), settings.learning_rate)
 
     trees, losses, best = [], [], 0
-    for tree_no, stage in enumerate(islice(_grow(start, rows, settings), settings.trees)):
+    for tree_no, stage in enumerate(islice(newton_steps(start, rows, settings), settings.trees)):
         train_loss, valid_loss = stage.losses.first()
         trees.append(stage.tree)
         losses.append((train_loss / train_rows, valid_loss / valid_rows))

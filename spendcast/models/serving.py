@@ -16,6 +16,7 @@ from spendcast.sources.outputs import OutputFolder, Version
 from spendcast.sources.tables import small_table
 
 IMPORTANCE_TABLE = "feature_importance"
+REPORT_TABLE = "tuning_report"
 SETTINGS_TABLE = "model_settings"
 
 
@@ -62,9 +63,19 @@ def write_release(models: ModelPair, version: Version, **made_with: object) -> R
 def write_tuned(tuned: Sequence[Tuned], version: Version, **made_with: object) -> Release:
     """Write the winners of the spend and the purchase search as a release, with a report of all trials."""
     spend, purchase = tuned
-    version.write("tuning_report", spend.report().unionByName(purchase.report()).coalesce(1))
-    searched = {"settings": spend.search.settings, "validation": spend.search.validation}
-    return write_release(ModelPair(spend.model, purchase.model), version, **searched, **made_with)
+    version.write(REPORT_TABLE, spend.report().unionByName(purchase.report()).coalesce(1))
+    return write_release(ModelPair(spend.model, purchase.model), version, **_searched(spend), **made_with)
+
+
+def write_tuned_alone(tuned: Tuned, version: Version, **made_with: object) -> None:
+    """Write the winner of one search, with its importance table, its settings and a report of all trials."""
+    version.write(REPORT_TABLE, tuned.report().coalesce(1))
+    write_settings(version, _searched(tuned) | {"learning_rate": tuned.model.learning_rate} | made_with)
+    write_importance(ModelTables.of(version.spark, [tuned.model]).write(version), version)
+
+
+def _searched(tuned: Tuned) -> dict[str, object]:
+    return {"settings": tuned.search.settings, "validation": tuned.search.validation}
 
 
 def publish_release(spark: SparkSession, models: ModelPair, folder: str | None, **made_with: object) -> Release:

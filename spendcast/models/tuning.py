@@ -1,21 +1,23 @@
 """Choosing the learning rate by cross-validation.
 
-Customers are given their folds once per search and stored fold by fold. Every fit reads all rows of the
-other folds, several fits at a time, and one pass over a held-out fold scores all its fits.
+Customers are given their folds once per search and stored fold by fold. Every fit reads all rows of the other
+folds. A bounded number of fits run side by side, and each is scored and entered in the journal as soon as it ends.
 """
 
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.models.boosting import Boosting, arranged, boost, calibrated, fit_model
+from spendcast.models.boosting import Boosting, arranged, boost, fit_arranged, fit_model
+from spendcast.models.journal import FIT_LAYOUT, Fit, Journal
 from spendcast.models.scoring import prediction, with_predictions
-from spendcast.models.targets import TARGETS, Target, count_rows, require_rows
+from spendcast.models.targets import TARGETS, RowCounts, Target, require_rows
 from spendcast.models.trees import TreeModel, require_room
 from spendcast.operators.folds import FOLDS, with_folds, with_stratified_folds
 from spendcast.operators.metrics import neg_mae, roc_auc
@@ -25,18 +27,24 @@ from spendcast.sources.tables import small_table
 
 # The learning rates that a search tries.
 LEARNING_RATES = (0.01, 0.1, 0.3, 0.5)
+FITS_AT_ONCE = 10
 
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """The rates to try, and the number of folds to try each on."""
+    """The rates to try, and the number of folds to try each on.
+
+    Every running fit caches a binned copy of its rows, so ``fits_at_once`` bounds the memory of a whole search,
+    for all its models together. It has no effect on the result.
+    """
 
     learning_rates: Sequence[float] = LEARNING_RATES
     folds: int = FOLDS
+    fits_at_once: int = FITS_AT_ONCE
 
     def __post_init__(self):
-        if not self.learning_rates or self.folds < 2:
-            raise ValueError("A search needs a learning rate and at least two folds.")
+        if not self.learning_rates or self.folds < 2 or self.fits_at_once < 1:
+            raise ValueError("A search needs a learning rate, at least two folds and at least one fit at a time.")
 
 
 class Trial(NamedTuple):
@@ -46,6 +54,17 @@ class Trial(NamedTuple):
     fold: int
 
 
+class FittingRows(NamedTuple):
+    rows: DataFrame
+    counts: RowCounts
+
+
+def _rows_without(folded: DataFrame, fold: int) -> FittingRows:
+    others = folded.where(F.col("fold") != fold)
+    counts = require_rows(others)
+    return FittingRows(arranged(others, counts.rows), counts)
+
+
 def score_models(rows: DataFrame, models: Sequence[TreeModel]) -> list[float | None]:
     """The scores of some models of one kind, from one pass over the rows. Higher is better.
 
@@ -91,48 +110,27 @@ class Search:
         assign = with_stratified_folds if self.target.is_probability else with_folds
         return stored(assign(self.training, self.validation.folds), partition_by=["fold"])
 
-    def run(
-        self, trials: Sequence[Trial] | None = None, on_score: Callable[[Trial, float], None] | None = None
-    ) -> dict[Trial, float]:
-        """Score the given trials, or all, telling ``on_score`` about each as soon as its fold is done."""
-        trials = self.trials if trials is None else trials
-        if not trials:
+    def fitting_rows(self, folds: Collection[int]) -> dict[int, FittingRows]:
+        """For each of the folds, the rows of all others, which every rate is fitted on."""
+        if not folds:
             return {}
-        spark, folded, scores = self.training.sparkSession, self._folded, {}
-
-        def record(fold: int, fitted: dict[Trial, TreeModel]) -> None:
-            for trial, score in zip(fitted, score_models(folded.where(F.col("fold") == fold), [*fitted.values()])):
-                scores[trial] = score
-                if on_score:
-                    on_score(trial, score)
-
-        def hold_out(fold: int) -> None:
-            others, fitted = folded.where(F.col("fold") != fold), {}
-            counts = count_rows(others)
-            rows = arranged(others, counts.rows)
-
-            def fit(trial: Trial) -> None:
-                settings = replace(self.settings, learning_rate=trial.learning_rate)
-                fitted[trial] = boost(rows, self.target, counts, settings)
-
-            try:
-                run_together(spark, fit, [trial for trial in trials if trial.fold == fold])
-            finally:
-                # One failed fit should not cost the others of its fold.
-                if fitted:
-                    record(fold, fitted)
-
-        run_together(spark, hold_out, sorted({trial.fold for trial in trials}))
-        return scores
-
-    def finish(self, scores: dict[Trial, float]) -> "Tuned":
-        """Refit the rate with the highest mean score, or the smallest of several, on all rows."""
-        means = {rate: fmean(scores[Trial(rate, fold)] for fold in self._folds) for rate in self._rates}
-        settings = replace(self.settings, learning_rate=max(means, key=means.get))
-        return Tuned(self, scores, means, fit_model(self.training, self.target, settings))
-
-    def tune(self) -> "Tuned":
-        return self.finish(self.run())
+        return dict(zip(folds, run_together(self.training.sparkSession, partial(_rows_without, self._folded), folds)))
+
+    def run(self, trial: Trial, others: FittingRows, attempt: int = 1) -> Fit:
+        """Fit one trial on the ``fitting_rows`` of its fold, and score it on that fold."""
+        started, settings = time.monotonic(), replace(self.settings, learning_rate=trial.learning_rate)
+        model = boost(others.rows, self.target, others.counts, settings)
+        seconds = time.monotonic() - started
+        (score,) = score_models(self._folded.where(F.col("fold") == trial.fold), [model])
+        return Fit(self.target.kind, *trial, score, attempt, model.node_count, seconds)
+
+    def mean_scores(self, scores: Mapping[Trial, float]) -> dict[float, float]:
+        return {rate: fmean(scores[Trial(rate, fold)] for fold in self._folds) for rate in self._rates}
+
+    def refit(self, scores: Mapping[Trial, float]) -> TreeModel:
+        """Fit the rate with the highest mean score, or the smallest of several, on all rows."""
+        means = self.mean_scores(scores)
+        return fit_model(self.training, self.target, replace(self.settings, learning_rate=max(means, key=means.get)))
 
     def baselines(self) -> DataFrame:
         """Per fold, its size and the score to beat: recency alone, or the other folds' mean spend."""
@@ -155,26 +153,73 @@ class Tuned(NamedTuple):
     """A finished search, and its winner refitted on all rows."""
 
     search: Search
-    scores: dict[Trial, float]
+    fits: list[Fit]
     mean_scores: dict[float, float]
     model: TreeModel
 
     def report(self) -> DataFrame:
-        """One row per trial."""
-        rows = [
-            (self.model.target.kind, rate, fold, score, self.mean_scores[rate], rate == self.model.learning_rate)
-            for (rate, fold), score in sorted(self.scores.items())
-        ]
-        layout = "model_kind string, learning_rate double, fold int, score double, mean_score double, is_best boolean"
-        return small_table(self.search.training.sparkSession, rows, layout)
+        """One row per trial, with its score and its cost."""
+        means, best = self.mean_scores, self.model.learning_rate
+        rows = [(*fit, means[fit.learning_rate], fit.learning_rate == best) for fit in sorted(self.fits)]
+        return small_table(self.search.training.sparkSession, rows, f"{FIT_LAYOUT}, mean_score double, is_best boolean")
+
+
+class Progress(NamedTuple):
+    """The fits finished so far, and the tuned models once no fit is missing."""
+
+    finished: DataFrame
+    tuned: list[Tuned] | None
+
+
+def continue_search(
+    training: DataFrame,
+    journal_dir: str | None,
+    settings: Boosting = Boosting(),
+    max_fits: int | None = None,
+    validation: CrossValidation = CrossValidation(),
+    targets: Sequence[Target] = TARGETS,
+) -> Progress:
+    """Run the trials that the journal in ``journal_dir`` lacks, or only the next ``max_fits`` of them.
+
+    If a fit fails, those that are running still finish and are recorded, and no further one starts.
+    """
+    spark = training.sparkSession
+    searches = {target.kind: Search(training, target, settings, validation) for target in targets}
+    trials = [(kind, trial) for kind, search in searches.items() for trial in search.trials]
+    journal = Journal(journal_dir, training, (settings, trials))
+    missing = [(kind, trial) for kind, trial in trials if not journal.fit_of(kind, *trial)]
+    due = missing[:max_fits]
+
+    def prepare(kind: str) -> dict[int, FittingRows]:
+        return searches[kind].fitting_rows({trial.fold for own, trial in due if own == kind})
+
+    def run(job: tuple[str, Trial]) -> None:
+        kind, trial = job
+        journal.record(searches[kind].run(trial, rows[kind][trial.fold], journal.attempt))
+
+    def finish(kind: str) -> Tuned:
+        search = searches[kind]
+        fits = {trial: journal.fit_of(kind, *trial) for trial in search.trials}
+        scores = {trial: fit.score for trial, fit in fits.items()}
+        if (model := journal.earlier_winner(kind)) is None:
+            journal.record_winner(model := search.refit(scores))
+        return Tuned(search, [*fits.values()], search.mean_scores(scores), model)
+
+    rows = dict(zip(searches, run_together(spark, prepare, searches)))
+    run_together(spark, run, due, validation.fits_at_once)
+    tuned = run_together(spark, finish, searches, validation.fits_at_once) if due == missing else None
+    return Progress(journal.fits(), tuned)
 
 
 def tune_models(
-    training: DataFrame, settings: Boosting = Boosting(), validation: CrossValidation = CrossValidation()
+    training: DataFrame,
+    settings: Boosting = Boosting(),
+    validation: CrossValidation = CrossValidation(),
+    journal_dir: str | None = None,
+    targets: Sequence[Target] = TARGETS,
 ) -> list[Tuned]:
-    """Tune the spend and the purchase model side by side."""
-    searches = [Search(training, target, settings, validation) for target in TARGETS]
-    return run_together(training.sparkSession, Search.tune, searches)
+    """Tune a model per target. Called again with the same ``journal_dir``, it makes only the fits still missing."""
+    return continue_search(training, journal_dir, settings, None, validation, targets).tuned
 
 
 def out_of_fold_predictions(training: DataFrame, settings: Boosting = Boosting(), folds: int = FOLDS) -> DataFrame:
@@ -185,13 +230,8 @@ def out_of_fold_predictions(training: DataFrame, settings: Boosting = Boosting()
     folded = stored(with_folds(training, folds), partition_by=["fold"])
 
     def score(fold: int) -> DataFrame:
-        others = folded.where(F.col("fold") != fold)
-        counts = require_rows(others)
-        rows = arranged(others, counts.rows)
-
-        def fit(target: Target) -> TreeModel:
-            return calibrated(boost(rows, target, counts, settings), rows, counts)
-
-        return with_predictions(folded.where(F.col("fold") == fold), *run_together(spark, fit, TARGETS))
+        rows, counts = _rows_without(folded, fold)
+        models = run_together(spark, lambda target: fit_arranged(rows, target, counts, settings), TARGETS)
+        return with_predictions(folded.where(F.col("fold") == fold), *models)
 
-    return reduce(DataFrame.unionByName, run_together(spark, score, range(folds)))
+    return reduce(DataFrame.unionByName, run_together(spark, score, range(folds), FITS_AT_ONCE // len(TARGETS)))

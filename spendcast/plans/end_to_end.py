@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendcast.models import serving
 from spendcast.models.boosting import Boosting, fit_models
+from spendcast.models.journal import journal_in
 from spendcast.models.scoring import with_predictions
 from spendcast.models.tuning import CrossValidation, tune_models
 from spendcast.operators.cleaning import profile_columns
@@ -34,7 +35,8 @@ def customer_value_run(
 
     The parsed log, its column profile, the tuning report, the models, their importance tables, the
     scored customers and the lists replace those of the last run together, or not at all. The
-    predictions are in-sample: they describe the holdout that the models learned from.
+    predictions are in-sample: they describe the holdout that the models learned from. Run again with
+    the same ``output_dir`` after a stop, it repeats no fit that had finished.
     """
     with OutputFolder(spark, output_dir).new_version() as version:
         log = store_log(inputs.log_lines(spark, data_dir, text_files), version, strict)
@@ -42,7 +44,7 @@ def customer_value_run(
         training = materialize(training_table(log.purchases, horizon_days))
 
         bounds = {"recent_days": recent_days, "unlikely_below": unlikely_below}
-        tuned = tune_models(training, settings, validation)
+        tuned = tune_models(training, settings, validation, journal_in(output_dir))
         release = serving.write_tuned(tuned, version, horizon_days=horizon_days, **bounds)
 
         scored = version.write("scored_customers", with_predictions(training, *release.models))
@@ -82,7 +84,7 @@ def retrain_and_forecast(
     """
     purchases = inputs.purchases(spark, data_dir)
     training = materialize(training_table(purchases, horizon_days))
-    tuned = tune_models(training, settings, validation)
+    tuned = tune_models(training, settings, validation, journal_in(output_dir))
     bounds = {"recent_days": recent_days, "unlikely_below": unlikely_below}
     with OutputFolder(spark, output_dir).new_version() as version:
         models = serving.write_tuned(tuned, version, horizon_days=horizon_days, **bounds).models
@@ -93,6 +95,16 @@ def retrain_and_forecast(
     return with_predictions(stages.withColumns(rates), *models).withColumn("at_risk", is_at_risk(**bounds))
 
 
+def sixty_day_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Boosting = Boosting()
+) -> DataFrame:
+    """Retrain and look two months ahead after a short search, with at-risk bounds that suit that horizon."""
+    validation = CrossValidation(learning_rates=(0.05, 0.2), folds=3)
+    return retrain_and_forecast(
+        spark, data_dir, output_dir, settings, validation, horizon_days=60, recent_days=60, unlikely_below=0.30
+    )
+
+
 def train_models(
     spark: SparkSession,
     data_dir: str,

@@ -1,12 +1,15 @@
 """Jobs that fit, tune and test models."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcast.models import growing, lifetime, logistic, promotion, resumable, serving, tuning
-from spendcast.models.boosting import Boosting, fit_model, fit_models
+from spendcast.models import growing, lifetime, logistic, promotion, serving, tuning
+from spendcast.models.boosting import PENALISED, Boosting, fit_model, fit_models
+from spendcast.models.journal import journal_in
 from spendcast.models.scoring import prediction, with_predictions
 from spendcast.models.targets import PURCHASE, SPEND, Target
-from spendcast.models.trees import ModelTables, TreeModel
+from spendcast.models.trees import ModelTables, Node
 from spendcast.models.tuning import CrossValidation
 from spendcast.operators.features import training_table_at
 from spendcast.operators.folds import FOLDS
@@ -18,12 +21,6 @@ from spendcast.sources.outputs import OutputFolder
 from spendcast.sources.scratch import materialize, scratch_folder
 
 
-def _hand_over(spark: SparkSession, model: TreeModel, output_dir: str | None, **made_with: object) -> None:
-    with OutputFolder(spark, output_dir).new_version() as version:
-        ModelTables.of(spark, [model]).write(version)
-        serving.write_settings(version, made_with)
-
-
 def _fit(training: DataFrame, target: Target, settings: Boosting) -> DataFrame:
     scored = with_predictions(training, fit_model(training, target, settings))
     return scored.select("customer_id", target.label, target.prediction)
@@ -43,13 +40,35 @@ def fit_purchase_model(
     return _fit(inputs.materialized_training(spark, data_dir, horizon_days), PURCHASE, settings)
 
 
-def _tune(search: tuning.Search, output_dir: str | None, horizon_days: int) -> DataFrame:
-    tuned = search.tune()
-    made_with = {"settings": search.settings, "validation": search.validation, "horizon_days": horizon_days}
-    _hand_over(search.training.sparkSession, tuned.model, output_dir, **made_with)
+def train_regularised_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = PENALISED,
+    horizon_days: int = HORIZON_DAYS,
+) -> DataFrame:
+    """Fit both models by Newton steps with penalised leaves, release them, and return their nodes as read back."""
+    models = fit_models(inputs.materialized_training(spark, data_dir, horizon_days), settings)
+    with OutputFolder(spark, output_dir).new_version() as version:
+        serving.write_release(models, version, settings=settings, horizon_days=horizon_days)
+    saved = ModelTables.read(spark, version.path)
+    return saved.nodes.join(saved.models, "model_id").select("model_kind", "tree_no", "node_no", *Node._fields)
+
+
+def _tune(
+    training: DataFrame,
+    target: Target,
+    output_dir: str | None,
+    settings: Boosting,
+    validation: CrossValidation,
+    horizon_days: int,
+) -> DataFrame:
+    (tuned,) = tuning.tune_models(training, settings, validation, journal_in(output_dir), [target])
+    with OutputFolder(training.sparkSession, output_dir).new_version() as version:
+        serving.write_tuned_alone(tuned, version, horizon_days=horizon_days)
     return (
         tuned.report()
-        .join(search.baselines(), "fold")
+        .join(tuned.search.baselines(), "fold")
         .select("learning_rate", "fold", "fold_rows", "score", "baseline_score", "mean_score", "is_best")
     )
 
@@ -64,7 +83,7 @@ def tune_spend_model(
 ) -> DataFrame:
     """Cross-validate the spend model's learning rate, save the refitted winner and report every trial."""
     training = inputs.materialized_training(spark, data_dir, horizon_days)
-    return _tune(tuning.Search(training, SPEND, settings, validation), output_dir, horizon_days)
+    return _tune(training, SPEND, output_dir, settings, validation, horizon_days)
 
 
 def tune_purchase_model(
@@ -77,7 +96,7 @@ def tune_purchase_model(
 ) -> DataFrame:
     """Cross-validate the purchase model's learning rate, save the refitted winner and report every trial."""
     training = inputs.materialized_training(spark, data_dir, horizon_days)
-    return _tune(tuning.Search(training, PURCHASE, settings, validation), output_dir, horizon_days)
+    return _tune(training, PURCHASE, output_dir, settings, validation, horizon_days)
 
 
 def resume_model_search(
@@ -85,7 +104,7 @@ def resume_model_search(
     data_dir: str,
     output_dir: str | None = None,
     settings: Boosting = Boosting(),
-    fits_per_attempt: int = 32,
+    fits_per_attempt: int = 30,
     validation: CrossValidation = CrossValidation(),
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
@@ -97,14 +116,13 @@ def resume_model_search(
         raise ValueError("An attempt must be allowed at least one fit.")
     folder = output_dir or scratch_folder(spark)
     training = inputs.materialized_training(spark, data_dir, horizon_days)
-    journal, tuned = f"{folder}/journal", None
+    tuned = None
     while tuned is None:
-        finished, tuned = resumable.continue_search(training, journal, settings, fits_per_attempt, validation)
-    spend, purchase = tuned
+        tuned = tuning.continue_search(training, journal_in(folder), settings, fits_per_attempt, validation).tuned
     with OutputFolder(spark, folder).new_version() as version:
         serving.write_tuned(tuned, version, horizon_days=horizon_days)
-    trial = ["model_kind", "learning_rate", "fold"]
-    return finished.join(spend.report().unionByName(purchase.report()).select(*trial, "is_best"), trial)
+    report = version.read(serving.REPORT_TABLE)
+    return report.select("model_kind", "learning_rate", "fold", "score", "attempt", "is_best")
 
 
 def fitted_model_importance(
@@ -116,7 +134,8 @@ def fitted_model_importance(
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Tune both models, and save and return the mean split gain of each feature they use."""
-    tuned = tuning.tune_models(inputs.materialized_training(spark, data_dir, horizon_days), settings, validation)
+    training = inputs.materialized_training(spark, data_dir, horizon_days)
+    tuned = tuning.tune_models(training, settings, validation, journal_in(output_dir))
     with OutputFolder(spark, output_dir).new_version() as version:
         release = serving.write_tuned(tuned, version, horizon_days=horizon_days)
     return release.importance.select("model_kind", "feature", "split_count", "gain", "position")
@@ -151,14 +170,16 @@ def early_stopped_purchase_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Boosting = Boosting(trees=100, depth=4, learning_rate=0.7),
+    settings: Boosting = replace(PENALISED, depth=4, learning_rate=0.7),
     patience: int = 5,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Add trees only while held-back customers are predicted better; save the best model, return the curve."""
     training = inputs.materialized_training(spark, data_dir, horizon_days)
     grown = growing.grow_while_improving(training, settings, patience)
-    _hand_over(spark, grown.model, output_dir, settings=settings, horizon_days=horizon_days)
+    with OutputFolder(spark, output_dir).new_version() as version:
+        ModelTables.of(spark, [grown.model]).write(version)
+        serving.write_settings(version, {"settings": settings, "horizon_days": horizon_days})
     return grown.curve
 
 
@@ -166,7 +187,7 @@ def refresh_saved_models(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Boosting = Boosting(trees=10),
+    settings: Boosting = replace(PENALISED, trees=10),
     models_dir: str | None = None,
 ) -> DataFrame:
     """Continue the current models on the newest training rows, save them, and compare old and new scores."""

@@ -63,7 +63,8 @@ def test_converting_the_model_changes_no_prediction_even_on_a_threshold(spark, p
     refunded = planted.withColumn("amount_sum", F.col("amount_sum") - 300)
     examples = boosting.arranged(refunded, 1).select(boosting.feature_vector(), SPEND.label, F.lit(1.0).alias("weight"))
     learner = GBTRegressor(labelCol=SPEND.label, maxIter=SMALL.trees, stepSize=SMALL.learning_rate / 2)
-    original = learner.setParams(**SMALL.tree_params()).fit(examples)
+    least_rows = SMALL.min_leaf_rows(SPEND, refunded.count())
+    original = learner.setParams(minInstancesPerNode=least_rows, **SMALL.tree_params()).fit(examples)
     model = boosting.fit_model(refunded, SPEND, SMALL)
     root = model.trees[0][0]
     probes = refunded.unionByName(refunded.withColumn(root.feature, F.lit(math.nextafter(root.threshold, -math.inf))))

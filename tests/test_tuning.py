@@ -6,17 +6,18 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from spendcast.models import resumable, serving, tuning
+from spendcast.models import serving, tuning
 from spendcast.models.boosting import Boosting, fit_model
 from spendcast.models.scoring import with_predictions
 from spendcast.models.targets import PURCHASE, SPEND, NotEnoughDataError
 from spendcast.models.trees import ModelTables
 from spendcast.operators.folds import with_folds, with_stratified_folds
 from spendcast.plans import inputs, training
+from spendcast.sources.outputs import OutputFolder
 from spendcast.sources.scratch import materialize
 from tests.support import mean_error, pairwise_auc
 
-SMALL = Boosting(trees=2, depth=2)
+SMALL = Boosting(trees=2, depth=2, learning_rate=0.3)
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +64,7 @@ def test_a_trial_scores_its_held_out_customers(searches, rows, target, assign):
 
 def test_tied_rates_go_to_the_smaller(rows):
     search = tuning.Search(rows, SPEND, SMALL, tuning.CrossValidation(learning_rates=(0.5, 0.1), folds=2))
-    assert search.finish(dict.fromkeys(search.trials, -1.0)).model.learning_rate == 0.1
+    assert search.refit(dict.fromkeys(search.trials, -1.0)).learning_rate == 0.1
 
 
 def test_a_search_needs_enough_rows_for_its_folds(rows):
@@ -89,7 +90,7 @@ def test_a_crashed_search_resumes_with_only_the_missing_fits(spark, sample_dir,
     with pytest.raises(ConnectionError):
         training.resume_model_search(spark, sample_dir, tmp_path, SMALL)
     monkeypatch.setattr(tuning, "boost", counting_boost)
-    report = training.resume_model_search(spark, sample_dir, tmp_path, SMALL).collect()
+    report = training.resume_model_search(spark, sample_dir, tmp_path, SMALL, fits_per_attempt=32).collect()
 
     assert len(fits) == 31
     assert sorted(trial.attempt for trial in report) == [1] * 9 + [2] * 31
@@ -101,9 +102,46 @@ def test_a_crashed_search_resumes_with_only_the_missing_fits(spark, sample_dir,
     assert serving.load_release(spark, tmp_path).models == (searches[SPEND][1], searches[PURCHASE][1])
 
 
+def test_each_fit_is_on_disk_before_the_next_starts_and_a_finished_search_fits_nothing(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    real_boost, on_disk = tuning.boost, []
+
+    def watching_boost(*arguments):
+        on_disk.append(len(list(tmp_path.glob("journal/*/*_fit/_PUBLISHED"))))
+        return real_boost(*arguments)
+
+    def search() -> tuple[list, dict]:
+        one_by_one = tuning.CrossValidation(learning_rates=(0.1, 0.3), folds=2, fits_at_once=1)
+        report = training.tune_spend_model(spark, sample_dir, tmp_path, SMALL, one_by_one)
+        return sorted(report.drop("baseline_score").collect()), ModelTables.published(spark, tmp_path).load()
+
+    monkeypatch.setattr(tuning, "boost", watching_boost)
+    first = search()
+    monkeypatch.delattr(tuning, "fit_model")
+    assert search() == first and on_disk == [0, 1, 2, 3]
+    saved = OutputFolder(spark, tmp_path).current().read(serving.REPORT_TABLE).collect()
+    assert len(saved) == 4 and all(fit.fit_seconds > 0 and 2 < fit.node_count <= SMALL.most_nodes for fit in saved)
+
+
+def test_both_searches_share_one_limit_on_running_fits(rows, monkeypatch):
+    real_boost, running, seen = tuning.boost, [], []
+
+    def watching_boost(*arguments):
+        running.append(None)
+        seen.append(len(running))
+        model = real_boost(*arguments)
+        running.pop()
+        return model
+
+    monkeypatch.setattr(tuning, "boost", watching_boost)
+    tuning.tune_models(rows, SMALL, tuning.CrossValidation(learning_rates=(0.1, 0.3), folds=2, fits_at_once=3))
+    assert (len(seen), max(seen)) == (8, 3)
+
+
 def test_scores_saved_for_other_rows_or_settings_are_not_reused(rows, tmp_path):
     def finished(table, settings, max_fits):
-        return resumable.continue_search(table, tmp_path, settings, max_fits).finished.count()
+        return tuning.continue_search(table, tmp_path, settings, max_fits).finished.count()
 
     assert finished(rows, SMALL, 1) == 1
     assert finished(rows.repartition(3), SMALL, 0) == 1
