@@ -1,42 +1,69 @@
 """Approximate nearest neighbours by cosine, from low-dimensional stable projections.
 
-Vectors are dealt into shards and queries into blocks, and a task takes one shard and one block. It
-indexes the shard's projections in a kd-tree, draws projected neighbours in rings of growing radius,
-verifies them on the whole vectors, and stops a query when the chi-square test says that a better
-neighbour is unlikely to lie further out. The best of all shards are then merged per query.
+All projections lie in one kd-tree. Its top levels, fitted on a bounded sample, cut space into the cells that the
+vectors are dealt to, and a task builds the rest of the tree for one cell. It draws projected neighbours from ever
+further leaves, verifies them on the whole vectors, and stops a query when the chi-square test says that a better
+neighbour is unlikely to lie further out.
+
+A query searches its own cell first, and then travels only to the cells within the stopping radius found there.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions.numbers import is_finite
-from spendcast.llm.projected_search import Shard, chi_square_quantile
-from spendcast.sources.scratch import stored
+from spendcast.llm.arrays import Ragged, offsets_of
+from spendcast.llm.projected_search import Cells, KdTree, Shard, Vectors, chi_square_quantile, stopping_radius
+from spendcast.session import shuffle_partitions
+from spendcast.sources.scratch import stored, stored_briefly, stored_lookup
 
-_LEAST_SHARDS = 16
+_LEAST_DEPTH = 4
+_SAMPLES_PER_CELL = 32
+_ROUTED_AT_ONCE = 512
+_PLACE = ["cell", "length"]
+_TASK = [*_PLACE, "shard", "block"]
 
 
 @dataclass(frozen=True)
 class ProjectedSearch:
     """Each true neighbour is found with a chance of at least ``confidence``; at 1 the search is exact.
 
-    A task holds about ``shard_values`` vector components of a shard, and as many of a block of queries.
+    A task holds about ``shard_values`` vector components of a cell, and as many of its queries; a cell with more of
+    either is shared among tasks. There are at most ``2**max_depth`` cells, fitted on 32 sampled vectors each.
     """
 
     projections: int = 12
     confidence: float = 0.95
     shard_values: int = 2**22
     seed: int = 0
+    max_depth: int = 14
 
     def __post_init__(self):
         if min(self.projections, self.shard_values) < 1 or not 0 < self.confidence <= 1:
             raise ValueError("projections and shard_values must be at least 1, and confidence above 0 and at most 1.")
 
+    @property
+    def stretch(self) -> float:
+        return chi_square_quantile(self.confidence, self.projections)
+
+    def projection(self, length: int) -> np.ndarray:
+        return np.random.default_rng(self.seed).standard_normal((length, self.projections))
+
+    def project(self, embeddings: pa.ListArray) -> np.ndarray:
+        vectors, projected = Ragged.of_lists(embeddings), np.empty((len(embeddings), self.projections))
+        for length in np.unique(vectors.lengths).tolist():
+            rows = np.flatnonzero(vectors.lengths == length)
+            values = vectors.take(rows).values.astype(float).reshape(-1, length)
+            projected[rows] = Vectors(rows, values, self.projection(length)).projected
+        return projected
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 5, search: ProjectedSearch = ProjectedSearch()
@@ -52,29 +79,17 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = max(_LEAST_SHARDS, _parts_for(vectors, search)), _parts_for(queries, search)
-    stretch = chi_square_quantile(search.confidence, search.projections)
+    with stored_briefly(_projected(_first_copies(_usable(vectors), k + 1), search)) as candidates:
+        cell = _cell_of(candidates, search)
+        placed = stored(candidates.withColumn("cell", cell))
+    asking = stored(_projected(_usable(queries), search).withColumn("cell", cell))
 
-    def search_shard(rows: pa.Table) -> pa.Table:
-        ids, is_query = rows["vec_id"].to_numpy(), rows["is_query"].to_numpy()
-        if is_query.all() or not is_query.any():
-            return pa.table({"query_id": ids[:0], "vec_id": ids[:0], "score": np.zeros(0)})
-        values = rows["embedding"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(ids), -1)
-        projection = np.random.default_rng(search.seed).standard_normal((values.shape[1], search.projections))
-        shard = Shard(ids[~is_query], values[~is_query], projection, k)
-        return pa.concat_tables(map(pa.table, shard.search(ids[is_query], values[is_query], stretch)))
-
-    stored_side = vectors.withColumns({"shard": _one_of(shards), "block": _each_of(blocks), "is_query": F.lit(False)})
-    asking_side = queries.withColumns({"shard": _each_of(shards), "block": _one_of(blocks), "is_query": F.lit(True)})
-    found = (
-        stored_side.unionByName(asking_side)
-        .withColumn("length", F.size("embedding"))
-        .groupBy("shard", "block", "length")
-        .applyInArrow(search_shard, "query_id long, vec_id long, score double")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    at_home = stored(_best(_search_cells(placed, asking.withColumn("to_beat", F.lit(-math.inf)), k, search), k))
+    kth = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("to_beat"))
+    leaving = asking.join(kth, "vec_id", "left").fillna(-math.inf, "to_beat")
+    routed = stored(leaving.withColumn("cell", _other_cells_in_reach(placed, search)).drop("projected"))
+    abroad = _search_cells(placed, routed.withColumn("cell", F.explode("cell")), k, search)
+    return _best(at_home.drop("rank").union(abroad), k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -86,16 +101,95 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 def _usable(rows: DataFrame) -> DataFrame:
     has_direction = F.forall("embedding", is_finite) & F.exists("embedding", lambda component: component != 0)
     usable = rows.where(F.isnotnull("vec_id") & has_direction).select(F.col("vec_id").cast("long"), "embedding")
-    return stored(usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding")))
+    return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+
+
+def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """Ties go to the smaller id, so later copies of a vector are nobody's neighbours. Most go before the shuffle."""
+    copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count).drop("copy_no")
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().astype(float).reshape(-1, width)
+
+
+def _projected(rows: DataFrame, search: ProjectedSearch) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def project(embeddings: pa.Array) -> pa.Array:
+        points = search.project(embeddings)
+        return Ragged(points.ravel(), search.projections * np.arange(len(points) + 1)).to_lists()
+
+    return rows.withColumns({"length": F.size("embedding"), "projected": project("embedding")})
 
 
-def _parts_for(rows: DataFrame, search: ProjectedSearch) -> int:
-    return math.ceil((rows.agg(F.sum(F.size("embedding"))).first()[0] or 1) / search.shard_values)
+def _cell_of(vectors: DataFrame, search: ProjectedSearch) -> Column:
+    """The cell of a ``projected`` point. The sample decides how even the cells are, never what is indexed."""
+    count, values = vectors.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+    depth = min(max(_LEAST_DEPTH, (2 * values // search.shard_values).bit_length()), search.max_depth)
+    wanted = _SAMPLES_PER_CELL * 2**depth
+    sample = vectors.where(F.pmod(F.xxhash64("vec_id"), max(count, 1)) < wanted).select("projected").limit(2 * wanted)
+    cells = Cells.fitted(_matrix(sample.toArrow()["projected"], search.projections), depth)
 
+    @F.arrow_udf("long")
+    def cell_of(projected: pa.Array) -> pa.Array:
+        return pa.array(cells.of(_matrix(projected, search.projections)))
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), parts)
+    return cell_of("projected")
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _other_cells_in_reach(placed: DataFrame, search: ProjectedSearch) -> Column:
+    """For a query, the cells besides its own whose vectors' bounding box lies within its stopping radius."""
+    sides = [F.col("projected")[axis] for axis in range(search.projections)]
+    corners = F.array(*map(F.min, sides)).alias("low"), F.array(*map(F.max, sides)).alias("high")
+    boxes = placed.groupBy("cell").agg(*corners).toArrow()
+    if not len(boxes):
+        return F.array().cast("array<long>")
+    shared, stretch = placed.sparkSession.sparkContext.broadcast(boxes), search.stretch
+
+    @F.arrow_udf("array<long>")
+    def route(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        cells, (lows, highs) = shared.value["cell"].to_numpy(), (shared.value[name] for name in ("low", "high"))
+        lows, highs = _matrix(lows, search.projections), _matrix(highs, search.projections)
+        tree = KdTree.over(lows, highs, np.arange(len(cells)), leaf_size=1)
+        for projected, homes, to_beat in batches:
+            points, reach = _matrix(projected, search.projections), stopping_radius(to_beat.to_numpy(), stretch)
+            for some in np.array_split(np.arange(len(points)), math.ceil(len(points) / _ROUTED_AT_ONCE)):
+                is_visited = np.zeros((len(some), len(cells)), dtype=bool)
+                for (row,), near, _ in tree.leaves_near(points, some, reach):
+                    is_visited[near - some[0], row] = homes.to_numpy()[near] != cells[row]
+                yield Ragged(cells[np.nonzero(is_visited)[1]], offsets_of(is_visited.sum(axis=1))).to_lists()
+
+    return route("projected", "cell", "to_beat")
+
+
+def _search_cells(placed: DataFrame, visits: DataFrame, k: int, search: ProjectedSearch) -> DataFrame:
+    """The best of each query in each ``cell`` that it visits. Vectors move only if their cell has a visitor."""
+    stretch = search.stretch
+
+    def search_shard(rows: pa.Table) -> pa.Table:
+        ids, length = rows["vec_id"].to_numpy(), rows["length"][0].as_py()
+        is_query = rows["to_beat"].is_valid().to_numpy()
+        if is_query.all() or not is_query.any():
+            return pa.table({"query_id": ids[:0], "vec_id": ids[:0], "score": np.zeros(0)})
+        values, to_beat = _matrix(rows["embedding"], length), rows["to_beat"].to_numpy()[is_query]
+        shard = Shard(ids[~is_query], values[~is_query], search.projection(length), k)
+        return pa.concat_tables(map(pa.table, shard.search(ids[is_query], values[is_query], stretch, to_beat)))
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(_PLACE).agg(F.ceil(F.sum("length") / search.shard_values).alias(name))
+
+    def dealt(rows: DataFrame, to_one: str, to_each: str) -> DataFrame:
+        own, each = F.pmod(F.xxhash64("vec_id"), to_one), F.explode(F.sequence(F.lit(0), F.col(to_each) - 1))
+        return rows.drop("projected").join(sizes, _PLACE).withColumns({to_one: own, to_each: each})
+
+    sizes = stored_lookup(parts(placed, "shard").join(parts(visits, "block"), _PLACE))
+    seated = dealt(placed, "shard", "block").unionByName(dealt(visits, "block", "shard"), allowMissingColumns=True)
+    # A stated number keeps Spark from merging partitions that are small in bytes but not in work.
+    tasks = seated.repartition(shuffle_partitions(placed.sparkSession), *_TASK).groupBy(_TASK)
+    return tasks.applyInArrow(search_shard, "query_id long, vec_id long, score double")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -1,4 +1,4 @@
-"""Searching one shard of vectors through a kd-tree over their Gaussian projections.
+"""Searching vectors through a kd-tree over their Gaussian projections, inside a task.
 
 With ``m`` projections, a squared projected distance is the true one times a chi-square variable of
 ``m`` degrees of freedom (Sun et al., "SRS", VLDB 2014). So once all points within a projected radius
@@ -15,9 +15,10 @@ from spendcast.llm.arrays import run_offsets, spans
 
 _LEAF_POINTS = 256
 _QUERIES_AT_ONCE = 2048
-# Each ring doubles the squared radius; the last one is unbounded.
-_RINGS = 8
-# Covers the rounding of matrix products, so that a tie is never lost to it.
+_VALUES_AT_ONCE = 2**16
+# The first ring is the query's own leaf and the last is unbounded. In between, each doubles the squared radius.
+_DOUBLINGS = 7
+# Covers rounding, so that a tie is never lost to it.
 _SLACK = 1e-9
 
 
@@ -41,9 +42,39 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+def stopping_radius(kth_scores: np.ndarray, stretch: float) -> np.ndarray:
+    """The squared projected distance at which the chi-square test holds, given the k-th best cosines so far."""
+    return stretch * (2 - 2 * kth_scores + _SLACK)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The top levels of a kd-tree, which cut all of space. Node ``n`` has the children ``2n`` and ``2n + 1``."""
+
+    axes: np.ndarray
+    cuts: np.ndarray
+
+    @classmethod
+    def fitted(cls, sample: np.ndarray, depth: int) -> "Cells":
+        cells, parts = cls(np.zeros(2**depth, np.int64), np.full(2**depth, np.inf)), {1: sample}
+        for node in range(1, 2**depth):
+            if len(points := parts.pop(node)):
+                cells.axes[node] = np.argmax(points.var(axis=0))
+                cells.cuts[node] = np.median(points[:, cells.axes[node]])
+            is_above = points[:, cells.axes[node]] > cells.cuts[node]
+            parts[2 * node], parts[2 * node + 1] = points[~is_above], points[is_above]
+        return cells
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        nodes = np.ones(len(points), np.int64)
+        for _ in range(len(self.axes).bit_length() - 1):
+            nodes = 2 * nodes + (points[np.arange(len(points)), self.axes[nodes]] > self.cuts[nodes])
+        return nodes
+
+
 @dataclass(frozen=True)
 class KdTree:
-    """The bounding box of some ``rows`` of points, split at the median of its widest side."""
+    """The bounding box of some ``rows`` of boxes or points, split at the median of its widest side."""
 
     rows: np.ndarray
     low: np.ndarray
@@ -51,22 +82,22 @@ class KdTree:
     halves: tuple
 
     @classmethod
-    def over(cls, points: np.ndarray, rows: np.ndarray) -> "KdTree":
-        low, high = points[rows].min(axis=0), points[rows].max(axis=0)
-        if len(rows) <= _LEAF_POINTS:
+    def over(cls, lows: np.ndarray, highs: np.ndarray, rows: np.ndarray, leaf_size: int = _LEAF_POINTS) -> "KdTree":
+        low, high = lows[rows].min(axis=0), highs[rows].max(axis=0)
+        if len(rows) <= leaf_size:
             return cls(rows, low, high, ())
-        ordered = rows[np.argsort(points[rows, np.argmax(high - low)], kind="stable")]
-        return cls(rows, low, high, tuple(cls.over(points, half) for half in np.array_split(ordered, 2)))
+        halves = np.array_split(rows[np.argsort(lows[rows, np.argmax(high - low)], kind="stable")], 2)
+        return cls(rows, low, high, tuple(cls.over(lows, highs, half, leaf_size) for half in halves))
 
     def leaves_near(self, queries: np.ndarray, asking: np.ndarray, reach: np.ndarray) -> Iterator[tuple]:
-        """The rows of each leaf, with those ``asking`` whose squared distance to its box is within their ``reach``."""
-        gaps = np.clip(queries[asking], self.low, self.high) - queries[asking]
-        asking = asking[(gaps**2).sum(axis=1) <= reach[asking]]
-        if len(asking) and not self.halves:
-            yield self.rows, asking
-        elif len(asking):
+        """Each leaf's rows, those ``asking`` that have its box within their ``reach``, and their squared distances."""
+        gaps = ((np.clip(queries[asking], self.low, self.high) - queries[asking]) ** 2).sum(axis=1)
+        is_near = gaps <= reach[asking]
+        if is_near.any() and not self.halves:
+            yield self.rows, asking[is_near], gaps[is_near]
+        elif is_near.any():
             for half in self.halves:
-                yield from half.leaves_near(queries, asking, reach)
+                yield from half.leaves_near(queries, asking[is_near], reach)
 
 
 class Vectors:
@@ -78,59 +109,61 @@ class Vectors:
         self.norms = np.sqrt((self.values**2).sum(axis=1))
         self.projected = self.values @ projection / self.norms[:, None]
 
+    def cosines(self, rows: np.ndarray, others: "Vectors", other_rows: np.ndarray) -> np.ndarray:
+        """The cosines of just these pairs. Summed pair by pair, equal vectors get equal scores in every shard."""
+        products, step = np.empty(len(rows)), math.ceil(_VALUES_AT_ONCE / self.values.shape[1])
+        for some in (slice(start, start + step) for start in range(0, len(rows), step)):
+            products[some] = np.einsum("ij,ij->i", self.values[rows[some]], others.values[other_rows[some]])
+        return products / (self.norms[rows] * others.norms[other_rows])
+
 
 class Shard:
-    """An index that finds ``k`` neighbours. Of a vector's copies, only the first ``k + 1`` by id can be among them."""
+    """An index that finds ``k`` neighbours. A query enters a leaf at most once, so no pair is verified twice."""
 
     def __init__(self, ids: np.ndarray, values: np.ndarray, projection: np.ndarray, k: int):
-        _, kinds = np.unique(np.ascontiguousarray(values).view(f"V{values[0].nbytes}").ravel(), return_inverse=True)
-        order = np.lexsort([ids, kinds])
-        order = order[_places_in_runs(kinds[order]) <= k]
-        self._points, self._projection, self._k = Vectors(ids[order], values[order], projection), projection, k
-        self._tree = KdTree.over(self._points.projected, np.arange(len(order)))
-
-    def search(self, ids: np.ndarray, values: np.ndarray, stretch: float) -> Iterator[dict[str, np.ndarray]]:
-        """Columns ``query_id, vec_id, score``. A query stops at ``stretch`` times its k-th best squared distance."""
+        self._points, self._projection, self._k = Vectors(ids, values, projection), projection, k
+        self._tree = KdTree.over(self._points.projected, self._points.projected, np.argsort(ids))
+
+    def search(
+        self, ids: np.ndarray, values: np.ndarray, stretch: float, to_beat: np.ndarray
+    ) -> Iterator[dict[str, np.ndarray]]:
+        """Columns ``query_id, vec_id, score``. ``to_beat`` has each query's k-th best score from other shards."""
         order = np.argsort(ids)
         for rows in np.array_split(order, math.ceil(len(ids) / _QUERIES_AT_ONCE)):
-            best_ids, best_scores = self._search(Vectors(ids[rows], values[rows], self._projection), stretch)
+            queries = Vectors(ids[rows], values[rows], self._projection)
+            best_ids, best_scores = self._search(queries, stretch, to_beat[rows])
             found = np.isfinite(best_scores)
             query_ids = np.repeat(ids[rows], found.sum(axis=1))
             yield {"query_id": query_ids, "vec_id": best_ids[found], "score": best_scores[found]}
 
-    def _search(self, queries: Vectors, stretch: float) -> tuple[np.ndarray, np.ndarray]:
+    def _search(self, queries: Vectors, stretch: float, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         points, count = self._points, len(queries.ids)
         best_ids, best_scores = np.zeros((count, self._k), np.int64), np.full((count, self._k), -np.inf)
-        stop_at, inner = np.full(count, np.inf), -np.inf
-        for outer in [*(self._projection.shape[1] * 0.5 ** np.arange(_RINGS - 1)[::-1]), np.inf]:
+        stop_at, inner = stopping_radius(to_beat, stretch), -np.inf
+        for outer in [0, *(self._projection.shape[1] * 0.5 ** np.arange(_DOUBLINGS)[::-1]), np.inf]:
             reach = np.minimum(stop_at, outer)
-            for rows, asking in self._tree.leaves_near(queries.projected, np.flatnonzero(stop_at > inner), reach):
-                projected = _squared_distances(queries.projected[asking], points.projected[rows])
-                in_ring = (inner < projected) & (projected <= reach[asking, None])
-                has_any = in_ring.any(axis=1)
-                self._verify(queries, asking[has_any], rows, in_ring[has_any], best_ids, best_scores)
-                stop_at[asking] = stretch * (2 - 2 * best_scores[asking, -1] + _SLACK)
-                reach[asking] = np.minimum(stop_at[asking], outer)
+            for rows, near, gaps in self._tree.leaves_near(queries.projected, np.flatnonzero(stop_at > inner), reach):
+                if not len(near := near[gaps > inner]):
+                    continue
+                # The radius only shrinks, so a point that lies beyond it now is never needed.
+                projected = _squared_distances(queries.projected[near], points.projected[rows])
+                is_due = (projected <= stop_at[near, None]) & (queries.ids[near, None] != points.ids[rows])
+                at_query, at_row = np.nonzero(is_due)
+                asking, met = near[at_query], rows[at_row]
+                scores = queries.cosines(asking, points, met)
+                is_rival = scores >= to_beat[asking]
+                self._enter(asking[is_rival], points.ids[met[is_rival]], scores[is_rival], best_ids, best_scores)
+                to_beat[near] = np.maximum(to_beat[near], best_scores[near, -1])
+                stop_at[near] = stopping_radius(to_beat[near], stretch)
+                reach[near] = np.minimum(stop_at[near], outer)
             inner = outer
         return best_ids, best_scores
 
-    def _verify(self, queries: Vectors, asking, rows, in_ring, best_ids, best_scores) -> None:
-        """Enter the points of the ring that are among their query's k best so far."""
-        points = self._points
-        cosines = queries.values[asking] @ (points.values[rows].T / points.norms[rows]) / queries.norms[asking, None]
-        at_query, at_row = np.nonzero(in_ring & (cosines >= best_scores[asking, -1:] - _SLACK))
-        asking, rows = asking[at_query], rows[at_row]
-        is_other = queries.ids[asking] != points.ids[rows]
-        asking, rows = asking[is_other], rows[is_other]
-        # Summed pair by pair, equal vectors get equal scores in every shard.
-        scores = np.zeros(len(rows))
-        for own, theirs in zip(queries.values.T, points.values.T):
-            scores += own[asking] * theirs[rows]
-        scores /= queries.norms[asking] * points.norms[rows]
-
+    def _enter(self, asking, ids, scores, best_ids, best_scores) -> None:
+        """Keep those of the scored points that are among their query's k best so far."""
         changed = np.unique(asking)
         owners = np.concatenate([np.repeat(changed, self._k), asking])
-        ids, scores = np.append(best_ids[changed], points.ids[rows]), np.append(best_scores[changed], scores)
+        ids, scores = np.append(best_ids[changed], ids), np.append(best_scores[changed], scores)
         order = np.lexsort([ids, -scores, owners])
         best = order[_places_in_runs(owners[order]) < self._k].reshape(-1, self._k)
         best_ids[changed], best_scores[changed] = ids[best], scores[best]

@@ -3,8 +3,9 @@ import math
 import numpy as np
 import pytest
 
+from spendcast.llm import neighbours
 from spendcast.llm.neighbours import ProjectedSearch, nearest_neighbours, recall
-from spendcast.llm.projected_search import KdTree, Shard, chi_square_quantile
+from spendcast.llm.projected_search import KdTree, Shard, Vectors, chi_square_quantile
 from tests.llm.corpus import table
 from tests.support import assert_same_rows
 
@@ -31,19 +32,20 @@ def test_chi_square_quantiles_match_the_tables(probability, degrees, value):
 def test_a_shard_stops_early_and_keeps_its_promise(monkeypatch, dimensions, most_verified):
     chance = np.random.default_rng(0)
     values, ids = chance.standard_normal((6000, dimensions)), np.arange(6000)
-    verified, verify = [], Shard._verify
-    monkeypatch.setattr(Shard, "_verify", lambda *given: verified.append(given[4].sum()) or verify(*given))
+    pairs, cosines = [], Vectors.cosines
+    monkeypatch.setattr(Vectors, "cosines", lambda *given: pairs.append(given[1] * 6000 + given[3]) or cosines(*given))
     shard = Shard(ids, values, chance.standard_normal((dimensions, 12)), k=5)
-    (found,) = shard.search(ids[:200], values[:200], chi_square_quantile(0.95, 12))
+    (found,) = shard.search(ids[:200], values[:200], chi_square_quantile(0.95, 12), np.full(200, -np.inf))
     exact = {(query, other) for query, _, other, _ in brute_force(values, range(200), 5)}
     assert len(exact & set(zip(found["query_id"], found["vec_id"]))) >= 0.9 * len(exact)
-    assert sum(verified) < most_verified * 200 * 6000
+    multiplied = np.concatenate(pairs)
+    assert len(np.unique(multiplied)) == len(multiplied) < most_verified * 200 * 6000
 
 
 def test_the_kd_tree_skips_far_leaves_but_no_near_point():
     points = np.random.default_rng(1).random((5000, 2))
-    leaves = KdTree.over(points, np.arange(5000)).leaves_near(points, np.array([0]), np.array([0.01]))
-    visited = {row for rows, _ in leaves for row in rows}
+    leaves = KdTree.over(points, points, np.arange(5000)).leaves_near(points, np.array([0]), np.array([0.01]))
+    visited = {row for rows, *_ in leaves for row in rows}
     assert visited >= set(np.flatnonzero(((points - points[0]) ** 2).sum(axis=1) <= 0.01)) and len(visited) < 1500
 
 
@@ -57,6 +59,23 @@ def test_full_confidence_is_exact_even_where_a_third_of_the_vectors_tie(spark):
     assert recall(nearest_neighbours(vectors, queries), table(spark, exact, FOUND)) >= 0.9
 
 
+def test_on_clustered_vectors_a_query_visits_few_of_the_cells(spark, monkeypatch):
+    chance = np.random.default_rng(3)
+    values = chance.standard_normal((40, 32))[chance.integers(40, size=8000)] + 0.1 * chance.standard_normal((8000, 32))
+    visits, search_cells = [], neighbours._search_cells
+
+    def counting(placed, visitors, *more):
+        visits.append((placed.select("cell").distinct().count(), visitors.count()))
+        return search_cells(placed, visitors, *more)
+
+    monkeypatch.setattr(neighbours, "_search_cells", counting)
+    vectors = table(spark, list(enumerate(values.tolist())), VECTORS)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), search=ProjectedSearch(shard_values=10_000))
+    assert recall(found, table(spark, brute_force(values, range(0, 8000, 50), 5), FOUND)) >= 0.9
+    (cells, at_home), (_, abroad) = visits
+    assert (cells, at_home) == (64, 160) and abroad < 0.1 * cells * at_home
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (2, [1e300, 1e300]), (2, [1e300, 1e300]), (3, [-1e-320, 0.0]), (4, [1.0, 2.0, 3.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
