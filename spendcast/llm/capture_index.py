@@ -1,8 +1,9 @@
 """An index of captures in order of URL key and time, by external merging.
 
-Each task sorts the captures it holds into runs and cuts those at keys sampled from all captures.
-Then one task per key range merges its pieces of all runs through a loser tree. Ranges are cut on the
-whole sort key, so a URL with very many captures is spread over several of them.
+Each task sorts the captures it holds into runs. Those are cut at keys sampled from all captures, and the pieces of
+each key range are merged through a loser tree. Where there are more ranges than a run should be cut into, this goes
+in levels: wide ranges are merged into new runs, which are cut finer. The sampled keys stay in a table, and a run only
+meets the few that it is cut at. Ranges are cut on the whole sort key, so a much-captured URL spans several of them.
 """
 
 import math
@@ -14,14 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.functions.numbers import quotient
 from spendcast.llm.arrays import run_offsets, spans
+from spendcast.operators.ranking import with_position, with_running_totals
 from spendcast.session import shuffle_partitions
-from spendcast.sources.scratch import stored
-from spendcast.sources.tables import lookup_table
+from spendcast.sources.scratch import stored, stored_briefly, stored_lookup
+from spendcast.sources.tables import broadcast_if_small
 
-# A record's place breaks ties, so that the order is total.
-ORDER = ("url_key", "timestamp", "file", "offset")
+# A record's id breaks ties wherever it has been stored, and its place makes the order total.
+ORDER = ("url_key", "timestamp", "record_id", "file", "offset")
 RUN_ROWS = 100_000
+FAN_OUT = 1024
 
 _RANGES_PER_PARTITION = 4
 _SAMPLES_PER_RANGE = 16
@@ -58,29 +62,22 @@ class LoserTree:
         return own is not None and (other is None or own < other)
 
 
-def capture_index(captures: DataFrame, run_rows: int = RUN_ROWS) -> DataFrame:
+def capture_index(captures: DataFrame, run_rows: int = RUN_ROWS, fan_out: int = FAN_OUT) -> DataFrame:
     """The rows of ``read_archives`` with their ``position`` in the index and ``capture_no`` in their URL's history.
 
-    Both count from 1 in the order of URL key, timestamp, file and offset. A task holds about ``run_rows``
-    captures at once. Null keys and times sort first, as empty ones, and repeated rows get consecutive
+    Both count from 1 in the order of URL key, timestamp, record id (if there is that column), file and offset.
+    A task holds about ``run_rows`` captures at once, and cuts a run into at most ``fan_out`` pieces; neither has an
+    effect on the result. Null keys and times sort first, as empty ones, and repeated rows get consecutive
     positions. Other columns are carried along unless they have one of the two new names. No rows give no rows.
     """
+    if run_rows < 1 or fan_out < 2:
+        raise ValueError("run_rows must be at least 1, and fan_out at least 2.")
     columns = captures.drop("position", "capture_no").columns
-    keys = (F.coalesce(name, F.lit(0 if name == "offset" else "")).alias(name) for name in ORDER)
-    keyed = stored(captures.select(*keys, F.struct(*(f"`{name}`" for name in columns)).alias("capture")))
-    bounds = _range_bounds(keyed, run_rows)
-
-    def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unsorted in _gathered(batches, run_rows):
-            run = unsorted.sort_by([(name, "ascending") for name in ORDER])
-            ranges = np.array([bisect_right(bounds, key) for key in _sort_keys(run)])
-            offsets = run_offsets(ranges)
-            pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), run.to_struct_array())
-            yield pa.record_batch({"range": ranges[offsets[:-1]], "piece": pieces})
-
-    pieces = keyed.mapInArrow(sorted_runs, f"range long, piece array<struct<{keyed.schema.toDDL()}>>")
-    layout = f"range long, line long, capture_no long, url_key string, {keyed.select('capture').schema.toDDL()}"
-    merged = stored(pieces.groupBy("range").applyInArrow(_merge_range, layout))
+    parts = {name: F.col(name) for name in ORDER} | ({} if "record_id" in columns else {"record_id": F.lit("")})
+    keys = (F.coalesce(part, F.lit(0 if name == "offset" else "")).alias(name) for name, part in parts.items())
+    capture = F.struct(*(f"`{name}`" for name in columns)).alias("capture")
+    with stored_briefly(captures.select(*keys, capture)) as keyed:
+        merged = stored(_merged(keyed, run_rows, fan_out))
     continues = F.col("line") == F.col("capture_no")
     return merged.join(_carried_over(merged), "range").select(
         "capture.*",
@@ -89,17 +86,63 @@ def capture_index(captures: DataFrame, run_rows: int = RUN_ROWS) -> DataFrame:
     )
 
 
+def _merged(keyed: DataFrame, run_rows: int, fan_out: int) -> DataFrame:
+    """The captures with their ``range``, and their ``line`` and ``capture_no`` within it."""
+    count = keyed.count()
+    for_all_tasks = min(_RANGES_PER_PARTITION * shuffle_partitions(keyed.sparkSession), fan_out)
+    ranges = max(for_all_tasks, math.ceil(count / run_rows))
+    starts = _range_starts(keyed, count, ranges)
+
+    def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unsorted in _gathered(batches, run_rows):
+            yield _in_pieces(unsorted.sort_by([(name, "ascending") for name in ORDER]), np.zeros(len(unsorted), int))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            run = pa.RecordBatch.from_struct_array(row["run"].values)
+            bounds = sorted(tuple(bound.values()) for bound in row["bounds"].as_py() or ())
+            own = np.array([bisect_right(bounds, key) for key in _sort_keys(run)])
+            yield _in_pieces(run, row["range"].as_py() * fan_out + own)
+
+    def merge_lane(pieces: pa.Table) -> pa.Table:
+        run = _merge(pieces)
+        return pa.table(_in_pieces(run, np.full(len(run), pieces["range"][0].as_py())))
+
+    def cut_to(runs: DataFrame, width: int) -> DataFrame:
+        """Cut each run into ranges of ``width`` final ones."""
+        number, outer = F.col("number"), width * fan_out
+        inner = starts.where((number % width == 0) & (number % outer != 0))
+        bounds = inner.groupBy(quotient(number, F.lit(outer)).alias("range")).agg(F.collect_list("key").alias("bounds"))
+        return runs.join(broadcast_if_small(bounds, ranges // width), "range", "left").mapInArrow(cut, layout)
+
+    layout = f"range long, run array<struct<{keyed.schema.toDDL()}>>"
+    runs = keyed.mapInArrow(sorted_runs, layout)
+    for width in reversed([fan_out**level for level in range(1, ranges.bit_length()) if fan_out**level < ranges]):
+        lane = F.pmod(F.xxhash64(F.col("run")[0].dropFields("capture")), width)
+        runs = cut_to(runs, width).withColumn("lane", lane).groupBy("range", "lane").applyInArrow(merge_lane, layout)
+    numbered = f"range long, line long, capture_no long, url_key string, {keyed.select('capture').schema.toDDL()}"
+    return cut_to(runs, 1).groupBy("range").applyInArrow(_number_range, numbered)
+
+
 def _sort_keys(captures: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(captures[name].to_pylist() for name in ORDER))
 
 
-def _range_bounds(keyed: DataFrame, run_rows: int) -> list[tuple]:
-    """Keys that cut the order into even ranges. The sample decides how even, never the result."""
-    count = keyed.count()
-    ranges = max(_RANGES_PER_PARTITION * shuffle_partitions(keyed.sparkSession), math.ceil(count / run_rows))
-    sample = keyed.select(*ORDER).sample(min(1.0, _SAMPLES_PER_RANGE * ranges / max(count, 1)), seed=0)
-    ordered = sample.toArrow().sort_by([(name, "ascending") for name in ORDER])
-    return list(_sort_keys(ordered.take(np.arange(_SAMPLES_PER_RANGE, len(ordered), _SAMPLES_PER_RANGE))))
+def _range_starts(keyed: DataFrame, count: int, ranges: int) -> DataFrame:
+    """The ``key`` at which each range starts, from ``number`` 1. The sample decides how even they are, nothing else."""
+    wanted, key = _SAMPLES_PER_RANGE * ranges, F.struct(*ORDER).alias("key")
+    sample = stored(keyed.where(F.pmod(F.xxhash64(*ORDER), max(count, 1)) < wanted).select(key).distinct())
+    # The keys are spread over all ranges, or get one each if they are fewer.
+    parts = F.least(F.lit(ranges), F.col("group_size"))
+    number, previous = (quotient((F.col("position") - back) * parts, F.col("group_size")) for back in (1, 2))
+    placed = with_position(sample, ["key"], about_rows=wanted).where((F.col("position") > 1) & (number > previous))
+    return stored(placed.select(number.alias("number"), "key"))
+
+
+def _in_pieces(run: pa.RecordBatch, ranges: np.ndarray) -> pa.RecordBatch:
+    offsets = run_offsets(ranges)
+    pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), run.to_struct_array())
+    return pa.record_batch({"range": ranges[offsets[:-1]], "run": pieces})
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -114,13 +157,16 @@ def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
         yield pa.concat_batches(held)
 
 
-def _merge_range(pieces: pa.Table) -> pa.Table:
-    runs = pieces["piece"].combine_chunks()
+def _merge(pieces: pa.Table) -> pa.RecordBatch:
+    runs = pieces["run"].combine_chunks()
     captures = pa.RecordBatch.from_struct_array(runs.flatten())
     entries = [(*key, row) for row, key in enumerate(_sort_keys(captures))]
     ends = np.cumsum(runs.value_lengths()).tolist()
-    merged = captures.take([entry[-1] for entry in LoserTree([entries[a:b] for a, b in zip([0, *ends], ends)])])
+    return captures.take([entry[-1] for entry in LoserTree([entries[a:b] for a, b in zip([0, *ends], ends)])])
+
 
+def _number_range(pieces: pa.Table) -> pa.Table:
+    merged = _merge(pieces)
     history_lengths = np.diff(run_offsets(merged["url_key"].to_numpy(zero_copy_only=False)))
     numbers = {
         "range": np.full(len(merged), pieces["range"][0].as_py()),
@@ -132,12 +178,16 @@ def _merge_range(pieces: pa.Table) -> pa.Table:
 
 def _carried_over(merged: DataFrame) -> DataFrame:
     """Per range: how many captures come before it, and how many of those have the URL key that it starts with."""
-    ranges = merged.groupBy("range")
-    ends = ranges.agg(F.max("line"), F.min("url_key"), F.max("url_key"), F.max_by("capture_no", "line"))
-    rows, lines_before, open_key, open_captures = [], 0, None, 0
-    for number, lines, first_key, last_key, last_captures in sorted(ends.collect()):
-        captures_before = open_captures if first_key == open_key else 0
-        rows.append((number, lines_before, captures_before))
-        lines_before += lines
-        open_key, open_captures = last_key, last_captures + (captures_before if last_key == first_key else 0)
-    return lookup_table(merged.sparkSession, rows, "range long, lines_before long, captures_before long")
+    ends = merged.groupBy("range").agg(
+        F.max("line").alias("lines"),
+        F.min("url_key").alias("first_key"),
+        F.max("url_key").alias("last_key"),
+        F.max_by("capture_no", "line").alias("last_captures"),
+    )
+    ranges = stored(with_running_totals(stored(ends), ["range"], {"through": F.col("lines")}))
+    # A history that runs on into a range has ended an earlier one, and the first of those tells where it began.
+    began_after = F.min(F.col("through") - F.col("last_captures")).alias("began_after")
+    histories = ranges.groupBy(F.col("last_key").alias("first_key")).agg(began_after)
+    lines_before = (F.col("through") - F.col("lines")).alias("lines_before")
+    captures_before = F.greatest(lines_before - F.col("began_after"), F.lit(0)).alias("captures_before")
+    return stored_lookup(ranges.join(histories, "first_key", "left").select("range", lines_before, captures_before))

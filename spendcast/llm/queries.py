@@ -48,9 +48,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_captures(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Write every page to WARC files, read those back, and merge their captures into one ordered index."""
-    archive_dir = archive_dir or scratch_folder(spark)
-    write_archives(read_table(spark, data_dir, "pages"), archive_dir)
-    return capture_index(read_archives(spark, archive_dir)).select(
+    folder = archive_dir or scratch_folder(spark)
+    write_archives(read_table(spark, data_dir, "pages"), folder, rename=archive_dir is not None)
+    return capture_index(read_archives(spark, folder)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position", "capture_no"
     )
 

@@ -7,6 +7,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -36,12 +37,13 @@ FILE_BYTES = 2**25
 # The standard's name for a revisit whose payload equals that of the record it refers to.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_RENAMED_AT_ONCE = 1000
 _PAGE_URN = "urn:spendcast:page"
 _PAGE_ID = re.compile(rf"<{_PAGE_URN}:(-?\d+):")
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f<>]")
 _CAPTURE = (
     "page_id long, url string, url_key string, timestamp string, record_type string, refers_to long, "
-    "payload_bytes long, payload_digest string, file string, offset long, length long"
+    "payload_bytes long, payload_digest string, record_id string, file string, offset long, length long"
 )
 
 
@@ -51,12 +53,14 @@ def write_archives(
     captured_at: Column | None = None,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     file_bytes: int = FILE_BYTES,
+    rename: bool = True,
 ) -> None:
     """Write a record per row of ``page_id, url, html`` into ``.warc.gz`` files in the new ``folder``.
 
     Of the pages with equal payloads of ``min_revisit_bytes`` or more, the largest id is the response and
     the others revisit it. Records are compressed one by one, and a file is closed after ``file_bytes``.
-    Pages without a ``captured_at`` are dated now.
+    Pages without a ``captured_at`` are dated now. Spark commits the files as ``part-*.txt``, and ``rename``
+    then gives them their suffix one by one. On an object store that copies them; ``read_archives`` takes either name.
 
     Null html is an empty payload, a null URL is left out of the record, and blanks, control characters and
     angle brackets in a URL are percent-encoded. Repeated rows give repeated records, and a page without an
@@ -90,7 +94,8 @@ def write_archives(
     marked = captures.join(broadcast_if_small(revisits, revisits.count()), ["page_id", "content"], "left")
     archives = marked.drop("content").mapInArrow(pack, "archive binary").select(F.col("archive").cast("string"))
     archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\0")
-    _name_as_archives(spark, folder)
+    if rename:
+        _name_as_archives(spark, folder)
 
 
 def read_archives(spark: SparkSession, path: str, with_payloads: bool = False) -> DataFrame:
@@ -116,7 +121,7 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = False) -
                         rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, fields)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "{*.warc,*.warc.gz,part-*.txt}").load(path)
     return files.select("path", "content").mapInArrow(unpack, schema)
 
 
@@ -172,7 +177,14 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
         if suffix == "txt" and not files.rename(status.getPath(), hadoop_path(f"{stem}.warc.gz")):
             raise OSError(f"Could not rename {stem}.txt.")
 
-    run_together(spark, rename, files.listStatus(hadoop_path(folder)))
+    def listed() -> Iterator:
+        listing = files.listStatusIterator(hadoop_path(folder))
+        while listing.hasNext():
+            yield listing.next()
+
+    statuses = listed()
+    while some := list(islice(statuses, _RENAMED_AT_ONCE)):
+        run_together(spark, rename, some)
 
 
 def _captures_in(file: str, archive: bytes) -> Iterator[dict]:
@@ -207,6 +219,7 @@ def _capture(file: str, record: Record) -> dict:
         "refers_to": original and int(original[1]),
         "payload_bytes": size,
         "payload_digest": digest,
+        "record_id": fields.get("warc-record-id"),
         "file": file,
         "offset": record.offset,
         "length": record.length,

@@ -54,6 +54,14 @@ def test_pages_survive_the_archives_and_large_copies_become_revisits(spark, tmp_
         assert gzip.decompress(alone).startswith(f"WARC/1.1\r\nWARC-Type: {row.record_type}\r\n".encode())
 
 
+def test_captures_of_one_moment_are_numbered_alike_wherever_they_are_stored(spark, tmp_path):
+    pages = [(page_id, "http://example.com/", f"page {page_id}") for page_id in range(1, 10)]
+    for name, rows in (("forwards", pages), ("backwards", pages[::-1])):
+        write_archives(table(spark, rows, PAGES), str(tmp_path / name), rename=False)
+        index = capture_index(read_archives(spark, str(tmp_path / name))).collect()
+        assert len(index) == 9 and all(row.capture_no == row.page_id for row in index)
+
+
 def test_no_pages_give_an_empty_index(spark, tmp_path):
     write_archives(table(spark, [], PAGES), str(tmp_path / "archives"))
     assert capture_index(read_archives(spark, str(tmp_path / "archives"))).collect() == []
@@ -114,13 +122,20 @@ def test_the_loser_tree_merges_any_number_of_runs(runs):
     assert list(LoserTree(runs)) == sorted(item for run in runs for item in run)
 
 
-def test_histories_run_on_across_ranges(spark):
+@pytest.mark.parametrize("run_rows, fan_out", [(25, 1024), (10, 4)], ids=["one level", "three levels"])
+def test_histories_run_on_across_ranges(spark, monkeypatch, run_rows, fan_out):
     chance = random.Random(1)
     urls = ["hot", "hot", "hot", "é", "z", "😀", "￮", None, *"abc"]
     rows = [(chance.choice(urls), f"2024{chance.randrange(30):02}", f"f{n % 7}", n) for n in range(600)]
     rows += [rows[0], ("hot", None, None, None)]
     captures = table(spark, rows, "url_key string, timestamp string, file string, offset bigint")
-    index = capture_index(captures, run_rows=25).orderBy("position").collect()
+    collected, collect = [], type(captures).collect
+    with monkeypatch.context() as patch:
+        patch.setattr(type(captures), "collect", lambda rows: collected.extend(found := collect(rows)) or found)
+        patch.setattr(type(captures), "toArrow", None)
+        index = capture_index(captures, run_rows, fan_out)
+    assert len(collected) <= 2 and len(repr(collected)) < 2000
+    index = index.orderBy("position").collect()
 
     seen, expected = Counter(), []
     for position, row in enumerate(sorted(rows, key=lambda row: ([part or "" for part in row[:3]], row[3])), 1):
