@@ -2,7 +2,8 @@
 
 Every distinct line gets a MinHash signature of its character shingles, and lines that agree on a whole
 band of it are candidates. Candidates are verified by the exact Jaccard similarity of their shingle
-hashes, union-find joins the verified pairs, and the first line of each component stays.
+hashes, union-find joins the verified pairs, and the first line of each component stays. Lines that
+crowd the same bands only because they come from one template are first told apart by ``templated_lines``.
 
 Signatures come from one permutation, cut into bins and densified (Shrivastava 2017), so that each
 shingle is hashed once however long the signature is.
@@ -20,17 +21,22 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.arrays import Ragged, even_cuts, offsets_of, text_slices
+from spendcast.llm.arrays import Ragged, even_cuts, offsets_of, run_offsets, spans, text_slices
 from spendcast.llm.blocks import BLOCK_WEIGHT, Blocks, Tile
 from spendcast.llm.documents import DOCUMENT_KEY, keyed_texts
 from spendcast.llm.shared_keys import entries, shared_keys
+from spendcast.llm.templated_lines import bitmaps, may_be_similar, selective_keys
 from spendcast.llm.tokens import mix, ngram_hashes
-from spendcast.sources.scratch import stored
+from spendcast.sources.scratch import stored, stored_briefly
 
 _LINE_KEY = ["digest", "digest_low"]
 _PLACE = [*DOCUMENT_KEY, "line_no"]
 _EMPTY_BIN = 2**32
 _CHARACTERS_AT_ONCE = 2**17
+# The filter that tells the tasks which lines to send has this many bits per candidate, up to a fixed size.
+_FILTER_BITS_PER_LINE = 32
+_MOST_FILTER_BITS = 2**27
+_LINE_STRIDE = 0x9E3779B1
 
 
 @dataclass(frozen=True)
@@ -50,10 +56,34 @@ class MinHash:
         if min(self.width, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("width, bands and rows must be at least 1, and threshold above 0 and at most 1.")
 
-    def shingles(self, lines: list[bytes]) -> Ragged:
-        decoded = [line.decode(errors="replace") for line in lines]
-        characters = np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32) + np.uint64(1)
-        return ngram_hashes(Ragged(characters, offsets_of([len(line) for line in decoded])), self.width)
+    @property
+    def similarity(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
+    def shingles(self, lines: list[bytes]) -> Iterator[tuple[np.ndarray, Ragged]]:
+        """Line numbers and their shingles, a bounded number at a time. A long line comes in overlapping pieces."""
+        owners, pieces = [], []
+        for number, line in enumerate(lines):
+            text = line.decode(errors="replace")
+            for start in range(0, max(len(text) - self.width + 1, 1), _CHARACTERS_AT_ONCE):
+                owners.append(number)
+                pieces.append(text[start : start + _CHARACTERS_AT_ONCE + self.width - 1])
+        lengths = [*map(len, pieces)]
+        for start, end in even_cuts(lengths, _CHARACTERS_AT_ONCE):
+            characters = np.frombuffer("".join(pieces[start:end]).encode("utf-32-le"), np.uint32) + np.uint64(1)
+            shingles = ngram_hashes(Ragged(characters, offsets_of(lengths[start:end])), self.width)
+            yield np.array(owners[start:end]), shingles
+
+    def shingle_sets(self, lines: list[bytes]) -> Ragged:
+        """Each line's distinct shingles, in ascending order."""
+        parts = [[] for _ in lines]
+        for owners, shingles in self.shingles(lines):
+            for owner, piece in zip(owners.tolist(), shingles.distinct()):
+                (own := parts[owner]).append(piece)
+                if sum(map(len, own)) > 2 * len(own[0]):
+                    own[:] = [_union(own)]
+        sets = [*map(_union, parts)]
+        return Ragged(np.concatenate(sets), offsets_of([*map(len, sets)]))
 
     def donors(self) -> np.ndarray:
         """Per attempt and bin, the bin that it copies if it is empty. Each bin tries all others in its own order."""
@@ -62,11 +92,12 @@ class MinHash:
 
     def band_keys(self, lines: list[bytes], donors: np.ndarray) -> np.ndarray:
         """One hash per line and band. The lines must not be empty."""
-        shingles, bins = self.shingles(lines), len(donors)
-        slots = np.repeat(bins * np.arange(len(lines)), shingles.lengths)
-        slots += ((shingles.values >> 32) * bins >> 32).view(np.int64)
+        bins = len(donors)
         minima = np.full(len(lines) * bins, _EMPTY_BIN, dtype=np.uint64)
-        np.minimum.at(minima, slots, shingles.values & (_EMPTY_BIN - 1))
+        for owners, shingles in self.shingles(lines):
+            slots = np.repeat(bins * owners, shingles.lengths)
+            slots += ((shingles.values >> 32) * bins >> 32).view(np.int64)
+            np.minimum.at(minima, slots, shingles.values & (_EMPTY_BIN - 1))
 
         signatures, empty = minima.copy(), np.flatnonzero(minima == _EMPTY_BIN)
         for shifts in donors - np.arange(bins):
@@ -86,8 +117,10 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), block_weight: int
     stays. Blank lines always stay, and a line shorter than a shingle only matches its exact copies.
     ``block_weight`` is the bytes of lines that one task verifies at once, and has no effect on the result.
 
-    A null text is empty. Rows that repeat id and text are one document and each get its result, and
-    rows without an id are left out. Other columns are ignored, and no rows give no rows.
+    A null text is empty. Texts and lines of any length are shingled whole, piece by piece, in less than six times
+    their size; verifying a line takes eight bytes more per distinct shingle. Rows that repeat id and text are one
+    document and each get its result, and rows without an id are left out. Other columns are ignored, and no rows
+    give no rows.
     """
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     firsts = stored(
@@ -98,9 +131,13 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), block_weight: int
         .join(firsts, "digest")
         .select(F.monotonically_increasing_id().alias("id"), "place", "bands")
     )
-    keys = candidates.select("id", F.explode("bands").alias("key"))
-    items = _fetch_lines(texts, candidates).join(candidates.drop("place"), "id").withColumn("weight", F.length("line"))
-    components = Blocks(keys, items, partial(_links_in_tile, minhash=minhash), block_weight).components()
+    with stored_briefly(_fetch_lines(texts, candidates)) as lines:
+        usual_bands = minhash.bands * minhash.threshold**minhash.rows
+        keys = selective_keys(candidates, lines, minhash.shingle_sets, minhash.similarity, usual_bands)
+        items = lines.join(keys.groupBy("id").agg(F.collect_list("key").alias("keys")), "id")
+        find_links = partial(_links_in_tile, minhash=minhash)
+        blocks = Blocks(keys, items.withColumn("weight", F.length("line")), find_links, block_weight)
+    components = blocks.components()
 
     linked = candidates.join(components, "id")
     winners = linked.groupBy("component").agg(F.min("place").alias("place"))
@@ -109,6 +146,13 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), block_weight: int
     return _rebuild(texts, staying.groupBy(DOCUMENT_KEY).agg(F.collect_list("line_no").alias("staying")))
 
 
+def _union(sorted_sets: list[np.ndarray]) -> np.ndarray:
+    if len(sorted_sets) == 1:
+        return sorted_sets[0]
+    members = np.sort(np.concatenate(sorted_sets))
+    return members[run_offsets(members)[:-1]]
+
+
 def _filled_lines(text: bytes) -> dict[int, bytes]:
     """The lines that are not blank, trimmed, by their numbers."""
     return {number: trimmed for number, line in enumerate(text.split(b"\n")) if (trimmed := line.strip())}
@@ -150,50 +194,63 @@ def _shared_bands(texts: DataFrame, minhash: MinHash, line_count: int) -> DataFr
 
 
 def _fetch_lines(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``id, line`` of each candidate, read from its first place."""
+    """``id, line`` of each candidate. Only the lines whose place passes a Bloom filter leave their task."""
+    bits = min(2 ** (_FILTER_BITS_PER_LINE * (candidates.count() + 1)).bit_length(), _MOST_FILTER_BITS)
+    places = candidates.select("id", "place.*")
+    spots = places.selectExpr(f"(doc_id ^ text_hash ^ (line_no * {_LINE_STRIDE}L)) & {bits - 1} AS spot")
+    filled = spots.groupBy(F.shiftright("spot", 6)).agg(F.expr("bit_or(shiftleft(1L, int(spot & 63)))")).toArrow()
+    words = np.zeros(bits // 64, np.int64)
+    words[filled[0].to_numpy()] = filled[1].to_numpy()
+    wanted = texts.sparkSession.sparkContext.broadcast(words)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ids, numbers = batch["wanted"].flatten().flatten()
-            wanted = Ragged(numbers.to_numpy(), offsets_of(batch["wanted"].value_lengths().to_numpy()))
-            found = map(_filled_lines, batch["text"].to_pylist())
-            picked = [lines[number] for lines, own in zip(found, wanted) for number in own.tolist()]
-            yield pa.record_batch({"id": ids, "line": pa.array(picked, pa.binary())})
+            found = [text.split(b"\n") for text in batch["text"].to_pylist()]
+            counts = np.array([*map(len, found)])
+            owners, numbers = np.repeat(np.arange(len(found)), counts), spans(np.zeros_like(counts), counts)
+            doc_ids, hashes = (batch[name].to_numpy()[owners] for name in DOCUMENT_KEY)
+            spot = (doc_ids ^ hashes ^ (numbers * _LINE_STRIDE)) & (bits - 1)
+            passed = np.flatnonzero(wanted.value[spot >> 6] >> (spot & 63) & 1)
+            lines = [found[row][number].strip() for row, number in zip(owners[passed], numbers[passed])]
+            columns = doc_ids[passed], hashes[passed], numbers[passed].astype(np.int32), pa.array(lines, pa.binary())
+            yield pa.record_batch([*columns], [*_PLACE, "line"])
 
-    places = candidates.select("id", "place.*")
-    wanted = places.groupBy(DOCUMENT_KEY).agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
-    sources = texts.join(wanted.hint("shuffle_hash"), DOCUMENT_KEY).select("text", "wanted")
-    return sources.mapInArrow(pick, "id long, line binary").dropDuplicates(["id"])
+    picked = texts.mapInArrow(pick, "doc_id long, text_hash long, line_no int, line binary")
+    return picked.dropDuplicates(_PLACE).join(places, _PLACE).select("id", "line")
 
 
 def _links_in_tile(tile: Tile, minhash: MinHash) -> Iterator[tuple[int, np.ndarray]]:
-    """Verify each probe against the earlier hosts that share a band with it and are not yet connected to it."""
-    sets = list(minhash.shingles(tile.rows["line"].to_pylist()).distinct())
-    part, whole = Fraction(minhash.threshold).limit_denominator().as_integer_ratio()
+    """Verify each probe against the earlier hosts that share a key with it and are not yet connected to it."""
+    sets, similarity = minhash.shingle_sets(tile.rows["line"].to_pylist()), minhash.similarity
+    sizes, words, (part, whole) = sets.lengths, bitmaps(sets), similarity.as_integer_ratio()
+
+    def are_in(own: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+        return own.take(own.searchsorted(shingles), mode="clip") == shingles
 
-    def similar(small: np.ndarray, large: np.ndarray) -> bool:
-        if len(small) * whole < len(large) * part:
-            return False
-        overlap = np.count_nonzero(large.take(large.searchsorted(small), mode="clip") == small)
-        return overlap * whole >= (len(small) + len(large) - overlap) * part
+    def similar(overlaps, both_sizes):
+        return overlaps * whole >= (both_sizes - overlaps) * part
 
-    # The hosts of a band are the bits of one integer, which makes uniting bands cheap.
+    # The hosts of a key are the bits of one integer, which makes uniting keys cheap.
     hosts_of = defaultdict(int)
-    for row, bands in enumerate(Ragged.of_lists(tile.rows["bands"])):
+    for row, keys in enumerate(Ragged.of_lists(tile.rows["keys"])):
         met = 0
-        for band in bands.tolist():
-            met |= hosts_of[band]
-            hosts_of[band] |= (row < tile.hosts) << row
+        for key in keys.tolist():
+            met |= hosts_of[key]
+            hosts_of[key] |= (row < tile.hosts) << row
         if not met or row < tile.first_probe:
             continue
         packed = np.frombuffer(met.to_bytes(row // 8 + 1, "little"), np.uint8)
         is_met = np.unpackbits(packed, count=row, bitorder="little")
         waiting = np.flatnonzero(is_met & (tile.groups[:row] != tile.groups[row]))
-        while len(waiting):
-            host, waiting = waiting[:1], waiting[1:]
-            if similar(*sorted((sets[row], sets[host[0]]), key=len)):
-                yield row, host
-                waiting = waiting[tile.groups[waiting] != tile.groups[row]]
+        # In a group of near copies, the first host settles all the others.
+        if len(waiting) and similar(are_in(sets[row], sets[waiting[0]]).sum(), sizes[row] + sizes[waiting[0]]):
+            yield row, waiting[:1]
+        if len(waiting := waiting[1:][tile.groups[waiting[1:]] != tile.groups[row]]):
+            waiting = waiting[may_be_similar(words[row], words[waiting], sizes[row] + sizes[waiting], similarity)]
+        if len(waiting):
+            theirs = sets.take(waiting)
+            overlaps = theirs.holding(are_in(sets[row], theirs.values)).sums()
+            yield row, waiting[similar(overlaps, sizes[row] + sizes[waiting])]
 
 
 def _rebuild(texts: DataFrame, staying: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
+import random
+
 import numpy as np
 import pytest
 
+from spendcast.llm import line_dedup, templated_lines
 from spendcast.llm.line_dedup import MinHash, dedup_lines
 from tests.llm.corpus import edited, ngrams, prose, similar_pairs, smallest_reachable, table
 
@@ -42,6 +45,36 @@ def test_the_first_line_of_each_component_stays(spark, block_weight):
     assert [row[3] for row in result[3:7]] == [[1, 3], [1], [], [1]]
 
 
+def templated(count: int, member_digits: int, reference_digits: int) -> list[tuple]:
+    chance = random.Random(count)
+    return [
+        (
+            number,
+            f"This entry was posted in the general news section by member {chance.randrange(10**member_digits):06} "
+            f"and has reference {chance.randrange(10**reference_digits):08}.",
+        )
+        for number in range(count)
+    ]
+
+
+@pytest.mark.parametrize("largest_screened", [4096, 3])
+def test_telling_templated_lines_apart_loses_no_link(spark, monkeypatch, largest_screened):
+    monkeypatch.setattr(templated_lines, "_LARGEST_SCREENED", largest_screened)
+    monkeypatch.setattr(templated_lines, "_ENTRIES_AT_ONCE", 500)
+    rows = templated(700, 4, 5)
+    rows += [(1000 + doc_id, f"{text[:-3]}xx") for doc_id, text in rows[:50]]
+    expected = brute_force(rows)
+    assert 100 < sum(bool(row[3]) for row in expected) < 500
+    assert sorted(map(tuple, dedup_lines(table(spark, rows), MinHash(bands=30)).collect())) == expected
+
+
+def test_few_templated_lines_are_left_to_be_verified(spark, monkeypatch):
+    sizes, blocks = [], line_dedup.Blocks
+    monkeypatch.setattr(line_dedup, "Blocks", lambda keys, *more: sizes.append(keys.count()) or blocks(keys, *more))
+    assert dedup_lines(table(spark, templated(5000, 6, 8))).where("text <> ''").count() > 4950
+    assert sizes[0] < 0.01 * 5000 * MinHash().bands
+
+
 @pytest.mark.parametrize("length", [13, 94, 904])
 def test_bands_catch_pairs_on_the_threshold_and_few_others(length):
     minhash, chance = MinHash(), np.random.default_rng(length)
