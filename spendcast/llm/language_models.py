@@ -9,6 +9,7 @@ The trie is a table with one row per context, so it can be as large as the corpu
 distinct pair of context and byte walks it once, and texts add up the code lengths of their pairs.
 """
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spendcast.llm.arrays import Ragged, offsets_of, spans
 from spendcast.llm.term_sums import TermValues, count_terms, sum_term_values
-from spendcast.llm.tokens import Words
+from spendcast.llm.tokens import Words, word_pieces
 from spendcast.sources.scratch import stored
 from spendcast.sources.tables import MAX_BROADCAST_ROWS
 
@@ -30,6 +31,7 @@ BOUNDARY = 0xFF
 
 # A context and the byte after it are packed into one positive 64-bit integer, called a window.
 _MAX_ORDER = 6
+_PIECE_BYTES = 2**20
 
 
 def score_texts(
@@ -43,7 +45,8 @@ def score_texts(
 
     A null text is empty, and an empty text still has its end. Every row is scored whole and learned
     from as often as it occurs, with or without a ``doc_id``. With nothing to learn from, a byte costs
-    8 bits and ``base_score`` is 0. Other columns are ignored, and no rows give no rows.
+    8 bits and ``base_score`` is 0. A long text is cut into terms a megabyte at a time, in less than four times
+    its size. Other columns are ignored, and no rows give no rows.
     """
     windows = _count_windows(docs, learn_from, order)
     unigrams, train_tokens = _unigram_model(docs, learn_from)
@@ -68,13 +71,17 @@ def _bits_per_byte() -> Column:
     return (-F.col("score") / F.log10(F.lit(2)) / F.col("n_symbols")).alias("bits_per_byte")
 
 
-def _windows(texts: pa.Array, order: int) -> pa.ListArray:
+def _windows(texts: pa.Array, order: int) -> Iterator[pa.ListArray]:
     """The window that ends at each byte of each text, and the one for its end."""
     text = Ragged.of_bytes(pc.ascii_lower(texts))
     padded = np.insert(text.values, np.repeat(text.offsets, 8), BOUNDARY)
-    eight_bytes_from = np.ndarray(len(padded) - 7, ">i8", padded, strides=(1,)) & (ALPHABET ** (order + 1) - 1)
-    firsts, counts = text.offsets[:-1] + 8 * np.arange(len(text)) + 1, text.lengths + 1
-    return Ragged(eight_bytes_from[spans(firsts, counts)], offsets_of(counts)).to_lists()
+    eight_bytes_from = np.ndarray(len(padded) - 7, ">i8", padded, strides=(1,))
+    firsts, offsets = text.offsets[:-1] + 8 * np.arange(len(text)) + 1, offsets_of(text.lengths + 1)
+    for start in range(0, offsets[-1], _PIECE_BYTES):
+        own = np.clip(offsets, start, start + _PIECE_BYTES)
+        places = spans(firsts + own[:-1] - offsets[:-1], np.diff(own))
+        windows = eight_bytes_from[places[0] : places[-1] + 1] & (ALPHABET ** (order + 1) - 1)
+        yield Ragged(windows[places - places[0]], own - start).to_lists()
 
 
 def _count_windows(docs: DataFrame, learn_from: Column, order: int) -> DataFrame:
@@ -132,12 +139,15 @@ def _code_lengths(windows: DataFrame, trie: DataFrame, order: int) -> TermValues
     return TermValues(partial(_windows, order=order), table)
 
 
-def _words_and_end(texts: pa.Array) -> pa.ListArray:
-    """Each text's words, followed by the empty word that stands for its end."""
-    words = Words(pc.ascii_lower(texts))
-    spellings = words.spellings()
-    tokens = Ragged(spellings.values, offsets_of(np.insert(spellings.lengths, words.offsets[1:], 0)))
-    return pa.ListArray.from_arrays(pa.array(words.offsets + np.arange(len(texts) + 1), pa.int32()), tokens.to_binary())
+def _words_and_end(texts: pa.Array) -> Iterator[pa.ListArray]:
+    """Each text's words, and once the empty word that stands for its end."""
+    for number, piece in enumerate(word_pieces(texts, _PIECE_BYTES)):
+        words = Words(pc.ascii_lower(piece))
+        tokens, offsets = words.spellings(), words.offsets
+        if number == 0:
+            tokens = Ragged(tokens.values, offsets_of(np.insert(tokens.lengths, offsets[1:], 0)))
+            offsets = offsets + np.arange(len(texts) + 1)
+        yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens.to_binary())
 
 
 def _unigram_model(docs: DataFrame, learn_from: Column) -> tuple[TermValues, int]:

@@ -6,8 +6,7 @@ brought to unit length. A linear model with hinge loss is fitted on those vector
 descent (Hsieh et al. 2008), and a logistic curve turns its margin into a score (Platt 1999).
 """
 
-import warnings
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +16,18 @@ from pyspark.sql import functions as F
 
 from spendcast.llm.arrays import Ragged, offsets_of, spans, text_slices
 from spendcast.llm.documents import text_or_empty
-from spendcast.llm.tokens import Words, mix, ngram_hashes, repeats_previous
+from spendcast.llm.tokens import Words, mix, ngram_hashes, repeats_previous, word_pieces
 from spendcast.sources.scratch import stored_briefly, stored_lookup
 
 ACCEPT_FROM = 0.7
 
 _WORD_NGRAMS = (1, 2)
 _SHAPE_NGRAMS = (1, 2, 3)
+_PIECE_BYTES = 2**20
+
+
+class UnsettledFitError(RuntimeError):
+    """Coordinate descent has not reached its tolerance, so the model is not fit to filter anything."""
 
 
 def _shape_of(byte: int) -> int:
@@ -41,14 +45,14 @@ class Training:
 
     The count ratios come from all labelled texts. The support vectors come from a sample, chosen by
     hash, of at most ``max_rows`` texts and ``max_ngrams`` n-grams per class, which bounds its memory.
-    The fit ends when no margin is off by more than ``tolerance``, or with a warning after ``max_passes``.
+    The fit ends when no margin is off by more than ``tolerance``, and fails if that takes over ``max_passes``.
     """
 
     features: int = 2**20
     smoothing: float = 1.0
     cost: float = 10.0
     tolerance: float = 0.1
-    max_passes: int = 1000
+    max_passes: int = 10_000
     max_rows: int = 10_000
     max_ngrams: int = 4_000_000
     seed: int = 0
@@ -118,7 +122,12 @@ def quality_score(spark: SparkSession, model: QualityModel) -> Column:
 
 
 def score_quality(docs: DataFrame, model: QualityModel, accept_from: float = ACCEPT_FROM) -> DataFrame:
-    """``doc_id, score, predicted`` for every row. A score of exactly ``accept_from`` predicts 1."""
+    """``doc_id, score, predicted`` for every row. A score of exactly ``accept_from`` predicts 1.
+
+    Null and empty texts score as the bias alone. A long text is scored whole, a megabyte at a time, in about
+    a hundred megabytes beside itself. Null ids and repeated rows pass through. Other columns are ignored, and no
+    rows give no rows.
+    """
     scored = docs.select("doc_id", quality_score(docs.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= accept_from).cast("int"))
 
@@ -133,13 +142,39 @@ def ngram_sets(texts: pa.Array, features: int) -> Ragged:
 
     A word's shape is the kind of its first byte and of its last two, and whether it repeats the word before.
     """
+    if Ragged.of_bytes(texts).lengths.max(initial=0) <= _PIECE_BYTES:
+        return _sets(*_hashes_and_shapes(texts), features)
+    sets = [_set_in_pieces(texts.slice(row, 1), features) for row in range(len(texts))]
+    return Ragged(np.concatenate(sets), offsets_of([*map(len, sets)]))
+
+
+def _set_in_pieces(text: pa.Array, features: int) -> np.ndarray:
+    """Each piece of one text takes over the last words of the piece before, for the n-grams that cross the cut."""
+    found, tokens, overlap = np.zeros(0, np.int32), np.zeros((2, 0), np.uint64), max(_SHAPE_NGRAMS) - 1
+
+    def ngrams() -> np.ndarray:
+        return _sets(*(Ragged(row, np.array([0, len(row)])) for row in tokens), features)[0]
+
+    for piece in word_pieces(text, _PIECE_BYTES):
+        hashes, shapes = _hashes_and_shapes(piece, preceded_by=tokens[0, -1:])
+        tokens = np.hstack([tokens[:, -overlap:], [hashes.values, shapes.values]])
+        if tokens.shape[1] > overlap:
+            both = np.append(found, ngrams())
+            found = Ragged(both, np.array([0, len(both)])).distinct().values
+    return found if len(found) else ngrams()
+
+
+def _hashes_and_shapes(texts: pa.Array, preceded_by: Sequence[int] = ()) -> tuple[Ragged, Ragged]:
     words = Words(texts)
     hashes = words.hashes()
     shapes = repeats_previous(hashes).astype(np.uint64)
+    shapes[:1] = np.isin(hashes.values[:1], preceded_by)
     for place in (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1):
         shapes = shapes << 8 | _SHAPES[words.data[place]]
-    shapes = words.by_text(mix(shapes))
+    return hashes, words.by_text(mix(shapes))
+
 
+def _sets(hashes: Ragged, shapes: Ragged, features: int) -> Ragged:
     kinds = [*(ngram_hashes(hashes, n) for n in _WORD_NGRAMS), *(ngram_hashes(shapes, n) for n in _SHAPE_NGRAMS)]
     offsets = offsets_of(sum(kind.lengths for kind in kinds))
     numbers, starts = np.empty(offsets[-1], np.int32), offsets[:-1]
@@ -173,8 +208,9 @@ def fit_hinge_loss(ngrams: Ragged, vectors: Ragged, signs: np.ndarray, training:
             return weights, bias
         is_free = (duals > 0) & (duals < training.cost)
         active = np.flatnonzero(is_free) if worst > training.tolerance else np.arange(len(rows))
-    warnings.warn(f"The classifier did not settle in {training.max_passes} passes and is used as it is.", stacklevel=2)
-    return weights, bias
+    raise UnsettledFitError(
+        f"The classifier did not settle in {training.max_passes} passes. Allow more of them, or lower its cost."
+    )
 
 
 def _with_ngrams(texts: DataFrame, training: Training) -> DataFrame:

@@ -6,6 +6,7 @@ occurrences of the others go through a join. Being rare, none of those is a hot
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,9 @@ from spendcast.llm.documents import text_or_empty
 from spendcast.sources.scratch import stored
 from spendcast.sources.tables import MAX_BROADCAST_ROWS
 
-# Turns texts into a list of terms each, which are either 64-bit integers or bytes.
-Cutter = Callable[[pa.Array], pa.ListArray]
+# Turns texts into their terms, which are either 64-bit integers or bytes. They come in pieces of bounded size,
+# each with one list per text.
+Cutter = Callable[[pa.Array], Iterator[pa.ListArray]]
 
 # A term for every byte makes a text many times as large, so little of it is cut at once.
 _TEXT_BYTES = 2**19
@@ -43,12 +45,17 @@ class TermValues(NamedTuple):
 def count_terms(docs: DataFrame, learn_from: Column, cut: Cutter, term_type: str) -> DataFrame:
     """Per ``term``: its ``occurrences`` in all texts, and how many of them are ``learned`` from."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=_TEXT_BYTES):
             for learned in (True, False):
-                terms, counts = _tally(cut(batch["text"].filter(pc.equal(batch["learn"], learned))).values)
-                held.append(pa.record_batch({"term": terms, "occurrences": counts, "learned": counts * learned}))
+                for piece in cut(batch["text"].filter(pc.equal(batch["learn"], learned))):
+                    terms, counts = _tally(piece.values)
+                    yield pa.record_batch({"term": terms, "occurrences": counts, "learned": counts * learned})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for tally in tallies(batches):
+            held.append(tally)
             if sum(map(len, held[1:])) > _COUNTS_HELD // 2:
                 held = [_added_up(held)]
                 if len(held[0]) > _COUNTS_HELD:
@@ -100,18 +107,19 @@ def sum_term_values(
         lookups = None
         for batch in text_slices(batches, max_bytes=_TEXT_BYTES):
             lookups = lookups or [_Lookup(table) for table in frequent.value]
-            columns = {"doc_id": batch["doc_id"]}
-            for number, (cut, lookup) in enumerate(zip(cutters, lookups)):
-                sums, rare = lookup.add_up(cut(batch["text"]))
-                columns |= sums | {f"rare_{number}": rare}
-            yield pa.record_batch(columns)
-
-    layout = ["doc_id long"]
+            for pieces in zip_longest(*(cut(batch["text"]) for cut in cutters)):
+                columns = {"row": batch["row"], "doc_id": batch["doc_id"]}
+                for number, (piece, lookup) in enumerate(zip(pieces, lookups)):
+                    sums, rare = lookup.add_up(lookup.no_terms(len(batch)) if piece is None else piece)
+                    columns |= sums | {f"rare_{number}": rare}
+                yield pa.record_batch(columns)
+
+    layout = ["row long", "doc_id long"]
     for number, model in enumerate(models):
         types = dict(model.table.dtypes)
         layout += [*(f"{name} {types[name]}" for name in model.names), f"rare_{number} array<{types['term']}>"]
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
-    begun = stored(texts.mapInArrow(add_frequent, ", ".join(layout)).withColumn("row", F.monotonically_increasing_id()))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text_or_empty())
+    begun = stored(texts.mapInArrow(add_frequent, ", ".join(layout)))
 
     names = [name for model in models for name in model.names]
     parts = begun.select("row", "doc_id", *names)
@@ -139,10 +147,13 @@ class _Lookup:
     """The frequent terms of one model, inside a task."""
 
     def __init__(self, table: pa.Table):
-        self._index = pd.Index(table["term"].to_numpy())
+        self._index, self._term_type = pd.Index(table["term"].to_numpy()), table["term"].type
         # A term that is not found has place -1, where it reads a zero.
         self._values = {name: np.append(table[name].to_numpy(), 0) for name in table.drop_columns("term").column_names}
 
+    def no_terms(self, text_count: int) -> pa.ListArray:
+        return pa.array([[]] * text_count, pa.list_(self._term_type))
+
     def add_up(self, terms: pa.ListArray) -> tuple[dict[str, np.ndarray], pa.ListArray]:
         """Per text, the sums over the terms that are here, and the list of those that are not."""
         places = self._index.get_indexer(terms.values.to_numpy(zero_copy_only=False))

@@ -1,5 +1,8 @@
 """Cutting a batch of texts into words and n-grams, and hashing those to 64 bits."""
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,6 +12,7 @@ from spendcast.llm.arrays import Ragged, offsets_of, spans
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+_WHITE_SPACE_OR_END = re.compile(rb"[\x20\x09-\x0D]|\Z")
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
@@ -69,6 +73,16 @@ class Words:
         return self.by_text(Ragged(mix(mix(lanes) + left.view(np.uint64)), offsets_of(lane_counts)).sums())
 
 
+def word_pieces(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+    """The texts in at least one piece of about ``max_bytes``, cut between words. Each has a row for every text."""
+    text, start = Ragged.of_bytes(texts), 0
+    while True:
+        end = _WHITE_SPACE_OR_END.search(text.values, start + max_bytes).start()
+        yield Ragged(text.values[start:end], np.clip(text.offsets, start, end) - start).to_binary().view(pa.string())
+        if (start := end) == len(text.values):
+            return
+
+
 def repeats_previous(tokens: Ragged) -> np.ndarray:
     """Whether each token equals the one before it in its row."""
     repeats = np.zeros(len(tokens.values) + 1, dtype=bool)

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,13 +9,14 @@ from spendcast.llm.arrays import Ragged
 from spendcast.llm.quality import (
     QualityModel,
     Training,
+    UnsettledFitError,
     drop_low_quality,
     fit_hinge_loss,
     ngram_sets,
     score_quality,
     train_quality_model,
 )
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import ngrams, prose, table
 
 LABELS = "doc_id bigint, quality int"
 
@@ -52,6 +54,38 @@ def test_the_ratios_count_all_labelled_rows_and_not_just_the_sample(model):
     assert not np.delete(model.ratios, seen).any()
 
 
+def plain_ngrams(text: str) -> set:
+    def kind(byte: int) -> str:
+        return re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub("[a-z\x80-\xff]", "a", chr(byte))))
+
+    words = text.encode().split()
+    pairs = zip([b"", *words], words)
+    shapes = [(word == before, *map(kind, (word[0], word[-2:][0], word[-1]))) for before, word in pairs]
+    return set().union(*(ngrams(words, n) for n in (1, 2)), *(ngrams(shapes, n) for n in (1, 2, 3)))
+
+
+def test_an_unhashed_model_fitted_by_projected_gradients_gives_the_same_scores(spark):
+    texts = [" ".join(text_of(number).split()[:7]) for number in range(36)]
+    good = np.arange(24) % 4 > 0
+    vocabulary = list(set().union(*map(plain_ngrams, texts[:24])))
+    has = np.array([[ngram in own for ngram in vocabulary] for own in map(plain_ngrams, texts)])
+    in_good, in_bad = (has[:24][side].sum(axis=0) + 1 for side in (good, ~good))
+    vectors = has * np.log(in_good / in_good.sum() / (in_bad / in_bad.sum()))
+    vectors = np.column_stack([vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.ones(36)])
+
+    signed, duals = vectors[:24] * np.where(good, 1, -1)[:, None], np.zeros(24)
+    for _ in range(5000):
+        duals = np.clip(duals + (1 - signed @ (duals @ signed)) / 48, 0, Training().cost)
+    design, curve = np.column_stack([vectors @ (duals @ signed), np.ones(36)]), np.zeros(2)
+    for _ in range(5000):
+        curve += (np.where(good, 19 / 20, 1 / 8) - 1 / (1 + np.exp(-design[:24] @ curve))) @ design[:24] / 24
+
+    docs, labels = table(spark, list(enumerate(texts))), table(spark, KNOWN[:24], LABELS)
+    fitted = train_quality_model(docs, labels, Training(features=2**22, tolerance=1e-6, max_passes=100_000))
+    scores = [row.score for row in score_quality(docs, fitted).collect()]
+    assert scores == pytest.approx(1 / (1 + np.exp(-design @ curve)), abs=1e-4)
+
+
 def test_every_row_gets_a_score_from_its_whole_text(spark, model, tmp_path):
     long = prose(1, 60_000)
     rows = [(1, None), (2, ""), (None, "ba"), (3, long), (3, long), (4, f"{long} {text_of(4)}")]
@@ -70,7 +104,6 @@ def test_without_both_classes_all_texts_score_alike(spark, labels, score):
     assert {row.score for row in score_quality(table(spark, DOCS), constant).collect()} == {score}
 
 
-@pytest.mark.filterwarnings("error:The classifier")
 def test_equal_texts_with_opposite_labels_get_their_share_as_score(spark):
     docs = table(spark, [(number, "ba de") for number in range(200)])
     torn = train_quality_model(docs, table(spark, [(number, int(number % 4 > 0)) for number in range(200)], LABELS))
@@ -90,5 +123,5 @@ def test_coordinate_descent_reaches_the_minimum_of_the_hinge_objective():
 
     best = np.append(weights, bias)
     assert all(objective(best) < objective(best + step) + 1e-5 for step in 0.01 * chance.standard_normal((500, 4)))
-    with pytest.warns(UserWarning, match="did not settle"):
+    with pytest.raises(UnsettledFitError, match="did not settle"):
         fit_hinge_loss(places, places.holding(points.ravel()), signs, Training(features=3, max_passes=1))
