@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 
 import pytest
@@ -52,6 +53,22 @@ def test_heavier_documents_are_drawn_more_often(spark):
     assert unknown == 0 and heavy == pytest.approx(1 - (1 - light) ** 3, abs=0.04)
 
 
+def test_a_plain_sort_and_running_total_takes_the_same_documents(spark):
+    rows = [(n, prose(n, 1 + n % 37), "abbccc"[n % 6], 0.5 + n % 5) for n in range(600)]
+    docs, mix = table(spark, rows, f"{SOURCED}, grade double"), Mix({"a": 1, "b": 3, "c": 1}, volume=0.9, seed=7)
+    hashes = dict(docs.select("doc_id", F.xxhash64(F.lit(mix.seed), "doc_id", "text")).collect())
+    sizes = {doc_id: len(words_of(text)) for doc_id, text, _, _ in rows}
+    keys = {doc_id: -math.log(hashes[doc_id] % 2**64 / 2**64) / grade for doc_id, _, _, grade in rows}
+
+    expected = {}
+    for source, weight in mix.weights.items():
+        queue = sorted((row[0] for row in rows if row[2] == source), key=keys.get)
+        epochs, missing = divmod(mix.volume * sum(sizes.values()) * weight / 5, sum(map(sizes.get, queue)))
+        drawn = min(range(len(queue) + 1), key=lambda count: abs(sum(map(sizes.get, queue[:count])) - missing))
+        expected |= {doc_id: sizes[doc_id] * (epochs + (place < drawn)) for place, doc_id in enumerate(queue)}
+    assert dict(plan_mix(docs, mix, F.col("grade")).select("doc_id", "taken").collect()) == expected
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " \n", "a"), (None, "x\xa0y\x0bz", None), (3, prose(3, 80_000), "a")]
     rows += [(4, "x", "b")] * 2

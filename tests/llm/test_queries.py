@@ -16,6 +16,7 @@ from spendcast.llm import queries, queries_sql
 from spendcast.llm.jaccard_join import shingle_sets
 from spendcast.sources.tables import read_table
 from tests.llm.corpus import table
+from tests.llm.test_line_dedup import brute_force as lines_by_brute_force
 from tests.llm.test_neighbours import brute_force
 from tests.support import assert_matches_sql
 
@@ -88,6 +89,26 @@ def test_held_out_labels_are_predicted(spark, larger_sample_dir):
         assert fmean(row.predicted == label for row in rows if row.quality == label) >= 0.9
 
 
+def test_every_document_is_encoded_and_decodes_again(spark, sample_dir):
+    rows = queries.piece_encodings(spark, sample_dir).select("doc_id", "round_trips").collect()
+    assert sorted(rows) == [(row.doc_id, True) for row in read_table(spark, sample_dir, "documents").collect()]
+
+
+def test_the_mix_takes_half_as_much_again_and_meets_each_target(spark, sample_dir):
+    rows = queries.source_mix(spark, sample_dir).collect()
+    targets = {row.source: row.target for row in rows}
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in rows))
+    assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
+    for source, target in targets.items():
+        own = [row for row in rows if row.source == source]
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
+
+
+def test_deduplicated_lines_match_a_comparison_of_all_lines(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
+    assert sorted(map(tuple, queries.deduplicated_lines(spark, sample_dir).collect())) == lines_by_brute_force(docs)
+
+
 def test_executors_need_not_have_the_package(tmp_path):
     script = "import pickle, sys; work, texts = pickle.load(sys.stdin.buffer); print(*work(texts, 2).lengths)"
     task = cloudpickle.dumps((shingle_sets, pa.array(["a b c", ""])))
