@@ -5,6 +5,8 @@ DataFrame. All but the last return their rows unchanged, with every column of ``
 Everywhere a null text counts as empty, texts are processed whole, and no rows give no rows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.llm.exact_dedup import drop_exact_duplicates
@@ -14,7 +16,7 @@ from spendcast.llm.piece_model import PieceModel
 from spendcast.llm.pieces import encode_texts
 from spendcast.llm.quality import drop_low_quality, train_quality_model
 from spendcast.llm.queries import TRAINING_MIX
-from spendcast.sources.scratch import stored
+from spendcast.sources.scratch import stored, stored_briefly
 from spendcast.sources.tables import read_table
 
 
@@ -62,8 +64,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in ``sf_dir``, writing each result as Parquet and reading it back."""
+    """Apply the stages to the ``documents`` in ``sf_dir``, writing each result as Parquet and reading it back.
+
+    A stage's table is removed as soon as the next one is written.
+    """
+    *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as held:
+        for _, stage in filters:
+            with held.pop_all():
+                docs = held.enter_context(stored_briefly(stage(spark, docs, sf_dir)))
+        return stored(last(spark, docs, sf_dir))

@@ -1,4 +1,6 @@
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -60,6 +62,20 @@ def test_the_mix_repeats_documents_and_all_of_it_is_encoded(stages):
     assert ids(stages["sentencepiece"].where("round_trips")) == mixed
 
 
+def test_a_stage_finds_only_its_predecessors_table_still_there(spark, tmp_path, monkeypatch):
+    inputs, present = [], []
+
+    def stage(_, docs, __):
+        inputs.append(Path(urlsplit(docs.inputFiles()[0]).path))
+        present.append([path.exists() for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    result = corpus_pipeline.run(spark, folder_with(tmp_path, documents=([(1, "a", None, None, 1)], DOCUMENTS)))
+    assert present[-1] == [True, False, True] and [path.exists() for path in inputs] == [True, False, False]
+    assert result.count() == 1
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     data_dir = folder_with(tmp_path, documents=([], DOCUMENTS), labels=([], LABELS))
     assert corpus_pipeline.run(spark, data_dir).collect() == []
