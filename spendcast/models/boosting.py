@@ -34,7 +34,7 @@ _ROWS_PER_TASK = 250_000
 _CURVATURE_AT_EVEN_ODDS = 0.25
 # Keeps a row whose probability has rounded to 0 or 1 from dividing by zero.
 _LEAST_CURVATURE = 1e-16
-# In between, the newest trees are applied again whenever the rows are read.
+# In between, the newest trees travel with every task, and a lost partition has to pass through them again.
 _TREES_PER_CHECKPOINT = 5
 
 
@@ -125,6 +125,7 @@ def boost(rows: DataFrame, target: Target, counts: RowCounts, settings: Boosting
     # MLlib's losses lack the usual factor of one half, so its gradients are twice the residuals.
     estimator = learner(maxIter=settings.trees, stepSize=settings.learning_rate / 2, **settings.tree_params())
     estimator.setMinInstancesPerNode(settings.min_leaf_rows(target, counts.rows))
+    estimator.setCheckpointInterval(_TREES_PER_CHECKPOINT)
     ensemble = estimator.fit(rows.select(feature_vector(), label.cast("double").alias("label"), weight.alias("weight")))
     # Its classifier works in half log-odds.
     scales = [share * (2 if target.is_probability else 1) for share in ensemble.treeWeights]
