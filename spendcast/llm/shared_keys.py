@@ -10,8 +10,9 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spendcast.llm.arrays import Ragged, run_offsets
+from spendcast.llm.arrays import Ragged, run_offsets, sorted_groups
 from spendcast.llm.tokens import mix
 from spendcast.session import shuffle_partitions
 
@@ -34,8 +35,9 @@ def shared_keys(
 
     ``entries_of`` turns a task's batches into arrays of ``entries``, about ``entry_count`` in all.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    buckets = max(_BUCKETS_PER_PARTITION * partitions, math.ceil(entry_count / _ENTRIES_AT_ONCE))
+    filled = math.ceil(entry_count / (_BUCKETS_PER_PARTITION * _ENTRIES_AT_ONCE))
+    partitions = max(shuffle_partitions(rows.sparkSession), filled)
+    buckets = _BUCKETS_PER_PARTITION * partitions
 
     def pack(bucket: np.ndarray, settled: bool, packed: Ragged) -> pa.RecordBatch:
         flags = np.full(len(bucket), settled)
@@ -51,15 +53,18 @@ def shared_keys(
             leaders = shared[offsets[:-1]]
             yield pack(mix(leaders["key"] + leaders["id"]) % buckets, True, Ragged(shared, offsets))
 
-    def match(bucket: pa.Table) -> pa.Table:
-        packed = Ragged.of_bytes(bucket["entries"].combine_chunks())
-        arrived = packed.values.view(ENTRY)
-        is_settled = np.repeat(bucket["settled"].to_numpy(), packed.lengths // ENTRY.itemsize)
-        found = np.concatenate([arrived[is_settled], _firsts_and_shared(arrived[~is_settled])[1]])
-        return pa.table({name: found[name].astype(np.int64) for name in ENTRY.names})
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in sorted_groups(batches, "bucket"):
+            packed = Ragged.of_bytes(bucket["entries"])
+            arrived = packed.values.view(ENTRY)
+            is_settled = np.repeat(bucket["settled"].to_numpy(zero_copy_only=False), packed.lengths // ENTRY.itemsize)
+            found = np.concatenate([arrived[is_settled], _firsts_and_shared(arrived[~is_settled])[1]])
+            yield pa.record_batch({name: found[name].astype(np.int64) for name in ENTRY.names})
 
     scattered = rows.mapInArrow(scatter, "bucket long, settled boolean, entries binary")
-    return scattered.groupBy("bucket").applyInArrow(match, "key long, id long")
+    # Hashing so few buckets would give some tasks several times their share.
+    dealt = scattered.repartitionById(partitions, (F.col("bucket") % partitions).cast("int"))
+    return dealt.sortWithinPartitions("bucket").mapInArrow(match, "key long, id long")
 
 
 def _gathered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
