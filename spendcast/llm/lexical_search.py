@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from spendcast.llm.arrays import Ragged, offsets_of, run_offsets, text_slices
 from spendcast.llm.documents import ALPHANUMERIC_BYTES, alphanumeric_words, text_or_empty
 from spendcast.llm.k2_treap import K2Treap, pack_treap
-from spendcast.llm.tokens import Words
+from spendcast.llm.tokens import Words, word_pieces
 from spendcast.sources.scratch import stored, stored_briefly
 
 SHARD_POSTINGS = 2**20
 BLOCK_TERMS = 250_000
 
+_PIECE_BYTES = 2**21
 _SHARD = "n_docs long, doc_ids array<long>, terms array<binary>, doc_counts array<long>, treap binary"
 _FOLDED = np.frombuffer(bytes(byte if byte in ALPHANUMERIC_BYTES else 0x20 for byte in range(256)).lower(), np.uint8)
 
@@ -76,12 +77,13 @@ def build_index(docs: DataFrame, bm25: Bm25 = Bm25(), shard_postings: int = SHAR
 
     Terms are the runs of digits, letters and characters beyond ASCII, with A-Z lower-cased. Rows without
     an id or without a term, such as null and empty texts, take no part. Repeated rows are documents of their
-    own. A text of any length is indexed whole, in one shard. Other columns are ignored, and no rows give no rows.
+    own. A long text is indexed whole, two megabytes at a time, in about twice its size plus its distinct terms.
+    Other columns are ignored, and no rows give no rows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            lengths = np.diff(_terms_of(batch["text"]).offsets)
+            lengths = sum(np.diff(words.offsets) for words in _terms_of(batch["text"]))
             yield pa.record_batch({"docs": [np.count_nonzero(lengths)], "terms": [lengths.sum()]})
 
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), text_or_empty())
@@ -122,19 +124,27 @@ def search_index(index: DataFrame, items: DataFrame, k: int = 10, block_terms: i
     return reduce(DataFrame.union, ranked)
 
 
-def _terms_of(texts: pa.Array) -> Words:
+def _terms_of(texts: pa.Array) -> Iterator[Words]:
     text = Ragged.of_bytes(texts)
-    return Words(text.holding(_FOLDED[text.values]).to_binary())
+    return map(Words, word_pieces(text.holding(_FOLDED[text.values]).to_binary(), _PIECE_BYTES))
 
 
 def _postings(batch: pa.RecordBatch) -> _Postings:
-    words = _terms_of(batch["text"])
-    encoded, lengths = words.spellings().to_binary().dictionary_encode(), np.diff(words.offsets)
-    doc_ids, lengths = batch["doc_id"].to_numpy()[lengths > 0], lengths[lengths > 0]
-    owners = np.repeat(np.arange(len(lengths)), lengths)
-    pairs, occurrences = np.unique(owners << 32 | encoded.indices.to_numpy(), return_counts=True)
-    narrow = (column.astype(np.int32) for column in (pairs >> 32, pairs & (2**32 - 1), occurrences))
-    return _Postings(doc_ids, lengths, encoded.dictionary, *narrow)
+    vocabulary, (pairs, occurrences) = pa.array([], pa.binary()), np.zeros((2, 0), np.int64)
+    lengths = np.zeros(len(batch), np.int64)
+    for words in _terms_of(batch["text"]):
+        # Terms are numbered as they first occur, so those of earlier pieces keep their numbers.
+        encoded = pa.concat_arrays([vocabulary, words.spellings().to_binary()]).dictionary_encode()
+        terms, vocabulary = words.by_text(encoded.indices.to_numpy()[len(vocabulary) :]), encoded.dictionary
+        lengths += terms.lengths
+        more_pairs, more_occurrences = np.unique(terms.owners << 32 | terms.values, return_counts=True)
+        pairs, occurrences = np.append(pairs, more_pairs), np.append(occurrences, more_occurrences)
+        order = np.argsort(pairs, kind="stable")
+        offsets = run_offsets(pairs[order])
+        pairs, occurrences = pairs[order[offsets[:-1]]], Ragged(occurrences[order], offsets).sums()
+    docs = (np.cumsum(lengths > 0) - 1)[pairs >> 32]
+    narrow = (column.astype(np.int32) for column in (docs, pairs & (2**32 - 1), occurrences))
+    return _Postings(batch["doc_id"].to_numpy()[lengths > 0], lengths[lengths > 0], vocabulary, *narrow)
 
 
 def _merged(parts: list[_Postings]) -> _Postings:

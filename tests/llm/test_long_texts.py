@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spendcast.llm import language_models, line_dedup, quality
+from spendcast.llm import language_models, lexical_search, line_dedup, quality
 from tests.llm.corpus import prose
 
 TEXTS = st.lists(st.text("aA1é. \n", max_size=40), min_size=1, max_size=4)
@@ -22,6 +22,11 @@ def terms(cut, texts: list[str]) -> list[Counter]:
     return [Counter(term for own in lists for term in own) for lists in zip(*pieces)]
 
 
+def postings(texts: list[str] | pa.Array) -> list[list]:
+    found = lexical_search._postings(pa.record_batch({"doc_id": range(len(texts)), "text": texts}))
+    return [column.tolist() for column in found]
+
+
 def lines_of(texts: list[str]) -> list[bytes]:
     return [f"x{text}".encode() for text in texts]
 
@@ -34,8 +39,9 @@ def lines_of(texts: list[str]) -> list[bytes]:
         (quality, "_PIECE_BYTES", lambda texts: quality.ngram_sets(pa.array(texts), 2**20).to_lists()),
         (line_dedup, "_CHARACTERS_AT_ONCE", lambda texts: MINHASH.shingle_sets(lines_of(texts)).to_lists()),
         (line_dedup, "_CHARACTERS_AT_ONCE", lambda texts: bytes(MINHASH.band_keys(lines_of(texts), MINHASH.donors()))),
+        (lexical_search, "_PIECE_BYTES", postings),
     ],
-    ids=["windows", "words", "n-grams", "shingles", "bands"],
+    ids=["windows", "words", "n-grams", "shingles", "bands", "postings"],
 )
 @given(texts=TEXTS, piece=st.integers(1, 9))
 @settings(deadline=None)
@@ -59,8 +65,9 @@ def hundred_megabytes() -> pa.Array:
         (lambda text: quality.ngram_sets(text, 2**20), 100),
         (lambda text: MINHASH.band_keys(text.cast(pa.binary()).to_pylist(), MINHASH.donors()), 400),
         (lambda text: MINHASH.shingle_sets(text.cast(pa.binary()).to_pylist()), 400),
+        (postings, 200),
     ],
-    ids=["windows", "words", "n-grams", "bands", "shingles"],
+    ids=["windows", "words", "n-grams", "bands", "shingles", "postings"],
 )
 def test_a_text_of_a_hundred_megabytes_stays_within_its_budget(hundred_megabytes, work, megabytes):
     tracemalloc.start()
