@@ -104,10 +104,15 @@ def feature_vector() -> Column:
     return array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": len(FEATURES)}})
 
 
+def task_count(row_count: int) -> int:
+    """How many tasks each tree level of a fit takes."""
+    return math.ceil(row_count / _ROWS_PER_TASK)
+
+
 def arranged(training: DataFrame, row_count: int) -> DataFrame:
     """The rows, materialized in an order that depends on nothing but them, so that the trees do not either."""
     key = ["customer_id", *FEATURES, *LABELS]
-    return materialize(training.repartition(math.ceil(row_count / _ROWS_PER_TASK), *key).sortWithinPartitions(key))
+    return materialize(training.repartition(task_count(row_count), *key).sortWithinPartitions(key))
 
 
 def boost(rows: DataFrame, target: Target, counts: RowCounts, settings: Boosting) -> TreeModel:

@@ -11,10 +11,10 @@ from functools import cached_property, partial, reduce
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.models.boosting import Boosting, arranged, boost, fit_arranged, fit_model
+from spendcast.models.boosting import Boosting, arranged, boost, fit_arranged, fit_model, task_count
 from spendcast.models.journal import FIT_LAYOUT, Fit, Journal
 from spendcast.models.scoring import prediction, with_predictions
 from spendcast.models.targets import TARGETS, RowCounts, Target, require_rows
@@ -27,7 +27,10 @@ from spendcast.sources.tables import small_table
 
 # The learning rates that a search tries.
 LEARNING_RATES = (0.01, 0.1, 0.3, 0.5)
-FITS_AT_ONCE = 10
+FITS_AT_ONCE = 20
+
+# A fit leaves its cores idle between tree levels, so more tasks than cores should be under way.
+_TASKS_PER_CORE = 3
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class CrossValidation:
     """The rates to try, and the number of folds to try each on.
 
     Every running fit caches a binned copy of its rows, so ``fits_at_once`` bounds the memory of a whole search,
-    for all its models together. It has no effect on the result.
+    for all its models together. Fewer run where those already fill the cluster. It has no effect on the result.
     """
 
     learning_rates: Sequence[float] = LEARNING_RATES
@@ -65,6 +68,11 @@ def _rows_without(folded: DataFrame, fold: int) -> FittingRows:
     return FittingRows(arranged(others, counts.rows), counts)
 
 
+def fits_side_by_side(spark: SparkSession, row_count: int, at_most: int = FITS_AT_ONCE) -> int:
+    """As many fits as keep all cores busy. On a large table two do, and more would only compete for memory."""
+    return min(at_most, max(2, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism // task_count(row_count)))
+
+
 def score_models(rows: DataFrame, models: Sequence[TreeModel]) -> list[float | None]:
     """The scores of some models of one kind, from one pass over the rows. Higher is better.
 
@@ -206,7 +214,7 @@ def continue_search(
         return Tuned(search, [*fits.values()], search.mean_scores(scores), model)
 
     rows = dict(zip(searches, run_together(spark, prepare, searches)))
-    run_together(spark, run, due, validation.fits_at_once)
+    run_together(spark, run, due, fits_side_by_side(spark, training.count(), validation.fits_at_once))
     tuned = run_together(spark, finish, searches, validation.fits_at_once) if due == missing else None
     return Progress(journal.fits(), tuned)
 
@@ -226,7 +234,7 @@ def out_of_fold_predictions(training: DataFrame, settings: Boosting = Boosting()
     """Add ``fold`` and both predictions, each from a model fitted on the other folds."""
     spark = training.sparkSession
     require_room(spark, folds * len(TARGETS) * settings.most_nodes)
-    require_rows(training, *TARGETS)
+    folds_at_once = fits_side_by_side(spark, require_rows(training, *TARGETS).rows) // len(TARGETS)
     folded = stored(with_folds(training, folds), partition_by=["fold"])
 
     def score(fold: int) -> DataFrame:
@@ -234,4 +242,4 @@ def out_of_fold_predictions(training: DataFrame, settings: Boosting = Boosting()
         models = run_together(spark, lambda target: fit_arranged(rows, target, counts, settings), TARGETS)
         return with_predictions(folded.where(F.col("fold") == fold), *models)
 
-    return reduce(DataFrame.unionByName, run_together(spark, score, range(folds), FITS_AT_ONCE // len(TARGETS)))
+    return reduce(DataFrame.unionByName, run_together(spark, score, range(folds), folds_at_once))

@@ -104,7 +104,7 @@ def resume_model_search(
     data_dir: str,
     output_dir: str | None = None,
     settings: Boosting = Boosting(),
-    fits_per_attempt: int = 30,
+    fits_per_attempt: int = 20,
     validation: CrossValidation = CrossValidation(),
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:

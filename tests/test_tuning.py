@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from statistics import fmean
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,6 +140,11 @@ def test_both_searches_share_one_limit_on_running_fits(rows, monkeypatch):
     assert (len(seen), max(seen)) == (8, 3)
 
 
+def test_the_larger_the_table_the_fewer_fits_run_side_by_side():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=400))
+    assert [tuning.fits_side_by_side(cluster, rows) for rows in (10**4, 10**8, 10**10)] == [20, 3, 2]
+
+
 def test_scores_saved_for_other_rows_or_settings_are_not_reused(rows, tmp_path):
     def finished(table, settings, max_fits):
         return tuning.continue_search(table, tmp_path, settings, max_fits).finished.count()
