@@ -73,12 +73,16 @@ def main_text(page: str, settings: LineBlocks = LineBlocks()) -> str:
     container = marked or _container_of(lines, surging[0], surging[-1])
     title = _title(lines, surging, container)
     from_title_on = range(surging[0] if title is None else title, surging[-1])
-    own_header = None if title is None else lines[title].element.furniture
-    own_parts = own_header, _continuation(lines, container, has_story=_fills_a_surge(lines, surging, settings))
+    continuation = _continuation(lines, container, has_story=_fills_a_surge(lines, surging, settings))
+
+    def is_foreign(part: Element | None) -> bool:
+        """From the title on, a header heads the story or one of its sections."""
+        is_own_header = part is not None and part.hint == HEADER and part.end > from_title_on.start
+        return is_apart(part.parent.furniture if is_own_header else part) and part is not continuation
 
     def extends_story(number: int, line: Line) -> bool:
         block = line.element
-        if any(is_apart(part) and part not in own_parts for part in (block.article, block.furniture)):
+        if is_foreign(block.article) or is_foreign(block.furniture):
             return False
         if container.parent and container.encloses(number):
             # Outside marked content, a box of nothing but links is a menu.

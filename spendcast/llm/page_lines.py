@@ -22,17 +22,18 @@ BLOCKS = CONTAINERS | HEADINGS | ITEMS | frozenset(
 )
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 
-# Words in a class, id or role: for reader comments, for furniture of any kind, for a story, and for mere layout.
+# Words in a class, id or role: for reader comments, for any furniture, for the site's header, and for mere layout.
 COMMENT_WORDS = frozenset("comment comments replies reply".split())
 FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     """ad ads advert adverts advertisement advertising alertdialog banner breadcrumb breadcrumbs complementary consent
     contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related share sidebar signup social sponsor sponsored subscribe toolbar""".split()
 )
-STORY_WORDS = frozenset("article articles entry post posts section stories story".split())
-LAYOUT_WORDS = STORY_WORDS | frozenset(
-    """area bar block body bottom box buttons container content form icons inline inner item left links list main
-    outer panel right slot text thread top unit widget wrap wrapper""".split()
+SITE_WORDS = frozenset("global header main site top".split())
+LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box buttons container content entry form icons inline inner item
+    left links list main outer panel post posts right section slot stories story text thread top unit widget wrap
+    wrapper""".split()
 )
 
 # What the markup suggests about a block. A DOUBTFUL name has a furniture word, but may be about something else
@@ -106,11 +107,11 @@ def _hint(name: str, attributes: dict[str, str], parent: Element) -> int:
         for label in attributes.get(key, "").split():
             words = [word.lower() for word in _WORD_OF_NAME.findall(label)]
             if key != "id" or name != "section" or not set(words) - FURNITURE_WORDS - LAYOUT_WORDS:
-                hints.append(_hint_in_name(words, parent))
+                hints.append(_hint_in_name(words, may_head_page=name in CONTAINERS and not parent.marked))
     return max(hints)
 
 
-def _hint_in_name(words: list[str], parent: Element) -> int:
+def _hint_in_name(words: list[str], may_head_page: bool) -> int:
     """The last word that is more than layout says what a block is: "user-comments" are comments, "share-price" not."""
     telling = [word for word in words if word not in LAYOUT_WORDS]
     if FURNITURE_WORDS.isdisjoint(telling) or not _DESCRIBING_WORDS.isdisjoint(words[:-1]):
@@ -120,7 +121,7 @@ def _hint_in_name(words: list[str], parent: Element) -> int:
     if not COMMENT_WORDS.isdisjoint(telling):
         return FURNITURE
     if telling[-1] == "header":
-        return NO_HINT if parent.marked else HEADER if words[0] in STORY_WORDS else FURNITURE
+        return (FURNITURE if words[0] in SITE_WORDS else HEADER) if may_head_page else NO_HINT
     return WRAPPER
 
 

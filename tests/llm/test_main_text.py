@@ -83,8 +83,11 @@ LINKS = "".join(f"<p><a href='/{word}'>{word}</a></p>" for word in ("one", "two"
         (f"<header><h1>Title</h1><p>By us</p></header><p>{ONE}", ["Title", "By us", ONE]),
         (f"<header><h2>Title</h2></header><div><p>{ONE}<p>{TWO}</div>", ["Title", ONE, TWO]),
         (f"<div class='entry-header'><h1>Title</h1></div><div><p>{ONE}<p>{TWO}</div>", ["Title", ONE, TWO]),
+        (f"<h1 class='page-header'>Title</h1><p>{ONE}<table><tr class='header'><th>Top</table>", ["Title", ONE, "Top"]),
+        (f"<p>{ONE}<section><header><h2>Next</h2></header><p>{TWO}</section>", [ONE, "Next", TWO]),
+        (f"<p>{ONE}<aside><header><h2>More</h2></header></aside><p>{TWO}", [ONE, TWO]),
     ],
-    ids=["inline", "topic", "only topic", "topics", "links first", "links last", "header", "minor", "named header"],
+    ids=range(12),
 )
 def test_nothing_of_the_story_is_dropped(box, story, blocks):
     page = f"<div>{MENU}</div><{box} class='post'>{story}</{box}><div><p>Imprint<p>Contact</div>"
