@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,10 @@ from spendcast.sources.scratch import stored, stored_briefly
 
 _LINE_KEY = ["digest", "digest_low"]
 _PLACE = [*DOCUMENT_KEY, "line_no"]
-_EMPTY_BIN = 2**32
-_CHARACTERS_AT_ONCE = 2**17
+_EMPTY_BIN = 2**32 - 1
+# Odd multipliers for the signatures' 32-bit hash: the golden ratio, and those that finish MurmurHash3.
+_ROLLING, _FINISHING = np.uint32(0x9E3779B1), (np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35))
+_CHARACTERS_AT_ONCE = 2**19
 # The filter that tells the tasks which lines to send has this many bits per candidate, up to a fixed size.
 _FILTER_BITS_PER_LINE = 32
 _MOST_FILTER_BITS = 2**27
@@ -60,24 +62,37 @@ class MinHash:
     def similarity(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator()
 
-    def shingles(self, lines: list[bytes]) -> Iterator[tuple[np.ndarray, Ragged]]:
-        """Line numbers and their shingles, a bounded number at a time. A long line comes in overlapping pieces."""
+    def _pieces(self, lines: list[bytes]) -> Iterator[tuple[np.ndarray, Ragged]]:
+        """Line numbers and their characters, a bounded number at a time. A long line comes in overlapping pieces."""
         owners, pieces = [], []
         for number, line in enumerate(lines):
             text = line.decode(errors="replace")
             for start in range(0, max(len(text) - self.width + 1, 1), _CHARACTERS_AT_ONCE):
                 owners.append(number)
-                pieces.append(text[start : start + _CHARACTERS_AT_ONCE + self.width - 1])
+                # Lines are trimmed, so padding a short one with line feeds makes it like no other.
+                pieces.append(text[start : start + _CHARACTERS_AT_ONCE + self.width - 1].ljust(self.width, "\n"))
         lengths = [*map(len, pieces)]
         for start, end in even_cuts(lengths, _CHARACTERS_AT_ONCE):
-            characters = np.frombuffer("".join(pieces[start:end]).encode("utf-32-le"), np.uint32) + np.uint64(1)
-            shingles = ngram_hashes(Ragged(characters, offsets_of(lengths[start:end])), self.width)
-            yield np.array(owners[start:end]), shingles
+            characters = np.frombuffer("".join(pieces[start:end]).encode("utf-32-le"), np.uint32)
+            yield np.array(owners[start:end]), Ragged(characters, offsets_of(lengths[start:end]))
+
+    def _short_hashes(self, characters: Ragged) -> np.ndarray:
+        """Per character, a 32-bit hash of the shingle that starts there, or the mark of an empty bin if none does."""
+        hashes = characters.values.copy()
+        for step in range(1, self.width):
+            hashes *= _ROLLING
+            hashes[:-step] += characters.values[step:]
+        for multiplier in _FINISHING:
+            hashes ^= hashes >> 15
+            hashes *= multiplier
+        hashes[characters.offsets[1:, None] - np.arange(1, self.width)] = _EMPTY_BIN
+        return hashes
 
     def shingle_sets(self, lines: list[bytes]) -> Ragged:
         """Each line's distinct shingles, in ascending order."""
         parts = [[] for _ in lines]
-        for owners, shingles in self.shingles(lines):
+        for owners, characters in self._pieces(lines):
+            shingles = ngram_hashes(characters.holding(characters.values.astype(np.uint64)), self.width)
             for owner, piece in zip(owners.tolist(), shingles.distinct()):
                 (own := parts[owner]).append(piece)
                 if sum(map(len, own)) > 2 * len(own[0]):
@@ -93,20 +108,22 @@ class MinHash:
     def band_keys(self, lines: list[bytes], donors: np.ndarray) -> np.ndarray:
         """One hash per line and band. The lines must not be empty."""
         bins = len(donors)
-        minima = np.full(len(lines) * bins, _EMPTY_BIN, dtype=np.uint64)
-        for owners, shingles in self.shingles(lines):
-            slots = np.repeat(bins * owners, shingles.lengths)
-            slots += ((shingles.values >> 32) * bins >> 32).view(np.int64)
-            np.minimum.at(minima, slots, shingles.values & (_EMPTY_BIN - 1))
+        minima = np.full(len(lines) * bins, _EMPTY_BIN, dtype=np.uint32)
+        for owners, characters in self._pieces(lines):
+            hashes, slots = self._short_hashes(characters), np.repeat(bins * owners, characters.lengths)
+            slots += (hashes >> 16) * bins >> 16
+            np.minimum.at(minima, slots, hashes)
 
         signatures, empty = minima.copy(), np.flatnonzero(minima == _EMPTY_BIN)
+        bin_numbers = empty % bins
         for shifts in donors - np.arange(bins):
             if not len(empty):
                 break
-            signatures[empty] = borrowed = minima[empty + shifts[empty % bins]]
-            empty = empty[borrowed == _EMPTY_BIN]
-        numbered = signatures.reshape(-1, bins) + _EMPTY_BIN * np.arange(bins, dtype=np.uint64)
-        return mix(numbered).reshape(-1, self.bands, self.rows).sum(axis=2)
+            signatures[empty] = borrowed = minima.take(empty + shifts.take(bin_numbers))
+            still = np.flatnonzero(borrowed == _EMPTY_BIN)
+            empty, bin_numbers = empty.take(still), bin_numbers.take(still)
+        factors = (mix(np.arange(bins, dtype=np.uint64)) | 1).reshape(self.bands, self.rows)
+        return mix(np.einsum("lbr,br->lb", signatures.reshape(-1, *factors.shape).astype(np.uint64), factors))
 
 
 def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), block_weight: int = BLOCK_WEIGHT) -> DataFrame:
@@ -222,7 +239,7 @@ def _fetch_lines(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 def _links_in_tile(tile: Tile, minhash: MinHash) -> Iterator[tuple[int, np.ndarray]]:
     """Verify each probe against the earlier hosts that share a key with it and are not yet connected to it."""
     sets, similarity = minhash.shingle_sets(tile.rows["line"].to_pylist()), minhash.similarity
-    sizes, words, (part, whole) = sets.lengths, bitmaps(sets), similarity.as_integer_ratio()
+    sizes, words, (part, whole) = sets.lengths, cache(partial(bitmaps, sets)), similarity.as_integer_ratio()
 
     def are_in(own: np.ndarray, shingles: np.ndarray) -> np.ndarray:
         return own.take(own.searchsorted(shingles), mode="clip") == shingles
@@ -233,20 +250,22 @@ def _links_in_tile(tile: Tile, minhash: MinHash) -> Iterator[tuple[int, np.ndarr
     # The hosts of a key are the bits of one integer, which makes uniting keys cheap.
     hosts_of = defaultdict(int)
     for row, keys in enumerate(Ragged.of_lists(tile.rows["keys"])):
-        met = 0
+        met, own_bit = 0, (row < tile.hosts) << row
         for key in keys.tolist():
-            met |= hosts_of[key]
-            hosts_of[key] |= (row < tile.hosts) << row
+            met |= (hosts := hosts_of[key])
+            hosts_of[key] = hosts | own_bit
         if not met or row < tile.first_probe:
             continue
         packed = np.frombuffer(met.to_bytes(row // 8 + 1, "little"), np.uint8)
         is_met = np.unpackbits(packed, count=row, bitorder="little")
         waiting = np.flatnonzero(is_met & (tile.groups[:row] != tile.groups[row]))
         # In a group of near copies, the first host settles all the others.
-        if len(waiting) and similar(are_in(sets[row], sets[waiting[0]]).sum(), sizes[row] + sizes[waiting[0]]):
-            yield row, waiting[:1]
-        if len(waiting := waiting[1:][tile.groups[waiting[1:]] != tile.groups[row]]):
-            waiting = waiting[may_be_similar(words[row], words[waiting], sizes[row] + sizes[waiting], similarity)]
+        for host in waiting[:1].tolist():
+            if similar(np.count_nonzero(are_in(sets[row], sets[host])), sizes[row] + sizes[host]):
+                yield row, waiting[:1]
+            waiting = waiting[1:][tile.groups[waiting[1:]] != tile.groups[row]]
+        if len(waiting) > 1:
+            waiting = waiting[may_be_similar(words()[row], words()[waiting], sizes[row] + sizes[waiting], similarity)]
         if len(waiting):
             theirs = sets.take(waiting)
             overlaps = theirs.holding(are_in(sets[row], theirs.values)).sums()

@@ -24,8 +24,9 @@ from spendcast.session import shuffle_partitions
 from spendcast.sources.scratch import stored, stored_briefly, stored_lookup
 from spendcast.sources.tables import broadcast_if_small
 
-CROWDED_FROM = 32
-
+_CROWDED_FROM = 32
+# With no band this large, comparing a crowd's lines as they are takes less time than filtering them.
+_OVERCROWDED_FROM = 4096
 _BITMAP_WORDS = 16
 # Folded to this many words, a bitmap still rules out most pairs, and more quickly.
 _FOLDED_WORDS = 2
@@ -61,8 +62,9 @@ def selective_keys(
     """
     bands = candidates.select("id", F.explode("bands").alias("key"))
     sizes = bands.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("pivot"))
-    crowded = stored(sizes.where(F.col("size") >= CROWDED_FROM))
-    if not (crowded_count := crowded.count()):
+    crowded = stored(sizes.where(F.col("size") >= _CROWDED_FROM))
+    crowded_count, largest = crowded.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
+    if largest < _OVERCROWDED_FROM:
         return bands
     members = stored(_templated(bands, crowded, crowded_count, usual_bands))
     if not (member_count := members.count()):
@@ -79,17 +81,18 @@ def selective_keys(
 
 
 def _templated(bands: DataFrame, crowded: DataFrame, crowded_count: int, usual_bands: float) -> DataFrame:
-    """``id, crowd`` for the crowds in which two lines share fewer than ``usual_bands`` on average.
+    """``id, crowd`` for the large crowds in which two lines share fewer than ``usual_bands`` on average.
 
     The others are groups of near copies, which a few comparisons per line settle anyway.
     """
     met = bands.join(broadcast_if_small(crowded, crowded_count), "key")
-    per_line = F.collect_set("pivot").alias("pivots"), F.min("pivot").alias("pivot")
+    per_line = F.collect_set("pivot").alias("pivots"), F.min("pivot").alias("pivot"), F.max("size").alias("largest")
     pivots = stored(met.groupBy("id").agg(*per_line, F.sum(F.col("size") - 1).alias("met")))
     crowds = connected_components(stored(pivots.select("pivot", F.explode("pivots")).distinct()))
     members = pivots.join(broadcast_if_small(crowds.toDF("pivot", "crowd"), crowded_count), "pivot")
-    loose = members.groupBy("crowd").agg((F.avg("met") < usual_bands * (F.count("*") - 1)).alias("is_loose"))
-    return members.join(broadcast_if_small(loose.where("is_loose"), crowded_count), "crowd").select("id", "crowd")
+    is_loose = (F.max("largest") >= _OVERCROWDED_FROM) & (F.avg("met") < usual_bands * (F.count("*") - 1))
+    loose = members.groupBy("crowd").agg(is_loose.alias("is_loose")).where("is_loose")
+    return members.join(broadcast_if_small(loose, crowded_count), "crowd").select("id", "crowd")
 
 
 def _prefix_entries(members: DataFrame, sets_of: ShingleSets, similarity: Fraction) -> DataFrame:

@@ -61,6 +61,7 @@ def templated(count: int, member_digits: int, reference_digits: int) -> list[tup
 def test_telling_templated_lines_apart_loses_no_link(spark, monkeypatch, largest_screened):
     monkeypatch.setattr(templated_lines, "_LARGEST_SCREENED", largest_screened)
     monkeypatch.setattr(templated_lines, "_ENTRIES_AT_ONCE", 500)
+    monkeypatch.setattr(templated_lines, "_OVERCROWDED_FROM", 64)
     rows = templated(700, 4, 5)
     rows += [(1000 + doc_id, f"{text[:-3]}xx") for doc_id, text in rows[:50]]
     expected = brute_force(rows)
@@ -71,8 +72,8 @@ def test_telling_templated_lines_apart_loses_no_link(spark, monkeypatch, largest
 def test_few_templated_lines_are_left_to_be_verified(spark, monkeypatch):
     sizes, blocks = [], line_dedup.Blocks
     monkeypatch.setattr(line_dedup, "Blocks", lambda keys, *more: sizes.append(keys.count()) or blocks(keys, *more))
-    assert dedup_lines(table(spark, templated(5000, 6, 8))).where("text <> ''").count() > 4950
-    assert sizes[0] < 0.01 * 5000 * MinHash().bands
+    assert dedup_lines(table(spark, templated(20_000, 6, 8))).where("text <> ''").count() > 19_500
+    assert sizes[0] < 0.02 * 20_000 * MinHash().bands
 
 
 @pytest.mark.parametrize("length", [13, 94, 904])
