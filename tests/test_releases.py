@@ -133,6 +133,13 @@ def test_the_forecast_counts_every_purchase_as_history(spark, sales_dir, tmp_pat
     assert any(row.at_risk for row in rows)
 
 
+def test_the_sixty_day_forecast_records_its_own_horizon_search_and_bounds(spark, sample_dir, tmp_path):
+    rows = end_to_end.sixty_day_forecast(spark, sample_dir, tmp_path, SMALL).collect()
+    recorded = {"horizon_days": 60, "learning_rates": [0.05, 0.2], "folds": 3, "recent_days": 60, "unlikely_below": 0.3}
+    assert serving.read_settings(OutputFolder(spark, tmp_path).current()).items() >= recorded.items()
+    assert [row.at_risk for row in rows] == [row.recency > -60 and row.pred_prob < 0.3 for row in rows]
+
+
 def test_only_a_better_candidate_is_promoted(spark):
     useless = TreeModel(SPEND, 1e6, 0.1, ({0: Node()},))
     ideal = {0: Node("recency", -59.5, 1, 2, cover=2), 1: Node(leaf_value=-1.0), 2: Node(leaf_value=1.0)}
