@@ -39,6 +39,7 @@ _CHARACTERS_AT_ONCE = 2**19
 _FILTER_BITS_PER_LINE = 32
 _MOST_FILTER_BITS = 2**27
 _LINE_STRIDE = 0x9E3779B1
+_FEW_HOSTS = 4
 
 
 @dataclass(frozen=True)
@@ -241,11 +242,12 @@ def _links_in_tile(tile: Tile, minhash: MinHash) -> Iterator[tuple[int, np.ndarr
     sets, similarity = minhash.shingle_sets(tile.rows["line"].to_pylist()), minhash.similarity
     sizes, words, (part, whole) = sets.lengths, cache(partial(bitmaps, sets)), similarity.as_integer_ratio()
 
-    def are_in(own: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-        return own.take(own.searchsorted(shingles), mode="clip") == shingles
-
-    def similar(overlaps, both_sizes):
-        return overlaps * whole >= (both_sizes - overlaps) * part
+    def similar(row: int, hosts: np.ndarray) -> np.ndarray:
+        own, theirs = sets[row], sets[hosts[0]] if len(hosts) == 1 else sets.take(hosts).values
+        is_shared = own.take(own.searchsorted(theirs), mode="clip") == theirs
+        lengths = sizes[hosts]
+        overlaps = np.add.reduceat(is_shared, lengths.cumsum() - lengths)
+        return hosts[overlaps * (whole + part) >= (len(own) + lengths) * part]
 
     # The hosts of a key are the bits of one integer, which makes uniting keys cheap.
     hosts_of = defaultdict(int)
@@ -259,17 +261,17 @@ def _links_in_tile(tile: Tile, minhash: MinHash) -> Iterator[tuple[int, np.ndarr
         packed = np.frombuffer(met.to_bytes(row // 8 + 1, "little"), np.uint8)
         is_met = np.unpackbits(packed, count=row, bitorder="little")
         waiting = np.flatnonzero(is_met & (tile.groups[:row] != tile.groups[row]))
-        # In a group of near copies, the first host settles all the others.
-        for host in waiting[:1].tolist():
-            if similar(np.count_nonzero(are_in(sets[row], sets[host])), sizes[row] + sizes[host]):
-                yield row, waiting[:1]
-            waiting = waiting[1:][tile.groups[waiting[1:]] != tile.groups[row]]
-        if len(waiting) > 1:
-            waiting = waiting[may_be_similar(words()[row], words()[waiting], sizes[row] + sizes[waiting], similarity)]
-        if len(waiting):
-            theirs = sets.take(waiting)
-            overlaps = theirs.holding(are_in(sets[row], theirs.values)).sums()
-            yield row, waiting[similar(overlaps, sizes[row] + sizes[waiting])]
+        # One link settles a whole group of near copies, so the first host is tried alone, and then ever more.
+        at_once = 1
+        while len(waiting):
+            linked, waiting = similar(row, waiting[:at_once]), waiting[at_once:]
+            if len(linked):
+                yield row, linked
+                waiting = waiting[tile.groups[waiting] != tile.groups[row]]
+            if at_once == 1 and len(waiting) > _FEW_HOSTS:
+                theirs = words().take(waiting, axis=0)
+                waiting = waiting[may_be_similar(words()[row], theirs, sizes[row] + sizes[waiting], similarity)]
+            at_once *= 2
 
 
 def _rebuild(texts: DataFrame, staying: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def bitmaps(sets: Ragged) -> np.ndarray:
 
 def may_be_similar(ones: np.ndarray, others: np.ndarray, both_sizes: np.ndarray, similarity: Fraction) -> np.ndarray:
     """For pairs of ``bitmaps``, False if their sets cannot reach the similarity."""
-    differing = np.bitwise_count(ones ^ others) @ np.ones(others.shape[1], np.int64)
+    differing = np.einsum("ij->i", np.bitwise_count(ones ^ others), dtype=np.int64)
     part, whole = similarity.as_integer_ratio()
     return differing * (whole + part) <= both_sizes * (whole - part)
 
