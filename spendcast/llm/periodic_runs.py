@@ -13,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.arrays import text_slices
+from spendcast.llm.arrays import Ragged, offsets_of, text_slices
 from spendcast.llm.documents import text_or_empty
 from spendcast.llm.suffixes import runs_of
-from spendcast.llm.tokens import Words
+from spendcast.llm.tokens import Words, word_pieces
 
 RUN_FIELDS = ["start", "length", "period"]
 
@@ -25,6 +25,7 @@ _LAYOUT = (
 )
 # Sorting is fastest on as many words as the processor's cache holds.
 _TEXT_BYTES = 2**18
+_PIECE_BYTES = 2**21
 
 
 @dataclass(frozen=True)
@@ -56,9 +57,10 @@ def find_runs(docs: DataFrame, periodicity: Periodicity = Periodicity()) -> Data
     ``period``, and they come by start, then period. A word is dropped if a run holds it after its first period;
     the others are joined by single spaces.
 
-    A null, empty or blank text has no words and no runs. A period can span much of its text, so a text of any
-    length is searched at once, in about 130 bytes per word. Null ids and repeated rows pass through. Other
-    columns are ignored, and no rows give no rows.
+    A null, empty or blank text has no words and no runs. A period can span much of its text, so a very long text
+    is split into words and sorted in pieces, but has one suffix array: it needs its own size again and about 50
+    bytes per word, even if it is one long loop. Null ids and repeated rows pass through. Other columns are
+    ignored, and no rows give no rows.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,31 +80,47 @@ def _lengths(runs: Column | str) -> Column:
     return F.transform(runs, lambda run: run["length"])
 
 
+def _split(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The words of all the texts, and the offsets of each text's own."""
+    spellings, offsets = [], 0
+    for words in map(Words, word_pieces(texts, _PIECE_BYTES)):
+        spellings.append(words.spellings().to_binary())
+        offsets += words.offsets
+    return pa.chunked_array(spellings), offsets
+
+
+def _symbols(words: pa.ChunkedArray, offsets: np.ndarray) -> np.ndarray:
+    """Each text has symbols of its own and ends in one that occurs nowhere else, so no class spans two texts."""
+    numbers = pa.chunked_array([piece.indices for piece in words.dictionary_encode().chunks], pa.int32()).to_numpy()
+    text_count, distinct = len(offsets) - 1, int(numbers.max(initial=0)) + 1
+    owners = np.arange(text_count, dtype=np.int32 if text_count * distinct < 2**31 else np.int64)
+    return np.insert(np.repeat(owners * distinct, np.diff(offsets)) + numbers, offsets[1:], -1 - owners)
+
+
+def _outside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of ``size`` places lies in none of the spans."""
+    covering = np.zeros(size + 1, np.int32)
+    np.add.at(covering, starts, 1)
+    np.add.at(covering, ends, -1)
+    return np.cumsum(covering[:-1], dtype=np.int32) == 0
+
+
 def _collapse(texts: pa.Array, periodicity: Periodicity) -> dict[str, pa.Array | np.ndarray]:
-    words = Words(texts)
-    spellings = words.spellings().to_binary()
-    numbers = words.by_text(spellings.dictionary_encode().indices.to_numpy())
-
-    # Each text has symbols of its own and ends in one that occurs nowhere else, so no class spans two texts.
-    ends = -1 - np.arange(len(texts))
-    runs = runs_of(
-        np.insert(numbers.owners * len(spellings) + numbers.values, words.offsets[1:], ends), periodicity.least_overlap
-    )
+    words, offsets = _split(texts)
+    runs = runs_of(_symbols(words, offsets), periodicity.least_overlap)
     places, lengths, periods = runs[runs[:, 1] >= periodicity.shortest(runs[:, 2])].T
-    firsts = words.offsets + np.arange(len(texts) + 1)
+    firsts = offsets + np.arange(len(texts) + 1)
     owners = np.searchsorted(firsts, places, side="right") - 1
 
-    covering = np.zeros(len(spellings) + 1, np.int32)
-    np.add.at(covering, places - owners + periods, 1)
-    np.add.at(covering, places - owners + lengths, -1)
-    kept = np.flatnonzero(np.cumsum(covering[:-1]) == 0)
-    kept_offsets = np.searchsorted(kept, words.offsets)
-    kept_words = pa.ListArray.from_arrays(pa.array(kept_offsets, pa.int32()), spellings.take(kept))
+    is_kept = _outside(places - owners + periods, places - owners + lengths, len(words))
+    kept_counts = Ragged(is_kept, offsets).sums()
+    words = words.filter(is_kept)
+    words = pa.ListArray.from_arrays(pa.array(offsets_of(kept_counts), pa.int32()), words.combine_chunks())
 
     fields = pa.StructArray.from_arrays([places - firsts[owners], lengths, periods], RUN_FIELDS)
     return {
-        "n_words": numbers.lengths,
-        "n_dropped": numbers.lengths - np.diff(kept_offsets),
+        "n_words": np.diff(offsets),
+        "n_dropped": np.diff(offsets) - kept_counts,
         "runs": pa.ListArray.from_arrays(pa.array(np.searchsorted(places, firsts), pa.int32()), fields),
-        "text": pc.binary_join(kept_words, b" "),
+        "text": pc.binary_join(words, b" "),
     }

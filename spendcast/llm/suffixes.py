@@ -4,65 +4,93 @@ Neighbouring suffixes are united in order of decreasing common prefix, as in Kru
 positions fall into one class exactly when the level reaches the length that their suffixes share. A run of
 smallest period ``q`` shows at that moment: its start and the position ``q`` later become neighbours in the
 class, since a primitive word does not occur inside its own square.
+
+Neighbours that share too little for any run cut the suffix array into blocks. No class spans two of them, so
+they are worked off one at a time. Positions take 32 bits, which is enough for any text that Spark can hold.
 """
 
+from array import array
 from bisect import bisect
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 
-from spendcast.llm.arrays import run_offsets
-
 _NOWHERE = -1
 _CHUNK = 512
+_SUFFIXES_AT_ONCE = 2**17
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The positions in the order of their suffixes. The last symbol must occur only once.
 
-    Each step doubles the prefix that is compared, and sorts only the suffixes that are still tied.
+    Each step doubles the prefix that is compared, and sorts only the suffixes that are still tied, a few groups
+    at a time (Larsson and Sadakane 2007). A suffix's rank is the first slot of its group.
     """
-    order, ranks = np.empty(len(symbols), np.int64), np.empty(len(symbols), np.int64)
-    slots = positions = np.arange(len(symbols))
-    keys, compared = symbols, 1
-    while len(slots):
-        by_key = np.argsort(keys)
-        order[slots] = positions = positions[by_key]
-        offsets = run_offsets(keys[by_key])
-        sizes = np.diff(offsets)
-        ranks[positions] = np.repeat(slots[offsets[:-1]], sizes)
-        is_tied = np.repeat(sizes > 1, sizes)
-        slots, positions = slots[is_tied], positions[is_tied]
-        keys, compared = ranks[positions] * len(symbols) + ranks[positions + compared], 2 * compared
+    order, ranks = np.arange(len(symbols), dtype=np.int32), np.empty(len(symbols), np.int32)
+
+    def still_tied(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        by_key = np.argsort(keys).astype(np.int32)
+        is_edge = _edges(keys[by_key])
+        order[slots] = order[slots][by_key]
+        ranks[order[slots]] = np.maximum.accumulate(slots * is_edge[:-1], out=by_key)
+        return slots[~(is_edge[:-1] & is_edge[1:])]
+
+    def doubled(slots: np.ndarray) -> np.ndarray:
+        positions = order[slots]
+        return ranks[positions] * np.int64(len(symbols)) + ranks[compared:][positions]
+
+    tied, compared = still_tied(order.copy(), symbols), 1
+    while len(tied):
+        cuts = np.unique(np.searchsorted(tied, ranks[order[tied[::_SUFFIXES_AT_ONCE]]]))
+        tied = np.concatenate([still_tied(slots, doubled(slots)) for slots in np.split(tied, cuts[1:])])
+        compared *= 2
     return order
 
 
-def common_prefixes(symbols: np.ndarray, order: np.ndarray, at_least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The neighbours in ``order`` whose suffixes share ``at_least`` symbols, and how many (Kasai et al. 2001)."""
-    ones, others = order[1:], order[:-1]
-    for step in range(at_least):
-        agree = symbols[ones + step] == symbols[others + step]
-        ones, others = ones[agree], others[agree]
-    by_position = np.argsort(ones)
-    ones, others = ones[by_position], others[by_position]
+def _edges(ordered: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])
 
-    def lengths() -> Iterator[int]:
-        text, reached = memoryview(symbols), 0
-        for one, other in zip(memoryview(ones), memoryview(others)):
-            reached = max(reached, one + at_least)
-            while text[reached] == text[reached + other - one]:
-                reached += 1
-            yield reached - one
 
-    return ones, others, np.fromiter(lengths(), np.int64, len(ones))
+def seeding_neighbours(symbols: np.ndarray, at_least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The suffixes that share ``at_least`` symbols with the one sorted before them, those others, and their blocks.
+
+    A run cannot be extended to the left, so a block whose suffixes all follow the same symbol seeds none and is
+    left out. Of a repeated passage, however long, that leaves only the block of its first words.
+    """
+    order = suffix_array(symbols)
+    is_joined, is_fork = np.zeros((2, len(order)), dtype=bool)
+    for first in range(1, len(order), _SUFFIXES_AT_ONCE):
+        slots = np.arange(first, min(first + _SUFFIXES_AT_ONCE, len(order)))
+        for step in range(at_least):
+            slots = slots[symbols[order[slots] + step] == symbols[order[slots - 1] + step]]
+        is_joined[slots] = True
+        is_fork[slots] = symbols[order[slots] - 1] != symbols[order[slots - 1] - 1]
+    blocks, has_fork = np.cumsum(~is_joined, dtype=np.int32), np.zeros(len(order) + 1, dtype=bool)
+    has_fork[blocks[is_fork]] = True
+    is_joined &= has_fork[blocks]
+    return order[is_joined], order[:-1][is_joined[1:]], blocks[is_joined]
+
+
+def common_prefixes(symbols: np.ndarray, ones: np.ndarray, others: np.ndarray, at_least: int) -> np.ndarray:
+    """How many symbols, known to be ``at_least``, suffixes share with the one before them (Kasai et al. 2001)."""
+    shared, reached = np.empty(len(ones), np.int32), 0
+    text, later, earlier, lengths = map(memoryview, (symbols, ones, others, shared))
+    for link in memoryview(np.argsort(ones)):
+        one, other = later[link], earlier[link]
+        reached = max(reached, one + at_least)
+        while text[reached] == text[reached + other - one]:
+            reached += 1
+        lengths[link] = reached - one
+    return shared
 
 
 class PositionSet:
-    """Positions in ascending order, kept in short lists so that adding one never moves many."""
+    """Positions in ascending order, kept in short arrays so that adding one never moves many."""
 
     def __init__(self, position: int):
-        self._chunks = [[position]]
+        self._chunks = [array("i", [position])]
         self._size = 1
 
     def __len__(self) -> int:
@@ -74,7 +102,7 @@ class PositionSet:
     def add(self, position: int) -> tuple[int, int]:
         """Add a position and return the ones before and after it, or -1."""
         chunks = self._chunks
-        at = bisect(chunks, [position], lo=1) - 1
+        at = bisect(chunks, position, lo=1, key=itemgetter(0)) - 1
         chunk = chunks[at]
         place = bisect(chunk, position)
         before = chunk[place - 1] if place else _NOWHERE
@@ -93,7 +121,7 @@ class SuffixClasses:
     """Union-find over positions. The smaller class moves into the larger, so a position moves at most log n times."""
 
     def __init__(self, size: int):
-        self._roots = memoryview(np.arange(size))
+        self._roots = memoryview(np.arange(size, dtype=np.int32))
         self._members: dict[int, PositionSet] = {}
 
     def unite(self, one: int, other: int) -> Iterator[tuple[int, int]]:
@@ -114,6 +142,10 @@ class SuffixClasses:
                 yield position, after
             previous = position
 
+    def close(self) -> None:
+        """Free the classes made so far, which must not be united any further."""
+        self._members.clear()
+
 
 def runs_of(symbols: np.ndarray, least_overlap: int = 1) -> np.ndarray:
     """Rows of ``start, length, period``, by start and period. The last symbol must occur only once.
@@ -121,15 +153,19 @@ def runs_of(symbols: np.ndarray, least_overlap: int = 1) -> np.ndarray:
     A run is at least twice as long as its smallest period and cannot be extended. Only those whose length
     exceeds their period by ``least_overlap`` or more are looked for.
     """
-    ones, others, shared = common_prefixes(symbols, suffix_array(symbols), least_overlap)
-    longest_first = np.argsort(-shared)
+    ones, others, blocks = seeding_neighbours(symbols, least_overlap)
+    shared = common_prefixes(symbols, ones, others, least_overlap)
+    longest_first = np.lexsort([shared, blocks])[::-1]
 
     def seeded() -> Iterator[tuple[int, int, int]]:
-        text, classes = memoryview(symbols), SuffixClasses(len(symbols))
-        for one, other, level in zip(*(memoryview(column[longest_first]) for column in (ones, others, shared))):
-            for start, repeat in classes.unite(one, other):
-                if repeat - start <= level and text[start - 1] != text[repeat - 1]:
-                    yield start, repeat - start + level, repeat - start
+        text, later, earlier, levels = map(memoryview, (symbols, ones, others, shared))
+        classes = SuffixClasses(len(symbols))
+        for _, links in groupby(memoryview(longest_first), memoryview(blocks).__getitem__):
+            for link in links:
+                for start, repeat in classes.unite(later[link], earlier[link]):
+                    if repeat - start <= levels[link] and text[start - 1] != text[repeat - 1]:
+                        yield start, repeat - start + levels[link], repeat - start
+            classes.close()
 
     runs = np.fromiter(seeded(), np.dtype((np.int64, 3)))
     return runs[np.lexsort([runs[:, 2], runs[:, 0]])]

@@ -1,16 +1,19 @@
 import random
 import re
 import time
+import tracemalloc
 from itertools import groupby
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spendcast.llm import queries
+from spendcast.llm import periodic_runs, queries, suffixes
 from spendcast.llm.periodic_runs import Periodicity, find_runs, longest_run
-from spendcast.llm.suffixes import PositionSet, runs_of, suffix_array
+from spendcast.llm.suffixes import PositionSet, runs_of, seeding_neighbours, suffix_array
 from spendcast.sources.tables import read_table
 from tests.llm.corpus import prose, table
 from tests.support import executed_plan
@@ -55,6 +58,34 @@ def test_every_run_is_seeded_exactly_once(symbols, times, least_overlap):
     assert [*map(tuple, runs_of(np.array([*symbols * times, -1]), least_overlap).tolist())] == expected
 
 
+@given(st.lists(REPETITIVE, min_size=1, max_size=3), st.integers(1, 9))
+@settings(max_examples=200, deadline=None)
+def test_splitting_and_sorting_in_pieces_of_any_size_match_the_plain_search(sequences, piece):
+    texts = [" ".join("aé"[: 1 + symbol % 2] * (1 + symbol) for symbol in symbols) for symbols in sequences]
+    with patch.object(periodic_runs, "_PIECE_BYTES", piece), patch.object(suffixes, "_SUFFIXES_AT_ONCE", piece):
+        found = pa.table(periodic_runs._collapse(pa.array(texts), Periodicity(3, 2))).to_pylist()
+    for text, row in zip(texts, found, strict=True):
+        runs = [tuple(run.values()) for run in row["runs"]]
+        assert (0, row["n_words"], row["n_dropped"], runs, row["text"].decode()) == plain_result(0, text, 3, 2)
+
+
+def test_only_the_first_words_of_a_repeated_passage_are_united():
+    ones, others, _ = seeding_neighbours(np.array([*range(1000)] * 4 + [-1]), at_least=5)
+    assert {*ones, *others} == {0, 1000, 2000, 3000}
+
+
+@pytest.mark.parametrize("period, times", [(1_000_000, 1), (250_000, 4), (1000, 1000)])
+def test_a_long_text_stays_within_its_memory(period, times):
+    text = pa.array(["".join(f"w{number} " for number in range(period)) * times])
+    tracemalloc.start()
+    try:
+        found = periodic_runs._collapse(text, Periodicity())
+        assert tracemalloc.get_traced_memory()[1] < text.nbytes + 50 * period * times
+    finally:
+        tracemalloc.stop()
+    assert found["n_dropped"].tolist() == [period * (times - 1)]
+
+
 def test_a_large_position_set_knows_every_neighbour():
     first, *others = random.Random(0).sample(range(4000), 4000)
     positions, seen = PositionSet(first), {first}
