@@ -1,7 +1,7 @@
 """Results kept current from a stream of raw purchases.
 
 Rows may arrive months late and still count, so nothing here uses a watermark. State is one row per
-month, customer or spell, and every micro-batch is pre-aggregated before it is shuffled.
+month, spell, customer or bucket of customers, and every micro-batch is pre-aggregated before it is shuffled.
 """
 
 from collections.abc import Iterator
@@ -22,11 +22,12 @@ from spendcast.operators.revenue import month_totals
 from spendcast.operators.segments import is_at_risk
 from spendcast.operators.timeline import latest_date
 from spendcast.schema import FEATURES, MONEY_TOTAL, RECENT_DAYS
+from spendcast.session import shuffle_partitions
 from spendcast.sources.merged_table import MergedTable
 from spendcast.streaming import sinks
 
-# Customers whose ids differ only in so many low bits share a state row, and so one call of Python.
-_STATE_GROUP_BITS = 12
+# The customers of a bucket share a state row, and so one call of Python.
+_BUCKETS_PER_PARTITION = 32
 
 
 def start_monthly_revenue(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -46,32 +47,43 @@ def _sum_arrivals(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _arrival_changes(purchases: DataFrame) -> DataFrame:
+def _arrival_changes(purchases: DataFrame, buckets: int) -> DataFrame:
     """A stream of changes to the daily figures: first purchases counted in, and those they displace taken back."""
     columns = ["customer_id", "day", "seq", "cents"]
 
-    def earliest(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values(columns).drop_duplicates("customer_id")
+    def earliest(rows: np.ndarray) -> np.ndarray:
+        """Which of the rows are their customer's first. Of equal rows, only the topmost is."""
+        order = np.lexsort(rows.T[::-1])
+        is_first = np.zeros(len(rows), dtype=bool)
+        is_first[order[np.unique(rows[order, 0], return_index=True)[1]]] = True
+        return is_first
 
-    def update(_group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
-        before = after = pd.DataFrame(known.reshape(-1, len(columns)), columns=columns)
+    def thinned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (batch[earliest(batch.to_numpy(np.int64))] for batch in batches)
+
+    def update(_bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        firsts = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(columns))
+        changes = []
         for batch in batches:
-            after = earliest(pd.concat([after, batch[columns]]))
-        state.update((after.to_numpy(np.int64).tobytes(),))
-        changed = pd.concat([after.assign(sign=1), before.assign(sign=-1)]).drop_duplicates(columns, keep=False)
-        yield changed[["day", "cents", "sign"]]
+            rows = np.concatenate([firsts, batch[columns].to_numpy(np.int64)])
+            is_first = earliest(rows)
+            signs = is_first.astype(np.int64) - (np.arange(len(rows)) < len(firsts))
+            changes.append(np.column_stack([rows, signs])[signs != 0])
+            firsts = rows[is_first]
+        if any(map(len, changes)):
+            state.update((firsts.tobytes(),))
+            yield pd.DataFrame(np.concatenate(changes), columns=[*columns, "sign"])[["day", "cents", "sign"]]
 
     rows = purchases.select(
-        F.shiftright("customer_id", _STATE_GROUP_BITS).alias("group"),
         "customer_id",
         F.unix_date("txn_date").cast("long").alias("day"),
         "seq",
         (F.col("amount") * 100).cast("long").alias("cents"),
     )
     changes = (
-        rows.mapInPandas(lambda batches: map(earliest, batches), rows.schema)
-        .groupBy("group")
+        rows.mapInPandas(thinned, rows.schema)
+        .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), buckets))
+        .groupBy("bucket")
         .applyInPandasWithState(update, "day long, cents long, sign long", "firsts binary", "update", "NoTimeout")
     )
     return changes.select(
@@ -81,11 +93,17 @@ def _arrival_changes(purchases: DataFrame) -> DataFrame:
     )
 
 
-def start_new_customers(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_new_customers(
+    raw: DataFrame, folder: str, every: str | None = None, state_buckets: int | None = None
+) -> StreamingQuery:
     """Keep each customer's first purchase in Spark's state store, and the daily figures that follow from them.
 
-    A micro-batch touches only the state of its own customers and their neighbours by id.
+    Customers are hashed into ``state_buckets``, so the work is even however dense or sparse their ids are. A
+    micro-batch rewrites only the buckets in which a first purchase changed, at 32 bytes per customer. The first
+    start fixes their number for good, by default at 32 per shuffle partition.
     """
+    default = _BUCKETS_PER_PARTITION * shuffle_partitions(raw.sparkSession)
+    buckets = sinks.fixed_buckets(raw.sparkSession, folder, state_buckets, default)
     days = sinks.merged_table(raw.sparkSession, folder, "days", _sum_arrivals)
 
     def apply(changes: DataFrame, batch_no: int) -> None:
@@ -94,7 +112,7 @@ def start_new_customers(raw: DataFrame, folder: str, every: str | None = None) -
             figures.count()
             days.apply(figures, batch_no)
 
-    writer = _arrival_changes(drop_incomplete(raw)).writeStream.outputMode("update")
+    writer = _arrival_changes(drop_incomplete(raw), buckets).writeStream.outputMode("update")
     return sinks.start(writer.foreachBatch(apply), folder, every)
 
 

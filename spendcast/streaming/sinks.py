@@ -8,8 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendcast.sources.merged_table import REWRITE_EVERY, MergedTable
 from spendcast.sources.outputs import OutputFolder
+from spendcast.sources.tables import locate
 
 _RESULT = "result"
+_CHECKPOINT = "checkpoint"
 # Replaced results stay this many versions long, for readers that are still at them.
 _KEPT_RESULTS = 3
 
@@ -17,7 +19,24 @@ _KEPT_RESULTS = 3
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Run a micro-batch at each interval ``every``, or else work off what has arrived and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{folder}/{_CHECKPOINT}").trigger(**trigger).start()
+
+
+def fixed_buckets(spark: SparkSession, folder: str, wanted: int | None, default: int) -> int:
+    """The number of state buckets that the stream first started with. Under another, keys would miss their state."""
+    if wanted is not None and wanted < 1:
+        raise ValueError("state_buckets must be at least 1.")
+    record = OutputFolder(spark, f"{folder}/state_buckets")
+    if not record.versions():
+        files, checkpoint = locate(spark, f"{folder}/{_CHECKPOINT}")
+        if files.exists(checkpoint):
+            raise ValueError(f"The state in {folder} has no record of its buckets; start anew in another folder.")
+        with record.new_version(label=str(wanted or default)):
+            pass
+    buckets = int(record.versions()[0].label)
+    if wanted not in (None, buckets):
+        raise ValueError(f"The state in {folder} is kept in {buckets} buckets, which cannot change.")
+    return buckets
 
 
 @contextmanager

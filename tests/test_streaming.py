@@ -123,12 +123,38 @@ def test_a_small_batch_touches_only_its_own_part_of_the_first_purchases(spark, t
     inbox = Inbox(spark, tmp_path, "purchases")
     for rows in ([purchase(n, n * 10**6, date(2023, 5, 2)) for n in range(40)], [purchase(99, 0, date(2023, 1, 1))]):
         inbox.deliver(rows)
-        query = purchases.start_new_customers(inbox.stream, tmp_path)
+        query = purchases.start_new_customers(inbox.stream, tmp_path, state_buckets=2**20)
         query.awaitTermination()
     (state,) = query.lastProgress.stateOperators
     assert (state.numRowsTotal, state.numRowsUpdated) == (40, 1)
 
 
+def test_sparse_account_numbers_share_the_buckets_fixed_at_the_first_start(spark, tmp_path):
+    inbox, accounts = Inbox(spark, tmp_path, "purchases"), [n * 10**15 + 1 for n in range(3000)]
+    january, may, june = (date(2023, month, 1) for month in (1, 5, 6))
+
+    def state_after(rows, **options):
+        inbox.deliver(rows)
+        query = purchases.start_new_customers(inbox.stream, tmp_path, **options)
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        return state.numRowsTotal, state.numRowsUpdated
+
+    assert state_after([purchase(n, account, may) for n, account in enumerate(accounts)], state_buckets=16) == (16, 16)
+    repeats = [purchase(3000 + n, account, june) for n, account in enumerate(accounts)]
+    assert state_after([*repeats, purchase(6000, accounts[-1], january)]) == (16, 1)
+    days = purchases.read_new_customers(spark, tmp_path).select("first_date", "new_customers")
+    assert dict(days.collect()) == {january: 1, may: 2999}
+    with pytest.raises(ValueError, match="16 buckets"):
+        purchases.start_new_customers(inbox.stream, tmp_path, state_buckets=32)
+
+
+def test_state_of_unknown_buckets_is_refused(spark, tmp_path):
+    (tmp_path / "checkpoint").mkdir()
+    with pytest.raises(ValueError, match="no record"):
+        purchases.start_new_customers(Inbox(spark, tmp_path, "purchases").stream, tmp_path)
+
+
 def test_a_late_row_unites_two_spells(spark, tmp_path):
     inbox, first = Inbox(spark, tmp_path, "purchases"), date(2023, 1, 1)
     middle, last = first + timedelta(90), first + timedelta(180)
