@@ -13,17 +13,23 @@ DOCUMENT_KEY = ["doc_id", "text_hash"]
 
 # What words are made of where punctuation parts them: in UTF-8, and as a pattern.
 ALPHANUMERIC_BYTES = (string.digits + string.ascii_letters).encode() + bytes(range(0x80, 0x100))
-_ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit("")).alias(name)
 
 
-def alphanumeric_words(name: str = "text") -> Column:
+def alphanumeric_words(text: Column | str = "text") -> Column:
     """A text's runs of digits, letters and characters beyond ASCII, with only A-Z lower-cased. Null has none."""
-    lowered = F.translate(text_or_empty(name), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_ALPHANUMERIC_WORD), 0)
+    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(f"{_ALPHANUMERIC}+"), 0)
+
+
+def alphanumeric_pieces(characters: int, name: str = "text") -> Column:
+    """A text in pieces of so many characters, each extended until it cuts no word. Null and empty texts have none."""
+    # Possessive repeats need no stack, however much they match.
+    return F.regexp_extract_all(text_or_empty(name), F.lit(f"(?s).{{1,{characters}}}+{_ALPHANUMERIC}*+"), 0)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

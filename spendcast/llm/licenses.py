@@ -4,6 +4,9 @@
 2. They run on the words written out with their numbers (`` the:0 mit:1 license:2``), so a match tells its own place.
 3. Where matches overlap, a stronger kind of rule beats a weaker one. Within a kind, a match beats those that
    it contains, and of two on the same words the earlier rule wins.
+
+The first two steps go through a text piece by piece. Its words take far more memory than it does, and a long text
+as a whole would have the keywords of most rules.
 """
 
 import json
@@ -12,18 +15,28 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.documents import alphanumeric_words
+from spendcast.llm.documents import alphanumeric_pieces, alphanumeric_words
 from spendcast.llm.license_rules import KEY_PHRASES, PHRASE, RULES, Rule
 
+LONGEST_MATCH = 200
+
+_PIECE_CHARACTERS = 2**13
 _RULE = (
     "array<struct<rule_no int, label string, kind string, priority int, confidence double, "
     "keywords array<string>, regex string>>"
 )
+_MATCHES = (
+    "array<struct<first_word long, last_word long, rule_no int, label string, kind string, priority int, "
+    "confidence double>>"
+)
 _FOUND = ("label", "kind", "first_word", "last_word", "confidence")
 
 
 def scan_licenses(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, key_phrases: Mapping[str, str] = KEY_PHRASES
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    key_phrases: Mapping[str, str] = KEY_PHRASES,
+    longest_match: int = LONGEST_MATCH,
 ) -> DataFrame:
     """For every row: ``doc_id, n_words``, its ``detections`` and ``phrases``, their ``labels``, and a ``score``.
 
@@ -33,9 +46,10 @@ def scan_licenses(
     their highest confidence, or 0.
 
     Words are the runs of digits, letters and characters beyond ASCII, with A-Z lower-cased, so punctuation,
-    line breaks and comment marks never get in a rule's way. A null or empty text has no words and empty lists,
-    and a text of any length is scanned whole. Null ids and repeated rows pass through. Other columns are ignored,
-    and no rows give no rows.
+    line breaks and comment marks never get in a rule's way. A null or empty text has no words and empty lists.
+    A text of any length is scanned whole, in pieces that overlap by ``longest_match`` words; raise that for rules
+    of your own that can match more. Null ids and repeated rows pass through. Other columns are ignored, and no
+    rows give no rows.
     """
     phrase_rules = [Rule(PHRASE, label, max(phrase.split(), key=len), phrase) for phrase, label in key_phrases.items()]
     all_rules = [*rules, *phrase_rules]
@@ -46,10 +60,8 @@ def scan_licenses(
     def described(matches: Column) -> Column:
         return F.transform(matches, lambda match: F.struct(*(match[name].alias(name) for name in _FOUND)))
 
-    worded = docs.select(F.col("doc_id").cast("long"), alphanumeric_words().alias("words"))
-    matched = worded.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), _matches(F.col("words"), all_rules).alias("matches")
-    )
+    scanned = docs.select(F.col("doc_id").cast("long"), _scan(all_rules, longest_match).alias("scan"))
+    matched = scanned.select("doc_id", "scan.n_words", "scan.matches")
     standing = _let(F.filter("matches", lambda match: ~is_phrase(match)), _unbeaten)
     resolved = matched.select(
         "doc_id",
@@ -80,8 +92,43 @@ def _on_numbered_words(rule: Rule) -> str:
     return f"(?={match})" if rule.kind == PHRASE else match
 
 
-def _matches(words: Column, rules: Sequence[Rule]) -> Column:
-    """All matches of the rules that the keywords let through, by first word."""
+def _scan(rules: Sequence[Rule], overlap: int) -> Column:
+    """The text's ``n_words``, and all its ``matches`` by first word.
+
+    Each piece is searched together with the ``tail`` of words before it. Of the ``recent`` matches, those that
+    start in that tail may have been cut short, and are looked for again. Those that end before it are ``settled``,
+    in one list per piece.
+    """
+
+    def state(*fields: Column) -> Column:
+        return F.struct(*(field.alias(name) for field, name in zip(fields, ("n_words", "tail", "settled", "recent"))))
+
+    def advanced(before: Column, piece: Column) -> Column:
+        first, recent = before["n_words"] - F.size(before["tail"]), before["recent"]
+        passed = F.filter(recent, lambda match: match["last_word"] < first)
+        reaching_in = F.filter(recent, lambda match: first.between(match["first_word"] + 1, match["last_word"]))
+
+        def after(words: Column) -> Column:
+            tail = F.slice(words, F.greatest(F.size(words) + 1 - overlap, F.lit(1)), overlap)
+            found = _let(reaching_in, lambda earlier: F.concat(earlier, _matches(words, first, earlier, rules)))
+            return state(first + F.size(words), tail, F.concat(before["settled"], F.array(passed)), found)
+
+        return _let(F.concat(before["tail"], alphanumeric_words(piece)), after)
+
+    def finished(last: Column) -> Column:
+        matches = F.sort_array(F.concat(F.flatten(last["settled"]), last["recent"]))
+        return F.struct(last["n_words"].alias("n_words"), matches.alias("matches"))
+
+    lists = (F.array().cast(layout) for layout in ("array<string>", f"array<{_MATCHES}>", _MATCHES))
+    start = state(F.lit(0).cast("long"), *lists)
+    return F.aggregate(alphanumeric_pieces(_PIECE_CHARACTERS), start, advanced, finished)
+
+
+def _matches(words: Column, first: Column, earlier: Column, rules: Sequence[Rule]) -> Column:
+    """The matches of the rules that the keywords let through, in words numbered from ``first``.
+
+    A rule carries on after its own match among the ``earlier`` ones, which reach into these words.
+    """
     table = [
         {"rule_no": number, "label": rule.label, "keywords": rule.keywords.split(), "regex": _on_numbered_words(rule)}
         | {"kind": rule.kind.name, "priority": rule.kind.priority, "confidence": rule.kind.confidence}
@@ -99,15 +146,27 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
             *(rule[name].alias(name) for name in ("rule_no", "label", "kind", "priority", "confidence")),
         )
 
+    def unread(text: Column, rule: Column) -> Column:
+        def after(rest: Column, match: Column) -> Column:
+            end = F.format_string(":%s ", match["last_word"])
+            return F.concat(F.lit(" "), F.split_part(F.concat(rest, F.lit(" ")), end, F.lit(-1)))
+
+        own = F.filter(earlier, lambda match: (match["rule_no"] == rule["rule_no"]) & (match["kind"] != PHRASE.name))
+        return F.aggregate(own, text, after)
+
     def matches_of(rule: Column, text: Column) -> Column:
-        return F.transform(F.regexp_extract_all(text, rule["regex"], 1), lambda match: located(match, rule))
+        found = F.regexp_extract_all(unread(text, rule), rule["regex"], 1)
+        return F.transform(found, lambda match: located(match, rule))
+
+    def numbered(word: Column, place: Column) -> Column:
+        return F.concat(F.lit(" "), word, F.lit(":"), (first + place).cast("string"))
 
     def run(present: Column) -> Column:
-        numbered = F.transform(words, lambda word, place: F.concat(F.lit(" "), word, F.lit(":"), place.cast("string")))
         by_rule = _let(
-            F.array_join(numbered, ""), lambda text: F.transform(gated(present), lambda rule: matches_of(rule, text))
+            F.array_join(F.transform(words, numbered), ""),
+            lambda text: F.transform(gated(present), lambda rule: matches_of(rule, text)),
         )
-        return F.when(F.size(present) > 0, F.sort_array(F.flatten(by_rule))).otherwise(F.array())
+        return F.when(F.size(present) > 0, F.flatten(by_rule)).otherwise(F.array())
 
     return _let(F.array_intersect(words, keywords), run)
 

@@ -7,8 +7,9 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from spendcast.llm import licenses
 from spendcast.llm.license_rules import HINT, KEY_PHRASES, NAME, RULES, Rule
-from spendcast.llm.licenses import scan_licenses
+from spendcast.llm.licenses import LONGEST_MATCH, scan_licenses
 from tests.llm.corpus import prose, table, terms_of
 from tests.support import executed_plan
 
@@ -82,6 +83,25 @@ def test_every_rule_can_match_and_never_without_one_of_its_keywords(examples):
             assert terms_of(wording) == wording.split(" ") and set(rule.keywords.split()) & set(wording.split(" "))
 
 
+def test_no_rule_can_match_more_words_than_pieces_overlap():
+    for rule in RULES:
+        gaps = sum(map(int, re.findall(r"\(_ \)\{\d+,(\d+)}", rule.pattern)))
+        assert not re.search(r"[*+]|,}", rule.pattern) and rule.pattern.count(" ") + gaps < LONGEST_MATCH
+
+
+@pytest.mark.parametrize("characters", [1, 37, 500])
+def test_pieces_of_any_size_give_the_result_of_the_whole_text(spark, monkeypatch, characters):
+    # Where the next match of a word pair starts depends on where the last one ended, even in an earlier piece.
+    rules, phrases = [*RULES, Rule(NAME, "pair", "b", "b b( b c)?")], KEY_PHRASES | {"b b": "pair"}
+    parts = [*NOTICES, "b " * 151 + "c", "b " * 90, "?" * 600, "\N{COPYRIGHT SIGN}\N{SCROLL} " * 80]
+    texts = [" ".join(random.Random(seed).sample(parts, len(parts))) for seed in range(2)]
+    docs = table(spark, list(enumerate(texts)))
+    whole = scan_licenses(docs, rules, phrases).collect()
+    assert [row.detections for row in whole] == [plain_detections(text, rules) for text in texts]
+    monkeypatch.setattr(licenses, "_PIECE_CHARACTERS", characters)
+    assert scan_licenses(docs, rules, phrases, longest_match=40).collect() == whole
+
+
 def test_notices_get_their_most_specific_label(spark):
     rows = scan_licenses(table(spark, list(enumerate(NOTICES)))).collect()
     assert dict(zip(NOTICES, (sorted({found.label for found in row.detections}) for row in rows))) == NOTICES
