@@ -1,10 +1,13 @@
-"""Keeping lines that come from one template from all becoming each other's candidates.
+"""Keeping lines that only share a template or frequent words from all becoming each other's candidates.
 
-Such lines share MinHash bands without being similar enough, so a large part of all their pairs would have to be
-verified. Crowded bands that share lines form a crowd. Where a crowd's typical pair is below the threshold, an
+Such lines share MinHash bands without being similar enough. Their pairs grow with the square of the corpus, and chain
+unrelated groups of near copies together. So each band is first parted into the groups that a bitmap test (Sandes et
+al. 2020) cannot tell apart, and a line that is left alone leaves it. Overcrowded bands stay whole.
+
+Crowded bands that then share lines form a crowd. Where a crowd's typical pair is below the threshold, an
 exact prefix filter (Xiao et al. 2008) takes the place of its bands: with shingles ordered rarest first, two similar
 lines share one of their first few, and those come from the template's blanks. A line then keeps such a shingle as a
-key only if a bitmap test (Sandes et al. 2020) cannot rule out all the others that have it.
+key only if the bitmap test cannot rule out all the others that have it.
 
 Neither filter loses a similar pair. The counts and limits here only decide which way a line takes.
 """
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.llm.arrays import Ragged, run_offsets, spans, text_slices
-from spendcast.llm.components import connected_components
+from spendcast.llm.components import connected_components, union_find
 from spendcast.llm.tokens import mix
 from spendcast.session import shuffle_partitions
 from spendcast.sources.scratch import stored, stored_briefly, stored_lookup
@@ -33,6 +36,7 @@ _FOLDED_WORDS = 2
 _COUNTER_BITS = 20
 _LARGEST_SCREENED = 4096
 _LINE_BYTES = 2**19
+_SKETCHED_BYTES = 2**17
 _ENTRIES_AT_ONCE = 2**16
 
 ShingleSets = Callable[[list[bytes]], Ragged]
@@ -40,10 +44,11 @@ ShingleSets = Callable[[list[bytes]], Ragged]
 
 def bitmaps(sets: Ragged) -> np.ndarray:
     """Per set, some words whose bits its members have flipped. Two sets differ in at least as many members as bits."""
-    words = np.zeros(_BITMAP_WORDS * len(sets), np.uint64)
-    places = _BITMAP_WORDS * sets.owners + ((sets.values >> 6) % _BITMAP_WORDS).view(np.int64)
-    np.bitwise_xor.at(words, places, 1 << (sets.values & 63))
-    return words.reshape(-1, _BITMAP_WORDS)
+    bits = 64 * _BITMAP_WORDS
+    flips, places = np.zeros(bits * len(sets), np.uint8), np.repeat(bits * np.arange(len(sets)), sets.lengths)
+    places += (sets.values & bits - 1).view(np.int64)
+    np.add.at(flips, places, np.uint8(1))
+    return np.packbits(flips & 1, bitorder="little").view(np.uint64).reshape(-1, _BITMAP_WORDS)
 
 
 def may_be_similar(ones: np.ndarray, others: np.ndarray, both_sizes: np.ndarray, similarity: Fraction) -> np.ndarray:
@@ -60,7 +65,7 @@ def selective_keys(
 
     ``usual_bands`` is the mean number of bands that a pair of just the needed ``similarity`` shares.
     """
-    bands = candidates.select("id", F.explode("bands").alias("key"))
+    bands = stored(_parted_bands(candidates, lines, sets_of, similarity))
     sizes = bands.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("pivot"))
     crowded = stored(sizes.where(F.col("size") >= _CROWDED_FROM))
     crowded_count, largest = crowded.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
@@ -80,6 +85,66 @@ def selective_keys(
         return stored(kept.select("id", "key").union(_screened(entries, similarity)))
 
 
+def _parted_bands(candidates: DataFrame, lines: DataFrame, sets_of: ShingleSets, similarity: Fraction) -> DataFrame:
+    """``id, key``, with a key for each group of a band's lines that may be linked, and for each overcrowded band."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "line", _SKETCHED_BYTES):
+            sets = sets_of(batch["line"].to_pylist())
+            yield pa.record_batch({"id": batch["id"], "size": sets.lengths, "bitmap": _to_binary(bitmaps(sets))})
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_keys(batches):
+            leaders = _leaders(batch, similarity)
+            ids, keys = (batch[name].to_numpy().view(np.uint64) for name in ("id", "key"))
+            parted = pa.record_batch({"id": batch["id"], "key": (keys + mix(ids[leaders])).view(np.int64)})
+            yield parted.filter(np.bincount(leaders)[leaders] > 1)
+
+    key = F.explode("bands").alias("key")
+    bands = candidates.select("id", key)
+    overcrowded = stored_lookup(bands.groupBy("key").count().where(F.col("count") >= _OVERCROWDED_FROM))
+    sketches = lines.mapInArrow(sketch, "id long, size long, bitmap binary")
+    entries = sketches.join(candidates, "id").select(*sketches.columns, key).join(overcrowded, "key", "left_anti")
+    dealt = entries.repartition(shuffle_partitions(lines.sparkSession), "key").sortWithinPartitions("key")
+    whole = bands.join(overcrowded, "key", "left_semi")
+    return dealt.mapInArrow(part, "id long, key long").unionByName(whole)
+
+
+def _leaders(entries: pa.RecordBatch, similarity: Fraction) -> np.ndarray:
+    """For each entry, the first one of its key that a chain of possibly similar lines leads to."""
+    keys = Ragged(np.arange(len(entries)), run_offsets(entries["key"].to_numpy()))
+    sizes, words = entries["size"].to_numpy(), Ragged.of_bytes(entries["bitmap"]).values.view(np.uint64)
+    words, (part, whole) = words.reshape(-1, _BITMAP_WORDS), similarity.as_integer_ratio()
+
+    def are_close(ones: np.ndarray | int, others: np.ndarray) -> np.ndarray:
+        own, theirs = sizes[ones], sizes[others]
+        sizes_fit = np.minimum(own, theirs) * whole >= np.maximum(own, theirs) * part
+        return sizes_fit & may_be_similar(words[ones], words.take(others, axis=0), own + theirs, similarity)
+
+    is_crowded = keys.lengths >= _CROWDED_FROM
+    ends, ones, links = np.where(is_crowded, 0, keys.offsets[1:])[keys.owners], keys.values, []
+    for step in range(1, _CROWDED_FROM):
+        ones = ones[ones + step < ends[ones]]
+        linked = ones[are_close(ones, ones + step)]
+        links.append([linked, linked + step])
+    leaders = union_find(len(entries), *np.hstack(links))
+
+    # In a crowded band, a line that has joined a group need not be looked for again.
+    for left in keys.take(np.flatnonzero(is_crowded)):
+        while len(left):
+            group, left = [left[0]], left[1:]
+            for member in group:
+                if len(left) and (joins := are_close(member, left)).any():
+                    group += left[joins].tolist()
+                    left = left[~joins]
+            leaders[group] = group[0]
+    return leaders
+
+
+def _to_binary(words: np.ndarray) -> pa.BinaryArray:
+    return Ragged(words.ravel(), _BITMAP_WORDS * np.arange(len(words) + 1)).to_binary()
+
+
 def _templated(bands: DataFrame, crowded: DataFrame, crowded_count: int, usual_bands: float) -> DataFrame:
     """``id, crowd`` for the large crowds in which two lines share fewer than ``usual_bands`` on average.
 
@@ -132,7 +197,7 @@ def _prefix_entries(members: DataFrame, sets_of: ShingleSets, similarity: Fracti
                 "key": ordered.values[ordered.offsets[owners] + places].view(np.int64),
                 "size": sizes,
                 "rarest": places <= sizes * (whole - part) // (whole + part),
-                "bitmap": Ragged(words.ravel(), _BITMAP_WORDS * np.arange(len(words) + 1)).to_binary(),
+                "bitmap": _to_binary(words),
             }
             yield pa.record_batch(columns)
 

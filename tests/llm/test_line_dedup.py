@@ -76,6 +76,23 @@ def test_few_templated_lines_are_left_to_be_verified(spark, monkeypatch):
     assert sizes[0] < 0.02 * 20_000 * MinHash().bands
 
 
+def test_lines_that_only_share_frequent_words_are_not_verified(spark, monkeypatch):
+    # Made up for the test: lines of the same few words in any order, and near copies of some of them.
+    chance = random.Random(0)
+    words = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(30)]
+    rows = [(number, " ".join(chance.sample(words, 28))) for number in range(600)]
+    rows += [(1000 + doc_id, f"{text} more") for doc_id, text in rows[:20]]
+    verified, blocks = [], line_dedup.Blocks
+
+    def counting_blocks(keys, *more):
+        verified.append(keys.select("id").distinct().count())
+        return blocks(keys, *more)
+
+    monkeypatch.setattr(line_dedup, "Blocks", counting_blocks)
+    assert sorted(map(tuple, dedup_lines(table(spark, rows)).collect())) == brute_force(rows)
+    assert verified == [40]
+
+
 @pytest.mark.parametrize("length", [13, 94, 904])
 def test_bands_catch_pairs_on_the_threshold_and_few_others(length):
     minhash, chance = MinHash(), np.random.default_rng(length)
