@@ -1,13 +1,18 @@
-"""Fitting boosted trees with MLlib, on every training row and its four features as they are.
+"""Fitting boosted trees, on every training row and its four features as they are.
 
 Gradient steps are MLlib's own boosters. Those can neither penalise leaves nor start from a model, so Newton
 steps (Friedman, Hastie and Tibshirani, "Additive Logistic Regression", 2000) fit one MLlib regression tree at a
 time, to each row's residual over its curvature, weighted by that curvature.
+
+MLlib keeps several objects per row and fit, and reads them all at every tree level. Tables that need more than one task
+therefore take the same steps on ``binned`` rows, which cost more per job but far less per row.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import count, islice
 from typing import NamedTuple
 
@@ -19,10 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.numbers import logistic_loss
+from spendcast.models.binned import BinnedRows, Limits, pass_tasks
 from spendcast.models.fitted_trees import TreeReader, penalised_tree, scaled_tree
+from spendcast.models.histograms import LEAST_CURVATURE, balanced_residuals, spend_residuals
 from spendcast.models.scoring import margin
 from spendcast.models.targets import TARGETS, RowCounts, Target, require_rows
-from spendcast.models.trees import ModelPair, Tree, TreeModel, require_room
+from spendcast.models.trees import LEAF, ModelPair, Tree, TreeModel, require_room
 from spendcast.schema import FEATURES, LABELS
 from spendcast.session import run_together
 from spendcast.sources.scratch import materialize
@@ -32,8 +39,6 @@ GRADIENT, NEWTON = "gradient", "newton"
 # Every tree level is a job, so a task should have enough rows to be worth starting.
 _ROWS_PER_TASK = 250_000
 _CURVATURE_AT_EVEN_ODDS = 0.25
-# Keeps a row whose probability has rounded to 0 or 1 from dividing by zero.
-_LEAST_CURVATURE = 1e-16
 # In between, the newest trees travel with every task, and a lost partition has to pass through them again.
 _TREES_PER_CHECKPOINT = 5
 
@@ -105,10 +110,15 @@ def feature_vector() -> Column:
 
 
 def task_count(row_count: int) -> int:
-    """How many tasks each tree level of a fit takes."""
+    """Over how many tasks the rows of a fit are spread."""
     return math.ceil(row_count / _ROWS_PER_TASK)
 
 
+def is_large(row_count: int) -> bool:
+    """Whether so many rows are fitted as binned rows."""
+    return task_count(row_count) > 1
+
+
 def arranged(training: DataFrame, row_count: int) -> DataFrame:
     """The rows, materialized in an order that depends on nothing but them, so that the trees do not either."""
     key = ["customer_id", *FEATURES, *LABELS]
@@ -120,6 +130,8 @@ def boost(rows: DataFrame, target: Target, counts: RowCounts, settings: Boosting
     if settings.steps == NEWTON:
         start = TreeModel(target, 0.0 if target.is_probability else 0.5, settings.learning_rate)
         return with_newton_trees(start, rows, settings)
+    if is_large(counts.rows):
+        return boost_rates(rows, target, counts, settings, [settings.learning_rate])[0]
 
     label, weight, learner, base_margin = F.col(target.label), F.lit(1.0), GBTRegressor, 0.0
     if target.is_probability:
@@ -138,11 +150,39 @@ def boost(rows: DataFrame, target: Target, counts: RowCounts, settings: Boosting
     return TreeModel(target, base_margin, settings.learning_rate, trees)
 
 
+def boost_rates(
+    rows: DataFrame, target: Target, counts: RowCounts, settings: Boosting, rates: Sequence[float]
+) -> list[TreeModel]:
+    """A model per rate by gradient steps, all from the same passes over the ``arranged`` rows."""
+    weight, residuals, base_margin, unit = F.lit(1.0), spend_residuals, 0.0, 1
+    if target.is_probability:
+        weight = F.when(F.col(target.label) == 1, 1 / counts.odds).otherwise(1.0)
+        residuals, base_margin, unit = partial(balanced_residuals, odds=counts.odds), math.log(counts.odds), 2
+    limits, rounds = Limits(settings.depth, settings.min_leaf_rows(target, counts.rows), 0.0), []
+    examples = _examples(rows, target, F.lit(0.0), weight)
+    with closing(BinnedRows(examples, settings.bins, len(rates), pass_tasks(task_count(counts.rows)))) as binned:
+        for tree_no in range(settings.trees):
+            # Labels and shares are MLlib's, so that gains mean the same on tables of any size.
+            factor, shares = (2 * unit, [rate / 2 for rate in rates]) if tree_no else (unit, [1.0] * len(rates))
+            roots = binned.grow(residuals, limits)
+            trees = [scaled_tree(root.fitted(factor), unit * share) for root, share in zip(roots, shares)]
+            binned.add(roots, [[node.leaf_value for node in tree.values() if node.feature == LEAF] for tree in trees])
+            rounds.append(trees)
+    return [TreeModel(target, base_margin, rate, tuple(own)) for rate, *own in zip(rates, *rounds)]
+
+
+def _examples(rows: DataFrame, target: Target, start: Column, weight: Column) -> DataFrame:
+    """What ``BinnedRows`` takes. Margins of spend are counted from the label."""
+    label = F.col(target.label)
+    start = start if target.is_probability else start - label
+    return rows.select(*FEATURES, weight.alias("weight"), (label > 0).alias("active"), start.alias("margin"))
+
+
 def newton_steps(model: TreeModel, rows: DataFrame, settings: Boosting) -> Iterator[Stage]:
     """Continue a model at its own rate, on ``arranged`` rows of which some may be ``held_back`` from fitting."""
     label, predicted = F.col(model.target.label), model.target.from_margin(F.col("margin"))
     if model.target.is_probability:
-        curvature = F.greatest(predicted * (1 - predicted), F.lit(_LEAST_CURVATURE))
+        curvature = F.greatest(predicted * (1 - predicted), F.lit(LEAST_CURVATURE))
         loss = logistic_loss(F.col("margin"), label, F.lit(1))
     else:
         curvature, loss = F.lit(1.0), F.pow(label - predicted, 2)
