@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from spendcast.functions.numbers import logistic_loss
 from spendcast.models.binned import BinnedRows, Limits, pass_tasks
 from spendcast.models.fitted_trees import TreeReader, penalised_tree, scaled_tree
-from spendcast.models.histograms import LEAST_CURVATURE, balanced_residuals, spend_residuals
+from spendcast.models.histograms import LEAST_CURVATURE, balanced_residuals, curved_residuals, spend_residuals
 from spendcast.models.scoring import margin
 from spendcast.models.targets import TARGETS, RowCounts, Target, require_rows
 from spendcast.models.trees import LEAF, ModelPair, Tree, TreeModel, require_room
@@ -210,10 +210,26 @@ def newton_steps(model: TreeModel, rows: DataFrame, settings: Boosting) -> Itera
 
 def with_newton_trees(model: TreeModel, rows: DataFrame, settings: Boosting) -> TreeModel:
     """The model after ``settings.trees`` Newton steps on all the ``arranged`` rows."""
+    if is_large(row_count := rows.count()):
+        return model.with_trees(_binned_newton_trees(model, rows, row_count, settings))
     stages = newton_steps(model, rows.withColumn("held_back", F.lit(False)), settings)
     return model.with_trees([stage.tree for stage in islice(stages, settings.trees)])
 
 
+def _binned_newton_trees(model: TreeModel, rows: DataFrame, row_count: int, settings: Boosting) -> list[Tree]:
+    residuals = curved_residuals if model.target.is_probability else spend_residuals
+    examples, trees = _examples(rows, model.target, margin(model), F.lit(1.0)), []
+    with closing(BinnedRows(examples, settings.bins, 1, pass_tasks(task_count(row_count)))) as binned:
+        for _ in range(settings.trees):
+            (root,) = binned.grow(residuals, Limits(settings.depth, 1, settings.min_leaf_weight))
+            tree, additions = penalised_tree(
+                root.fitted(), model.learning_rate, settings.leaf_penalty, settings.min_leaf_weight
+            )
+            binned.add([root], [additions])
+            trees.append(tree)
+    return trees
+
+
 def calibrated(model: TreeModel, rows: DataFrame, counts: RowCounts) -> TreeModel:
     """Move a purchase model's base margin until the buyers it expects are the real ones. No ranking changes."""
     if not model.target.is_probability:
