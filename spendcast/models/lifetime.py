@@ -35,6 +35,8 @@ _SETTLED = 1e-5
 _RUNAWAY = 15
 _MAX_PASSES = 100
 
+_PURCHASES_PER_TASK = 500_000
+
 
 class LifetimeModel(NamedTuple):
     """BG/NBD's ``r, alpha, a, b``, with time in days, and gamma-gamma's ``p, q, gamma``."""
@@ -49,9 +51,15 @@ class LifetimeModel(NamedTuple):
 
 
 def buying_histories(purchases: DataFrame) -> DataFrame:
-    """Per customer, from the days on which their amounts total above 0: repeats, span, age and mean repeat total."""
-    days = purchases.groupBy("customer_id", "txn_date").agg(F.sum("amount").alias("amount")).where(F.col("amount") > 0)
-    customers = days.groupBy("customer_id").agg(
+    """Per customer, from the days on which their amounts total above 0: repeats, span, age and mean repeat total.
+
+    There are nearly as many such days as purchases, so summing before a shuffle would hold a task's whole input and
+    save little. Rows are dealt out first instead, to as many tasks as keep each one's share bounded.
+    """
+    tasks = 1 + purchases.count() // _PURCHASES_PER_TASK
+    dealt = purchases.repartition(tasks, "customer_id", "txn_date")
+    days = dealt.groupBy("customer_id", "txn_date").agg(F.sum("amount").alias("amount")).where(F.col("amount") > 0)
+    customers = days.repartition(tasks, "customer_id").groupBy("customer_id").agg(
         (F.count("*") - 1).alias("repeat_days"),
         F.min("txn_date").alias("first_date"),
         F.max("txn_date").alias("last_date"),

@@ -100,3 +100,14 @@ def test_a_fit_without_a_usable_maximum_says_so(spark, q, message):
 def test_a_fit_needs_a_repeat_customer(spark):
     with pytest.raises(NotEnoughDataError, match="two days"):
         lifetime.fit_lifetime_model(small_table(spark, [(0, 0, 5, None)], HISTORIES))
+
+
+def test_histories_are_summed_in_more_tasks_as_the_purchases_grow(spark, monkeypatch):
+    monkeypatch.setattr(lifetime, "_PURCHASES_PER_TASK", 500, raising=False)
+    for customers in (400, 1600):
+        ledger = spark.range(4 * customers).selectExpr(
+            "id div 4 AS customer_id", "date_from_unix_date(int(id % 4 div 2 * 7)) AS txn_date", "2.50 AS amount"
+        )
+        shares = lifetime.buying_histories(ledger).rdd.glom().collect()
+        assert sorted(row for share in shares for row in share) == [(n, 1, 7, 7, 5.0) for n in range(customers)]
+        assert max(map(len, shares)) < 160
