@@ -2,19 +2,32 @@
 
 Customers are given their folds once per search and stored fold by fold. Every fit reads all rows of the other
 folds. A bounded number of fits run side by side, and each is scored and entered in the journal as soon as it ends.
+On a large table, the rates that are tried on a fold share their passes over its rows.
 """
 
 import time
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
+from itertools import groupby
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.models.boosting import Boosting, arranged, boost, fit_arranged, fit_model, task_count
+from spendcast.models.binned import pass_tasks
+from spendcast.models.boosting import (
+    GRADIENT,
+    Boosting,
+    arranged,
+    boost,
+    boost_rates,
+    fit_arranged,
+    fit_model,
+    is_large,
+    task_count,
+)
 from spendcast.models.journal import FIT_LAYOUT, Fit, Journal
 from spendcast.models.scoring import prediction, with_predictions
 from spendcast.models.targets import TARGETS, RowCounts, Target, require_rows
@@ -73,6 +86,12 @@ def fits_side_by_side(spark: SparkSession, row_count: int, at_most: int = FITS_A
     return min(at_most, max(2, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism // task_count(row_count)))
 
 
+def _passes_side_by_side(spark: SparkSession, row_count: int, at_most: int = FITS_AT_ONCE) -> int:
+    """A pass over binned rows has fewer tasks than partitions, and fills the cores like a smaller table's."""
+    partitions = task_count(row_count)
+    return fits_side_by_side(spark, row_count * pass_tasks(partitions) // partitions, at_most)
+
+
 def score_models(rows: DataFrame, models: Sequence[TreeModel]) -> list[float | None]:
     """The scores of some models of one kind, from one pass over the rows. Higher is better.
 
@@ -128,7 +147,22 @@ class Search:
         """Fit one trial on the ``fitting_rows`` of its fold, and score it on that fold."""
         started, settings = time.monotonic(), replace(self.settings, learning_rate=trial.learning_rate)
         model = boost(others.rows, self.target, others.counts, settings)
-        seconds = time.monotonic() - started
+        return self._scored(trial, model, attempt, time.monotonic() - started)
+
+    def run_rates(self, trials: Sequence[Trial], others: FittingRows, attempt: int = 1) -> list[Fit]:
+        """Like ``run``, for up to ``rates_at_once`` trials of one fold. Each reports the seconds of all."""
+        if len(trials) == 1:
+            return [self.run(trials[0], others, attempt)]
+        started, rates = time.monotonic(), [trial.learning_rate for trial in trials]
+        models = boost_rates(others.rows, self.target, others.counts, self.settings, rates)
+        seconds, spark = time.monotonic() - started, self.training.sparkSession
+        return run_together(spark, lambda fitted: self._scored(*fitted, attempt, seconds), zip(trials, models))
+
+    def rates_at_once(self, others: FittingRows) -> int:
+        """How many trials can share their passes over these rows."""
+        return self.validation.fits_at_once if self.settings.steps == GRADIENT and is_large(others.counts.rows) else 1
+
+    def _scored(self, trial: Trial, model: TreeModel, attempt: int, seconds: float) -> Fit:
         (score,) = score_models(self._folded.where(F.col("fold") == trial.fold), [model])
         return Fit(self.target.kind, *trial, score, attempt, model.node_count, seconds)
 
@@ -201,9 +235,10 @@ def continue_search(
     def prepare(kind: str) -> dict[int, FittingRows]:
         return searches[kind].fitting_rows({trial.fold for own, trial in due if own == kind})
 
-    def run(job: tuple[str, Trial]) -> None:
-        kind, trial = job
-        journal.record(searches[kind].run(trial, rows[kind][trial.fold], journal.attempt))
+    def run(job: tuple[str, list[Trial]]) -> None:
+        kind, together = job
+        for fit in searches[kind].run_rates(together, rows[kind][together[0].fold], journal.attempt):
+            journal.record(fit)
 
     def finish(kind: str) -> Tuned:
         search = searches[kind]
@@ -214,7 +249,12 @@ def continue_search(
         return Tuned(search, [*fits.values()], search.mean_scores(scores), model)
 
     rows = dict(zip(searches, run_together(spark, prepare, searches)))
-    run_together(spark, run, due, fits_side_by_side(spark, training.count(), validation.fits_at_once))
+    jobs = []
+    for (kind, fold), of_fold in groupby(due, lambda job: (job[0], job[1].fold)):
+        own, size = [trial for _, trial in of_fold], searches[kind].rates_at_once(rows[kind][fold])
+        jobs += [(kind, own[start : start + size]) for start in range(0, len(own), size)]
+    at_most = validation.fits_at_once // max((len(together) for _, together in jobs), default=1)
+    run_together(spark, run, jobs, _passes_side_by_side(spark, training.count(), at_most))
     tuned = run_together(spark, finish, searches, validation.fits_at_once) if due == missing else None
     return Progress(journal.fits(), tuned)
 
@@ -234,7 +274,7 @@ def out_of_fold_predictions(training: DataFrame, settings: Boosting = Boosting()
     """Add ``fold`` and both predictions, each from a model fitted on the other folds."""
     spark = training.sparkSession
     require_room(spark, folds * len(TARGETS) * settings.most_nodes)
-    folds_at_once = fits_side_by_side(spark, require_rows(training, *TARGETS).rows) // len(TARGETS)
+    folds_at_once = _passes_side_by_side(spark, require_rows(training, *TARGETS).rows) // len(TARGETS)
     folded = stored(with_folds(training, folds), partition_by=["fold"])
 
     def score(fold: int) -> DataFrame:
