@@ -9,6 +9,7 @@ from spendcast.plans import end_to_end
 RATES, FOLDS = [0.1, 0.5], 2
 JOBS = {
     end_to_end.answer_form_from_release: ["purchase", "spend"],
+    end_to_end.customer_value_run: ["purchase", "spend"],
 }
 
 
