@@ -4,12 +4,13 @@ import pytest
 
 from spendcast.models import boosting, tuning
 from spendcast.models.boosting import Boosting
-from spendcast.plans import end_to_end
+from spendcast.plans import end_to_end, training
 
 RATES, FOLDS = [0.1, 0.5], 2
 JOBS = {
     end_to_end.answer_form_from_release: ["purchase", "spend"],
     end_to_end.customer_value_run: ["purchase", "spend"],
+    training.fitted_model_importance: ["purchase", "spend"],
 }
 
 
