@@ -11,6 +11,7 @@ JOBS = {
     end_to_end.answer_form_from_release: ["purchase", "spend"],
     end_to_end.customer_value_run: ["purchase", "spend"],
     training.fitted_model_importance: ["purchase", "spend"],
+    training.resume_model_search: ["purchase", "spend"],
 }
 
 
