@@ -12,6 +12,7 @@ JOBS = {
     end_to_end.customer_value_run: ["purchase", "spend"],
     training.fitted_model_importance: ["purchase", "spend"],
     training.resume_model_search: ["purchase", "spend"],
+    end_to_end.retrain_and_forecast: ["purchase", "spend"],
 }
 
 
