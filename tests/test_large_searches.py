@@ -13,6 +13,7 @@ JOBS = {
     training.fitted_model_importance: ["purchase", "spend"],
     training.resume_model_search: ["purchase", "spend"],
     end_to_end.retrain_and_forecast: ["purchase", "spend"],
+    training.tune_purchase_model: ["purchase"],
 }
 
 
