@@ -14,6 +14,7 @@ JOBS = {
     training.resume_model_search: ["purchase", "spend"],
     end_to_end.retrain_and_forecast: ["purchase", "spend"],
     training.tune_purchase_model: ["purchase"],
+    training.tune_spend_model: ["spend"],
 }
 
 
