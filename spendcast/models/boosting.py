@@ -4,8 +4,8 @@ Gradient steps are MLlib's own boosters. Those can neither penalise leaves nor s
 steps (Friedman, Hastie and Tibshirani, "Additive Logistic Regression", 2000) fit one MLlib regression tree at a
 time, to each row's residual over its curvature, weighted by that curvature.
 
-MLlib keeps several objects per row and fit, and reads them all at every tree level. Tables that need more than one task
-therefore take the same steps on ``binned`` rows, which cost more per job but far less per row.
+MLlib keeps several objects per row and fit, and reads them all at every tree level. All but small tables therefore take
+the same steps on ``binned`` rows, which cost more per job but far less per row.
 """
 
 import math
@@ -38,6 +38,8 @@ GRADIENT, NEWTON = "gradient", "newton"
 
 # Every tree level is a job, so a task should have enough rows to be worth starting.
 _ROWS_PER_TASK = 250_000
+# Beyond this, MLlib spends more time on the rows of a tree level than it takes to start a job on binned rows.
+_MOST_UNBINNED_ROWS = 50_000
 _CURVATURE_AT_EVEN_ODDS = 0.25
 # In between, the newest trees travel with every task, and a lost partition has to pass through them again.
 _TREES_PER_CHECKPOINT = 5
@@ -116,7 +118,7 @@ def task_count(row_count: int) -> int:
 
 def is_large(row_count: int) -> bool:
     """Whether so many rows are fitted as binned rows."""
-    return task_count(row_count) > 1
+    return row_count > _MOST_UNBINNED_ROWS or task_count(row_count) > 1
 
 
 def arranged(training: DataFrame, row_count: int) -> DataFrame:
