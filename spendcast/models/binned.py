@@ -1,7 +1,8 @@
 """Growing trees on a large table, with one Spark job per tree level for all the fits that share its rows.
 
-Rows are binned once and cached in blocks. Each job sums their residuals into histograms, whose size depends on bins and
-depth alone. Of two sibling nodes only the smaller is summed, since the other has the rest of their parent's sums.
+Rows are binned once, and those that share all their bins are cached as one cell with a count. Each job sums the cells'
+residuals into histograms, whose size depends on bins and depth alone. Of two sibling nodes only the smaller is summed,
+since the other has the rest of their parent's sums.
 Thresholds and splits are chosen by MLlib's rules; of equally good splits, the first by feature and threshold is taken.
 """
 
@@ -19,13 +20,23 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendcast.models.fitted_trees import Fitted
-from spendcast.models.histograms import Block, Residuals, added_up, histograms_of, merged, moved
+from spendcast.models.histograms import (
+    Block,
+    Residuals,
+    added_up,
+    cells_of,
+    histograms_of,
+    merged,
+    moved,
+    narrowed,
+    slot_shifts,
+)
 from spendcast.operators.ranking import with_running_totals
 from spendcast.schema import FEATURES
 from spendcast.sources.scratch import stored_briefly
 from spendcast.sources.tables import locate, lookup_table
 
-_BATCHES_PER_BLOCK = 6
+_BATCHES_PER_BLOCK = 2
 _MOST_PARTITIONS_PER_TASK = 16
 _HISTOGRAMS_AT_ONCE = 16
 # In between, the newest trees travel with every task, and a lost partition has to pass through them again.
@@ -62,25 +73,78 @@ class Branch:
         mean_gain, children = factor**2 * self.gain / weight, tuple(child.fitted(factor) for child in self.children)
         return Fitted(int(rows), weight, factor * total, self.feature, self.threshold, mean_gain, children)
 
-    def split(self, histogram: np.ndarray, thresholds: Sequence[np.ndarray], limits: Limits) -> bool:
-        """Take the split that saves the most squared error, if any does."""
-        left = histogram.cumsum(axis=-1)
-        right = left[..., -1:] - left
-        is_allowed = (histogram[0] > 0) & (np.minimum(left[0], right[0]) >= limits.rows)
-        is_allowed &= np.minimum(left[1], right[1]) >= limits.weight
-        places = np.flatnonzero(is_allowed)
-        left_weight, right_weight = left[1].take(places), right[1].take(places)
-        gaps = left[2].take(places) / left_weight - right[2].take(places) / right_weight
-        gains = gaps**2 * left_weight * right_weight / self.sums[1]
-        if (gain := gains.max(initial=0)) <= (_ROUNDING * self.sums[2]) ** 2 / self.sums[1]:
-            return False
-
-        feature, last_bin = divmod(places[np.argmax(gains >= gain * (1 - _ROUNDING))], histogram.shape[-1])
-        below, above, bins, cut = self.box.copy(), self.box.copy(), histogram[:, feature], last_bin + 1
-        below[1, feature] = above[0, feature] = cut
-        self.children = Branch(below, bins[:, :cut].sum(axis=1)), Branch(above, bins[:, cut:].sum(axis=1))
-        self.feature, self.threshold, self.gain = FEATURES[feature], float(thresholds[feature][last_bin]), float(gain)
-        return True
+
+class Level(NamedTuple):
+    """The nodes at one depth of a tree, and the ``sums`` of their ``bins`` that hold a row.
+
+    Bins come in one run per node and feature, of the given ``lengths``.
+    """
+
+    nodes: list[Branch]
+    lengths: np.ndarray
+    bins: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: list[Branch], lengths: np.ndarray, bins: np.ndarray, sums: np.ndarray) -> "Level":
+        """Leave out the empty bins."""
+        filled = np.flatnonzero(sums[0] > 0)
+        ends = filled.searchsorted(lengths.cumsum())
+        return cls(nodes, np.diff(ends, prepend=0), bins.take(filled), sums.take(filled, axis=1))
+
+    def split(self, thresholds: Sequence[np.ndarray], limits: Limits) -> "Level | None":
+        """Give each node the split that saves the most squared error, if any does. Return the nodes that got one."""
+        ends = self.lengths.cumsum()
+        starts = ends - self.lengths
+        gains, node_starts = self._gains(starts, ends, limits), starts[:: len(FEATURES)]
+        best, node_lengths = np.maximum.reduceat(gains, node_starts), self.lengths.reshape(-1, len(FEATURES)).sum(1)
+        _, weights, totals = np.array([node.sums for node in self.nodes]).T
+        if not (is_split := best > (_ROUNDING * totals) ** 2).any():
+            return None
+
+        equally_good = np.flatnonzero(gains >= np.repeat(best * (1 - _ROUNDING), node_lengths))
+        places = equally_good[equally_good.searchsorted(node_starts[is_split])]
+        runs = ends.searchsorted(places, "right")
+        pieces = np.add.reduceat(self.sums, np.sort(np.append(starts, places + 1)), axis=1).T
+        bounds = np.array([self.bins[starts], self.bins[ends - 1] + 1]).reshape(2, -1, len(FEATURES))
+        for earlier, (run, last_bin) in enumerate(zip(runs.tolist(), self.bins[places].tolist())):
+            number, feature = divmod(run, len(FEATURES))
+            node, below, above = self.nodes[number], bounds[:, number].copy(), bounds[:, number].copy()
+            below[1, feature] = above[0, feature] = last_bin + 1
+            node.children = Branch(below, pieces[run + earlier]), Branch(above, pieces[run + earlier + 1])
+            node.feature, node.threshold = FEATURES[feature], float(thresholds[feature][last_bin])
+            node.gain = float(best[number] / weights[number])
+        if is_split.all():
+            return self
+        kept, lengths = np.flatnonzero(is_split.repeat(node_lengths)), self.lengths[is_split.repeat(len(FEATURES))]
+        nodes = [node for node in self.nodes if node.children]
+        return Level(nodes, lengths, self.bins.take(kept), self.sums.take(kept, axis=1))
+
+    def children(self) -> tuple[tuple[Branch, ...], ...]:
+        """The smaller child of each node, and then the larger of each."""
+        return tuple(zip(*(sorted(node.children, key=lambda child: child.sums[0]) for node in self.nodes)))
+
+    def below(self, histogram: np.ndarray, shifts: np.ndarray) -> "Level":
+        """The next level, from a histogram in which the smaller children have the given slot ``shifts``."""
+        smaller, larger = self.children()
+        first, end = (np.repeat([child.box[side] for child in smaller], self.lengths) for side in (0, 1))
+        part = histogram.take(self.bins + shifts.repeat(self.lengths), axis=1, mode="clip")
+        part *= (first <= self.bins) & (self.bins < end)
+        sums = np.hstack([part, self.sums - part])
+        return Level.of([*smaller, *larger], np.tile(self.lengths, 2), np.tile(self.bins, 2), sums)
+
+    def _gains(self, starts: np.ndarray, ends: np.ndarray, limits: Limits) -> np.ndarray:
+        """What a split after each bin saves, times the weight of its node. It is 0 where the limits forbid one."""
+        totals, left = np.add.reduceat(self.sums, starts, axis=1), self.sums.copy()
+        # No split follows a run's last bin. It resets the running sums, so that light nodes keep their digits.
+        left[:, ends - 1] -= totals
+        left.cumsum(axis=1, out=left)
+        left[:, ends[0] :] -= left[:, ends[:-1] - 1].repeat(self.lengths[1:], axis=1)
+        right = totals.repeat(self.lengths, axis=1)
+        right -= left
+        is_allowed = (np.minimum(left[0], right[0]) >= limits.rows) & (np.minimum(left[1], right[1]) >= limits.weight)
+        gaps = left[2] * right[1] - right[2] * left[1]
+        return np.divide(gaps**2, left[1] * right[1], out=np.zeros(len(gaps)), where=is_allowed)
 
 
 def pass_tasks(partitions: int) -> int:
@@ -118,70 +182,68 @@ def split_thresholds(rows: DataFrame, bins: int) -> list[np.ndarray]:
 
 
 class BinnedRows:
-    """Cached rows with one margin per fit, from a table of the features, ``weight``, ``active`` and ``margin``."""
+    """Cached cells with one margin per fit, from a table of the features, ``weight``, ``active`` and ``margin``.
+
+    Where residuals are linear in the margin, a cell's margins can be ``averaged``. Otherwise only equal ones share it.
+    """
 
-    def __init__(self, rows: DataFrame, bins: int, fits: int, tasks: int):
+    def __init__(self, rows: DataFrame, bins: int, fits: int, tasks: int, averaged: bool = False):
         rows = rows.withColumns({name: F.col(name).cast("double") for name in FEATURES})
         self._spark, self._fits, self._trees = rows.sparkSession, fits, 0
         self._thresholds = split_thresholds(rows, bins)
         self._width = 1 + max(map(len, self._thresholds))
-        self._blocks = _blocks(rows.coalesce(tasks), self._thresholds, fits).persist(StorageLevel.MEMORY_AND_DISK)
         self._outdated: list[RDD] = []
         self._checkpoints: list[RDD] = []
+        self._keep(_blocks(rows, self._thresholds, fits, tasks, averaged))
 
     def grow(self, residuals: Residuals, limits: Limits) -> list[Branch]:
         """The root of each fit's next tree."""
         everything = np.array([[0] * len(FEATURES), [self._width] * len(FEATURES)])
-        histograms = [own[0] for own in self._histograms([[everything]] * self._fits, residuals)]
+        histogram, _ = self._histogram([[everything]] * self._fits, residuals)
         self._release(checkpoints_kept=1)
-        roots = [Branch(everything, histogram[:, 0].sum(axis=1)) for histogram in histograms]
+        lengths, bins = everything[1], np.tile(np.arange(self._width), len(FEATURES))
+        levels = [
+            Level.of([Branch(everything, sums[:, : self._width].sum(axis=1))], lengths, bins, sums)
+            for sums in np.hsplit(histogram, self._fits)
+        ]
+        roots = [level.nodes[0] for level in levels]
         # A lighter side could be nothing but what rounding leaves over when sums are subtracted.
         own_limits = [limits._replace(weight=max(limits.weight, 64 * math.ulp(root.sums[1]))) for root in roots]
-        levels = [[node] for node in zip(roots, histograms)]
         for depth in range(1, limits.depth + 1):
-            levels = [
-                [(node, histogram) for node, histogram in level if node.split(histogram, self._thresholds, own)]
-                for level, own in zip(levels, own_limits)
-            ]
+            levels = [level and level.split(self._thresholds, own) for level, own in zip(levels, own_limits)]
             if depth < limits.depth and any(levels):
-                levels = self._next_levels(levels, residuals)
+                boxes = [[child.box for child in level.children()[0]] if level else [] for level in levels]
+                histogram, shifts = self._histogram(boxes, residuals)
+                levels = [level and level.below(histogram, own) for level, own in zip(levels, shifts)]
         return roots
 
     def add(self, roots: Sequence[Branch], additions: Sequence[Sequence[float]]) -> None:
         """Move each fit's margins by what the leaves of its tree add, from left to right."""
         boxes, values = [np.array(root.leaf_boxes()) for root in roots], [*map(np.array, additions)]
         self._outdated.append(self._blocks)
-        self._blocks = self._blocks.mapPartitions(partial(moved, boxes=boxes, width=self._width, additions=values))
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._trees += 1
-        if self._trees % _TREES_PER_CHECKPOINT == 0:
-            self._blocks.checkpoint()
-            self._checkpoints.append(self._blocks)
+        self._keep(self._blocks.mapPartitions(partial(moved, boxes=boxes, width=self._width, additions=values)))
 
     def close(self) -> None:
         self._outdated.append(self._blocks)
         self._release(checkpoints_kept=0)
 
-    def _next_levels(self, levels: list[list[tuple]], residuals: Residuals) -> list[list[tuple]]:
-        """Per fit, the children of the nodes just split, with their histograms."""
-        pairs = [[sorted(node.children, key=lambda child: child.sums[0]) for node, _ in level] for level in levels]
-        summed = self._histograms([[smaller.box for smaller, _ in own] for own in pairs], residuals)
-        children = [[] for _ in levels]
-        for own, level, own_pairs, histograms in zip(children, levels, pairs, summed):
-            for (_, whole), (smaller, larger), part in zip(level, own_pairs, histograms):
-                own += [(smaller, part), (larger, (whole - part) * (whole[0] > part[0]))]
-        return children
-
-    def _histograms(self, boxes: Sequence[Sequence[np.ndarray]], residuals: Residuals) -> list[list[np.ndarray]]:
-        """Per fit and box, the histogram of all rows, from one job."""
-        layout = {"boxes": [*map(np.array, boxes)], "width": self._width}
-        parts = self._blocks.mapPartitions(partial(histograms_of, residuals=residuals, **layout))
+    def _keep(self, blocks: RDD) -> None:
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        if self._trees and self._trees % _TREES_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
+            self._checkpoints.append(blocks)
+
+    def _histogram(self, boxes: Sequence[Sequence], residuals: Residuals) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The histogram of all rows from one job, and per fit the slot shifts of its ``boxes``."""
+        all_boxes, per_fit = np.array([box for own in boxes for box in own]), [*map(len, boxes)]
+        shifts, size = slot_shifts(all_boxes)
+        parts = self._blocks.mapPartitions(
+            partial(histograms_of, boxes=all_boxes, boxes_per_fit=per_fit, width=self._width, residuals=residuals)
+        )
         while (tasks := math.ceil(parts.getNumPartitions() / _HISTOGRAMS_AT_ONCE)) > 1:
-            parts = parts.repartition(tasks).mapPartitions(partial(merged, **layout))
-        return [
-            [sums[..., start : start + self._width] for start in range(0, sums.shape[-1], self._width)]
-            for sums in added_up(parts.collect(), **layout)
-        ]
+            parts = parts.repartition(tasks).mapPartitions(partial(merged, size=size))
+        return added_up(parts.collect(), size), np.split(shifts, np.cumsum(per_fit)[:-1])
 
     def _release(self, checkpoints_kept: int) -> None:
         """Drop the earlier copies that this object has cached and checkpointed."""
@@ -193,18 +255,38 @@ class BinnedRows:
                 files.delete(folder, True)
 
 
-def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], fits: int) -> RDD:
-    bin_type = np.min_scalar_type(max(map(len, thresholds)))
+def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], fits: int, tasks: int, averaged: bool) -> RDD:
+    bin_type, key = np.min_scalar_type(max(map(len, thresholds))), ["active", *FEATURES]
+    names = [*key, "count", "margin"]
+    layout = ", ".join(["active boolean", *(f"{name} int" for name in FEATURES), "count long, margin double"])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def columns_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         while some := list(islice(batches, _BATCHES_PER_BLOCK)):
-            *features, active, margins = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
-            bins = np.array([own.searchsorted(values, "right") for own, values in zip(thresholds, features)], bin_type)
-            yield pa.record_batch([[part.tobytes()] for part in (bins, active, margins)], ["bins", "active", "margins"])
+            yield [column.to_numpy() for column in pa.Table.from_batches(some).columns]
+
+    def find_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows are already combined here, so that a frequent cell does not pile up in one task."""
+        for active, *features, margins in columns_of(batches):
+            bins = [own.searchsorted(values, "right").astype(bin_type) for own, values in zip(thresholds, features)]
+            order = np.lexsort([active, *bins])
+            keys = [active[order], *(column[order].astype(np.int32) for column in bins)]
+            yield pa.record_batch(cells_of(keys, np.ones(len(order), np.int64), margins[order], averaged), names)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *keys, counts, margins in columns_of(batches):
+            active, *bins, counts, margins = cells_of(keys, counts, margins, averaged)
+            for side in np.unique(active).tolist():
+                parts = {"bins": np.array(bins, bin_type), "counts": counts, "margins": margins}
+                own = {name: [part[..., active == side].tobytes()] for name, part in parts.items()}
+                yield pa.record_batch(own | {"active": [side]})
 
     def unpack(block: Row) -> Block:
         bins = np.frombuffer(block.bins, bin_type).reshape(len(FEATURES), -1)
-        return bins, np.frombuffer(block.active, bool), np.tile(np.frombuffer(block.margins), (fits, 1))
-
-    packed = rows.select(*FEATURES, "active", "margin").mapInArrow(pack, "bins binary, active binary, margins binary")
-    return packed.rdd.map(unpack)
+        counts = narrowed(np.frombuffer(block.counts, np.int64))
+        return bins, counts, block.active, np.tile(np.frombuffer(block.margins), (fits, 1))
+
+    cells = rows.select(*key, "margin").mapInArrow(find_cells, layout)
+    # Sums are the same in every run only if their terms come in the same order. One number settles most of that order.
+    rank = F.shiftleft(F.col("active").cast("long"), 33) + F.hash(*FEATURES)
+    dealt = cells.repartition(tasks, *key).sortWithinPartitions(rank, *key, "margin", "count")
+    return dealt.mapInArrow(pack, "bins binary, counts binary, margins binary, active boolean").rdd.map(unpack)

@@ -161,8 +161,8 @@ def boost_rates(
         weight = F.when(F.col(target.label) == 1, 1 / counts.odds).otherwise(1.0)
         residuals, base_margin, unit = partial(balanced_residuals, odds=counts.odds), math.log(counts.odds), 2
     limits, rounds = Limits(settings.depth, settings.min_leaf_rows(target, counts.rows), 0.0), []
-    examples = _examples(rows, target, F.lit(0.0), weight)
-    with closing(BinnedRows(examples, settings.bins, len(rates), pass_tasks(task_count(counts.rows)))) as binned:
+    examples, tasks = _examples(rows, target, F.lit(0.0), weight), pass_tasks(task_count(counts.rows))
+    with closing(BinnedRows(examples, settings.bins, len(rates), tasks, averaged=not target.is_probability)) as binned:
         for tree_no in range(settings.trees):
             # Labels and shares are MLlib's, so that gains mean the same on tables of any size.
             factor, shares = (2 * unit, [rate / 2 for rate in rates]) if tree_no else (unit, [1.0] * len(rates))
@@ -174,10 +174,10 @@ def boost_rates(
 
 
 def _examples(rows: DataFrame, target: Target, start: Column, weight: Column) -> DataFrame:
-    """What ``BinnedRows`` takes. Margins of spend are counted from the label."""
+    """What ``BinnedRows`` takes. Margins of spend are counted from the label, and its rows are all of one class."""
     label = F.col(target.label)
-    start = start if target.is_probability else start - label
-    return rows.select(*FEATURES, weight.alias("weight"), (label > 0).alias("active"), start.alias("margin"))
+    active, start = (label > 0, start) if target.is_probability else (F.lit(False), start - label)
+    return rows.select(*FEATURES, weight.alias("weight"), active.alias("active"), start.alias("margin"))
 
 
 def newton_steps(model: TreeModel, rows: DataFrame, settings: Boosting) -> Iterator[Stage]:
@@ -221,7 +221,8 @@ def with_newton_trees(model: TreeModel, rows: DataFrame, settings: Boosting) ->
 def _binned_newton_trees(model: TreeModel, rows: DataFrame, row_count: int, settings: Boosting) -> list[Tree]:
     residuals = curved_residuals if model.target.is_probability else spend_residuals
     examples, trees = _examples(rows, model.target, margin(model), F.lit(1.0)), []
-    with closing(BinnedRows(examples, settings.bins, 1, pass_tasks(task_count(row_count)))) as binned:
+    tasks = pass_tasks(task_count(row_count))
+    with closing(BinnedRows(examples, settings.bins, 1, tasks, averaged=not model.target.is_probability)) as binned:
         for _ in range(settings.trees):
             (root,) = binned.grow(residuals, Limits(settings.depth, 1, settings.min_leaf_weight))
             tree, additions = penalised_tree(

@@ -1,118 +1,166 @@
 """Summing residuals by tree node, feature and bin, inside a task.
 
-A block of rows has their ``bins`` per feature, whether they are ``active``, and their ``margins`` per fit. A node is a
-box: per feature its first bin, and the bin after its last. A histogram has the count, the weight and the weighted
-residual of the rows in each bin.
+A cell stands for the rows that share all their bins, which no tree can tell apart. A block of cells has their ``bins``
+per feature, their ``counts`` of rows, whether all of them or none are ``active``, and their ``margins`` per fit.
+
+A node is a box: per feature its first bin, and the bin after its last. A histogram has the count, the weight and the
+weighted residual of the rows in each slot. Only bins inside a box have a slot, box after box and feature after feature.
 """
 
 import gc
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 from pyspark import cloudpickle
 
-from spendcast.schema import FEATURES
-
 # This module travels with the tasks that use it, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Keeps a row whose probability has rounded to 0 or 1 from dividing by zero.
 LEAST_CURVATURE = 1e-16
 
-_BOXES_PER_MASK = 32
+_BOXES_PER_MASK = 64
 _MANY_OBJECTS = 20_000
 
-Block = tuple[np.ndarray, np.ndarray, np.ndarray]
-# Per fit, the places of the bins that hold a row, and their three sums.
-Packed = list[tuple[np.ndarray, np.ndarray]]
-# From margins and activity to the rows' weights, or None if all weigh 1, and their weighted residuals.
-Residuals = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray | None, np.ndarray]]
+Block = tuple[np.ndarray, np.ndarray, bool, np.ndarray]
+# The three sums of a histogram, each in a type just wide enough for it.
+Packed = tuple[np.ndarray, np.ndarray, np.ndarray]
+# From margins and activity to the weight of one row, in each cell or in all alike, and to its weighted residual.
+Residuals = Callable[[np.ndarray, bool], tuple[np.ndarray | float, np.ndarray]]
 
 
-def spend_residuals(margins: np.ndarray, active: np.ndarray) -> tuple[None, np.ndarray]:
+def spend_residuals(margins: np.ndarray, active: bool) -> tuple[float, np.ndarray]:
     """For margins that are counted from the label, which then need not be kept."""
-    return None, -margins
+    return 1.0, -margins
 
 
-def balanced_residuals(margins: np.ndarray, active: np.ndarray, odds: float) -> tuple[np.ndarray, np.ndarray]:
-    weights = np.array([1, 1 / odds]).take(active)
-    return weights, weights * (active - 1 / (1 + np.exp(-margins)))
+def balanced_residuals(margins: np.ndarray, active: bool, odds: float) -> tuple[float, np.ndarray]:
+    weight = 1 / odds if active else 1.0
+    return weight, weight * (active - 1 / (1 + np.exp(-margins)))
 
 
-def curved_residuals(margins: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def curved_residuals(margins: np.ndarray, active: bool) -> tuple[np.ndarray, np.ndarray]:
     predicted = 1 / (1 + np.exp(-margins))
     return np.maximum(predicted * (1 - predicted), LEAST_CURVATURE), active - predicted
 
 
+def slot_shifts(boxes: np.ndarray) -> tuple[np.ndarray, int]:
+    """Per box and feature, what to add to a bin to get its slot; and the number of slots."""
+    ends = (boxes[:, 1] - boxes[:, 0]).cumsum()
+    return ends.reshape(len(boxes), -1) - boxes[:, 1], int(ends[-1])
+
+
 def histograms_of(
-    blocks: Iterable[Block], boxes: Sequence[np.ndarray], width: int, residuals: Residuals
+    blocks: Iterable[Block], boxes: np.ndarray, boxes_per_fit: Sequence[int], width: int, residuals: Residuals
 ) -> Iterator[Packed]:
-    """One partition's histograms of each fit's ``boxes``, with ``width`` bins per feature."""
+    """One partition's histogram of the ``boxes``, which come fit after fit. A feature has up to ``width`` bins."""
     # A worker collects garbage after every task, and walking its imported modules takes longer than this pass.
     if len(gc.get_objects()) > _MANY_OBJECTS:
         gc.freeze()
-    masks, sums = [_masks(own, width) for own in boxes], added_up([], boxes, width)
-    for bins, active, margins in blocks:
-        bins = bins.astype(np.intp)
-        for own_masks, own_margins, own_sums in zip(masks, margins, sums):
-            for rows, box_numbers in _located(bins, own_masks):
-                weights, totals = residuals(own_margins.take(rows), active.take(rows))
-                starts, size = box_numbers * width, own_sums.shape[-1]
-                for feature, column in enumerate(bins):
-                    slots = starts + column.take(rows)
-                    own_sums[0, feature] += (counts := np.bincount(slots, minlength=size))
-                    own_sums[1, feature] += counts if weights is None else np.bincount(slots, weights, size)
-                    own_sums[2, feature] += np.bincount(slots, totals, size)
+    masks, (shifts, size) = _masks(boxes, width), slot_shifts(boxes)
+    sums, shifts, edges = np.zeros((3, size)), shifts.T.copy(), np.cumsum([0, *boxes_per_fit]).tolist()
+    for active, alike in groupby(blocks, lambda block: block[2]):
+        # As the parts of a complex number, a count and a residual are added in one step.
+        paired, weight = np.zeros(size, complex), 0.0
+        for bins, counts, _, margins in alike:
+            bins = bins.astype(np.intp)
+            for fit, cells, box_numbers in _located(bins, masks, edges):
+                weight, totals = residuals(margins[fit][cells], active)
+                rows, pairs = counts[cells].astype(float), np.empty(len(totals), complex)
+                pairs.real, pairs.imag = rows, rows * totals
+                for column, own_shifts in zip(bins, shifts):
+                    slots = column[cells] + own_shifts[box_numbers]
+                    np.add.at(paired, slots, pairs)
+                    if not isinstance(weight, float):
+                        np.add.at(sums[1], slots, rows * weight)
+        sums[0] += paired.real
+        sums[2] += paired.imag
+        if isinstance(weight, float):
+            sums[1] += weight * paired.real
     yield _packed(sums)
 
 
-def added_up(parts: Iterable[Packed], boxes: Sequence[np.ndarray], width: int) -> list[np.ndarray]:
-    """Per fit, an array by sum, feature and bin, in which the bins of one box follow those of the other."""
-    sums = [np.zeros((3, len(FEATURES), len(own) * width)) for own in boxes]
+def added_up(parts: Iterable[Packed], size: int) -> np.ndarray:
+    """An array by sum and slot."""
+    sums = np.zeros((3, size))
     for part in parts:
-        for own_sums, (places, values) in zip(sums, part):
-            for total, addition in zip(own_sums, values):
-                total.ravel()[places] += addition
+        for total, addition in zip(sums, part):
+            total += addition
     return sums
 
 
-def merged(parts: Iterable[Packed], boxes: Sequence[np.ndarray], width: int) -> Iterator[Packed]:
-    yield _packed(added_up(parts, boxes, width))
+def merged(parts: Iterable[Packed], size: int) -> Iterator[Packed]:
+    yield _packed(added_up(parts, size))
 
 
 def moved(
     blocks: Iterable[Block], boxes: Sequence[np.ndarray], width: int, additions: Sequence[np.ndarray]
 ) -> Iterator[Block]:
     """The blocks after each fit has added a tree, given as the ``boxes`` and the ``additions`` of its leaves."""
-    masks = [_masks(own, width) for own in boxes]
-    for bins, active, margins in blocks:
+    steps = []
+    for fit, (own_boxes, own_additions) in enumerate(zip(boxes, additions)):
+        for first, mask in _masks(own_boxes, width).items():
+            some = own_additions[first : first + _BOXES_PER_MASK]
+            steps.append((fit, mask, np.append(some, np.zeros(_BOXES_PER_MASK + 1 - len(some)))))
+    for bins, counts, active, margins in blocks:
         margins, columns = margins.copy(), bins.astype(np.intp)
-        for own_masks, own_margins, own_additions in zip(masks, margins, additions):
-            for rows, box_numbers in _located(columns, own_masks):
-                own_margins[rows] += own_additions.take(box_numbers)
-        yield bins, active, margins
+        for fit, mask, values in steps:
+            margins[fit] += values[_bit_numbers(_covering(columns, mask))]
+        yield bins, counts, active, margins
+
+
+def cells_of(keys: Sequence[np.ndarray], counts: np.ndarray, margins: np.ndarray, averaged: bool) -> list[np.ndarray]:
+    """The same columns with one entry per run of equal ``keys``. Margins part runs too, unless ``averaged``."""
+    is_first = np.arange(len(counts)) == 0
+    for key in keys if averaged else [*keys, margins]:
+        is_first[1:] |= key[1:] != key[:-1]
+    firsts = np.flatnonzero(is_first)
+    rows = np.add.reduceat(counts, firsts)
+    means = np.add.reduceat(counts * margins, firsts) / rows if averaged else margins[firsts]
+    return [*(key[firsts] for key in keys), rows, means]
 
 
-def _packed(sums: list[np.ndarray]) -> Packed:
-    filled = [np.flatnonzero(own[0] > 0).astype(np.int32) for own in sums]
-    return [(places, own.reshape(3, -1).take(places, axis=1)) for own, places in zip(sums, filled)]
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max())))
 
 
-def _masks(boxes: np.ndarray, width: int) -> list[np.ndarray]:
-    """For some boxes at a time, per feature and bin, the bits of those that cover it."""
-    bins, masks = np.arange(width), []
-    for start in range(0, len(boxes), _BOXES_PER_MASK):
-        some = boxes[start : start + _BOXES_PER_MASK, :, :, None]
-        covers = (some[:, 0] <= bins) & (bins < some[:, 1])
-        masks.append(np.bitwise_or.reduce(covers << np.arange(len(some), dtype=np.uint32)[:, None, None]))
+def _packed(sums: np.ndarray) -> Packed:
+    counts = narrowed(sums[0])
+    return counts, counts if np.array_equal(sums[0], sums[1]) else sums[1], sums[2]
+
+
+def _masks(boxes: np.ndarray, width: int) -> dict[int, np.ndarray]:
+    """For some boxes at a time, by the number of the first: per feature and bin, the bits of those that cover it."""
+    features, masks = np.arange(boxes.shape[-1]), {}
+    for first in range(0, len(boxes), _BOXES_PER_MASK):
+        some, flips = boxes[first : first + _BOXES_PER_MASK], np.zeros((len(features), width + 1), np.uint64)
+        np.bitwise_xor.at(flips, (features, some), 1 << np.arange(len(some), dtype=np.uint64)[:, None, None])
+        masks[first] = np.bitwise_xor.accumulate(flips, axis=1)
     return masks
 
 
-def _located(bins: np.ndarray, masks: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows that lie in a box, and the numbers of their boxes."""
-    for number, mask in enumerate(masks):
-        bits = reduce(np.bitwise_and, map(np.take, mask, bins))
-        rows = np.flatnonzero(bits != 0)
-        yield rows, np.bitwise_count(bits.take(rows) - 1).astype(np.intp) + number * _BOXES_PER_MASK
+def _covering(bins: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """Per cell, the bits of the boxes that it lies in."""
+    bits = mask[0][bins[0]]
+    for own_mask, column in zip(mask[1:], bins[1:]):
+        bits &= own_mask[column]
+    return bits
+
+
+def _bit_numbers(bits: np.ndarray) -> np.ndarray:
+    """Which one bit of each word is set, or 64 for none."""
+    return np.bitwise_count(bits - 1).astype(np.intp)
+
+
+def _located(bins: np.ndarray, masks: dict[int, np.ndarray], edges: Sequence[int]) -> Iterator[tuple]:
+    """A fit, cells that lie in one of its boxes, and those boxes' numbers. Its boxes lie between two ``edges``."""
+    for first, mask in masks.items():
+        bits = _covering(bins, mask)
+        for fit, (start, end) in enumerate(pairwise(edges)):
+            start, end = max(start - first, 0), min(end - first, _BOXES_PER_MASK)
+            if start < end:
+                own = bits & np.uint64(2**end - 2**start)
+                cells = slice(None) if (is_inside := own != 0).all() else np.flatnonzero(is_inside)
+                yield fit, cells, first + (start if end == start + 1 else _bit_numbers(own[cells]))
