@@ -7,15 +7,17 @@ Thresholds and splits are chosen by MLlib's rules; of equally good splits, the f
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import pickle
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -43,6 +45,8 @@ _HISTOGRAMS_AT_ONCE = 16
 _TREES_PER_CHECKPOINT = 10
 # Sums and gains that differ by a smaller share may differ by nothing but rounding.
 _ROUNDING = 1e-10
+# NumPy hands the interpreter to another thread at every step, so fits choose their splits sooner if they take turns.
+_CHOOSING = threading.Lock()
 
 
 class Limits(NamedTuple):
@@ -210,11 +214,13 @@ class BinnedRows:
         # A lighter side could be nothing but what rounding leaves over when sums are subtracted.
         own_limits = [limits._replace(weight=max(limits.weight, 64 * math.ulp(root.sums[1]))) for root in roots]
         for depth in range(1, limits.depth + 1):
-            levels = [level and level.split(self._thresholds, own) for level, own in zip(levels, own_limits)]
+            with _CHOOSING:
+                levels = [level and level.split(self._thresholds, own) for level, own in zip(levels, own_limits)]
             if depth < limits.depth and any(levels):
                 boxes = [[child.box for child in level.children()[0]] if level else [] for level in levels]
                 histogram, shifts = self._histogram(boxes, residuals)
-                levels = [level and level.below(histogram, own) for level, own in zip(levels, shifts)]
+                with _CHOOSING:
+                    levels = [level and level.below(histogram, own) for level, own in zip(levels, shifts)]
         return roots
 
     def add(self, roots: Sequence[Branch], additions: Sequence[Sequence[float]]) -> None:
@@ -222,7 +228,7 @@ class BinnedRows:
         boxes, values = [np.array(root.leaf_boxes()) for root in roots], [*map(np.array, additions)]
         self._outdated.append(self._blocks)
         self._trees += 1
-        self._keep(self._blocks.mapPartitions(partial(moved, boxes=boxes, width=self._width, additions=values)))
+        self._keep(self._blocks.mapPartitions(_task(moved, boxes=boxes, width=self._width, additions=values)))
 
     def close(self) -> None:
         self._outdated.append(self._blocks)
@@ -230,7 +236,7 @@ class BinnedRows:
 
     def _keep(self, blocks: RDD) -> None:
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        if self._trees and self._trees % _TREES_PER_CHECKPOINT == 0:
+        if self._trees % _TREES_PER_CHECKPOINT == 0:
             blocks.checkpoint()
             self._checkpoints.append(blocks)
 
@@ -239,10 +245,10 @@ class BinnedRows:
         all_boxes, per_fit = np.array([box for own in boxes for box in own]), [*map(len, boxes)]
         shifts, size = slot_shifts(all_boxes)
         parts = self._blocks.mapPartitions(
-            partial(histograms_of, boxes=all_boxes, boxes_per_fit=per_fit, width=self._width, residuals=residuals)
+            _task(histograms_of, boxes=all_boxes, boxes_per_fit=per_fit, width=self._width, residuals=residuals)
         )
         while (tasks := math.ceil(parts.getNumPartitions() / _HISTOGRAMS_AT_ONCE)) > 1:
-            parts = parts.repartition(tasks).mapPartitions(partial(merged, size=size))
+            parts = parts.repartition(tasks).mapPartitions(_task(merged, size=size))
         return added_up(parts.collect(), size), np.split(shifts, np.cumsum(per_fit)[:-1])
 
     def _release(self, checkpoints_kept: int) -> None:
@@ -255,6 +261,15 @@ class BinnedRows:
                 files.delete(folder, True)
 
 
+_pickled_once = cache(cloudpickle.dumps)
+
+
+def _task(function: Callable, **settings) -> Callable:
+    """Like ``partial``, for a function that so many jobs use that pickling its code for each would hold them up."""
+    code = _pickled_once(function)
+    return lambda partition: pickle.loads(code)(partition, **settings)
+
+
 def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], fits: int, tasks: int, averaged: bool) -> RDD:
     bin_type, key = np.min_scalar_type(max(map(len, thresholds))), ["active", *FEATURES]
     names = [*key, "count", "margin"]
