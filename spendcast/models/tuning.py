@@ -147,7 +147,7 @@ class Search:
         """Fit one trial on the ``fitting_rows`` of its fold, and score it on that fold."""
         started, settings = time.monotonic(), replace(self.settings, learning_rate=trial.learning_rate)
         model = boost(others.rows, self.target, others.counts, settings)
-        return self._scored(trial, model, attempt, time.monotonic() - started)
+        return self._scored([trial], [model], attempt, time.monotonic() - started)[0]
 
     def run_rates(self, trials: Sequence[Trial], others: FittingRows, attempt: int = 1) -> list[Fit]:
         """Like ``run``, for up to ``rates_at_once`` trials of one fold. Each reports the seconds of all."""
@@ -155,16 +155,18 @@ class Search:
             return [self.run(trials[0], others, attempt)]
         started, rates = time.monotonic(), [trial.learning_rate for trial in trials]
         models = boost_rates(others.rows, self.target, others.counts, self.settings, rates)
-        seconds, spark = time.monotonic() - started, self.training.sparkSession
-        return run_together(spark, lambda fitted: self._scored(*fitted, attempt, seconds), zip(trials, models))
+        return self._scored(trials, models, attempt, time.monotonic() - started)
 
     def rates_at_once(self, others: FittingRows) -> int:
         """How many trials can share their passes over these rows."""
         return self.validation.fits_at_once if self.settings.steps == GRADIENT and is_large(others.counts.rows) else 1
 
-    def _scored(self, trial: Trial, model: TreeModel, attempt: int, seconds: float) -> Fit:
-        (score,) = score_models(self._folded.where(F.col("fold") == trial.fold), [model])
-        return Fit(self.target.kind, *trial, score, attempt, model.node_count, seconds)
+    def _scored(self, trials: Sequence[Trial], models: Sequence[TreeModel], attempt: int, seconds: float) -> list[Fit]:
+        scores = score_models(self._folded.where(F.col("fold") == trials[0].fold), models)
+        return [
+            Fit(self.target.kind, *trial, score, attempt, model.node_count, seconds)
+            for trial, model, score in zip(trials, models, scores, strict=True)
+        ]
 
     def mean_scores(self, scores: Mapping[Trial, float]) -> dict[float, float]:
         return {rate: fmean(scores[Trial(rate, fold)] for fold in self._folds) for rate in self._rates}
