@@ -22,7 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ALL_FEATURES = tuple(range(len(FEATURES)))
 
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+_FIRST_BIT = _BYTE_BITS.argmax(axis=1)
 _UNPACKED_BITS_AT_ONCE = 2**19
+_ROWS_AT_ONCE = 256
 
 
 def feature_matrix(columns: Sequence) -> np.ndarray:
@@ -59,9 +61,14 @@ class Leaves:
             yield margins
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
-        margins = np.full(len(rows), self.base_margin)
-        for margins in self.staged_margins(rows):
-            pass
+        """The last of the ``staged_margins``, from just the one byte per row and tree that has a leaf's bit."""
+        margins, bands = np.full(len(rows), self.base_margin), self._bands(rows, ALL_FEATURES)
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            reached = self._reached(bands[:, start : start + _ROWS_AT_ONCE], ALL_FEATURES)
+            places = np.flatnonzero(reached != 0)
+            owners = places // reached.shape[1]
+            leaves = 8 * (places - owners * reached.shape[1]) + _FIRST_BIT.take(reached.take(places))
+            np.add.at(margins[start:], owners, self._values.take(leaves))
         return margins
 
     def margins_with(self, rows: np.ndarray, feature: int, values: np.ndarray) -> np.ndarray:
