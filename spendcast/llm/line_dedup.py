@@ -4,16 +4,18 @@ Every distinct line gets a MinHash signature of its character shingles, and line
 band of it are candidates. Candidates are verified by the exact Jaccard similarity of their shingle
 hashes, union-find joins the verified pairs, and the first line of each component stays. Lines that
 crowd the same bands only because they come from one template are first told apart by ``templated_lines``.
+Most lines have neither a copy nor a shared band, and those never become rows of their own.
 
 Signatures come from one permutation, cut into bins and densified (Shrivastava 2017), so that each
 shingle is hashed once however long the signature is.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache, partial
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +30,20 @@ from spendcast.llm.shared_keys import entries, shared_keys
 from spendcast.llm.templated_lines import bitmaps, may_be_similar, selective_keys
 from spendcast.llm.tokens import mix, ngram_hashes
 from spendcast.sources.scratch import stored, stored_briefly
+from spendcast.sources.tables import broadcast_if_small
 
 _LINE_KEY = ["digest", "digest_low"]
 _PLACE = [*DOCUMENT_KEY, "line_no"]
 _EMPTY_BIN = 2**32 - 1
 # Odd multipliers for the signatures' 32-bit hash: the golden ratio, and those that finish MurmurHash3.
 _ROLLING, _FINISHING = np.uint32(0x9E3779B1), (np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35))
-_CHARACTERS_AT_ONCE = 2**19
-# The filter that tells the tasks which lines to send has this many bits per candidate, up to a fixed size.
+# So few characters, with their hashes, stay in the processor's cache.
+_CHARACTERS_AT_ONCE = 2**16
+_SIGNED_AT_ONCE = 2**19
+# A filter that tells the tasks which lines to send has this many bits per line, up to a fixed size.
 _FILTER_BITS_PER_LINE = 32
 _MOST_FILTER_BITS = 2**27
-_LINE_STRIDE = 0x9E3779B1
+_ALWAYS_COUNTED_BYTES = 2**18
 _FEW_HOSTS = 4
 
 
@@ -65,17 +70,15 @@ class MinHash:
 
     def _pieces(self, lines: list[bytes]) -> Iterator[tuple[np.ndarray, Ragged]]:
         """Line numbers and their characters, a bounded number at a time. A long line comes in overlapping pieces."""
-        owners, pieces = [], []
-        for number, line in enumerate(lines):
-            text = line.decode(errors="replace")
-            for start in range(0, max(len(text) - self.width + 1, 1), _CHARACTERS_AT_ONCE):
-                owners.append(number)
-                # Lines are trimmed, so padding a short one with line feeds makes it like no other.
-                pieces.append(text[start : start + _CHARACTERS_AT_ONCE + self.width - 1].ljust(self.width, "\n"))
-        lengths = [*map(len, pieces)]
-        for start, end in even_cuts(lengths, _CHARACTERS_AT_ONCE):
-            characters = np.frombuffer("".join(pieces[start:end]).encode("utf-32-le"), np.uint32)
-            yield np.array(owners[start:end]), Ragged(characters, offsets_of(lengths[start:end]))
+        for start, end in even_cuts(np.fromiter(map(len, lines), np.int64) + self.width, _CHARACTERS_AT_ONCE):
+            # Lines are trimmed, so padding a short one with line feeds makes it like no other.
+            texts = [line.decode("utf-8", "replace").ljust(self.width, "\n") for line in lines[start:end]]
+            if len(texts[0]) > _CHARACTERS_AT_ONCE:
+                text = texts.pop(0)
+                for at in range(0, len(text) - self.width + 1, _CHARACTERS_AT_ONCE):
+                    yield np.array([start]), _characters([text[at : at + _CHARACTERS_AT_ONCE + self.width - 1]])
+            if texts:
+                yield np.arange(end - len(texts), end), _characters(texts)
 
     def _short_hashes(self, characters: Ragged) -> np.ndarray:
         """Per character, a 32-bit hash of the shingle that starts there, or the mark of an empty bin if none does."""
@@ -91,15 +94,17 @@ class MinHash:
 
     def shingle_sets(self, lines: list[bytes]) -> Ragged:
         """Each line's distinct shingles, in ascending order."""
-        parts = [[] for _ in lines]
-        for owners, characters in self._pieces(lines):
-            shingles = ngram_hashes(characters.holding(characters.values.astype(np.uint64)), self.width)
-            for owner, piece in zip(owners.tolist(), shingles.distinct()):
-                (own := parts[owner]).append(piece)
-                if sum(map(len, own)) > 2 * len(own[0]):
-                    own[:] = [_union(own)]
-        sets = [*map(_union, parts)]
-        return Ragged(np.concatenate(sets), offsets_of([*map(len, sets)]))
+        members, sizes = [], []
+        for _, pieces in groupby(self._pieces(lines), lambda piece: piece[0][0]):
+            parts = []
+            for _, characters in pieces:
+                sets = ngram_hashes(characters.holding(characters.values.astype(np.uint64)), self.width).distinct()
+                parts.append(sets.values)
+                if sum(map(len, parts)) > 2 * len(parts[0]):
+                    parts = [_union(parts)]
+            members.append(_union(parts))
+            sizes.append(sets.lengths if len(sets) > 1 else [len(members[-1])])
+        return Ragged(np.concatenate(members), offsets_of(np.concatenate(sizes)))
 
     def donors(self) -> np.ndarray:
         """Per attempt and bin, the bin that it copies if it is empty. Each bin tries all others in its own order."""
@@ -141,27 +146,33 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), block_weight: int
     give no rows.
     """
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    firsts = stored(
-        _places(texts).groupBy(_LINE_KEY).agg(F.min(F.struct(*_PLACE)).alias("place"), F.count("*").alias("count"))
-    )
-    candidates = stored(
-        _shared_bands(texts, minhash, line_count=firsts.agg(F.sum("count")).first()[0] or 0)
-        .join(firsts, "digest")
-        .select(F.monotonically_increasing_id().alias("id"), "place", "bands")
-    )
-    with stored_briefly(_fetch_lines(texts, candidates)) as lines:
+    repeats = stored(_repeats(texts, minhash))
+    banded = repeats.where(F.size("bands") > 0)
+    with stored_briefly(_occurrences(texts, repeats, banded)) as found:
+        firsts = stored(found.groupBy(_LINE_KEY).agg(F.min(F.struct(*_PLACE)).alias("place")))
+        copies = stored(found.select(_PLACE).join(firsts.select("place.*").hint("shuffle_hash"), _PLACE, "left_anti"))
+        candidates = banded.join(firsts.hint("shuffle_hash"), "digest")
+        candidates = stored(candidates.withColumn("id", F.monotonically_increasing_id()))
+        blocks = _blocks_of(candidates, found, minhash, block_weight)
+
+    linked = stored(candidates.join(blocks.components(), "id").select("component", "place"))
+    winners = linked.groupBy("component").agg(F.min("place").alias("place"))
+    removed = copies.union(linked.join(winners, "place", "left_anti").select("place.*"))
+    return _rebuild(texts, stored(removed.groupBy(DOCUMENT_KEY).agg(F.collect_set("line_no").alias("removed"))))
+
+
+def _blocks_of(candidates: DataFrame, occurrences: DataFrame, minhash: MinHash, block_weight: int) -> Blocks:
+    spelled = occurrences.where(F.isnotnull("line")).select(*_LINE_KEY, "line").dropDuplicates(_LINE_KEY)
+    with stored_briefly(spelled.join(candidates.hint("shuffle_hash"), _LINE_KEY).select("id", "line")) as lines:
         usual_bands = minhash.bands * minhash.threshold**minhash.rows
         keys = selective_keys(candidates, lines, minhash.shingle_sets, minhash.similarity, usual_bands)
         items = lines.join(keys.groupBy("id").agg(F.collect_list("key").alias("keys")), "id")
         find_links = partial(_links_in_tile, minhash=minhash)
-        blocks = Blocks(keys, items.withColumn("weight", F.length("line")), find_links, block_weight)
-    components = blocks.components()
+        return Blocks(keys, items.withColumn("weight", F.length("line")), find_links, block_weight)
 
-    linked = candidates.join(components, "id")
-    winners = linked.groupBy("component").agg(F.min("place").alias("place"))
-    unlinked = firsts.select("place.*").join(linked.select("place.*"), _PLACE, "left_anti")
-    staying = unlinked.union(winners.select("place.*"))
-    return _rebuild(texts, staying.groupBy(DOCUMENT_KEY).agg(F.collect_list("line_no").alias("staying")))
+
+def _characters(texts: list[str]) -> Ragged:
+    return Ragged(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), offsets_of([*map(len, texts)]))
 
 
 def _union(sorted_sets: list[np.ndarray]) -> np.ndarray:
@@ -171,70 +182,82 @@ def _union(sorted_sets: list[np.ndarray]) -> np.ndarray:
     return members[run_offsets(members)[:-1]]
 
 
-def _filled_lines(text: bytes) -> dict[int, bytes]:
-    """The lines that are not blank, trimmed, by their numbers."""
-    return {number: trimmed for number, line in enumerate(text.split(b"\n")) if (trimmed := line.strip())}
+def _digests(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The high halves of the lines' 128-bit digests, made odd, and the low halves."""
+    high, low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, lines)), np.int64).reshape(-1, 2).T
+    return high | 1, low
 
 
-def _digests(lines: list[bytes]) -> np.ndarray:
-    """The high and the low halves of the lines' 128-bit digests."""
-    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, lines)), np.int64).reshape(-1, 2).T
+def _about_lines(texts: DataFrame) -> int:
+    """Roughly how many lines there are. That decides over how many tasks they are spread, never the result."""
+    size, without_feeds = F.octet_length("text"), F.replace(F.col("text").cast("string"), F.lit("\n"))
+    chance = F.least(size / _ALWAYS_COUNTED_BYTES, F.lit(1.0))
+    feeds = F.when(F.rand(0) < chance, (size - F.octet_length(without_feeds)) / chance).otherwise(0)
+    return int(texts.select((1 + feeds).alias("lines")).agg(F.sum("lines")).first()[0] or 0)
 
 
-def _places(texts: DataFrame) -> DataFrame:
-    """The place and the digest of every line that is not blank."""
+def _repeats(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``digest`` of each line that occurs twice or shares a band, and the keys of the ``bands`` that it shares.
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            found = [_filled_lines(text) for text in batch["text"].to_pylist()]
-            owners = np.repeat(np.arange(len(found)), [len(lines) for lines in found])
-            numbers = pa.array([number for lines in found for number in lines], pa.int32())
-            digests = _digests([line for lines in found for line in lines.values()])
-            keys = (batch[name].take(owners) for name in DOCUMENT_KEY)
-            yield pa.record_batch([*keys, numbers, *digests], _PLACE + _LINE_KEY)
-
-    return texts.mapInArrow(locate, "doc_id long, text_hash long, line_no int, digest long, digest_low long")
-
-
-def _shared_bands(texts: DataFrame, minhash: MinHash, line_count: int) -> DataFrame:
-    """Per line ``digest``, the keys of the ``bands`` that another line has too."""
+    One search for shared keys finds both: a band's key is even and held by digests, and a digest is held by places.
+    """
 
     def entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         donors = minhash.donors()
         for batch in text_slices(batches):
-            lines = list(dict.fromkeys(_filled_lines(b"\n".join(batch["text"].to_pylist())).values()))
-            for start, end in even_cuts([len(line) + len(donors) for line in lines], _CHARACTERS_AT_ONCE):
-                keys = minhash.band_keys(lines[start:end], donors)
-                yield entries(keys.ravel(), np.repeat(_digests(lines[start:end])[0], minhash.bands))
-
-    shared = shared_keys(texts.select("text"), entries_of, line_count * minhash.bands)
-    return shared.groupBy(F.col("id").alias("digest")).agg(F.collect_set("key").alias("bands"))
-
-
-def _fetch_lines(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``id, line`` of each candidate. Only the lines whose place passes a Bloom filter leave their task."""
-    bits = min(2 ** (_FILTER_BITS_PER_LINE * (candidates.count() + 1)).bit_length(), _MOST_FILTER_BITS)
-    places = candidates.select("id", "place.*")
-    spots = places.selectExpr(f"(doc_id ^ text_hash ^ (line_no * {_LINE_STRIDE}L)) & {bits - 1} AS spot")
+            counts = Counter(map(bytes.strip, b"\n".join(batch["text"].to_pylist()).split(b"\n")))
+            del counts[b""]
+            lines, place = list(counts), batch["row"][0].as_py()
+            digests, _ = _digests(lines)
+            again = digests[np.fromiter(counts.values(), np.int64) > 1]
+            yield entries(np.append(digests, again), np.repeat([place, ~place], [len(digests), len(again)]))
+            for start, end in even_cuts(np.fromiter(map(len, lines), np.int64) + len(donors), _SIGNED_AT_ONCE):
+                keys = minhash.band_keys(lines[start:end], donors) << 1
+                yield entries(keys.ravel(), np.repeat(digests[start:end], minhash.bands))
+
+    numbered = texts.select("text", F.monotonically_increasing_id().alias("row"))
+    shared = shared_keys(numbered, entries_of, _about_lines(texts) * (minhash.bands + 1))
+    key, is_band = F.col("key"), F.col("key") % 2 == 0
+    digest = F.when(is_band, F.col("id")).otherwise(key).alias("digest")
+    return shared.groupBy(digest).agg(F.collect_set(F.when(is_band, key)).alias("bands"))
+
+
+def _bloom_filter(lines: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for tasks that every ``digest`` of a stored table passes, and few others."""
+    bits = min(2 ** (_FILTER_BITS_PER_LINE * (lines.count() + 1)).bit_length(), _MOST_FILTER_BITS)
+    spots = lines.selectExpr(f"shiftright(digest, 1) & {bits - 1} AS spot")
     filled = spots.groupBy(F.shiftright("spot", 6)).agg(F.expr("bit_or(shiftleft(1L, int(spot & 63)))")).toArrow()
     words = np.zeros(bits // 64, np.int64)
     words[filled[0].to_numpy()] = filled[1].to_numpy()
-    wanted = texts.sparkSession.sparkContext.broadcast(words)
+    shared = lines.sparkSession.sparkContext.broadcast(words)
+
+    def passes(digests: np.ndarray) -> np.ndarray:
+        spot = digests >> 1 & bits - 1
+        return (shared.value[spot >> 6] >> (spot & 63) & 1).astype(bool)
+
+    return passes
+
+
+def _occurrences(texts: DataFrame, repeats: DataFrame, banded: DataFrame) -> DataFrame:
+    """Place and digest wherever one of the ``repeats`` stands, and the ``line`` itself for the ``banded`` among them.
+
+    Some other lines pass the filters too, and then at all their places. Blank ones never do.
+    """
+    may_repeat, may_be_banded = _bloom_filter(repeats), _bloom_filter(banded)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = [text.split(b"\n") for text in batch["text"].to_pylist()]
-            counts = np.array([*map(len, found)])
+            lines, counts = [*map(bytes.strip, chain.from_iterable(found))], np.array([*map(len, found)])
             owners, numbers = np.repeat(np.arange(len(found)), counts), spans(np.zeros_like(counts), counts)
-            doc_ids, hashes = (batch[name].to_numpy()[owners] for name in DOCUMENT_KEY)
-            spot = (doc_ids ^ hashes ^ (numbers * _LINE_STRIDE)) & (bits - 1)
-            passed = np.flatnonzero(wanted.value[spot >> 6] >> (spot & 63) & 1)
-            lines = [found[row][number].strip() for row, number in zip(owners[passed], numbers[passed])]
-            columns = doc_ids[passed], hashes[passed], numbers[passed].astype(np.int32), pa.array(lines, pa.binary())
-            yield pa.record_batch([*columns], [*_PLACE, "line"])
+            high, low = _digests(lines)
+            passed = np.flatnonzero(may_repeat(high) & np.fromiter(map(bool, lines), bool))
+            wanted = zip(passed.tolist(), may_be_banded(high[passed]).tolist())
+            spelled = pa.array([lines[number] if is_wanted else None for number, is_wanted in wanted], pa.binary())
+            place = *(batch[name].take(owners[passed]) for name in DOCUMENT_KEY), numbers[passed].astype(np.int32)
+            yield pa.record_batch([*place, high[passed], low[passed], spelled], [*_PLACE, *_LINE_KEY, "line"])
 
-    picked = texts.mapInArrow(pick, "doc_id long, text_hash long, line_no int, line binary")
-    return picked.dropDuplicates(_PLACE).join(places, _PLACE).select("id", "line")
+    return texts.mapInArrow(pick, "doc_id long, text_hash long, line_no int, digest long, digest_low long, line binary")
 
 
 def _links_in_tile(tile: Tile, minhash: MinHash) -> Iterator[tuple[int, np.ndarray]]:
@@ -274,18 +297,23 @@ def _links_in_tile(tile: Tile, minhash: MinHash) -> Iterator[tuple[int, np.ndarr
             at_once *= 2
 
 
-def _rebuild(texts: DataFrame, staying: DataFrame) -> DataFrame:
+def _rebuild(texts: DataFrame, removals: DataFrame) -> DataFrame:
+    """Take the ``removed`` lines out of the documents that a stored table names."""
+
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            new_texts, line_counts, removed = [], [], []
-            for text, numbers in zip(batch["text"].to_pylist(), Ragged.of_lists(batch["staying"])):
-                lines, gone = text.split(b"\n"), _filled_lines(text).keys() - numbers.tolist()
-                new_texts.append(b"\n".join(line for number, line in enumerate(lines) if number not in gone))
+            new_texts, line_counts = [], []
+            for text, numbers in zip(batch["text"].to_pylist(), Ragged.of_lists(batch["removed"])):
+                lines = text.split(b"\n")
                 line_counts.append(len(lines) if text else 0)
-                removed.append(sorted(gone))
-            columns = pa.array(new_texts, pa.binary()), pa.array(line_counts), pa.array(removed, pa.list_(pa.int32()))
-            yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "text", "n_lines", "removed"])
-
-    planned = texts.join(staying.hint("shuffle_hash"), DOCUMENT_KEY, "left")
+                if gone := set(numbers.tolist()):
+                    text = b"\n".join([line for number, line in enumerate(lines) if number not in gone])
+                new_texts.append(text)
+            columns = batch["doc_id"], pa.array(new_texts, pa.binary()), pa.array(line_counts), batch["removed"]
+            yield pa.record_batch([*columns], ["doc_id", "text", "n_lines", "removed"])
+
+    planned = texts.join(broadcast_if_small(removals.hint("shuffle_hash"), removals.count()), DOCUMENT_KEY, "left")
+    removed = F.coalesce(F.sort_array("removed"), F.array().cast("array<int>"))
+    planned = planned.select("doc_id", "text", removed.alias("removed"))
     rebuilt = planned.mapInArrow(rebuild, "doc_id long, text binary, n_lines long, removed array<int>")
     return rebuilt.withColumn("text", F.col("text").cast("string"))

@@ -93,6 +93,22 @@ def test_lines_that_only_share_frequent_words_are_not_verified(spark, monkeypatc
     assert verified == [40]
 
 
+def test_lines_that_are_like_no_other_do_not_become_rows(spark, monkeypatch):
+    chance = random.Random(1)
+    rows = [(number, "\n".join(chance.randbytes(20).hex() for _ in range(20))) for number in range(200)]
+    rows += [(1000 + doc_id, f"{text[:40]}\n\n{text[41:80]}!") for doc_id, text in rows[:10]]
+    counts, occurrences = [], line_dedup._occurrences
+
+    def counting_occurrences(*tables):
+        counts.append((found := occurrences(*tables)).count())
+        return found
+
+    monkeypatch.setattr(line_dedup, "_occurrences", counting_occurrences)
+    removed = {row.doc_id: row.removed for row in dedup_lines(table(spark, rows)).collect()}
+    assert removed == {doc_id: [0, 2] if doc_id >= 1000 else [] for doc_id, _ in rows}
+    assert 40 <= counts[0] < 400
+
+
 @pytest.mark.parametrize("length", [13, 94, 904])
 def test_bands_catch_pairs_on_the_threshold_and_few_others(length):
     minhash, chance = MinHash(), np.random.default_rng(length)
