@@ -11,7 +11,7 @@ import pickle
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from itertools import islice
 from typing import NamedTuple
 
@@ -28,6 +28,7 @@ from spendcast.models.histograms import (
     added_up,
     cells_of,
     histograms_of,
+    in_runs,
     merged,
     moved,
     narrowed,
@@ -38,7 +39,8 @@ from spendcast.schema import FEATURES
 from spendcast.sources.scratch import stored_briefly
 from spendcast.sources.tables import locate, lookup_table
 
-_BATCHES_PER_BLOCK = 2
+_BATCHES_PER_BLOCK = 4
+_ROWS_PER_BATCH = 10_000
 _MOST_PARTITIONS_PER_TASK = 16
 _HISTOGRAMS_AT_ONCE = 16
 # In between, the newest trees travel with every task, and a lost partition has to pass through them again.
@@ -298,10 +300,13 @@ def _blocks(rows: DataFrame, thresholds: Sequence[np.ndarray], fits: int, tasks:
     def unpack(block: Row) -> Block:
         bins = np.frombuffer(block.bins, bin_type).reshape(len(FEATURES), -1)
         counts = narrowed(np.frombuffer(block.counts, np.int64))
-        return bins, counts, block.active, np.tile(np.frombuffer(block.margins), (fits, 1))
+        return in_runs(bins), counts, block.active, np.tile(np.frombuffer(block.margins), (fits, 1))
 
     cells = rows.select(*key, "margin").mapInArrow(find_cells, layout)
     # Sums are the same in every run only if their terms come in the same order. One number settles most of that order.
-    rank = F.shiftleft(F.col("active").cast("long"), 33) + F.hash(*FEATURES)
-    dealt = cells.repartition(tasks, *key).sortWithinPartitions(rank, *key, "margin", "count")
+    width, run = 1.0 + max(map(len, thresholds)), ["active", *FEATURES[1:]]
+    rank = reduce(lambda high, low: high * width + low, (F.col(name).cast("int") for name in [*run, FEATURES[0]]))
+    # A run stays together unless it could outweigh a task's share of the rows.
+    stretch = F.floor(F.col(FEATURES[0]) / math.ceil(_ROWS_PER_BATCH / tasks))
+    dealt = cells.repartition(tasks, *run, stretch).sortWithinPartitions(rank, *key, "margin", "count")
     return dealt.mapInArrow(pack, "bins binary, counts binary, margins binary, active boolean").rdd.map(unpack)

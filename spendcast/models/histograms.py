@@ -1,7 +1,10 @@
 """Summing residuals by tree node, feature and bin, inside a task.
 
-A cell stands for the rows that share all their bins, which no tree can tell apart. A block of cells has their ``bins``
-per feature, their ``counts`` of rows, whether all of them or none are ``active``, and their ``margins`` per fit.
+A cell stands for the rows that share all their bins, which no tree can tell apart. A block of cells has their ``bins``,
+their ``counts`` of rows, whether all of them or none are ``active``, and their ``margins`` per fit.
+
+A run is a stretch of cells that differ in the first feature alone. The other features are looked up and summed once per
+run. Since a mean amount follows from frequency and sum, a large table has far fewer runs than cells.
 
 A node is a box: per feature its first bin, and the bin after its last. A histogram has the count, the weight and the
 weighted residual of the rows in each slot. Only bins inside a box have a slot, box after box and feature after feature.
@@ -10,6 +13,7 @@ weighted residual of the rows in each slot. Only bins inside a box have a slot,
 import gc
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -24,7 +28,9 @@ LEAST_CURVATURE = 1e-16
 _BOXES_PER_MASK = 64
 _MANY_OBJECTS = 20_000
 
-Block = tuple[np.ndarray, np.ndarray, bool, np.ndarray]
+# The first feature's bin of each cell, the other features' bins of each run, and the lengths of the runs.
+Bins = tuple[np.ndarray, np.ndarray, np.ndarray]
+Block = tuple[Bins, np.ndarray, bool, np.ndarray]
 # The three sums of a histogram, each in a type just wide enough for it.
 Packed = tuple[np.ndarray, np.ndarray, np.ndarray]
 # From margins and activity to the weight of one row, in each cell or in all alike, and to its weighted residual.
@@ -65,16 +71,16 @@ def histograms_of(
         # As the parts of a complex number, a count and a residual are added in one step.
         paired, weight = np.zeros(size, complex), 0.0
         for bins, counts, _, margins in alike:
-            bins = bins.astype(np.intp)
-            for fit, cells, box_numbers in _located(bins, masks, edges):
+            cell_bins, run_bins, _ = bins = _widened(bins)
+            for fit, cells, runs, lengths, box_numbers in _located(bins, masks, edges):
                 weight, totals = residuals(margins[fit][cells], active)
-                rows, pairs = counts[cells].astype(float), np.empty(len(totals), complex)
-                pairs.real, pairs.imag = rows, rows * totals
-                for column, own_shifts in zip(bins, shifts):
-                    slots = column[cells] + own_shifts[box_numbers]
-                    np.add.at(paired, slots, pairs)
-                    if not isinstance(weight, float):
-                        np.add.at(sums[1], slots, rows * weight)
+                pairs = counts[cells].astype(complex)
+                np.multiply(pairs.real, totals, out=pairs.imag)
+                own_shifts = shifts.take(box_numbers, axis=1)
+                slots = cell_bins[cells] + own_shifts[0].repeat(lengths), run_bins.take(runs, axis=1) + own_shifts[1:]
+                _add(paired, pairs, lengths, *slots)
+                if not isinstance(weight, float):
+                    _add(sums[1], pairs.real * weight, lengths, *slots)
         sums[0] += paired.real
         sums[2] += paired.imag
         if isinstance(weight, float):
@@ -105,27 +111,51 @@ def moved(
             some = own_additions[first : first + _BOXES_PER_MASK]
             steps.append((fit, mask, np.append(some, np.zeros(_BOXES_PER_MASK + 1 - len(some)))))
     for bins, counts, active, margins in blocks:
-        margins, columns = margins.copy(), bins.astype(np.intp)
+        margins, wide = margins.copy(), _widened(bins)
         for fit, mask, values in steps:
-            margins[fit] += values[_bit_numbers(_covering(columns, mask))]
+            margins[fit] += values.take(_bit_numbers(_covering(wide, mask)))
         yield bins, counts, active, margins
 
 
 def cells_of(keys: Sequence[np.ndarray], counts: np.ndarray, margins: np.ndarray, averaged: bool) -> list[np.ndarray]:
-    """The same columns with one entry per run of equal ``keys``. Margins part runs too, unless ``averaged``."""
-    is_first = np.arange(len(counts)) == 0
-    for key in keys if averaged else [*keys, margins]:
-        is_first[1:] |= key[1:] != key[:-1]
-    firsts = np.flatnonzero(is_first)
+    """The same columns with one entry per stretch of equal ``keys``. Margins part those too, unless ``averaged``."""
+    firsts = _firsts(keys if averaged else [*keys, margins])
     rows = np.add.reduceat(counts, firsts)
     means = np.add.reduceat(counts * margins, firsts) / rows if averaged else margins[firsts]
     return [*(key[firsts] for key in keys), rows, means]
 
 
+def in_runs(bins: np.ndarray) -> Bins:
+    """From an array by feature and cell. Any order of the cells will do, but a sorted one gives the fewest runs."""
+    firsts = _firsts(bins[1:])
+    return bins[0], bins[1:].take(firsts, axis=1), narrowed(np.diff(firsts, append=bins.shape[1]))
+
+
 def narrowed(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(int(counts.max())))
 
 
+def _firsts(keys: Sequence[np.ndarray]) -> np.ndarray:
+    """Where each stretch of equal ``keys`` starts."""
+    is_first = np.zeros(len(keys[0]), bool)
+    is_first[:1] = True
+    for key in keys:
+        is_first[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(is_first)
+
+
+def _widened(bins: Bins) -> Bins:
+    return tuple(part.astype(np.intp) for part in bins)
+
+
+def _add(sums: np.ndarray, terms: np.ndarray, lengths: np.ndarray, by_cell: np.ndarray, by_piece: np.ndarray) -> None:
+    """Add one term per cell to its slot of the first feature, and the sum of each piece to its slots of the others."""
+    np.add.at(sums, by_cell, terms)
+    pieces = np.add.reduceat(terms, lengths.cumsum() - lengths)
+    for slots in by_piece:
+        np.add.at(sums, slots, pieces)
+
+
 def _packed(sums: np.ndarray) -> Packed:
     counts = narrowed(sums[0])
     return counts, counts if np.array_equal(sums[0], sums[1]) else sums[1], sums[2]
@@ -141,11 +171,11 @@ def _masks(boxes: np.ndarray, width: int) -> dict[int, np.ndarray]:
     return masks
 
 
-def _covering(bins: np.ndarray, mask: np.ndarray) -> np.ndarray:
+def _covering(bins: Bins, mask: np.ndarray) -> np.ndarray:
     """Per cell, the bits of the boxes that it lies in."""
-    bits = mask[0][bins[0]]
-    for own_mask, column in zip(mask[1:], bins[1:]):
-        bits &= own_mask[column]
+    cell_bins, run_bins, lengths = bins
+    bits = reduce(np.bitwise_and, map(np.take, mask[1:], run_bins)).repeat(lengths)
+    bits &= mask[0].take(cell_bins)
     return bits
 
 
@@ -154,13 +184,25 @@ def _bit_numbers(bits: np.ndarray) -> np.ndarray:
     return np.bitwise_count(bits - 1).astype(np.intp)
 
 
-def _located(bins: np.ndarray, masks: dict[int, np.ndarray], edges: Sequence[int]) -> Iterator[tuple]:
-    """A fit, cells that lie in one of its boxes, and those boxes' numbers. Its boxes lie between two ``edges``."""
+def _located(bins: Bins, masks: dict[int, np.ndarray], edges: Sequence[int]) -> Iterator[tuple]:
+    """A fit and cells that lie in its boxes, which are those between two ``edges``.
+
+    The cells come in pieces that share a run and a box. The pieces' runs, lengths and box numbers follow.
+    """
+    *_, lengths = bins
+    owners = np.arange(len(lengths)).repeat(lengths)
     for first, mask in masks.items():
         bits = _covering(bins, mask)
+        starts = _firsts([bits, owners])
+        bits, sizes = bits.take(starts), np.diff(starts, append=len(owners))
         for fit, (start, end) in enumerate(pairwise(edges)):
             start, end = max(start - first, 0), min(end - first, _BOXES_PER_MASK)
-            if start < end:
-                own = bits & np.uint64(2**end - 2**start)
-                cells = slice(None) if (is_inside := own != 0).all() else np.flatnonzero(is_inside)
-                yield fit, cells, first + (start if end == start + 1 else _bit_numbers(own[cells]))
+            if start < end and len(pieces := np.flatnonzero((own := bits & np.uint64(2**end - 2**start)) != 0)):
+                own_starts, own_sizes = starts.take(pieces), sizes.take(pieces)
+                cells = slice(None) if len(pieces) == len(starts) else _spans(own_starts, own_sizes)
+                yield fit, cells, owners.take(own_starts), own_sizes, first + _bit_numbers(own.take(pieces))
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    ends = lengths.cumsum()
+    return (starts + lengths - ends).repeat(lengths) + np.arange(ends[-1])
