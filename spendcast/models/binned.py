@@ -237,7 +237,8 @@ class BinnedRows:
         self._release(checkpoints_kept=0)
 
     def _keep(self, blocks: RDD) -> None:
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        # Blocks are already pickled. Serialized once more, all of them would be copied in the JVM for every pass.
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if self._trees % _TREES_PER_CHECKPOINT == 0:
             blocks.checkpoint()
             self._checkpoints.append(blocks)

@@ -29,3 +29,10 @@ def test_the_query_that_binned_the_rows_travels_with_the_first_job_only(spark):
     with closing(binned.BinnedRows(rows, 8, 1, 2)) as cached:
         (root,) = cached.grow(spend_residuals, binned.Limits(1, 1, 0.0))
         assert root.sums == pytest.approx([10, 10, 45]) and cached._blocks.isCheckpointed()
+
+
+def test_cached_blocks_need_no_unpacking_in_the_jvm_and_may_still_spill(spark):
+    rows = small_table(spark, [(-float(n), 1.0, 2.0, 2.0, 1.0, False, -float(n)) for n in range(10)], LAYOUT)
+    with closing(binned.BinnedRows(rows, 8, 1, 2)) as cached:
+        level = cached._blocks.getStorageLevel()
+        assert level.deserialized and level.useMemory and level.useDisk
