@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spendcast.llm.arrays import Ragged, spans
 from spendcast.llm.documents import DOCUMENT_KEY, keep_documents, keyed_texts
-from spendcast.session import shuffle_partitions
+from spendcast.session import bound_arrow_batches, shuffle_partitions
 from spendcast.sources.scratch import stored, stored_lookup
 from spendcast.sources.tables import broadcast_if_small
 
@@ -39,6 +39,7 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: i
     """
     if not (0 < chunk_bytes <= _MAX_CHUNK_BYTES and 1 < modulus <= MODULUS):
         raise ValueError(f"chunk_bytes must be from 1 to {_MAX_CHUNK_BYTES} and modulus from 2 to {MODULUS}.")
+    bound_arrow_batches(docs.sparkSession)
     texts = keyed_texts(docs)
     pending, settled = stored(fingerprints(texts, chunk_bytes, modulus)), []
     while True:

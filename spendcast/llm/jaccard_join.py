@@ -28,6 +28,7 @@ from spendcast.llm.documents import DOCUMENT_KEY, keep_documents, keyed_texts
 from spendcast.llm.set_trie import SetTrie
 from spendcast.llm.shared_keys import entries, shared_keys
 from spendcast.llm.tokens import Words, ngram_hashes
+from spendcast.session import bound_arrow_batches
 from spendcast.sources.scratch import stored, stored_briefly, stored_lookup
 from spendcast.sources.tables import broadcast_if_small
 
@@ -60,6 +61,7 @@ def jaccard_join(
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1.")
     similarity = Fraction(threshold).limit_denominator()
+    bound_arrow_batches(docs.sparkSession)
     texts = keyed_texts(docs)
     with stored_briefly(_profiles(texts, width, screened_share=_SCREEN_MARGIN * (1 - threshold))) as profiles:
         described = [*_SET_KEY, "size", "screened"]

@@ -20,6 +20,7 @@ from spendcast.llm.arrays import text_slices
 from spendcast.llm.documents import text_or_empty
 from spendcast.llm.tokens import Words, repeats_previous
 from spendcast.operators.ranking import with_position, with_running_totals
+from spendcast.session import bound_arrow_batches
 from spendcast.sources.scratch import stored
 from spendcast.sources.tables import broadcast_if_small
 
@@ -88,6 +89,7 @@ def _measure(texts: pa.Array) -> pa.Array:
 
 def _draws(docs: DataFrame, mix: Mix, quality: Column | None, row: Column) -> DataFrame:
     """``row, source, size`` and the sampling ``key`` of each row."""
+    bound_arrow_batches(docs.sparkSession)
     measure = F.arrow_udf(_measure, "size long, ordinary double")
     measured = docs.select(
         row.alias("row"),

@@ -20,6 +20,7 @@ from spendcast.llm.arrays import Ragged, even_cuts, offsets_of, text_slices
 from spendcast.llm.documents import text_or_empty
 from spendcast.llm.piece_lattice import Lattice, PieceMatcher
 from spendcast.llm.piece_model import PieceModel
+from spendcast.session import bound_arrow_batches
 
 N_BEST = 4
 
@@ -47,6 +48,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, n_best: int = N_BEST) -> Da
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1.")
+    bound_arrow_batches(docs.sparkSession)
     schema = StructType.fromDDL(_ENCODED)
     fields, encoder = to_arrow_schema(schema), _Encoder(model, n_best)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spendcast.llm.arrays import Ragged, offsets_of, spans, text_slices
 from spendcast.llm.documents import text_or_empty
 from spendcast.llm.tokens import Words, mix, ngram_hashes, repeats_previous, word_pieces
+from spendcast.session import bound_arrow_batches
 from spendcast.sources.scratch import stored_briefly, stored_lookup
 
 ACCEPT_FROM = 0.7
@@ -89,6 +90,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     text is empty, and repeated rows count as often as they occur. Without a bad example every text
     scores 1, and with only bad ones 0. Other columns are ignored.
     """
+    bound_arrow_batches(docs.sparkSession)
     usable = labels.where(F.col("quality").isin(0, 1))
     verdicts = stored_lookup(usable.groupBy("doc_id").agg((F.min("quality") == 1).alias("good")))
     texts = docs.select("doc_id", text_or_empty()).join(verdicts, "doc_id")
@@ -111,6 +113,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
 
 def quality_score(spark: SparkSession, model: QualityModel) -> Column:
     """The score of the whole ``text``, from 0 to 1. Null and empty texts score as the bias alone."""
+    bound_arrow_batches(spark)
     shared = spark.sparkContext.broadcast((model.ratios, model.weights, model.bias))
 
     @F.arrow_udf("double")

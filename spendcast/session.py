@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Arrow's buffers double as they fill, so a batch should end a little below a power of two.
+ARROW_BATCH_BYTES = 4_000_000
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session: on ``local_cores`` of this machine, or wherever it was submitted."""
@@ -33,6 +36,17 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python a few megabytes at a time, unless it has a limit of its own.
+
+    Spark's own limits let a batch of texts grow to 64 MB, of which every task holds several copies outside the heap.
+    Plans read the setting only when they run, so it stays. A longer row is never cut.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
